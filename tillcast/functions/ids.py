@@ -13,9 +13,13 @@ def is_known(value: Column, n_known: int | Column) -> Column:
     return F.coalesce((value >= 0) & (value < n_known), F.lit(False))
 
 
-def or_unknown(value: Column, unknown: int) -> Column:
-    """``value`` if it lies below the last bucket, ``unknown``, and that bucket otherwise."""
-    return F.when(value.between(0, unknown), value).otherwise(unknown).cast("long")
+def _in_range(value: str, unknown: int) -> str:
+    return f"bigint(if({value} >= 0 AND {value} < {unknown}, {value}, {unknown}))"
+
+
+def or_unknown(column: str, unknown: int) -> Column:
+    """The column's value if it lies below the last bucket, ``unknown``, and that bucket if not."""
+    return F.expr(_in_range(f"`{column}`", unknown))
 
 
 def set_length(items: Column) -> Column:
@@ -23,11 +27,10 @@ def set_length(items: Column) -> Column:
     return F.coalesce(F.array_size(items), F.lit(0))
 
 
-def padded_set(
-    items: Column, unknown: int, kept: int = SET_KEPT, padded: int = SET_PADDED
-) -> Column:
+def padded_set(column: str, unknown: int, kept: int = SET_KEPT, padded: int = SET_PADDED) -> Column:
     """The first ``kept`` entries, filled up on the right to ``padded`` entries with ``unknown``."""
     if not 0 < kept <= padded:
         raise ValueError(f"kept length {kept} must lie between 1 and the padded length {padded}")
-    entries = [or_unknown(F.get(items, place), unknown) for place in range(kept)]
-    return F.array(*entries, *[F.lit(unknown).cast("long")] * (padded - kept))
+    entries = [_in_range(f"get(`{column}`, {place})", unknown) for place in range(kept)]
+    padding = [f"bigint({unknown})"] * (padded - kept)
+    return F.expr(f"array({', '.join(entries + padding)})")

@@ -22,11 +22,6 @@ def _top_score(scores: Column) -> Column:
     return F.array_max(scores).cast("double")
 
 
-def all_finite(scores: Column) -> Column:
-    """Whether no score is infinite or NaN, which Spark orders above infinity."""
-    return (F.array_max(scores) < float("inf")) & (F.array_min(scores) > float("-inf"))
-
-
 def log_softmax(scores: Column) -> Column:
     """The log-probability of every class, in double precision."""
 

@@ -1,17 +1,18 @@
 """Reading and writing the vectors in which numeric features are stored.
 
-A vector is Spark ML's ``VectorUDT`` or the plain struct behind it: type 1 is dense, and type 0 is
-sparse and leaves out its zeros. Arrays and plain numbers are accepted too.
+A vector is the struct behind Spark ML's ``VectorUDT``: type 1 is dense, and type 0 is sparse and
+leaves out its zeros. Arrays and plain numbers are accepted in its place.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, NumericType, UserDefinedType
+from pyspark.sql.types import ArrayType, NumericType, StructField
 
-VECTOR_TYPE = "struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
-DENSE = 1
+VECTOR_TYPE = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
 
 
 def finite_or_null(value: Column) -> Column:
@@ -19,35 +20,41 @@ def finite_or_null(value: Column) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
-def _as_struct(vector: Column, kind: DataType) -> Column:
-    return F.unwrap_udt(vector) if isinstance(kind, UserDefinedType) else vector
-
+def all_finite(values: Column) -> Column:
+    """Whether no element of an array is NaN or infinite."""
+    return (F.array_max(values) < float("inf")) & (F.array_min(values) > float("-inf"))
 
-def vector_number(vector: Column, kind: DataType) -> Column:
-    """The number in a one-element vector: 0 if it stores none, null if it is null or not finite."""
-    if isinstance(kind, NumericType):
-        return finite_or_null(vector.cast("double"))
-    stored = vector if isinstance(kind, ArrayType) else _as_struct(vector, kind)["values"]
-    return F.when(F.array_size(stored) == 0, 0.0).otherwise(finite_or_null(F.get(stored, 0)))
 
+def vector_numbers(vectors: Iterable[StructField]) -> Column:
+    """An array with the number in each one-element vector: 0 if it stores none, NaN for a null."""
 
-def vector_to_array(vector: Column, kind: DataType) -> Column:
-    """All elements of a vector of any length, the zeros of a sparse one included."""
-    if isinstance(kind, NumericType):
-        return F.when(vector.isNotNull(), F.array(vector.cast("double")))
-    if isinstance(kind, ArrayType):
-        return vector.cast("array<double>")
-    vector = _as_struct(vector, kind)
+    def number(vector: StructField) -> str:
+        name = f"`{vector.name}`"
+        if isinstance(vector.dataType, NumericType):
+            return name
+        stored = name if isinstance(vector.dataType, ArrayType) else f"{name}.values"
+        return f"if(array_size({stored}) = 0, 0, get({stored}, 0))"
 
-    def element(zero: Column, index: Column) -> Column:
-        place = F.array_position(vector["indices"], index).cast("int")
-        return F.when(place > 0, F.get(vector["values"], place - 1)).otherwise(zero)
+    numbers = [f"coalesce(double({number(vector)}), double('NaN'))" for vector in vectors]
+    return F.expr(f"array({', '.join(numbers)})")
 
-    filled = F.transform(F.array_repeat(F.lit(0.0), vector["size"]), element)
-    return F.when(vector["type"] == DENSE, vector["values"]).otherwise(filled)
 
-
-def dense_vector(number: Column) -> Column:
-    """A one-element dense vector, or null for a null number."""
-    fields = F.struct(F.lit(DENSE), F.lit(None), F.lit(None), F.array(number))
-    return F.when(number.isNotNull(), fields.cast(VECTOR_TYPE))
+def vector_to_array(vector: StructField) -> Column:
+    """All elements of a vector of any length, the zeros of a sparse one included."""
+    name = f"`{vector.name}`"
+    if isinstance(vector.dataType, NumericType):
+        return F.expr(f"if({name} IS NULL, NULL, array(double({name})))")
+    if isinstance(vector.dataType, ArrayType):
+        return F.col(name).cast("array<double>")
+    return F.expr(f"""
+        if({name}.type = 1, {name}.values, transform(
+            array_repeat(0D, {name}.size),
+            (zero, i) -> if(array_contains({name}.indices, i),
+                            get({name}.values, int(array_position({name}.indices, i)) - 1), zero)))
+    """)
+
+
+def dense_vector(column: str) -> Column:
+    """A number column as one-element dense vectors. A null stays null."""
+    vector = f"CAST(struct(1, NULL, NULL, array(`{column}`)) AS {VECTOR_TYPE})"
+    return F.expr(f"if(`{column}` IS NULL, NULL, {vector})")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -33,23 +34,44 @@ class Batch(NamedTuple):
         return Batch(ids, self.numbers[rows], self.labels[rows])
 
 
-def pooling_shares(feature: SetFeature, table: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """The share of each set entry in the pooled vector: (rows, entries, 1), or per element for max.
+def _mixture(table: np.ndarray, ids: np.ndarray, skip_last: bool, mean: bool) -> tuple:
+    """The distinct table rows that a batch uses, and the share of each in every example."""
+    counted = ids < len(table) - skip_last
+    shares = counted / np.maximum(counted.sum(axis=1, keepdims=True), 1) if mean else counted
+    used, places = np.unique(ids, return_inverse=True)
+    cells = places.reshape(ids.shape) + len(used) * np.arange(len(ids))[:, None]
+    mixture = np.bincount(cells.ravel(), shares.ravel(), len(ids) * len(used))
+    return used, mixture.reshape(len(ids), -1).astype(table.dtype, copy=False)
 
-    Padding is the last row of ``table``.
-    """
-    counted = (ids < len(table) - feature.skip_padding)[:, :, None]
-    if feature.pooling == "max":
-        winner = np.where(counted, table[ids], -np.inf).argmax(axis=1, keepdims=True)
-        counted = counted & (winner == np.arange(ids.shape[1])[:, None])
-    shares = counted.astype(table.dtype)
-    if feature.pooling == "mean":
-        shares /= np.maximum(shares.sum(axis=1, keepdims=True), 1)
-    return shares
+
+def _contenders(feature: SetFeature, table: np.ndarray, ids: np.ndarray) -> tuple:
+    """The entries that compete for a maximum, and which examples have any."""
+    counted = ids < len(table) - feature.skip_padding
+    stand_in = ids.min(axis=1, keepdims=True)
+    return np.where(counted, ids, stand_in), counted.any(axis=1, keepdims=True)
 
 
 def pool(feature: SetFeature, table: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    return np.einsum("bew,bew->bw", table[ids], pooling_shares(feature, table, ids))
+    """One vector per example from its set's rows of ``table``, whose last row is the padding."""
+    if feature.pooling == "max":
+        ids, has_entries = _contenders(feature, table, ids)
+        return reduce(np.maximum, (table[entry] for entry in ids.T)) * has_entries
+    used, mixture = _mixture(table, ids, feature.skip_padding, feature.pooling == "mean")
+    return mixture @ table[used]
+
+
+def _add_set_gradient(
+    feature: SetFeature, table: np.ndarray, ids: np.ndarray, slope: np.ndarray, gradient: np.ndarray
+) -> None:
+    if feature.pooling != "max":
+        used, mixture = _mixture(table, ids, feature.skip_padding, feature.pooling == "mean")
+        gradient[used] += mixture.T @ slope
+        return
+    top = pool(feature, table, ids)
+    ids, has_entries = _contenders(feature, table, ids)
+    winners = reduce(np.maximum, (entry[:, None] * (table[entry] == top) for entry in ids.T))
+    cells = winners * feature.width + np.arange(feature.width)
+    np.add.at(gradient.ravel(), cells.ravel(), (slope * has_entries).ravel())
 
 
 def embed(network: Network, weights: Tensors, batch: Batch) -> np.ndarray:
@@ -113,11 +135,10 @@ def add_gradients(
     for feature, part in zip(network.embeddings, np.hsplit(slope, edges)):
         table, ids = weights[feature.name], batch.ids[feature.name]
         if isinstance(feature, SetFeature):
-            shares = pooling_shares(feature, table, ids)
+            _add_set_gradient(feature, table, ids, part, gradients[feature.name])
         else:
-            shares = (ids < len(table) - 1)[:, :, None]
-        cells = ids[:, :, None] * feature.width + np.arange(feature.width)
-        np.add.at(gradients[feature.name].ravel(), cells.ravel(), (shares * part[:, None]).ravel())
+            used, mixture = _mixture(table, ids, skip_last=True, mean=False)
+            gradients[feature.name][used] += mixture.T @ part
     return logp
 
 

@@ -58,12 +58,12 @@ class Checkpoint:
 def fresh_checkpoint(spark: SparkSession, network: Network, seed: int) -> Checkpoint:
     """Random starting weights, drawn in tasks, with zero moments.
 
-    Embeddings are standard normal, apart from each category's zero row for unknown codes. Linear
-    layers are uniform within 1 / sqrt(number of inputs).
+    Linear layers are uniform within 1 / sqrt(number of inputs). Embeddings are standard normal,
+    with a last row of zeros. In a set, that row is the padding, and it is learned from there. Were
+    it random, its many repeats would drown out the real entries and switch off most hidden units.
     """
     shapes = network.shapes()
     runs = [(name, first) for name, (n, _) in shapes.items() for first in range(0, n, SEEDED_ROWS)]
-    categories = {feature.name for feature in network.categories}
     bounds = {
         f"{layer.name}_{part}": shapes[f"{layer.name}_weight"][1] ** -0.5
         for layer in network.linear_layers
@@ -79,7 +79,6 @@ def fresh_checkpoint(spark: SparkSession, network: Network, seed: int) -> Checkp
             vec = rng.uniform(-bounds[name], bounds[name], shape).astype(np.float32)
         else:
             vec = rng.standard_normal(shape, np.float32)
-        if name in categories:
             vec[row_no == n_rows - 1] = 0
         zeros = np.zeros_like(vec)
         return state_rows(name, row_no, vec=vec, moment1=zeros, moment2=zeros)

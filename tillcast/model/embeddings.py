@@ -22,9 +22,7 @@ def category_vectors(rows: DataFrame, checkpoint: Checkpoint, keep: Sequence[str
     """A row per category feature of each input row: ``feature``, its ``row_no`` and ``vec``."""
     categories = checkpoint.network.categories
     requests = [
-        F.struct(
-            F.lit(f.name).alias("feature"), or_unknown(F.col(f.name), f.size - 1).alias("row_no")
-        )
+        F.struct(F.lit(f.name).alias("feature"), or_unknown(f.name, f.size - 1).alias("row_no"))
         for f in categories
     ]
     vectors = checkpoint.table.where(F.col("tensor").isin([f.name for f in categories]))

@@ -79,9 +79,9 @@ def merge_partials(
                 matrix[np.asarray(own["row_no"]) - first] = to_matrix(own[field], width)
             if len(parts):
                 at, share = np.asarray(parts["row_no"]) - first, np.asarray(parts["share"])
-                values = from_bytes(parts["part"], dtype)
-                for row in np.unique(at):
-                    sums[row] += share[at == row] @ values[at == row]
+                values = from_bytes(parts["part"], dtype) * share[:, None]
+                cells = at[:, None] * sums.shape[1] + np.arange(sums.shape[1])
+                np.add.at(sums.ravel(), cells.ravel(), values.ravel())
                 np.add.at(shares, at, share)
         by_field = sums.reshape(len(row_no), part_fields, width).swapaxes(0, 1)
         yield finish(Run(name, row_no, stored, by_field, shares))

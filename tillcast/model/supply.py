@@ -47,9 +47,9 @@ def ids_column(feature: str) -> str:
 
 def model_inputs(network: Network, labelled: bool = True) -> list[Column]:
     """The columns from which :func:`to_batch` builds a batch. Every id in them has a row."""
-    ids = {f.name: F.array(or_unknown(F.col(f.name), f.size - 1)) for f in network.categories}
+    ids = {f.name: F.array(or_unknown(f.name, f.size - 1)) for f in network.categories}
     for f in network.sets:
-        ids[f.name] = padded_set(F.col(f.source), f.size - 1, f.kept, f.padded)
+        ids[f.name] = padded_set(f.source, f.size - 1, f.kept, f.padded)
     label = F.col("label") if labelled else F.lit(-1)
     numbers = F.col("numeric_features") if network.n_numbers else F.array()
     return [

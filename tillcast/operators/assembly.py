@@ -6,55 +6,57 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import UserDefinedType
 
 from tillcast.columns import EXAMPLE_COLUMNS, JOINED_COLUMNS, VECTOR_COLUMNS
-from tillcast.functions.vectors import vector_number, vector_to_array
+from tillcast.functions.vectors import all_finite, finite_or_null, vector_numbers, vector_to_array
 
 
-class _Numbers:
-    """The expressions that read a row's vector columns."""
+def _unwrapped(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Spark ML vectors as the plain structs that they are stored as."""
+    wrapped = [name for name in columns if isinstance(rows.schema[name].dataType, UserDefinedType)]
+    return rows.withColumns({name: F.unwrap_udt(name) for name in wrapped}) if wrapped else rows
 
-    def __init__(self, rows: DataFrame, columns: Sequence[str]) -> None:
-        kinds = {field.name: field.dataType for field in rows.schema}
-        self.values = {name: vector_number(F.col(name), kinds[name]) for name in columns}
-        self.gaps = [F.when(value.isNull(), name) for name, value in self.values.items()]
 
-    def array(self) -> Column:
-        return F.array(*self.values.values())
+def with_raw_numbers(rows: DataFrame, columns: Sequence[str] = VECTOR_COLUMNS) -> DataFrame:
+    """Add ``numeric_features``, in which a missing number is one that is not finite."""
+    rows = _unwrapped(rows, columns)
+    numbers = vector_numbers(rows.schema[name] for name in columns)
+    # Coming out of a generator, the array is built once per row. As a plain column it would be
+    # copied into every filter on it, giving generated code too long for the JIT compiler.
+    return rows.withColumn("numeric_features", F.explode(F.array(numbers)))
 
-    def is_complete(self) -> Column:
-        return F.coalesce(*self.gaps).isNull()
 
-    def missing_columns(self) -> Column:
-        return F.array_compact(F.array(*self.gaps))
+def _missing_columns(columns: Sequence[str]) -> Column:
+    numbers = F.col("numeric_features")
+    return F.filter(F.lit(list(columns)), lambda _, at: finite_or_null(numbers[at]).isNull())
 
 
 def assemble_numeric(rows: DataFrame, columns: Sequence[str] = VECTOR_COLUMNS) -> DataFrame:
     """Add ``numeric_features``, null if a number is missing, and ``missing_columns``."""
-    numbers = _Numbers(rows, columns)
-    return rows.withColumns(
+    numbers = F.col("numeric_features")
+    is_complete = all_finite(numbers)
+    return with_raw_numbers(rows, columns).withColumns(
         {
-            "numeric_features": F.when(numbers.is_complete(), numbers.array()),
-            "missing_columns": numbers.missing_columns(),
+            "numeric_features": F.when(is_complete, numbers),
+            "missing_columns": F.when(is_complete, F.array()).otherwise(_missing_columns(columns)),
         }
     )
 
 
 def accepted_examples(joined: DataFrame) -> DataFrame:
     """The rows whose numbers are all usable, as examples."""
-    numbers = _Numbers(joined, VECTOR_COLUMNS)
-    accepted = joined.where(numbers.is_complete())
-    return accepted.withColumn("numeric_features", numbers.array()).select(*EXAMPLE_COLUMNS)
+    accepted = with_raw_numbers(joined).where(all_finite(F.col("numeric_features")))
+    return accepted.select(*EXAMPLE_COLUMNS)
 
 
 def rejected_rows(joined: DataFrame) -> DataFrame:
     """The other rows as they came, with the names of the columns at fault."""
-    numbers = _Numbers(joined, VECTOR_COLUMNS)
-    rejected = joined.where(~numbers.is_complete())
-    return rejected.select(*JOINED_COLUMNS, numbers.missing_columns().alias("missing_columns"))
+    rejected = with_raw_numbers(joined).where(~all_finite(F.col("numeric_features")))
+    return rejected.select(*JOINED_COLUMNS, _missing_columns(VECTOR_COLUMNS).alias("missing_columns"))
 
 
 def vectors_to_arrays(rows: DataFrame, columns: Sequence[str] = VECTOR_COLUMNS) -> DataFrame:
     """Replace dense or sparse vectors of any length by plain arrays."""
-    kinds = {field.name: field.dataType for field in rows.schema}
-    return rows.withColumns({name: vector_to_array(F.col(name), kinds[name]) for name in columns})
+    rows = _unwrapped(rows, columns)
+    return rows.withColumns({name: vector_to_array(rows.schema[name]) for name in columns})

@@ -6,35 +6,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.columns import CODE_COLUMNS, JOINED_COLUMNS, PASS_KEY, SET_COLUMN, VECTOR_COLUMNS
-from tillcast.functions.ids import is_known
-from tillcast.functions.vectors import vector_number
+from tillcast.operators.assembly import with_raw_numbers
 
 
 def profile_columns(joined: DataFrame, n_classes: int) -> DataFrame:
     """Per declared column of the joined table, how many values are null and how many unusable."""
-    kinds = {field.name: field.dataType for field in joined.schema}
     usable = {
-        "idx": F.col("idx").isNotNull(),
-        **{name: vector_number(F.col(name), kinds[name]).isNotNull() for name in VECTOR_COLUMNS},
-        **{name: F.col(name) >= 0 for name in CODE_COLUMNS},
-        SET_COLUMN: F.forall(SET_COLUMN, lambda entry: is_known(entry, n_classes + 1)),
-        "label": F.col("label").between(0, n_classes),
+        "idx": "idx IS NOT NULL",
+        **{
+            name: f"abs(numeric_features[{place}]) < double('Infinity')"
+            for place, name in enumerate(VECTOR_COLUMNS)
+        },
+        **{name: f"{name} >= 0" for name in CODE_COLUMNS},
+        # Sorted, a set shows a null or its least entry first.
+        SET_COLUMN: f"""array_size({SET_COLUMN}) = 0 OR (
+            get(sort_array({SET_COLUMN}), 0) >= 0 AND array_max({SET_COLUMN}) <= {n_classes})""",
+        "label": f"label >= 0 AND label <= {n_classes}",
     }
-    counts = joined.agg(
-        F.count("*").alias("n_rows"),
-        F.lit(list(JOINED_COLUMNS)).alias("name"),
-        F.array(*[F.count(name) for name in JOINED_COLUMNS]).alias("filled"),
-        F.array(*[F.count_if(usable[name]) for name in JOINED_COLUMNS]).alias("usable"),
-    )
-    per_column = F.posexplode(F.arrays_zip("name", "filled", "usable")).alias("position", "column")
-    column = F.col("column")
-    return counts.select("n_rows", per_column).select(
-        column["name"].alias("column_name"),
-        "position",
-        "n_rows",
-        (F.col("n_rows") - column["filled"]).alias("n_null"),
-        (column["filled"] - column["usable"]).alias("n_invalid"),
+    tallies = ", ".join(
+        f"""struct('{name}' AS column_name, {position} AS position, count(*) AS n_rows,
+                   count(*) - count({name}) AS n_null,
+                   count({name}) - count(if({usable[name]}, 1, NULL)) AS n_invalid)"""
+        for position, name in enumerate(JOINED_COLUMNS)
     )
+    counted = with_raw_numbers(joined).agg(F.expr(f"array({tallies})").alias("tallies"))
+    return counted.select(F.inline("tallies"))
 
 
 def audit_passes(examples: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ def pad_sets(
     length = set_length(F.col(SET_COLUMN))
     return rows.withColumns(
         {
-            "padded_set": padded_set(F.col(SET_COLUMN), n_classes, kept, padded),
+            "padded_set": padded_set(SET_COLUMN, n_classes, kept, padded),
             "n_kept": F.least(length, F.lit(kept)),
             "n_dropped": F.greatest(length - kept, F.lit(0)),
         }
@@ -34,13 +34,13 @@ def encode_examples(
     padded: int = SET_PADDED,
 ) -> DataFrame:
     """Add ``codes``, ``padded_set`` and ``numerics``, and put ``label`` in range. None is null."""
-    codes = [or_unknown(F.col(name), size - 1) for name, size in vocab_sizes.items()]
+    codes = [or_unknown(name, size - 1) for name, size in vocab_sizes.items()]
     return examples.withColumns(
         {
             "codes": F.array(*codes),
-            "padded_set": padded_set(F.col(SET_COLUMN), n_classes, kept, padded),
+            "padded_set": padded_set(SET_COLUMN, n_classes, kept, padded),
             "numerics": F.col("numeric_features").cast("array<float>"),
-            "label": or_unknown(F.col("label"), n_classes),
+            "label": or_unknown("label", n_classes),
         }
     )
 
@@ -58,18 +58,23 @@ def training_batches(
     readers: int,
     kept: int = SET_KEPT,
     padded: int = SET_PADDED,
+    first_steps: int | None = None,
 ) -> DataFrame:
-    """The padded mini-batches within the step budget of every training epoch, one per row."""
+    """The padded mini-batches within the step budget of every training epoch, one per row.
+
+    ``first_steps`` sets another budget, for instance to look at the start of each epoch.
+    """
     train = examples.where(F.col("split") == TRAIN)
     if train.isEmpty():
         raise ValueError("the list of training files is empty")
+    reached = within_budget() if first_steps is None else F.col("step") < first_steps
     return stack_batches(
-        assign_steps(train, batch_size, readers).where(within_budget()),
+        assign_steps(train, batch_size, readers).where(reached),
         {
             "idxs": F.col("idx"),
             "codes": F.array(*CODE_COLUMNS),
-            "merchant_sets": padded_set(F.col(SET_COLUMN), n_classes, kept, padded),
+            "merchant_sets": padded_set(SET_COLUMN, n_classes, kept, padded),
             "numerics": F.col("numeric_features").cast("array<float>"),
-            "labels": or_unknown(F.col("label"), n_classes),
+            "labels": or_unknown("label", n_classes),
         },
     )

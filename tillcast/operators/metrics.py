@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.ids import is_known
-from tillcast.functions.scores import all_finite, label_loss, label_rank, log_softmax, top_class
+from tillcast.functions.scores import label_loss, label_rank, log_softmax, top_class
+from tillcast.functions.vectors import all_finite
 
 Metric = Callable[..., Column]
 

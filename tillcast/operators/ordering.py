@@ -42,11 +42,15 @@ def running_values(
 ) -> DataFrame:
     """Add running sums and running maxima, up to and including each row's ``position``.
 
-    Summed values must not be null. Maxima skip nulls.
+    Keys, positions and summed values must not be null. Maxima skip nulls.
     """
     maxima = maxima or {}
     folds = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
-    blocked = with_blocks(rows, position).withColumns({**sums, **maxima})
+    # The join below implies this filter. Stated here, it is the same on both sides of the join,
+    # so that they can share the shuffle behind ``rows``.
+    keyed = rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in (*group, position)))
+    blocked = with_blocks(keyed, position).where(F.col(BLOCK).isNotNull())
+    blocked = blocked.withColumns({**sums, **maxima})
 
     earlier_blocks = earlier_rows(Window.partitionBy(*group).orderBy(BLOCK))
     totals = blocked.groupBy(*group, BLOCK).agg(*[f(name).alias(name) for name, f in folds.items()])

@@ -13,6 +13,7 @@ from tillcast.columns import FILE_KEY, PASS_KEY
 from tillcast.functions.draws import bucket_of, uniform_draw
 from tillcast.functions.integers import whole_div
 from tillcast.limits import FILE_ROWS
+from tillcast.operators.lookup import ROW_OVERHEAD, lookup
 from tillcast.operators.ordering import sum_before
 
 
@@ -86,6 +87,6 @@ def with_shard_positions(stored: DataFrame) -> DataFrame:
     in_shard = Window.partitionBy(*PASS_KEY, "shard").orderBy("file_no")
     files = stored.groupBy(*FILE_KEY, "shard").count()
     starts = files.select(*FILE_KEY, sum_before("count", in_shard).alias("position"))
-    return stored.join(starts, list(FILE_KEY)).withColumn(
-        "position", F.col("position") + F.col("row_no")
-    )
+    n_bytes = len(stored.inputFiles()) * 2 * ROW_OVERHEAD
+    placed = lookup(stored, starts, *FILE_KEY, table_bytes=n_bytes)
+    return placed.withColumn("position", F.col("position") + F.col("row_no"))

@@ -67,6 +67,18 @@ def epoch_means(records: DataFrame, every: int = 1) -> DataFrame:
     )
 
 
+def summarized_epochs(logs: DataFrame, every: int) -> DataFrame:
+    """Mean training loss and accuracy over the summary steps of every epoch in a raw log."""
+    # The other steps only show that their epoch exists, so they share one key in the shuffle.
+    thinned = logs.withColumn("step", F.when(_is_sampled(every), F.col("step")))
+    return epoch_means(current_records(thinned, TRAIN), every)
+
+
+def validated_epochs(logs: DataFrame) -> DataFrame:
+    """Mean validation loss and accuracy of every epoch in a raw log."""
+    return epoch_means(current_records(logs, VALIDATION))
+
+
 def flag_best_epochs(epochs: DataFrame) -> DataFrame:
     """Mark the epochs whose accuracy is the best so far, the one a run keeps, and its last."""
     of_run = Window.partitionBy("run_id")
@@ -100,8 +112,13 @@ def _tagged(rows: DataFrame, step: Column, series: dict[str, str]) -> DataFrame:
     return long.select("run_id", "tag", "epoch", "step", "value")
 
 
-def tagged_series(train_records: DataFrame, validated_epochs: DataFrame, every: int) -> DataFrame:
-    """The six series that a training dashboard plots, as ``run_id, tag, epoch, step, value``."""
+def tagged_series(
+    train_records: DataFrame, summarized: DataFrame, validated: DataFrame, every: int
+) -> DataFrame:
+    """The six series that a training dashboard plots, as ``run_id, tag, epoch, step, value``.
+
+    ``summarized`` and ``validated`` hold each epoch's training and validation means.
+    """
     whole_epoch = F.lit(WHOLE_EPOCH).cast("long")
     # The dashboard's tags, each with the column that holds its value.
     per_step = {
@@ -113,16 +130,12 @@ def tagged_series(train_records: DataFrame, validated_epochs: DataFrame, every:
     validation = {"Loss/validation": "loss", "Accuracy/validation": "accuracy"}
     return (
         _tagged(with_running_metrics(train_records, every), F.col("step"), per_step)
-        .union(_tagged(epoch_means(train_records, every), whole_epoch, per_epoch))
-        .union(_tagged(validated_epochs, whole_epoch, validation))
+        .union(_tagged(summarized, whole_epoch, per_epoch))
+        .union(_tagged(validated, whole_epoch, validation))
     )
 
 
-def validated_epochs(logs: DataFrame) -> DataFrame:
-    """Mean validation loss and accuracy of every epoch in a raw log."""
-    return epoch_means(current_records(logs, VALIDATION))
-
-
 def metric_log(logs: DataFrame, every: int) -> DataFrame:
     """The tagged series of every run in a raw log."""
-    return tagged_series(current_records(logs, TRAIN), validated_epochs(logs), every)
+    records = current_records(logs, TRAIN)
+    return tagged_series(records, summarized_epochs(logs, every), validated_epochs(logs), every)

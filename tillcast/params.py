@@ -18,8 +18,8 @@ class Params:
         num_epochs: shuffled copies to prepare, and epochs to train. None trains on all copies.
         save_summary_steps: the distance between the steps that summarise a training epoch.
         seed: fixes the split, the starting weights and dropout.
-        update_rows: rows behind each Adam update of a replica. Very few rows, such as 4, switch
-            off most hidden units, and the model ends up predicting the commonest label.
+        update_rows: rows behind each Adam update of a replica. An update touches every weight,
+            so 4 rows take about ten times as long per epoch as 64.
         sync_rows: about how many rows a replica trains on before all replicas are averaged.
         replicas: how many copies of the model train side by side. None takes one per core, or
             fewer on small data. Fix it to get the same weights on clusters of any size.

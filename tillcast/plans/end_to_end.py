@@ -48,7 +48,7 @@ def prepare_train_evaluate(
     predictions, _ = together(
         spark,
         predict,
-        lambda: evaluate_model(spark, data_dir, model_dir, model_dir, BEST, params=params),
+        lambda: evaluate_model(spark, data_dir, model_dir, model_dir, [BEST], params=params),
     )
     return predictions
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +51,8 @@ def evaluate_model(
     data_path: str,
     model_path: str,
     output_dir: str,
-    *checkpoint_names: str,
+    checkpoint_names: Sequence[str] = (),
+    *,
     params: Params = Params(),
     split: str = TEST,
     metrics: Mapping[str, Column] | None = None,

@@ -98,13 +98,9 @@ def build_feature_table(
         lambda: _dictionary_and_sets(applications, dictionary_size, output_dir),
     )
     with_sets = users.withColumnRenamed("next_merchant_id", "merchant_id").join(sets, "user_id")
-    vectors = {
-        column: dense_vector(F.col(f"{name}_minmax"))
-        for name, column in zip(NUMBERS, VECTOR_COLUMNS)
-    }
-    table = with_class_numbers(with_sets, dictionary, "label").withColumns(
-        {"idx": F.col("user_id"), **vectors}
-    )
+    vectors = dict(zip(VECTOR_COLUMNS, [dense_vector(f"{name}_minmax") for name in NUMBERS]))
+    labelled = with_class_numbers(with_sets, dictionary, "label")
+    table = labelled.withColumns({"idx": F.col("user_id"), **vectors})
     stored = replace_table(table.select(*JOINED_COLUMNS), f"{output_dir}/joined_features")
     write_json(spark, f"{output_dir}/features.json", {"complete": True})
     return stored

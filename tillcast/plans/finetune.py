@@ -58,7 +58,7 @@ def finetune_full_batch(
             lambda: weight_distance(start, current).first().distance if update_no else 0.0,
         ]
         if update_no < n_updates:
-            path = f"{folder.pass_folder()}/weights"
+            path = folder.pass_folder(f"update-{update_no + 1}") + "/weights"
             jobs.append(lambda: full_batch.update(current, learning_rate).save(path))
         losses, distance, *updated = together(spark, *jobs)
         trace.append({"update_no": update_no, **losses, "distance": distance})
@@ -78,7 +78,7 @@ def finetune_class_weighted(
     folder.write_params(params)
     folder.write_network(start.network)
     rows = training_rows(dataset, epoch, start.network, params)
-    n_rows = dataset.epoch_sizes.get(epoch, 0)
-    tuned = train_pass(start, rows, n_rows, epoch, params, folder.pass_folder())
+    n_rows, place = dataset.epoch_sizes.get(epoch, 0), f"weighted-from-update-{start.updates_done}"
+    tuned = train_pass(start, rows, n_rows, epoch, params, folder.pass_folder(place))
     folder.save_last(tuned)
     return tuned

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,24 +70,37 @@ def fit(
         if epoch >= folder.next_epoch() and (params.num_epochs is None or epoch < params.num_epochs)
     ]
 
-    def validate(candidate: Checkpoint) -> dict:
+    def validate(candidate: Checkpoint, pass_folder: str) -> dict:
         rows = one_pass(dataset.examples, VALIDATION)
-        return evaluate_pass(candidate, rows, params, f"{folder.pass_folder()}/validation", metrics)
+        return evaluate_pass(candidate, rows, params, f"{pass_folder}/validation", metrics)
+
+    def validate_adopted() -> None:
+        """An adopted "best" needs an accuracy to defend, and so does a "last" that will stay."""
+        for name in (BEST,) if epochs else (BEST, LAST):
+            if name in folder.names() and folder.validation_of(name) is None:
+                validation = validate(folder.checkpoint(name), folder.folder_of(name))
+                folder.save_validation(name, validation)
+
+    def train(epoch: int, start: Checkpoint, pass_folder: str) -> Checkpoint:
+        rows = training_rows(dataset, epoch, start.network, params)
+        return train_pass(start, rows, epoch_sizes[epoch], epoch, params, pass_folder)
+
+    def conclude(epoch: int, trained: Checkpoint, pass_folder: str) -> None:
+        validation = validate(trained, pass_folder)
+        is_best = folder.save_epoch(epoch, trained, validation)
+        logger.info("epoch %d%s: validation %s", epoch, " (best)" if is_best else "", validation)
 
     if not epochs and not folder.names():
         logger.warning("no training rows: %s keeps its random starting weights", folder.path)
         folder.adopt({BEST: checkpoint, LAST: checkpoint})
-    # An adopted "best" needs an accuracy to defend, and an adopted "last" needs one if it stays.
-    for name in (BEST,) if epochs else (BEST, LAST):
-        if name in folder.names() and folder.validation_of(name) is None:
-            folder.save_validation(name, validate(folder.checkpoint(name)))
 
+    # Training does not depend on validation, so each epoch is validated while the next one trains.
+    pending = validate_adopted
     for epoch in epochs:
-        rows, n_rows = training_rows(dataset, epoch, checkpoint.network, params), epoch_sizes[epoch]
-        checkpoint = train_pass(checkpoint, rows, n_rows, epoch, params, folder.pass_folder())
-        validation = validate(checkpoint)
-        is_best = folder.save_epoch(epoch, checkpoint, validation)
-        logger.info("epoch %d%s: validation %s", epoch, " (best)" if is_best else "", validation)
+        place = folder.pass_folder(f"epoch-{epoch}")
+        checkpoint, _ = together(folder.spark, partial(train, epoch, checkpoint, place), pending)
+        pending = partial(conclude, epoch, checkpoint, place)
+    pending()
     _write_logs(folder, params.save_summary_steps)
     return folder
 
@@ -145,7 +158,7 @@ def _predictions_in(spark: SparkSession, pass_folder: str) -> DataFrame:
 
 def validation_predictions(folder: ModelFolder, name: str) -> DataFrame:
     """What a checkpoint predicted for the validation split."""
-    return _predictions_in(folder.spark, folder.validated_in(name))
+    return _predictions_in(folder.spark, folder.folder_of(name))
 
 
 def validation_history(folder: ModelFolder) -> DataFrame:
@@ -173,10 +186,11 @@ def _write_logs(folder: ModelFolder, every: int) -> None:
     steps = replace_table(steps, f"{folder.path}/steps")
     validations = [{"epoch": entry["epoch"], **entry["validation"]} for entry in folder.epochs()]
     validated = small_table(spark, validations, "epoch int, loss double, accuracy double")
-    series = tagged_series(steps, validated.select(this_run, "*"), every).drop("run_id")
+    summarized = epoch_means(steps, every)
+    series = tagged_series(steps, summarized, validated.select(this_run, "*"), every).drop("run_id")
     summary, _ = together(
         spark,
-        epoch_means(steps, every).drop("run_id").collect,
+        summarized.drop("run_id").collect,
         lambda: replace_table(series, f"{folder.path}/metric_log"),
     )
     folder.write_metrics("train", [row.asDict() for row in sorted(summary)])

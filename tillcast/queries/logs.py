@@ -33,8 +33,7 @@ FROM records WHERE phase = 'train' WINDOW so_far AS (PARTITION BY run_id, epoch
 
 def sampled_step_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training epoch's mean loss and accuracy over its summary steps."""
-    records = step_logs.current_records(STEP_LOGS.load(spark, data_dir), TRAIN)
-    return step_logs.epoch_means(records, SUMMARY_STEPS)
+    return step_logs.summarized_epochs(STEP_LOGS.load(spark, data_dir), SUMMARY_STEPS)
 
 
 SAMPLED_STEP_METRICS_SQL = f"""

@@ -20,7 +20,7 @@ from tillcast.model.spec import Network
 from tillcast.operators import assembly
 from tillcast.operators.audits import audit_passes, profile_columns
 from tillcast.operators.shuffling import SplitLayout, lay_out, with_shard_positions
-from tillcast.operators.splits import assign_splits
+from tillcast.operators.splits import assign_splits, first_copies
 from tillcast.params import Params
 from tillcast.plans import prepare
 from tillcast.plans.dataset import load_metadata, save_metadata
@@ -192,15 +192,14 @@ def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
         MERCHANT_INDEX.path_in(data_dir),
         new_folder(spark, "dataset"),
     )
-    places = F.sort_array(F.collect_list(F.struct("epoch", "shard", "position")))
-    content = F.struct(F.array(*CODE_COLUMNS).alias("codes"), SET_COLUMN, "label", "numeric_features")
-    return (
+    copies = F.sort_array(F.collect_list(F.struct("epoch", "shard", "position")))
+    places = (
         with_shard_positions(dataset.examples)
-        .groupBy("idx", "split")
-        .agg(
-            places["shard"].alias("shards"),
-            places["position"].alias("positions"),
-            F.first(F.when(F.col("epoch") == 0, content), ignorenulls=True).alias("content"),
-        )
-        .select("idx", "split", "shards", "positions", "content.*")
+        .groupBy("idx")
+        .agg(copies["shard"].alias("shards"), copies["position"].alias("positions"))
+    )
+    codes = F.array(*CODE_COLUMNS).alias("codes")
+    examples = first_copies(dataset.examples).join(places.hint("merge"), "idx")
+    return examples.select(
+        "idx", "split", "shards", "positions", codes, SET_COLUMN, "label", "numeric_features"
     )

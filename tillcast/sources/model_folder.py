@@ -4,16 +4,18 @@
 
     params.json, network.json     what is trained, and how
     checkpoints.json              which saved states are "last" and "best", and the epochs so far
-    passes/0000/                  per pass: weights and optimiser state, losses, validation
+    attempt-0/epoch-0/            per pass: weights and optimiser state, losses, validation
     metrics/*.json                training, validation and test results
     steps/, metric_log/           loss and accuracy per step, and the tagged series
 
 A checkpoint is a name for a saved state. Naming it is one small write after the state is complete,
-so a stop at any moment leaves both "last" and "best" usable, and in step with each other.
+so a stop at any moment leaves both "last" and "best" usable, and in step with each other. Going
+back to an earlier checkpoint starts a new attempt, and so overwrites nothing.
 """
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -33,11 +35,11 @@ def _score(entry: Mapping) -> float:
 
 
 class ModelFolder:
-    """One writer at a time may work on a folder."""
+    """The checkpoints, settings and results of a run. One writer at a time may work on it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, path.rstrip("/")
-        empty = {"passes": 0, "checkpoints": {}, "epochs": []}
+        empty = {"attempt": 0, "checkpoints": {}, "epochs": []}
         self._index = read_json(spark, f"{self.path}/checkpoints.json", default=empty)
 
     def read_params(self) -> Params:
@@ -73,10 +75,6 @@ class ModelFolder:
         """A checkpoint's validation metrics, if it has been validated in this folder."""
         return self._entry(name).get("validation")
 
-    def validated_in(self, name: str) -> str:
-        """The pass folder that holds a checkpoint's validation predictions."""
-        return f"{self.path}/{self._entry(name)['validated_in']}"
-
     def next_epoch(self) -> int:
         return self._entry(LAST)["next_epoch"] if LAST in self.names() else 0
 
@@ -84,15 +82,19 @@ class ModelFolder:
         """The trained epochs in order: ``epoch``, ``folder``, ``validation`` and ``is_best``."""
         return [{**e, "folder": f"{self.path}/{e['folder']}"} for e in self._index["epochs"]]
 
-    def pass_folder(self) -> str:
-        """Where the pass in progress writes. It stays the same until a checkpoint is named."""
-        return f"{self.path}/passes/{self._index['passes']:04d}"
+    def pass_folder(self, label: str) -> str:
+        """Where one pass of the current attempt keeps its state and whatever else it writes."""
+        return f"{self.path}/attempt-{self._index['attempt']}/{label}"
+
+    def folder_of(self, name: str) -> str:
+        """The pass folder that a checkpoint came from."""
+        return posixpath.dirname(f"{self.path}/{self._entry(name)['state']}")
 
     def save_epoch(self, epoch: int, checkpoint: Checkpoint, validation: dict) -> bool:
         """Make an epoch's result "last", and "best" unless it is worse. Returns whether it is."""
-        entry = self._validated({**self._describe(checkpoint), "next_epoch": epoch + 1}, validation)
+        entry = {**self._describe(checkpoint), "next_epoch": epoch + 1, "validation": validation}
         is_best = _score(entry) >= _score(self._index["checkpoints"].get(BEST, {}))
-        folder = self._relative(self.pass_folder())
+        folder = posixpath.dirname(entry["state"])
         self._index["epochs"].append(
             {"epoch": epoch, "folder": folder, "validation": validation, "is_best": is_best}
         )
@@ -100,21 +102,22 @@ class ModelFolder:
         return is_best
 
     def save_last(self, checkpoint: Checkpoint) -> None:
-        """Make "last" a state that was saved under :meth:`pass_folder`."""
+        """Make "last" a state that was saved in a :meth:`pass_folder`."""
         self._name({LAST: self._describe(checkpoint)})
 
     def save_validation(self, name: str, validation: dict) -> None:
-        self._name({name: self._validated(self._entry(name), validation)})
+        self._name({name: {**self._entry(name), "validation": validation}})
 
     def adopt(self, checkpoints: Mapping[str, Checkpoint]) -> None:
         """Copy in checkpoints from elsewhere, under their names."""
-
-        def copy(name: str) -> dict:
-            return self._describe(checkpoints[name].save(f"{self.pass_folder()}/{name}"))
-
         networks = {checkpoint.network for checkpoint in checkpoints.values()}
         if len(networks) != 1:
             raise ValueError(f"a folder holds checkpoints of one network, not of {len(networks)}")
+
+        def copy(name: str) -> dict:
+            path = self.pass_folder(f"adopted-{name}") + "/weights"
+            return self._describe(checkpoints[name].save(path))
+
         self.write_network(networks.pop())
         self._name(for_each(self.spark, checkpoints, copy))
 
@@ -123,7 +126,7 @@ class ModelFolder:
         entry = self._entry(name)
         if entry != self._index["checkpoints"].get(LAST):
             kept = [e for e in self._index["epochs"] if e["epoch"] < entry["next_epoch"]]
-            self._index["epochs"] = kept
+            self._index.update(epochs=kept, attempt=self._index["attempt"] + 1)
             self._name({LAST: entry})
 
     def _entry(self, name: str) -> dict:
@@ -131,34 +134,26 @@ class ModelFolder:
             raise FileNotFoundError(f"no checkpoint {name!r} in {self.path}")
         return self._index["checkpoints"][name]
 
-    def _relative(self, path: str) -> str:
-        return path.removeprefix(f"{self.path}/")
-
     def _describe(self, checkpoint: Checkpoint) -> dict:
         return {
-            "state": self._relative(checkpoint.path),
+            "state": checkpoint.path.removeprefix(f"{self.path}/"),
             "precision": checkpoint.element_type,
             "epochs_done": checkpoint.epochs_done,
             "updates_done": checkpoint.updates_done,
             "next_epoch": checkpoint.epochs_done,
         }
 
-    def _validated(self, entry: dict, validation: dict) -> dict:
-        where = self._relative(self.pass_folder())
-        return {**entry, "validation": validation, "validated_in": where}
-
     def _name(self, entries: Mapping[str, dict]) -> None:
         for name, entry in entries.items():
             if "validation" in entry:
                 self.write_metrics(f"validation_{name}", entry["validation"])
         self._index["checkpoints"].update(entries)
-        self._index["passes"] += 1
         write_json(self.spark, f"{self.path}/checkpoints.json", self._index)
 
 
 def load_checkpoints(spark: SparkSession, location: str, *names: str) -> dict[str, Checkpoint]:
     """The named checkpoints, or all, of a model folder or of a table of checkpoints."""
-    if not exists(spark, f"{location}/checkpoints.json"):
+    if not exists(spark, f"{location}/network.json"):
         return read_checkpoints(spark, location, *names)
     folder = ModelFolder(spark, location)
     return {name: folder.checkpoint(name) for name in names or folder.names()}
