@@ -25,6 +25,9 @@ from tillcast.sources.storage import materialize, replace_table, write_json
 # An estimate is accepted once this many standard errors fit into its tolerance.
 STANDARD_ERRORS = 5
 
+# Estimates are given to this many decimals, so that the order of a sum does not show in them.
+ESTIMATE_DECIMALS = 5
+
 
 def evaluate_pass(
     checkpoint: Checkpoint,
@@ -106,7 +109,7 @@ def _sample_means(sample: DataFrame, scorer: Scorer) -> Row:
         mean = F.sum(weight * value) / F.sum(weight)
         squares = F.sum(doubt * value**2) - 2 * mean * F.sum(doubt * value) + mean**2 * F.sum(doubt)
         error = F.sqrt(F.greatest(squares, F.lit(0.0))) / F.sum(weight)
-        return F.struct(mean.alias("mean"), error.alias("error"))
+        return F.struct(F.round(mean, ESTIMATE_DECIMALS).alias("mean"), error.alias("error"))
 
     return outcomes.agg(
         estimate(F.col("loss")).alias("loss"),

@@ -17,7 +17,11 @@ from pyspark.sql.types import StructType
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+    file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if file_system.getUri().getScheme() == "file":
+        # Local files would get checksum files, and could then not be edited by hand.
+        file_system = file_system.getRawFileSystem()
+    return file_system, hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
