@@ -1,0 +1,4 @@
+import os
+
+# The brute-force checks multiply tiny matrices, which several threads only slow down.
+os.environ.setdefault("OMP_NUM_THREADS", "1")

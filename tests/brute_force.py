@@ -1,4 +1,4 @@
-"""The default network and the loader, one example at a time and sharing no code with the library."""
+"""The default network and the loader, one example at a time and without the library's code."""
 
 from __future__ import annotations
 
@@ -40,10 +40,15 @@ def loaded_batches(ordered: list[dict], batch_size: int, readers: int) -> list[t
     queues = []
     for reader in range(readers):
         own = [row for row in ordered if row["file_no"] in files[reader * run : (reader + 1) * run]]
-        queues.append([(reader, own[at : at + batch_size]) for at in range(0, len(own), batch_size)])
+        starts = range(0, len(own), batch_size)
+        queues.append([(reader, own[at : at + batch_size]) for at in starts])
     return [batch for turn in zip_longest(*queues) for batch in turn if batch]
 
 
+def _below(value: int | None, end: int) -> bool:
+    return value is not None and 0 <= value < end
+
+
 class Model:
     def __init__(self, rows: list[dict], updates_done: int) -> None:
         self.weights, self.first, self.second = (
@@ -57,13 +62,13 @@ class Model:
         return cls(own, own[0]["updates_done"])
 
     def known(self, examples: list[dict]) -> list[dict]:
-        return [e for e in examples if e["label"] in range(self.n_classes)]
+        return [e for e in examples if _below(e["label"], self.n_classes)]
 
     def _rows_of(self, example: dict) -> dict[str, list[int]]:
         wanted = {name: [example[name]] for name in CODE_COLUMNS}
         wanted["merchant_set"] = ((example["merchant_set"] or [])[:5] + [None] * 10)[:10]
         return {
-            name: [code if code in range(len(self.weights[name])) else -1 for code in codes]
+            name: [code if _below(code, len(self.weights[name])) else -1 for code in codes]
             for name, codes in wanted.items()
         }
 

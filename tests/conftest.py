@@ -9,11 +9,14 @@ from pyspark.sql import SparkSession
 
 from tests import made_up
 from tillcast import limits
+from tillcast.session import session_builder
+
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 # With these, a few hundred rows take the paths that are meant for very large tables.
 TINY_LIMITS = {
     limits.LOOKUP_BYTES: 0,
-    limits.EMBEDDING_BYTES: 2000,
+    limits.MODEL_BYTES: 12_000,
     limits.BLOCK_ROWS: 16,
     limits.FILE_ROWS: 12,
 }
@@ -22,12 +25,14 @@ TINY_LIMITS = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # On tables this small, the JVM's optimising compiler costs more time than it gains.
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # Times in the tables have no zone, and no result may depend on that of the session.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")

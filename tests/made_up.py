@@ -39,6 +39,8 @@ EMAILS = [
     "fay@" + "label." * 3000 + "test",
 ]
 TEXTS = [None, "", " ", "Zeta", "zeta", "zeta ", "é", "é", "～", "\U0001f600"]
+MERCHANT_IDS = [None, 100, *range(100, 114)]
+MIDYEAR = datetime(2024, 7, 1)
 ODD_IDS = [None, -1, N_CLASSES, N_CLASSES + 1, 2**40]
 
 
@@ -57,20 +59,20 @@ def _applications(rng: random.Random) -> list[dict]:
     for application_id in rng.sample(range(10_000), 420):
         user = 1 if rng.random() < 1 / 3 else rng.choice([None, *range(2, 90)])
         days, micros = rng.choice([-20_000, -30, -2, -1, 0, 1, 5]), rng.choice([-1, 0, 0, 10**9])
-        started = datetime(2024, 7, 1) + timedelta(days=days, microseconds=micros)
+        started = MIDYEAR + timedelta(days=days, microseconds=micros)
         address = {"city": rng.choice(TEXTS), "region": rng.choice(TEXTS[: 4 if days < 0 else 8])}
         rows.append(
             {
                 "application_id": application_id,
                 "user_id": user,
-                "merchant_id": None if user in (2, 3) else rng.choice([None, 100, *range(100, 114)]),
+                "merchant_id": None if user in (2, 3) else rng.choice(MERCHANT_IDS),
                 "started_at": started,
                 "received_at": started + timedelta(days=rng.choice([0, 0, 0, 40])),
                 "captured": rng.choice([None, True, False]),
                 "product_type": rng.choice(TEXTS),
                 "amount_requested": rng.choice([None, 0, -5, 1999, 250_000]),
                 "downpayment_amount": None if started.year < 2024 else rng.choice([None, 0, 700]),
-                "loan_amount": rng.choice([900, 40_000]) if started >= datetime(2024, 7, 1) else None,
+                "loan_amount": rng.choice([900, 40_000]) if started >= MIDYEAR else None,
                 "term": rng.choice([None, 12, 12, 12]),
                 "annual_income": rng.choice([None, 0, 5_000_000, 2**62]),
                 "fico": rng.choice([None, 300, 640, 850]),

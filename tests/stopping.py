@@ -8,6 +8,8 @@ from itertools import count
 
 import pytest
 
+REASON = "stopped on purpose"
+
 
 @contextmanager
 def stopped_at(owner: object, name: str, call: int = 1, after: bool = False) -> Iterator[None]:
@@ -19,8 +21,8 @@ def stopped_at(owner: object, name: str, call: int = 1, after: bool = False) ->
             return original(*args, **kwargs)
         if after:
             original(*args, **kwargs)
-        raise RuntimeError("stopped on purpose")
+        raise RuntimeError(REASON)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=REASON):
         patch.setattr(owner, name, wrapper)
         yield

@@ -2,19 +2,33 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from itertools import count
+
 import pytest
 
 from tests import brute_force
-from tests.made_up import N_CLASSES, read_rows
+from tests.made_up import N_CLASSES, read_rows, write_table
 from tillcast.columns import ROW_KEY
 from tillcast.operators import batching
 from tillcast.operators.encoding import training_batches
 from tillcast.sources.tables import EXAMPLE_SHARDS
 
 
-@pytest.fixture
-def passes(odd_dir):
+@pytest.fixture(params=["with gaps", "numbered through"])
+def shards_dir(request, odd_dir, tmp_path):
+    if request.param == "with gaps":
+        return odd_dir
+    counters = defaultdict(count)
     rows = read_rows(EXAMPLE_SHARDS, odd_dir)
+    rows = [{**row, "row_no": next(counters[key_of(row)[:3]])} for row in rows]
+    write_table(EXAMPLE_SHARDS, rows, EXAMPLE_SHARDS.path_in(str(tmp_path)))
+    return str(tmp_path)
+
+
+@pytest.fixture
+def passes(shards_dir):
+    rows = read_rows(EXAMPLE_SHARDS, shards_dir)
     keys = {(row["split"], row["epoch"]) for row in rows}
     return {key: brute_force.in_order(rows, *key) for key in keys}
 
@@ -24,16 +38,18 @@ def key_of(row):
 
 
 @pytest.mark.parametrize("batch_size, readers", [(1, 1), (3, 2), (5, 3), (7, 9), (64, 4)])
-def test_steps_and_budgets(spark, odd_dir, tiny_limits, passes, batch_size, readers):
+def test_steps_and_budgets(spark, shards_dir, tiny_limits, passes, batch_size, readers):
     places, budgets = {}, {}
     for key, ordered in passes.items():
         n_steps = len(ordered) // batch_size
-        for step, (reader, rows) in enumerate(brute_force.loaded_batches(ordered, batch_size, readers)):
+        batches = brute_force.loaded_batches(ordered, batch_size, readers)
+        for step, (reader, rows) in enumerate(batches):
             places |= {key_of(row): (reader, step, slot) for slot, row in enumerate(rows)}
             kept, lost = budgets.get((*key, reader), (0, 0))
-            budgets[*key, reader] = (kept + len(rows), lost) if step < n_steps else (kept, lost + len(rows))
+            reached = len(rows) if step < n_steps else 0
+            budgets[*key, reader] = (kept + reached, lost + len(rows) - reached)
 
-    examples = EXAMPLE_SHARDS.load(spark, odd_dir)
+    examples = EXAMPLE_SHARDS.load(spark, shards_dir)
     stepped = batching.assign_steps(examples, batch_size, readers).collect()
     assert {key_of(row): (row.reader, row.step, row.slot) for row in stepped} == places
     budget = batching.step_budget(examples, batch_size, readers).collect()
@@ -41,18 +57,18 @@ def test_steps_and_budgets(spark, odd_dir, tiny_limits, passes, batch_size, read
 
 
 @pytest.mark.parametrize("start, end", [(1, 3), (2, None), (4, 99)])
-def test_a_file_range_is_numbered_from_zero(spark, odd_dir, tiny_limits, passes, start, end):
+def test_a_file_range_is_numbered_from_zero(spark, shards_dir, tiny_limits, passes, start, end):
     expected = {}
     for ordered in passes.values():
         files = sorted({row["file_no"] for row in ordered})[start:end]
         chained = [row for row in ordered if row["file_no"] in files]
         expected |= {key_of(row): position for position, row in enumerate(chained)}
-    found = batching.chain_files(EXAMPLE_SHARDS.load(spark, odd_dir), start, end).collect()
+    found = batching.chain_files(EXAMPLE_SHARDS.load(spark, shards_dir), start, end).collect()
     assert {key_of(row): row.position for row in found} == expected
 
 
-def test_batches_take_other_lengths_and_a_preview_budget(spark, odd_dir, passes):
-    examples = EXAMPLE_SHARDS.load(spark, odd_dir)
+def test_batches_take_other_lengths_and_a_preview_budget(spark, shards_dir, passes):
+    examples = EXAMPLE_SHARDS.load(spark, shards_dir)
     batches = training_batches(examples, N_CLASSES, 3, 2, kept=1, padded=2, first_steps=5).collect()
     assert len(batches) == 3 * 5
     for batch in batches:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.comparing import run_sql
 from tests.made_up import read_rows
+from tillcast.columns import ROW_KEY
 from tillcast.model.scoring import Scorer
 from tillcast.operators.sketches import distinct_estimates, frequent_values
-from tillcast.plans.evaluate import estimate_metrics
+from tillcast.plans.estimate import estimate_metrics
 from tillcast.queries import inference, statistics
 from tillcast.sources.model_folder import load_checkpoints
 from tillcast.sources.tables import EXAMPLE_SHARDS, JOINED_FEATURES, MODEL_WEIGHTS
@@ -79,13 +80,23 @@ def test_one_absurd_number_is_not_missed_by_the_sample(spark, odd_dir):
         }
     )
     checkpoints = load_checkpoints(spark, MODEL_WEIGHTS.path_in(odd_dir), "best")
-    true_loss = Scorer(checkpoints["best"]).predict(examples, []).agg(-F.avg("label_logp")).first()[0]
+    true_loss = Scorer(checkpoints["best"]).mean_loss(examples)
     estimates = estimate_metrics(examples, checkpoints)
     assert true_loss > 10
     assert estimates["best"]["loss"] == pytest.approx(true_loss, abs=0.15)
     assert estimate_metrics(examples.repartition(3), checkpoints) == estimates
 
 
+def test_a_sample_that_comes_out_too_small_is_drawn_again(spark, odd_dir):
+    examples = EXAMPLE_SHARDS.load(spark, odd_dir).drop(*ROW_KEY)
+    checkpoints = load_checkpoints(spark, MODEL_WEIGHTS.path_in(odd_dir), "best")
+    estimate = estimate_metrics(examples, checkpoints, about_rows=500_000)["best"]
+    model = brute_force.Model.named(read_rows(MODEL_WEIGHTS, odd_dir), "best")
+    rows = read_rows(EXAMPLE_SHARDS, odd_dir)
+    exact = [len(model.known(rows)), model.loss(rows), model.accuracy(rows)]
+    assert list(estimate.values()) == pytest.approx(exact, abs=1e-5)
+
+
 def test_nothing_is_estimated_without_known_labels(spark, empty_dir):
     estimates = inference.approx_evaluation(spark, empty_dir).collect()
     assert estimates == [("best", 0, None, None), ("last", 0, None, None)]

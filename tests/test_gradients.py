@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
+from tests.comparing import assert_same_rows
 from tests.conftest import TINY_LIMITS, limited
 from tests.made_up import read_rows
 from tests.stopping import stopped_at
@@ -15,7 +16,8 @@ from tillcast.plans import finetune
 from tillcast.plans.dataset import Dataset
 from tillcast.plans.predict import score_table
 from tillcast.queries import training
-from tillcast.sources.model_folder import ModelFolder, load_checkpoint
+from tillcast.sources.checkpoints import write_checkpoints
+from tillcast.sources.model_folder import ModelFolder, load_checkpoint, load_checkpoints
 from tillcast.sources.tables import EXAMPLE_SHARDS, JOINED_FEATURES, MERCHANT_INDEX, MODEL_WEIGHTS
 
 
@@ -24,7 +26,8 @@ def last_model(data_dir):
 
 
 def expected_trace(data_dir, n_updates):
-    model, start, rows = last_model(data_dir), last_model(data_dir), read_rows(EXAMPLE_SHARDS, data_dir)
+    model, start = last_model(data_dir), last_model(data_dir)
+    rows = read_rows(EXAMPLE_SHARDS, data_dir)
     train, validation = (brute_force.in_order(rows, split) for split in ("train", "validation"))
     trace = []
     for update_no in range(n_updates + 1):
@@ -34,7 +37,9 @@ def expected_trace(data_dir, n_updates):
     return trace
 
 
-@pytest.mark.parametrize("tables, sizes", [("small_dir", {}), ("odd_dir", TINY_LIMITS), ("empty_dir", {})])
+@pytest.mark.parametrize(
+    "tables, sizes", [("small_dir", {}), ("odd_dir", TINY_LIMITS), ("empty_dir", {})]
+)
 def test_gradients_of_every_weight(spark, request, tables, sizes):
     data_dir = request.getfixturevalue(tables)
     train = brute_force.in_order(read_rows(EXAMPLE_SHARDS, data_dir), "train")
@@ -49,7 +54,7 @@ def test_gradients_of_every_weight(spark, request, tables, sizes):
 
 def test_five_full_batch_updates(spark, odd_dir):
     trace = training.finetune_full_batch(spark, odd_dir).collect()
-    np.testing.assert_allclose([tuple(row) for row in trace], expected_trace(odd_dir, 5), rtol=1e-10)
+    np.testing.assert_allclose(trace, expected_trace(odd_dir, 5), rtol=1e-10)
 
 
 def test_stopped_updates_continue_to_the_same_result(spark, odd_dir, tmp_path):
@@ -72,7 +77,8 @@ def test_nothing_moves_without_known_training_labels(spark, odd_dir, tmp_path):
 
 
 def test_all_log_probabilities_and_ranks_without_a_label_column(spark, odd_dir):
-    model, rows = last_model(odd_dir), brute_force.in_order(read_rows(EXAMPLE_SHARDS, odd_dir), "test")
+    model = last_model(odd_dir)
+    rows = brute_force.in_order(read_rows(EXAMPLE_SHARDS, odd_dir), "test")
     examples = EXAMPLE_SHARDS.load(spark, odd_dir).where("split = 'test'")
     scorer = Scorer(load_checkpoint(spark, MODEL_WEIGHTS.path_in(odd_dir), "last"))
     scores = dict(scorer.log_probabilities(examples.drop("label"), ["idx"]).collect())
@@ -84,6 +90,13 @@ def test_all_log_probabilities_and_ranks_without_a_label_column(spark, odd_dir):
         assert ranks[row["idx"]] == places.get(row["label"])
 
 
+def test_checkpoints_survive_import_and_export_exactly(spark, odd_dir, tmp_path):
+    folder = ModelFolder(spark, str(tmp_path / "model"))
+    folder.adopt(load_checkpoints(spark, MODEL_WEIGHTS.path_in(odd_dir)))
+    exported = write_checkpoints(load_checkpoints(spark, folder.path), str(tmp_path / "table"))
+    assert_same_rows(exported, MODEL_WEIGHTS.load(spark, odd_dir), tolerance=0)
+
+
 def test_a_missing_checkpoint_is_an_error(spark, odd_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="no checkpoint 'final'"):
         load_checkpoint(spark, MODEL_WEIGHTS.path_in(odd_dir), "final")

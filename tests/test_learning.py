@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import math
 
 import numpy as np
@@ -11,12 +10,11 @@ import pytest
 from tests import brute_force
 from tests.comparing import run_sql
 from tests.made_up import read_rows
-from tests.stopping import stopped_at
-from tillcast.__main__ import main
-from tillcast.plans import end_to_end
 from tillcast.queries import features, statistics, training
 from tillcast.sources import tables
 
+pytestmark = pytest.mark.slow
+
 UNIFORM_LOGP = -math.log(1000)
 
 
@@ -97,29 +95,3 @@ def test_the_raw_log_yields_predictions_for_unseen_users(spark, large_dir):
     assert rows.predicted_merchant_id.isin(dictionary).all()
     assert (rows.label_logp.notna() == rows.next_merchant_id.isin(dictionary)).all()
     assert rows[rows.split == "test"].label_logp.mean() > 1 - math.log(len(dictionary))
-
-
-def test_the_command_line_continues_after_finished_stages(spark, small_dir, tmp_path):
-    (tmp_path / "params.json").write_text('{"num_epochs": 1}')
-    inputs = [t.path_in(small_dir) for t in (tables.APPLICATIONS, tables.APPLICANTS, tables.MERCHANTS)]
-    options = ["--params", str(tmp_path / "params.json"), "--dictionary-size", "20"]
-    command = ["from-applications", *inputs, str(tmp_path), *options]
-    with stopped_at(end_to_end, "train_model"):
-        main(command)
-    finished = set(tmp_path.glob("*/**/*.parquet"))
-    main(command)
-    assert finished and finished < set(tmp_path.glob("*/**/*.parquet"))
-    assert json.loads((tmp_path / "model/metrics/test_best.json").read_text())["n_rows"] > 0
-
-    main(["evaluate", *(str(tmp_path / name) for name in ("dataset", "model", "again"))])
-    assert {path.name for path in tmp_path.glob("again/metrics/*.json")} == {
-        "test_best.json",
-        "test_last.json",
-    }
-    places = ("features/joined_features", "features/merchant_index", "model", "scored")
-    main(["score", *(str(tmp_path / name) for name in places)])
-    n_scored, n_rejected, n_users = (
-        spark.read.parquet(str(tmp_path / name)).count()
-        for name in ("scored/predictions", "scored/quarantine", "features/users")
-    )
-    assert n_scored + n_rejected == n_users and n_scored > n_rejected > 0

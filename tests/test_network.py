@@ -61,7 +61,11 @@ def test_senseless_settings_are_rejected(build):
 
 @pytest.mark.parametrize(
     "mode, with_padding, without_padding",
-    [("sum", [-3.5, 1.5], [-4, 0]), ("mean", [-3.5 / 3, 0.5], [-2, 0]), ("max", [0.5, 0.5], [-2, 0])],
+    [
+        ("sum", [-3.5, 1.5], [-4, 0]),
+        ("mean", [-3.5 / 3, 0.5], [-2, 0]),
+        ("max", [0.5, 0.5], [-2, 0]),
+    ],
 )
 def test_pooling_counts_repeats_and_padding(mode, with_padding, without_padding):
     table, ids = np.array([[-2.0], [0.5]]), np.array([[0, 0, 1], [1, 1, 1]])

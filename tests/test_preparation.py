@@ -49,7 +49,8 @@ def test_splits_keep_their_chances_in_every_part_of_the_table(spark, large_dir):
 def test_a_split_depends_on_key_seed_and_weights_alone(spark):
     ids = spark.range(4000).toDF("idx")
     splits = dict(assign_splits(ids).collect())
-    assert dict(assign_splits(ids.where("idx > 99").repartition(5)).collect()).items() < splits.items()
+    fewer = ids.where("idx > 99").repartition(5)
+    assert dict(assign_splits(fewer).collect()).items() < splits.items()
     assert dict(assign_splits(ids, seed=1).collect()) != splits
     uneven = assign_splits(ids, {"a": 1, "never": 0, "b": 3})
     assert_drawn_with([row.split for row in uneven.collect()], {"a": 0.25, "b": 0.75})
@@ -115,7 +116,8 @@ def test_a_prepared_dataset_holds_every_usable_row_unchanged(spark, odd_dir, tin
     for row in rows:
         source = expected[row.idx]
         assert row.codes == [source[name] for name in CODE_COLUMNS]
-        assert all(row[name] == source[name] for name in ("merchant_set", "label", "numeric_features"))
+        for name in ("merchant_set", "label", "numeric_features"):
+            assert row[name] == source[name]
         assert len(row.shards) == (3 if row.split == "train" else 1)
         assert max(row.shards) < (6 if row.split == "train" else 2)
         for epoch, (shard, position) in enumerate(zip(row.shards, row.positions, strict=True)):

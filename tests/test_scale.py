@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows
 from tests.conftest import limited
 from tillcast import limits
+from tillcast.columns import ROW_KEY
 from tillcast.model.scoring import Scorer
 from tillcast.operators.assembly import accepted_examples
 from tillcast.operators.batching import assign_steps
@@ -18,7 +19,7 @@ from tillcast.operators.lookup import lookup
 from tillcast.operators.ordering import rank_rows, running_values
 from tillcast.operators.shuffling import SplitLayout, lay_out
 from tillcast.operators.splits import assign_splits
-from tillcast.parallel import core_count
+from tillcast.parallel import core_count, spread
 from tillcast.queries import features, logs, statistics
 from tillcast.sources.model_folder import load_checkpoint
 from tillcast.sources.storage import replace_table
@@ -47,7 +48,7 @@ def unmerged_tasks(spark):
 def test_a_large_lookup_table_is_joined_with_hot_keys_divided(spark, unmerged_tasks):
     key = F.expr("CASE WHEN id % 5 < 2 THEN 7 WHEN id % 5 < 4 THEN NULL ELSE id END")
     rows = spark.range(10_000).withColumn("key", key)
-    table = spark.range(5000).select(F.col("id").cast("int").alias("key"), (-F.col("id")).alias("v"))
+    table = spark.range(5000).selectExpr("int(id) AS key", "-id AS v")
     small = lookup(rows, table, "key")
     with limited(spark, {limits.LOOKUP_BYTES: 100_000}):
         large = lookup(rows, table, "key")
@@ -76,13 +77,39 @@ def test_ranks_of_one_long_group_spread_over_tasks(spark, unmerged_tasks):
     assert busiest_share(ranked) < 0.3
 
 
-def test_the_rows_of_one_huge_file_are_batched_in_many_tasks(spark, unmerged_tasks):
-    rows = spark.range(5000).selectExpr("'train' split", "0 epoch", "0L file_no", "id row_no")
+def test_exact_copies_of_a_row_are_divided_too(spark, unmerged_tasks):
+    copies = spark.range(6400, numPartitions=64).selectExpr("id div 10000 AS key")
+    with limited(spark, {limits.LOOKUP_BYTES: 0}):
+        found = lookup(copies, spark.range(10).selectExpr("id AS key", "id + 5 AS v"), "key")
+    assert found.groupBy("v").count().collect() == [(5, 6400)]
+    assert busiest_share(found) < 0.35
+
+
+def test_the_rows_of_one_huge_file_are_batched_without_a_shuffle(spark, unmerged_tasks):
+    ids = spark.range(5000, numPartitions=8)
+    rows = ids.selectExpr("'train' split", "0 epoch", "id div 5000 file_no", "id row_no")
     stepped = assign_steps(rows, 4, 4)
     assert stepped.where("step <> row_no div 4").isEmpty()
+    assert "Exchange hashpartitioning" not in plan_of(stepped)
+    assert busiest_share(stepped) < 0.25
+
+
+def test_a_huge_file_with_gaps_is_batched_in_many_tasks(spark, unmerged_tasks):
+    rows = spark.range(5000).selectExpr("'train' split", "0 epoch", "0L file_no", "3 * id row_no")
+    stepped = assign_steps(rows, 4, 4)
+    assert stepped.where("step <> row_no div 12").isEmpty()
     assert busiest_share(stepped) < 0.25
 
 
+def test_only_a_table_of_few_files_is_dealt_out(spark, tmp_path):
+    cores, rows = core_count(spark), spark.range(1000)
+    one = replace_table(rows.coalesce(1), str(tmp_path / "one file"))
+    many = replace_table(rows.repartition(cores), str(tmp_path / "many"))
+    assert (spread(one) is one) == (cores == 1)
+    assert spread(one, n_rows=1000) is one
+    assert spread(many) is many
+
+
 def test_preparing_all_splits_and_epochs_takes_one_shuffle_and_no_python(spark, small_dir):
     examples = assign_splits(accepted_examples(JOINED_FEATURES.load(spark, small_dir)))
     layouts = {"train": SplitLayout(6, 2, 3), "validation": SplitLayout(2), "test": SplitLayout(2)}
@@ -94,14 +121,19 @@ def test_preparing_all_splits_and_epochs_takes_one_shuffle_and_no_python(spark,
 def test_scoring_a_table_of_many_files_takes_no_shuffle(spark, odd_dir, tmp_path):
     examples = EXAMPLE_SHARDS.load(spark, odd_dir).repartition(core_count(spark))
     scorer = Scorer(load_checkpoint(spark, MODEL_WEIGHTS.path_in(odd_dir), "best"))
-    predictions = scorer.predict(replace_table(examples, str(tmp_path / "examples")), ["idx"])
+    stored = replace_table(examples, str(tmp_path / "examples"))
+    predictions = scorer.predict(spread(stored), ["idx"])
     assert "Exchange" not in plan_of(predictions)
 
 
-def test_linear_layers_beyond_the_limit_are_refused(spark, odd_dir):
+@pytest.mark.parametrize("model_bytes", [0, 100_000, 680_000])
+def test_a_model_beyond_the_limit_is_joined_to_the_examples(spark, odd_dir, model_bytes):
     checkpoint = load_checkpoint(spark, MODEL_WEIGHTS.path_in(odd_dir), "best")
-    with limited(spark, {limits.LAYER_BYTES: 1000}), pytest.raises(ValueError, match="layerBytes"):
-        Scorer(checkpoint)
+    examples = EXAMPLE_SHARDS.load(spark, odd_dir)
+    with limited(spark, {limits.MODEL_BYTES: model_bytes, limits.BLOCK_ROWS: 100}):
+        joined = Scorer(checkpoint).predict(examples, ROW_KEY)
+    assert "CoGroups" in plan_of(joined)
+    assert_same_rows(joined, Scorer(checkpoint).predict(examples, ROW_KEY))
 
 
 def test_class_weights_read_only_the_training_sets(spark, small_dir):

@@ -132,7 +132,8 @@ def test_streamed_examples_get_the_splits_of_the_batch_job(spark, odd_dir, tmp_p
     assert_same_rows(at_once, expected.select(*at_once.columns))
     quarantine = spark.read.parquet(f"{inbox.output_dir}/examples").where("split = 'quarantine'")
     rejected = {row["idx"] for row in inbox.rows} - set(brute_force.accepted(inbox.rows))
-    assert sorted(row.idx for row in quarantine.dropna(subset="vectors").collect()) == sorted(rejected)
+    set_aside = quarantine.dropna(subset="vectors").collect()
+    assert sorted(row.idx for row in set_aside) == sorted(rejected)
 
 
 def test_merged_sets_ignore_order_repeats_and_stops(spark, odd_dir, tmp_path):

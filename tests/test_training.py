@@ -10,28 +10,30 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
+from tests.comparing import assert_same_rows
 from tests.conftest import TINY_LIMITS, limited
 from tests.made_up import N_CLASSES, NETWORK, read_rows
 from tests.stopping import stopped_at
 from tillcast.columns import CODE_COLUMNS
 from tillcast.functions.draws import bucket_of, uniform_draw
-from tillcast.ml import NextMerchantClassifier
+from tillcast.ml import NextMerchantClassifier, NextMerchantModel
 from tillcast.model import training
 from tillcast.model.checkpoint import fresh_checkpoint
 from tillcast.model.spec import stacked_layers
 from tillcast.model.training import losses_met, train_pass
 from tillcast.operators.splits import one_pass
 from tillcast.params import Params
-from tillcast.plans import train
+from tillcast.plans import run_logs, train
+from tillcast.plans.prepare import prepare_dataset
 from tillcast.sources.model_folder import ModelFolder
-from tillcast.sources.tables import EXAMPLE_SHARDS, MERCHANT_INDEX, MODEL_WEIGHTS
+from tillcast.sources.tables import EXAMPLE_SHARDS, JOINED_FEATURES, MERCHANT_INDEX, MODEL_WEIGHTS
 
 WITHOUT_DROPOUT = replace(NETWORK, layers=(*stacked_layers(dropout=0)[:-1], NETWORK.layers[-1]))
 TWO_EPOCHS = Params(num_epochs=2, update_rows=8, replicas=2, save_summary_steps=2)
 
 
 def weights_of(checkpoint):
-    return brute_force.matrices(checkpoint.table.drop("moment1", "moment2").toArrow().to_pylist())
+    return brute_force.matrices(checkpoint.vectors(["vec"]).toArrow().to_pylist())
 
 
 def assert_same_weights(found, expected, tolerance):
@@ -42,14 +44,16 @@ def assert_same_weights(found, expected, tolerance):
 
 def train_afresh(spark, data_dir, model_dir, params=TWO_EPOCHS, **options):
     examples, dictionary = EXAMPLE_SHARDS.path_in(data_dir), MERCHANT_INDEX.path_in(data_dir)
-    return train.train_model(spark, examples, str(model_dir), params, dictionary_path=dictionary, **options)
+    return train.train_model(
+        spark, examples, str(model_dir), params, dictionary_path=dictionary, **options
+    )
 
 
 @pytest.fixture(scope="module")
 def start(spark, tmp_path_factory):
     """Random weights with second moments above zero, so that noise in a gradient stays small."""
     fresh = fresh_checkpoint(spark, WITHOUT_DROPOUT, seed=5)
-    table = fresh.table.withColumn("moment2", F.expr("array_repeat(float(1e-4), size(vec))"))
+    table = fresh.vectors().withColumn("moment2", F.expr("array_repeat(float(1e-4), size(vec))"))
     return replace(fresh, table=table, updates_done=50).save(str(tmp_path_factory.mktemp("start")))
 
 
@@ -72,7 +76,7 @@ def test_starting_weights_follow_the_seed(spark):
 def test_one_replica_is_sequential_adam_with_row_weights(spark, odd_dir, start, tmp_path):
     rows = one_pass(EXAMPLE_SHARDS.load(spark, odd_dir)).withColumn("weight", F.col("idx") % 3 / 2)
     ordered = brute_force.in_order(rows.toArrow().to_pylist(), "train")
-    model, met = brute_force.Model(start.table.toArrow().to_pylist(), 50), {}
+    model, met = brute_force.Model(start.vectors().toArrow().to_pylist(), 50), {}
     for step, (_, batch) in enumerate(brute_force.loaded_batches(ordered, 2, 1)):
         for row in batch:
             loss = pytest.approx(model.loss([row]), abs=1e-4) if model.known([row]) else None
@@ -94,7 +98,7 @@ def test_replicas_are_averaged_by_their_known_rows(spark, odd_dir, start, tmp_pa
     models, shares = [], []
     for replica in range(3):
         own = [row for row in ordered if row["replica"] == replica]
-        models.append(brute_force.Model(start.table.toArrow().to_pylist(), 50))
+        models.append(brute_force.Model(start.vectors().toArrow().to_pylist(), 50))
         shares.append(len(models[-1].known(own)))
         for _, batch in brute_force.loaded_batches(own, 8, 1):
             models[-1].update(batch)
@@ -106,7 +110,7 @@ def test_replicas_are_averaged_by_their_known_rows(spark, odd_dir, start, tmp_pa
         np.testing.assert_allclose(found[name], expected, rtol=0, atol=1e-6, err_msg=name)
 
 
-def test_a_rare_row_keeps_the_whole_update_of_the_one_replica_that_used_it(spark, odd_dir, start, tmp_path):
+def test_a_rare_row_keeps_the_whole_update_of_its_one_replica(spark, odd_dir, start, tmp_path):
     city = CODE_COLUMNS[4]
     rows = one_pass(EXAMPLE_SHARDS.load(spark, odd_dir), epoch=2).withColumns(
         {city: F.when(F.col("idx") == 9, 3).otherwise(0), "label": F.col("idx") % N_CLASSES}
@@ -118,7 +122,7 @@ def test_a_rare_row_keeps_the_whole_update_of_the_one_replica_that_used_it(spark
     assert not moved[[1, 2, *range(4, 9)]].any()
 
 
-def test_a_pass_is_the_same_after_a_stop_and_with_joined_embeddings(spark, odd_dir, start, tmp_path):
+def test_a_pass_is_the_same_after_a_stop_and_with_joined_weights(spark, odd_dir, start, tmp_path):
     start, rows = replace(start, network=NETWORK), one_pass(EXAMPLE_SHARDS.load(spark, odd_dir))
     params = Params(update_rows=4, replicas=2, sync_rows=14)
     straight = train_pass(start, rows, 83, 0, params, str(tmp_path / "straight"))
@@ -134,6 +138,25 @@ def test_a_pass_is_the_same_after_a_stop_and_with_joined_embeddings(spark, odd_d
     assert sorted(met.collect()) == sorted(rows.select("file_no", "row_no").collect())
 
 
+def test_the_periods_of_a_prepared_epoch_are_runs_of_its_files(spark, odd_dir, tmp_path):
+    paths = JOINED_FEATURES.path_in(odd_dir), MERCHANT_INDEX.path_in(odd_dir)
+    params = Params(num_epochs=1, update_rows=500, replicas=2, sync_rows=18)
+    dataset = prepare_dataset(spark, *paths, str(tmp_path / "dataset"), params)
+    folder = train.fit(dataset, ModelFolder(spark, str(tmp_path / "model")), params)
+    met = run_logs.training_losses(folder)
+    assert_same_rows(met.select("idx"), one_pass(dataset.examples).select("idx"))
+    steps = met.select("file_no", "step").distinct().collect()
+    assert sorted(steps) == [(file_no, file_no // 2) for file_no in range(6)]
+
+
+def test_a_long_pass_takes_larger_updates(spark, odd_dir, start, tmp_path):
+    rows = one_pass(EXAMPLE_SHARDS.load(spark, odd_dir), epoch=2)
+    rows = rows.withColumn("row_no", F.expr("explode(sequence(row_no, row_no + 159 * 150, 150))"))
+    train_pass(start, rows, 12_800, 0, Params(replicas=1), str(tmp_path))
+    sizes = losses_met(spark, str(tmp_path)).groupBy("step").count().collect()
+    assert dict(sizes) == dict.fromkeys(range(100), 128)
+
+
 def test_diverged_training_saves_nothing(spark, odd_dir, start, tmp_path):
     rows = one_pass(EXAMPLE_SHARDS.load(spark, odd_dir))
     rows = rows.withColumn("numeric_features", F.array_repeat(F.lit(1e300), 13))
@@ -144,7 +167,7 @@ def test_diverged_training_saves_nothing(spark, odd_dir, start, tmp_path):
 
 def test_validation_decides_the_best_checkpoint(spark, odd_dir, finished):
     rows = brute_force.in_order(read_rows(EXAMPLE_SHARDS, odd_dir), "validation")
-    model = brute_force.Model(finished.checkpoint("last").table.toArrow().to_pylist(), 0)
+    model = brute_force.Model(finished.checkpoint("last").vectors().toArrow().to_pylist(), 0)
     batches = [batch for _, batch in brute_force.loaded_batches(rows, 4, 4)[: len(rows) // 4]]
     expected = np.mean([model.accuracy(batch) for batch in batches if model.known(batch)])
     first, second = (entry["validation"]["accuracy"] for entry in finished.epochs())
@@ -156,13 +179,13 @@ def test_validation_decides_the_best_checkpoint(spark, odd_dir, finished):
         with open(finished.metrics_path(f"validation_{name}")) as file:
             assert json.load(file)["accuracy"] == accuracy
 
-    history = train.validation_history(finished).where("epoch = 1").collect()
+    history = run_logs.validation_history(finished).where("epoch = 1").collect()
     predicted = {(row.file_no, row.row_no): row.prediction for row in history}
     assert predicted == {(row["file_no"], row["row_no"]): model.logp(row).argmax() for row in rows}
 
 
 def test_a_run_logs_its_series_and_a_summary(spark, finished):
-    met = train.training_losses(finished).where("epoch = 1").toArrow().to_pandas()
+    met = run_logs.training_losses(finished).where("epoch = 1").toArrow().to_pandas()
     step_losses = met.groupby("step").loss.mean()
     log = spark.read.parquet(f"{finished.path}/metric_log").where("epoch = 1").toArrow().to_pandas()
     series = {tag: rows.sort_values("step").value for tag, rows in log.groupby("tag")}
@@ -180,7 +203,8 @@ def test_a_stopped_run_continues_to_the_same_model(spark, odd_dir, finished, tmp
     assert ModelFolder(spark, str(tmp_path)).checkpoint("last").epochs_done == 1
     resumed = train_afresh(spark, odd_dir, tmp_path, params=None)
     for name in ("best", "last"):
-        assert_same_weights(*(weights_of(run.checkpoint(name)) for run in (resumed, finished)), 1e-7)
+        found, expected = (weights_of(run.checkpoint(name)) for run in (resumed, finished))
+        assert_same_weights(found, expected, 1e-7)
 
 
 def test_held_out_labels_do_not_change_the_weights(spark, odd_dir, finished, tmp_path):
@@ -190,6 +214,8 @@ def test_held_out_labels_do_not_change_the_weights(spark, odd_dir, finished, tmp
     last = ModelFolder(spark, str(tmp_path)).checkpoint("last")
     assert_same_weights(weights_of(last), weights_of(finished.checkpoint("last")), 1e-7)
     assert model.transform(examples).where("prediction BETWEEN 0 AND 6").count() == examples.count()
+    reloaded = NextMerchantModel.from_saved(spark, str(tmp_path))
+    assert_same_rows(reloaded.transform(examples), model.transform(examples))
 
 
 def test_restoring_adopts_a_run_and_defends_its_best(spark, odd_dir, tmp_path):

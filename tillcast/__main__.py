@@ -1,87 +1,6 @@
-"""The batch jobs on the command line: ``python -m tillcast <job> --help``."""
-
-from __future__ import annotations
-
-import argparse
-import logging
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import SparkSession
-
-from tillcast.model.spec import Network
-from tillcast.params import Params
-from tillcast.plans.end_to_end import next_merchant_from_applications, prepare_train_evaluate
-from tillcast.plans.evaluate import evaluate_model
-from tillcast.plans.features import build_feature_table
-from tillcast.plans.predict import score_table
-from tillcast.plans.prepare import prepare_dataset
-from tillcast.plans.train import train_model
-from tillcast.sources.storage import read_json
-
-_OPTIONS = {
-    "params": {"help": "a JSON file of parameters"},
-    "network": {"help": "a JSON file of features and layers"},
-    "dictionary_path": {"help": "the merchant dictionary, if the data is a bare table"},
-    "dictionary_size": {"type": int, "help": "how many merchants can be predicted"},
-    "restore": {"help": "the checkpoint to go on from"},
-    "restore_from": {"help": "another model folder, or a table of checkpoints"},
-    "checkpoint_name": {"help": "best unless given"},
-    "checkpoint_names": {"nargs": "+", "help": "all unless given"},
-    "split": {"help": "test unless given"},
-}
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillcast")
-    jobs = parser.add_subparsers(required=True, metavar="job")
-
-    def add(name: str, job: Callable, locations: str, options: str) -> None:
-        summary = job.__doc__.splitlines()[0].replace("``", "")
-        sub = jobs.add_parser(name, help=summary, argument_default=argparse.SUPPRESS)
-        sub.set_defaults(job=job)
-        for location in locations.split():
-            sub.add_argument(location)
-        for option in options.split():
-            sub.add_argument("--" + option.replace("_", "-"), **_OPTIONS[option])
-
-    raw = "applications_path applicants_path merchants_path"
-    joined = "joined_path dictionary_path"
-    add("features", build_feature_table, f"{raw} output_dir", "dictionary_size")
-    add("prepare", prepare_dataset, f"{joined} output_dir", "params network")
-    add(
-        "train",
-        train_model,
-        "data_path model_dir",
-        "params network dictionary_path restore restore_from",
-    )
-    add(
-        "evaluate",
-        evaluate_model,
-        "data_path model_path output_dir",
-        "checkpoint_names split params",
-    )
-    add("score", score_table, f"{joined} model_path output_dir", "checkpoint_name")
-    add("from-features", prepare_train_evaluate, f"{joined} output_dir", "params network")
-    add(
-        "from-applications",
-        next_merchant_from_applications,
-        f"{raw} output_dir",
-        "params network dictionary_size",
-    )
-    return parser
-
-
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(_parser().parse_args(argv))
-    spark = SparkSession.builder.appName("tillcast").getOrCreate()
-    if "params" in arguments:
-        arguments["params"] = Params(**read_json(spark, arguments["params"]))
-    if "network" in arguments:
-        arguments["network"] = Network.from_dict(read_json(spark, arguments["network"]))
-    arguments.pop("job")(spark, **arguments)
+"""Runs the command line: ``python -m tillcast --help``, or ``spark-submit`` with this file."""
 
+from tillcast.cli import main
 
 if __name__ == "__main__":
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("tillcast").setLevel(logging.INFO)
     main()

@@ -1,4 +1,7 @@
-"""Bringing category codes, set entries and labels into the ranges that a model accepts."""
+"""Bringing category codes, set entries and labels into the ranges that a model accepts.
+
+The long expressions are built as SQL text, which reaches the JVM in one call instead of hundreds.
+"""
 
 from __future__ import annotations
 
@@ -13,13 +16,14 @@ def is_known(value: Column, n_known: int | Column) -> Column:
     return F.coalesce((value >= 0) & (value < n_known), F.lit(False))
 
 
-def _in_range(value: str, unknown: int) -> str:
-    return f"bigint(if({value} >= 0 AND {value} < {unknown}, {value}, {unknown}))"
+def known_or_sql(value: str, n_known: int, otherwise: int) -> str:
+    """``value`` if it lies in 0..n_known-1, and ``otherwise`` if it does not or is null."""
+    return f"bigint(if({value} >= 0 AND {value} < {n_known}, {value}, {otherwise}))"
 
 
 def or_unknown(column: str, unknown: int) -> Column:
     """The column's value if it lies below the last bucket, ``unknown``, and that bucket if not."""
-    return F.expr(_in_range(f"`{column}`", unknown))
+    return F.expr(known_or_sql(f"`{column}`", unknown, unknown))
 
 
 def set_length(items: Column) -> Column:
@@ -27,10 +31,14 @@ def set_length(items: Column) -> Column:
     return F.coalesce(F.array_size(items), F.lit(0))
 
 
-def padded_set(column: str, unknown: int, kept: int = SET_KEPT, padded: int = SET_PADDED) -> Column:
-    """The first ``kept`` entries, filled up on the right to ``padded`` entries with ``unknown``."""
+def padded_set_sql(column: str, unknown: int, kept: int, padded: int) -> str:
     if not 0 < kept <= padded:
         raise ValueError(f"kept length {kept} must lie between 1 and the padded length {padded}")
-    entries = [_in_range(f"get(`{column}`, {place})", unknown) for place in range(kept)]
+    entries = [known_or_sql(f"get(`{column}`, {at})", unknown, unknown) for at in range(kept)]
     padding = [f"bigint({unknown})"] * (padded - kept)
-    return F.expr(f"array({', '.join(entries + padding)})")
+    return f"array({', '.join(entries + padding)})"
+
+
+def padded_set(column: str, unknown: int, kept: int = SET_KEPT, padded: int = SET_PADDED) -> Column:
+    """The first ``kept`` entries, filled up on the right to ``padded`` entries with ``unknown``."""
+    return F.expr(padded_set_sql(column, unknown, kept, padded))

@@ -1,4 +1,4 @@
-"""Size limits that decide how work is divided. Each one can be changed in the Spark configuration."""
+"""Size limits that decide how work is divided. Each can be changed in the Spark configuration."""
 
 from __future__ import annotations
 
@@ -18,11 +18,8 @@ class Limit(NamedTuple):
 # The largest lookup table that is broadcast. A larger one takes a salted shuffle join.
 LOOKUP_BYTES = Limit("spark.tillcast.lookupBytes", 64 << 20)
 
-# How much of a model's embeddings is broadcast. The other tables are joined to the examples.
-EMBEDDING_BYTES = Limit("spark.tillcast.embeddingBytes", 256 << 20)
-
-# The most that a model's linear layers may weigh, since every task multiplies by all of them.
-LAYER_BYTES = Limit("spark.tillcast.layerBytes", 512 << 20)
+# How much of a model is broadcast. The tensors that do not fit are joined to the examples.
+MODEL_BYTES = Limit("spark.tillcast.modelBytes", 256 << 20)
 
 # The most rows that one window holds when a long sequence is numbered or summed.
 BLOCK_ROWS = Limit("spark.tillcast.blockRows", 32_768)

@@ -34,7 +34,11 @@ class NextMerchantClassifier(Estimator):
     """Trains on prepared examples in ``model_dir``, and returns the best checkpoint's model."""
 
     def __init__(
-        self, model_dir: str, n_classes: int, settings: Params = Params(), network: Network = Network()
+        self,
+        model_dir: str,
+        n_classes: int,
+        settings: Params = Params(),
+        network: Network = Network(),
     ) -> None:
         super().__init__()
         self.model_dir, self.n_classes = model_dir, n_classes

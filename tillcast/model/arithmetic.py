@@ -60,6 +60,12 @@ def pool(feature: SetFeature, table: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return mixture @ table[used]
 
 
+def _add_to_rows(gradient: np.ndarray, rows: np.ndarray, slope: np.ndarray) -> None:
+    """Add each element of ``slope`` to its column of the row that ``rows`` names for it."""
+    cells = rows * gradient.shape[1] + np.arange(gradient.shape[1])
+    np.add.at(gradient.ravel(), cells.ravel(), slope.ravel())
+
+
 def _add_set_gradient(
     feature: SetFeature, table: np.ndarray, ids: np.ndarray, slope: np.ndarray, gradient: np.ndarray
 ) -> None:
@@ -70,8 +76,7 @@ def _add_set_gradient(
     top = pool(feature, table, ids)
     ids, has_entries = _contenders(feature, table, ids)
     winners = reduce(np.maximum, (entry[:, None] * (table[entry] == top) for entry in ids.T))
-    cells = winners * feature.width + np.arange(feature.width)
-    np.add.at(gradient.ravel(), cells.ravel(), (slope * has_entries).ravel())
+    _add_to_rows(gradient, winners, slope * has_entries)
 
 
 def embed(network: Network, weights: Tensors, batch: Batch) -> np.ndarray:
@@ -137,8 +142,7 @@ def add_gradients(
         if isinstance(feature, SetFeature):
             _add_set_gradient(feature, table, ids, part, gradients[feature.name])
         else:
-            used, mixture = _mixture(table, ids, skip_last=True, mean=False)
-            gradients[feature.name][used] += mixture.T @ part
+            _add_to_rows(gradients[feature.name], ids, part * (ids < len(table) - 1))
     return logp
 
 

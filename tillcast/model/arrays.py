@@ -1,4 +1,8 @@
-"""Conversions between Arrow columns and NumPy matrices, without a Python object per value."""
+"""Conversions between Arrow columns and NumPy matrices, without a Python object per value.
+
+A matrix row travels either as a list, which SQL can look into, or *packed* into the bytes of its
+floats. Spark copies a packed row in one piece, several times faster than it converts a list.
+"""
 
 from __future__ import annotations
 
@@ -7,25 +11,26 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """A column of lists, all of length ``width``, as one row per list."""
-    lengths = set(pc.unique(pc.list_value_length(lists)).to_pylist())
-    if lengths - {width}:
-        raise ValueError(f"expected arrays of {width} values, found lengths {lengths}")
-    return np.asarray(pc.list_flatten(lists)).reshape(len(lists), width)
-
-
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
     n_rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def to_bytes(matrix: np.ndarray) -> pa.BinaryArray:
-    """Each row as one binary value, which Spark moves whole and not element by element."""
+def to_packed(matrix: np.ndarray) -> pa.BinaryArray:
     content = pa.py_buffer(np.ascontiguousarray(matrix))
     row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
     return pa.Array.from_buffers(row_type, len(matrix), [None, content]).cast(pa.binary())
 
 
-def from_bytes(values: pa.BinaryArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(values.to_pylist()), dtype).reshape(len(values), -1)
+def to_matrix(rows: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """A column of lists or of packed rows, each of ``width`` values, as a matrix."""
+    if not len(rows):
+        return np.empty((0, width))
+    if not pa.types.is_nested(rows.type):
+        content = b"".join(rows.to_numpy(zero_copy_only=False))
+        float_bytes = len(content) // (len(rows) * width)
+        return np.frombuffer(content, f"<f{float_bytes}").reshape(len(rows), width)
+    lengths = set(pc.unique(pc.list_value_length(rows)).to_pylist())
+    if lengths != {width}:
+        raise ValueError(f"expected arrays of {width} values, found lengths {lengths}")
+    return np.asarray(pc.list_flatten(rows)).reshape(len(rows), width)

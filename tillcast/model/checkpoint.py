@@ -2,38 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillcast.model.arrays import to_lists
+from tillcast.model.arrays import to_lists, to_matrix, to_packed
 from tillcast.model.spec import Network
 from tillcast.parallel import core_count
 
 # The weights, and Adam's two moments for them.
 STATE = ("vec", "moment1", "moment2")
 
+# The type in which training keeps matrix rows.
+PACKED = "binary"
+
 # Random starting weights are drawn in runs of this many rows, each with a seed of its own.
 SEEDED_ROWS = 4096
 
 
-def state_schema(element: str = "float", fields: tuple[str, ...] = STATE) -> str:
-    return ", ".join(["tensor string, row_no bigint", *[f"{f} array<{element}>" for f in fields]])
+def state_schema(cell_type: str = PACKED, fields: Sequence[str] = STATE) -> str:
+    return ", ".join(["tensor string, row_no bigint", *[f"{name} {cell_type}" for name in fields]])
+
+
+def of_tensors(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    return rows.where(f"tensor IN ({', '.join(map(repr, names)) or 'NULL'})")
+
 
+def tensor_rows(tensor: str, row_no: np.ndarray, **fields: pa.Array) -> pa.RecordBatch:
+    return pa.record_batch({"tensor": pa.repeat(tensor, len(row_no)), "row_no": row_no, **fields})
 
-def state_rows(tensor: str, row_no: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:
-    lists = {name: to_lists(matrix) for name, matrix in fields.items()}
-    return pa.record_batch({"tensor": pa.repeat(tensor, len(row_no)), "row_no": row_no, **lists})
+
+def state_rows(tensor: str, row_no: np.ndarray, state: Sequence[np.ndarray]) -> pa.RecordBatch:
+    """Rows of a packed state table, from the matrices of the weights and both moments."""
+    return tensor_rows(tensor, row_no, **dict(zip(STATE, map(to_packed, state))))
 
 
 @dataclass(frozen=True)
 class Checkpoint:
     """A sized network, its ``tensor, row_no, vec, moment1, moment2`` table, and its progress.
 
-    ``path`` is where :meth:`save` put the table.
+    The table's vectors are arrays as imported, and packed once it is saved or trained.
+    :meth:`vectors` gives arrays in either case. ``path`` is where :meth:`save` put the table.
     """
 
     network: Network
@@ -42,17 +56,48 @@ class Checkpoint:
     updates_done: int = 0
     path: str | None = None
 
-    @property
-    def element_type(self) -> str:
-        return self.table.schema["vec"].dataType.elementType.simpleString()
+    def vectors(
+        self, fields: Sequence[str] = STATE, tensors: Sequence[str] = (), element: str = "float"
+    ) -> DataFrame:
+        """The rows of ``tensors``, by default all, with ``fields`` as arrays of ``element``."""
+        rows, array_type = self.table.select("tensor", "row_no", *fields), f"array<{element}>"
+        if tensors:
+            rows = of_tensors(rows, tensors)
+        if not self._is_packed:
+            return rows.withColumns({name: F.col(name).cast(array_type) for name in fields})
+        dtype = {"float": np.float32, "double": np.float64}[element]
+        return self._converted(rows, lambda matrix: to_lists(matrix.astype(dtype)), array_type)
 
     def save(self, path: str) -> Checkpoint:
-        """Write the table to ``path``, which also cuts the lineage behind it."""
+        """Write the table, packed, to ``path``. That also cuts the lineage behind it."""
+        packed = self.table if self._is_packed else self._converted(self.table, to_packed, PACKED)
         # Weights are as good as random, so neither a dictionary nor compression would pay.
-        writer = self.table.write.option("parquet.enable.dictionary", False)
+        writer = packed.write.option("parquet.enable.dictionary", False)
         writer.parquet(path, mode="overwrite", compression="none")
-        table = self.table.sparkSession.read.schema(self.table.schema).parquet(path)
-        return replace(self, table=table, path=path)
+        return replace(self, table=read_state(packed.sparkSession, path), path=path)
+
+    @property
+    def _is_packed(self) -> bool:
+        return dict(self.table.dtypes)["vec"] == PACKED
+
+    def _converted(
+        self, rows: DataFrame, encode: Callable[[np.ndarray], pa.Array], cell_type: str
+    ) -> DataFrame:
+        shapes, fields = self.network.shapes(), [name for name in STATE if name in rows.columns]
+
+        def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for tensor in pc.unique(batch["tensor"]).to_pylist():
+                    own, width = batch.filter(pc.equal(batch["tensor"], tensor)), shapes[tensor][1]
+                    cells = {name: encode(to_matrix(own[name], width)) for name in fields}
+                    yield tensor_rows(tensor, own["row_no"], **cells)
+
+        return rows.mapInArrow(convert, state_schema(cell_type, fields))
+
+
+def read_state(spark: SparkSession, path: str) -> DataFrame:
+    """The table that :meth:`Checkpoint.save` wrote to ``path``."""
+    return spark.read.schema(state_schema()).parquet(path)
 
 
 def fresh_checkpoint(spark: SparkSession, network: Network, seed: int) -> Checkpoint:
@@ -81,7 +126,7 @@ def fresh_checkpoint(spark: SparkSession, network: Network, seed: int) -> Checkp
             vec = rng.standard_normal(shape, np.float32)
             vec[row_no == n_rows - 1] = 0
         zeros = np.zeros_like(vec)
-        return state_rows(name, row_no, vec=vec, moment1=zeros, moment2=zeros)
+        return state_rows(name, row_no, [vec, zeros, zeros])
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

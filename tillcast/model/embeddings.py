@@ -16,6 +16,7 @@ from tillcast.model.checkpoint import Checkpoint
 from tillcast.model.scoring import Scorer
 from tillcast.model.spec import POOLING_MODES
 from tillcast.operators.lookup import ROW_OVERHEAD, lookup
+from tillcast.parallel import spread
 
 
 def category_vectors(rows: DataFrame, checkpoint: Checkpoint, keep: Sequence[str]) -> DataFrame:
@@ -25,7 +26,7 @@ def category_vectors(rows: DataFrame, checkpoint: Checkpoint, keep: Sequence[str
         F.struct(F.lit(f.name).alias("feature"), or_unknown(f.name, f.size - 1).alias("row_no"))
         for f in categories
     ]
-    vectors = checkpoint.table.where(F.col("tensor").isin([f.name for f in categories]))
+    vectors = checkpoint.vectors(["vec"], [f.name for f in categories])
     found = lookup(
         rows.select(*keep, F.inline(F.array(*requests))),
         vectors.select(F.col("tensor").alias("feature"), "row_no", "vec"),
@@ -53,14 +54,15 @@ def pooled_sets(
         return {f"{f.pooling}_vec": to_lists(pool(f, table, ids)) for f in variants}
 
     scorer = Scorer(replace(checkpoint, network=alone), with_layers=False)
-    return scorer.apply(rows, keep, ", ".join(f"{m}_vec array<double>" for m in modes), compute)
+    outputs = ", ".join(f"{mode}_vec array<double>" for mode in modes)
+    return scorer.apply(spread(rows), keep, outputs, compute)
 
 
 def network_inputs(examples: DataFrame, checkpoint: Checkpoint, keep: Sequence[str]) -> DataFrame:
     """What the first layer sees, as ``inputs``: category vectors, pooled sets, then numbers."""
     network = checkpoint.network
     return Scorer(checkpoint, with_layers=False).apply(
-        examples,
+        spread(examples),
         keep,
         "inputs array<double>",
         lambda weights, batch: {"inputs": to_lists(embed(network, weights, batch))},

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import replace
 
 import numpy as np
@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.ids import is_known
 from tillcast.model.arithmetic import adam_update, add_gradients
-from tillcast.model.checkpoint import STATE, Checkpoint, state_rows, state_schema
-from tillcast.model.partials import PARTIAL_SCHEMA, Run, merge_partials, partial_rows
-from tillcast.model.scoring import chunks
+from tillcast.model.arrays import to_lists
+from tillcast.model.checkpoint import STATE, Checkpoint, state_rows, state_schema, tensor_rows
+from tillcast.model.partials import PARTIAL_SCHEMA, Stripes, Totals, side_by_side
+from tillcast.model.scoring import Scorer, chunks, of_labels
 from tillcast.model.spec import Network
 from tillcast.model.supply import Tensor, WeightSupply, model_inputs, to_batch
-from tillcast.parallel import core_count, spread
+from tillcast.parallel import cached, core_count, spread
 
 # Every task emits a gradient as large as the model, so tasks are merged down to this many per core.
 TASKS_PER_CORE = 4
@@ -28,63 +29,79 @@ class FullBatch:
 
     def __init__(self, examples: DataFrame, network: Network) -> None:
         known = examples.where(is_known(F.col("label"), network.n_classes))
+        cores = core_count(examples.sparkSession)
         self.n_known = known.count()
-        most_tasks = TASKS_PER_CORE * core_count(examples.sparkSession)
-        self._encoded = spread(known.select(*model_inputs(network))).coalesce(most_tasks)
+        self._rows = spread(known, self.n_known).coalesce(TASKS_PER_CORE * cores)
+        self._stripes = Stripes(network, cores, n_fields=1, dtype=np.float64)
+
+    def loss(self, checkpoint: Checkpoint) -> float | None:
+        return Scorer(checkpoint).mean_loss(self._rows)
 
     def gradients(self, checkpoint: Checkpoint) -> DataFrame:
         """``tensor, row_no, grad`` for every row of the checkpoint, zero where nothing uses it."""
-        return merge_partials(
+        return self._stripes.merge(
             checkpoint,
-            self._partials(checkpoint),
-            lambda run: state_rows(run.tensor, run.row_no, grad=run.sums[0]),
-            state_schema("double", ("grad",)),
+            self._partials(checkpoint.network, WeightSupply(checkpoint)),
+            lambda totals: tensor_rows(totals.tensor, totals.row_no, grad=to_lists(totals.sums[0])),
+            state_schema("array<double>", ["grad"]),
         )
 
-    def update(self, checkpoint: Checkpoint, learning_rate: float) -> Checkpoint:
-        """The checkpoint after one Adam update, or unchanged if no label is known.
+    def update(
+        self, checkpoint: Checkpoint, learning_rate: float, path: str
+    ) -> tuple[float | None, Checkpoint]:
+        """Make one Adam update and save it at ``path``. Returns the loss before, and the result.
 
         Unused rows move too, by their momentum. Only the categories' zero rows stay as they are.
+        Without a known label, nothing changes and nothing is saved.
         """
         if not self.n_known:
-            return checkpoint
+            return None, checkpoint
         update_no = checkpoint.updates_done + 1
         zero_rows = {feature.name: feature.size - 1 for feature in checkpoint.network.categories}
 
-        def finish(run: Run) -> pa.RecordBatch:
-            free = slice(-1 if run.row_no[-1] == zero_rows.get(run.tensor) else None)
-            adam_update(*run.stored[:, free], run.sums[0, free], update_no, learning_rate)
-            return state_rows(run.tensor, run.row_no, **dict(zip(STATE, run.stored)))
+        def finish(totals: Totals) -> pa.RecordBatch:
+            free = slice(-1 if totals.row_no[-1] == zero_rows.get(totals.tensor) else None)
+            adam_update(*totals.stored[:, free], totals.sums[0, free], update_no, learning_rate)
+            return state_rows(totals.tensor, totals.row_no, totals.stored)
 
-        partials = self._partials(checkpoint)
-        schema = state_schema("double")
-        table = merge_partials(checkpoint, partials, finish, schema, stored_fields=STATE)
-        return replace(checkpoint, table=table, updates_done=update_no, path=None)
+        with (
+            WeightSupply(checkpoint) as supply,
+            cached(self._partials(checkpoint.network, supply)) as partials,
+        ):
+            loss = partials.agg(F.sum("loss")).first()[0]
+            table = self._stripes.merge(checkpoint, partials, finish, state_schema(), STATE)
+            return loss, replace(checkpoint, table=table, updates_done=update_no).save(path)
 
-    def _partials(self, checkpoint: Checkpoint) -> DataFrame:
-        network, n_known = checkpoint.network, self.n_known
+    def _partials(self, network: Network, supply: WeightSupply) -> DataFrame:
+        """Each task's part of the gradient, and in a row of its own its part of the ``loss``."""
+        n_known, stripes = self.n_known, self._stripes
 
-        def task(tensors: dict[str, Tensor], batches: Iterable) -> Iterator[pa.RecordBatch]:
+        def task(tensors: dict[str, Tensor], batches: Iterable) -> list[pa.RecordBatch]:
             weights = {name: tensor.values[0] for name, tensor in tensors.items()}
-            totals = {name: np.zeros(matrix.shape) for name, matrix in weights.items()}
+            sums, loss = {name: np.zeros(matrix.shape) for name, matrix in weights.items()}, 0.0
             for rows in batches:
-                batch = to_batch(network, tensors, rows)
-                row_weights = np.ones(len(rows)) / n_known
-                for chunk in chunks(network, len(rows)):
-                    add_gradients(network, weights, batch.cut(chunk), row_weights[chunk], totals)
-            for name, total in totals.items():
+                examples = to_batch(network, tensors, rows)
+                for batch in map(examples.cut, chunks(network, len(rows))):
+                    shares = np.full(len(batch.labels), 1 / n_known)
+                    logp = add_gradients(network, weights, batch, shares, sums)
+                    loss -= shares @ of_labels(logp, batch.labels)
+            touched = {}
+            for name, total in sums.items():
                 used = total.any(axis=1)
-                yield partial_rows(name, tensors[name].row_no[used], [total[used]])
+                touched[name] = Tensor(tensors[name].row_no[used], total[None, used])
+            return side_by_side(stripes.partials(touched), pa.table({"loss": [loss]}))
 
-        return WeightSupply(checkpoint).map(self._encoded, task, PARTIAL_SCHEMA)
+        encoded = self._rows.selectExpr(*model_inputs(network))
+        return supply.map(encoded, task, f"{PARTIAL_SCHEMA}, loss double")
 
 
-def weight_distance(one: Checkpoint, other: Checkpoint) -> DataFrame:
-    """One row with the Euclidean ``distance`` between all weights of two checkpoints."""
+def weight_distance(one: Checkpoint, other: Checkpoint) -> float:
+    """The Euclidean distance between all weights of two checkpoints."""
     left, right = (
-        checkpoint.table.select("tensor", "row_no", F.col("vec").cast("array<double>").alias(name))
+        checkpoint.vectors(["vec"], element="double").withColumnRenamed("vec", name)
         for name, checkpoint in (("left", one), ("right", other))
     )
-    pairs = left.join(right, ["tensor", "row_no"]).select(F.inline(F.arrays_zip("left", "right")))
+    rows = left.join(right.hint("merge"), ["tensor", "row_no"])
     gap = F.col("left") - F.col("right")
-    return pairs.agg(F.sqrt(F.sum(gap * gap)).alias("distance"))
+    pairs = rows.select(F.inline(F.arrays_zip("left", "right")))
+    return pairs.agg(F.sqrt(F.sum(gap * gap))).first()[0]

@@ -1,31 +1,37 @@
 """Adding up what many tasks found out about the same weights.
 
-Tasks emit one *partial* per matrix row that they touched. A shuffle brings each run of rows
-together with its partials, which are summed as they stream by. Memory per group is therefore the
-size of that run, whatever the number of tasks.
+A model is cut into numbered *stripes* of consecutive matrix rows. A task emits one *partial* per
+stripe that it touched. A shuffle brings each stripe together with its partials, which are summed as
+they stream by. Memory per group is therefore the size of a stripe, whatever the number of tasks.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.integers import whole_div
-from tillcast.model.arrays import from_bytes, to_bytes, to_matrix
+from tillcast.model.arrays import to_matrix
 from tillcast.model.checkpoint import Checkpoint
-from tillcast.parallel import core_count
+from tillcast.model.spec import Network
+from tillcast.model.supply import Tensor
 
-PARTIAL_SCHEMA = "tensor string, row_no bigint, share double, part binary"
+PARTIAL_SCHEMA = "stripe int, places binary, share double, part binary"
+_PARTIAL_TYPES = pa.schema(
+    {"stripe": pa.int32(), "places": pa.binary(), "share": pa.float64(), "part": pa.binary()}
+)
 
+# Every core gets a few stripes to add up, within these bounds on the weights in a stripe.
+LEAST_STRIPE, LARGEST_STRIPE = 1 << 12, 1 << 16
 
-class Run(NamedTuple):
-    """Consecutive rows of a tensor: their stored fields, and the totals of their partials.
+
+class Totals(NamedTuple):
+    """The rows of one stripe: their stored fields, and the totals of their partials.
 
     ``stored`` and ``sums`` are indexed by field, row and element. Each part enters ``sums``
     multiplied by its share.
@@ -38,60 +44,88 @@ class Run(NamedTuple):
     shares: np.ndarray
 
 
-def partial_rows(
-    tensor: str, row_no: np.ndarray, parts: Sequence[np.ndarray], share: float = 1.0
-) -> pa.RecordBatch:
-    """The partials of some rows. ``parts`` holds a matrix per field."""
-    return pa.record_batch(
-        {
-            "tensor": pa.repeat(tensor, len(row_no)),
-            "row_no": row_no,
-            "share": np.full(len(row_no), float(share)),
-            "part": to_bytes(np.hstack(parts)),
-        }
-    )
-
-
-def merge_partials(
-    checkpoint: Checkpoint,
-    partials: DataFrame,
-    finish: Callable[[Run], pa.RecordBatch],
-    schema: str,
-    *,
-    stored_fields: Sequence[str] = (),
-    part_fields: int = 1,
-    dtype: type = np.float64,
-) -> DataFrame:
-    """Call ``finish`` on every run of the checkpoint's rows, touched or not."""
-    shapes, cores = checkpoint.network.shapes(), core_count(partials.sparkSession)
-    run_elements = min(sum(map(math.prod, shapes.values())) // (2 * cores), 1 << 16)
-    run_rows = {name: max(run_elements // width, 1) for name, (_, width) in shapes.items()}
-
-    def fold(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name, run = (part.as_py() for part in key)
-        (n_rows, width), first = shapes[name], run * run_rows[name]
-        row_no = np.arange(first, min(first + run_rows[name], n_rows))
-        stored = np.zeros((len(stored_fields), len(row_no), width))
-        sums, shares = np.zeros((len(row_no), part_fields * width)), np.zeros(len(row_no))
-        for batch in batches:
-            own, parts = batch.filter(batch["part"].is_null()), batch.filter(batch["part"].is_valid())
-            for matrix, field in zip(stored, stored_fields):
-                matrix[np.asarray(own["row_no"]) - first] = to_matrix(own[field], width)
-            if len(parts):
-                at, share = np.asarray(parts["row_no"]) - first, np.asarray(parts["share"])
-                values = from_bytes(parts["part"], dtype) * share[:, None]
-                cells = at[:, None] * sums.shape[1] + np.arange(sums.shape[1])
-                np.add.at(sums.ravel(), cells.ravel(), values.ravel())
-                np.add.at(shares, at, share)
-        by_field = sums.reshape(len(row_no), part_fields, width).swapaxes(0, 1)
-        yield finish(Run(name, row_no, stored, by_field, shares))
-
-    length = F.create_map(*[F.lit(item) for entry in run_rows.items() for item in entry])
-    return (
-        checkpoint.table.select("tensor", "row_no", *stored_fields)
-        .unionByName(partials, allowMissingColumns=True)
-        .withColumn("run", whole_div(F.col("row_no"), length[F.col("tensor")]))
-        .repartition(cores, "tensor", "run")
-        .groupBy("tensor", "run")
-        .applyInArrow(fold, schema)
-    )
+class Stripes:
+    """How a network is cut for ``cores`` cores, for partials of ``n_fields`` matrices each."""
+
+    def __init__(self, network: Network, cores: int, n_fields: int, dtype: type) -> None:
+        self._shapes, self._n_fields, self._dtype = network.shapes(), n_fields, dtype
+        size = sum(map(math.prod, self._shapes.values())) // (4 * cores)
+        size = min(max(size, LEAST_STRIPE), LARGEST_STRIPE)
+        self._length, self._first, n_stripes = {}, {}, 0
+        for name, (n_rows, width) in self._shapes.items():
+            self._length[name], self._first[name] = max(size // width, 1), n_stripes
+            n_stripes += math.ceil(n_rows / self._length[name])
+        self._n_tasks = min(cores, n_stripes)
+
+    def partials(self, tensors: Mapping[str, Tensor], share: float = 1.0) -> pa.Table:
+        """What a task emits for the rows that it holds."""
+        records = []
+        for name, (row_no, values) in tensors.items():
+            stripe, places = np.divmod(row_no, self._length[name])
+            numbers, starts = np.unique(stripe, return_index=True)
+            for number, start, end in zip(numbers, starts, [*starts[1:], len(row_no)]):
+                records.append(
+                    {
+                        "stripe": self._first[name] + int(number),
+                        "places": places[start:end].astype(np.int32).tobytes(),
+                        "share": float(share),
+                        "part": values[:, start:end].astype(self._dtype, order="C").tobytes(),
+                    }
+                )
+        return pa.Table.from_pylist(records, _PARTIAL_TYPES)
+
+    def merge(
+        self,
+        checkpoint: Checkpoint,
+        partials: DataFrame,
+        finish: Callable[[Totals], pa.RecordBatch],
+        schema: str,
+        stored_fields: Sequence[str] = (),
+    ) -> DataFrame:
+        """Call ``finish`` on every stripe of the checkpoint's rows, touched or not."""
+
+        def fold(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = self._zero_totals(key[0].as_py(), len(stored_fields))
+            for batch in batches:
+                stored = batch.filter(batch["part"].is_null())
+                places = np.asarray(stored["row_no"]) - totals.row_no[0]
+                for matrix, field in zip(totals.stored, stored_fields):
+                    matrix[places] = to_matrix(stored[field], matrix.shape[1])
+                for partial in batch.select(["places", "share", "part"]).drop_null().to_pylist():
+                    self._add(totals, **partial)
+            yield finish(totals)
+
+        parts = partials.select(*_PARTIAL_TYPES.names).dropna(subset="stripe")
+        return (
+            checkpoint.table.select(self._stripe_of_row().alias("stripe"), "row_no", *stored_fields)
+            .unionByName(parts, allowMissingColumns=True)
+            .repartitionById(self._n_tasks, "stripe")
+            .groupBy("stripe")
+            .applyInArrow(fold, schema)
+        )
+
+    def _stripe_of_row(self) -> Column:
+        cases = [
+            f"WHEN {name!r} THEN {first} + row_no div {self._length[name]}"
+            for name, first in self._first.items()
+        ]
+        return F.expr(f"int(CASE tensor {' '.join(cases)} END)")
+
+    def _zero_totals(self, stripe: int, n_stored: int) -> Totals:
+        name = next(name for name, first in reversed(self._first.items()) if first <= stripe)
+        (n_rows, width), length = self._shapes[name], self._length[name]
+        start = (stripe - self._first[name]) * length
+        row_no = np.arange(start, min(start + length, n_rows))
+        stored, sums = (np.zeros((n, len(row_no), width)) for n in (n_stored, self._n_fields))
+        return Totals(name, row_no, stored, sums, np.zeros(len(row_no)))
+
+    def _add(self, totals: Totals, places: bytes, share: float, part: bytes) -> None:
+        rows = np.frombuffer(places, np.int32)
+        values = np.frombuffer(part, self._dtype).reshape(self._n_fields, len(rows), -1)
+        totals.sums[:, rows] += values * np.float64(share)
+        totals.shares[rows] += share
+
+
+def side_by_side(*tables: pa.Table) -> list[pa.RecordBatch]:
+    """Several kinds of rows as one task output, each with nulls in the columns of the others."""
+    return pa.concat_tables(tables, promote_options="default").to_batches()

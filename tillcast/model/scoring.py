@@ -18,7 +18,6 @@ from tillcast.model.arrays import to_lists
 from tillcast.model.checkpoint import Checkpoint
 from tillcast.model.spec import Network
 from tillcast.model.supply import Tensor, WeightSupply, model_inputs, to_batch
-from tillcast.parallel import spread
 
 # Rows are taken in chunks of about this many class scores.
 CHUNK_SCORES = 1 << 18
@@ -37,7 +36,8 @@ def of_labels(logp: np.ndarray, labels: np.ndarray) -> np.ndarray:
 class Scorer:
     """A checkpoint, sent to the executors once, for scoring any number of tables.
 
-    Every method returns the ``keep`` columns of its input, followed by its own.
+    Every method returns the ``keep`` columns of its input, followed by its own. Rows are scored in
+    the tasks that read them; see ``parallel.spread`` for a table of very few files.
     """
 
     def __init__(self, checkpoint: Checkpoint, with_layers: bool = True) -> None:
@@ -62,10 +62,11 @@ class Scorer:
                     kept = {name: rows[name][chunk] for name in keep}
                     yield pa.record_batch(kept | compute(weights, batch.cut(chunk)))
 
-        encoded = examples.select(*keep, *model_inputs(network, "label" in examples.columns))
+        inputs = model_inputs(network, labelled="label" in examples.columns)
+        encoded = examples.selectExpr(*[f"`{name}`" for name in keep], *inputs)
         kinds = dict(encoded.dtypes)
         schema = ", ".join([*[f"`{name}` {kinds[name]}" for name in keep], outputs])
-        return self._supply.map(spread(encoded), task, schema)
+        return self._supply.map(encoded, task, schema)
 
     def predict(self, examples: DataFrame, keep: Sequence[str], rank: bool = False) -> DataFrame:
         """The top class and its log-probability, and the label's, which is null unless known.
@@ -89,7 +90,13 @@ class Scorer:
             return columns
 
         outputs = "prediction bigint, prediction_logp double, label_logp double"
-        return self.apply(examples, keep, outputs + (", label_rank bigint" if rank else ""), compute)
+        if rank:
+            outputs += ", label_rank bigint"
+        return self.apply(examples, keep, outputs, compute)
+
+    def mean_loss(self, examples: DataFrame) -> float | None:
+        """The mean negative log-probability of the known labels, or None without any."""
+        return self.predict(examples, []).agg(-F.avg("label_logp")).first()[0]
 
     def top_classes(self, examples: DataFrame, keep: Sequence[str], k: int) -> DataFrame:
         """A row for each of the ``k`` likeliest classes: ``rank, merchant_idx, probability``."""

@@ -41,6 +41,8 @@ class SetFeature:
     def __post_init__(self) -> None:
         if self.pooling not in POOLING_MODES:
             raise ValueError(f"pooling must be one of {POOLING_MODES}, not {self.pooling!r}")
+        if not 0 < self.kept <= self.padded:
+            raise ValueError(f"{self.name} must keep between 1 and {self.padded} entries")
 
     @property
     def source(self) -> str:

@@ -1,14 +1,15 @@
 """Bringing examples and weights together in tasks.
 
-The linear layers are broadcast, after a check of their size. So are the embedding tables, smallest
-first, as far as they fit the limit. A table beyond it stays distributed: the examples are cut into
-slices, and a join hands each slice just the rows that it uses. Tasks see no difference.
+Tensors are broadcast as far as they fit a size limit: the linear layers, then the embedding tables
+from the smallest up. The others stay distributed. The examples are then cut into slices, and a join
+hands each slice just the rows that it uses. Tasks see no difference.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -17,62 +18,72 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.draws import bucket_of, uniform_draw
-from tillcast.functions.ids import is_known, or_unknown, padded_set
-from tillcast.limits import BLOCK_ROWS, EMBEDDING_BYTES, LAYER_BYTES
+from tillcast.functions.ids import known_or_sql, padded_set_sql
+from tillcast.functions.integers import whole_div
+from tillcast.limits import BLOCK_ROWS, MODEL_BYTES
 from tillcast.model.arithmetic import Batch
 from tillcast.model.arrays import to_matrix
-from tillcast.model.checkpoint import Checkpoint
+from tillcast.model.checkpoint import Checkpoint, of_tensors
 from tillcast.model.spec import Network
+from tillcast.sources.storage import materialize
 
 SLICE = "_slice"
 
+Shapes = dict[str, tuple[int, int]]
+
 
 class Tensor(NamedTuple):
-    """The rows of a tensor that a task holds. ``values`` is indexed by field, row and element.
+    """Some rows of a tensor, in ascending order. ``values`` is indexed by field, row and element.
 
-    ``row_no`` ascends and always ends with the tensor's last row.
+    What a task is given of an embedding always includes the last row, that of unknown ids.
     """
 
     row_no: np.ndarray
     values: np.ndarray
 
 
-Task = Callable[[dict[str, Tensor], Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+Task = Callable[[dict[str, Tensor], Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]]
 
 
 def ids_column(feature: str) -> str:
     return f"_ids_{feature}"
 
 
-def model_inputs(network: Network, labelled: bool = True) -> list[Column]:
-    """The columns from which :func:`to_batch` builds a batch. Every id in them has a row."""
-    ids = {f.name: F.array(or_unknown(f.name, f.size - 1)) for f in network.categories}
+def model_inputs(network: Network, labelled: bool = True) -> list[str]:
+    """SQL for the columns from which :func:`to_batch` builds a batch. Every id has a row."""
+    ids = {}
+    for f in network.categories:
+        ids[f.name] = f"array({known_or_sql(f'`{f.name}`', f.size - 1, f.size - 1)})"
     for f in network.sets:
-        ids[f.name] = padded_set(f.source, f.size - 1, f.kept, f.padded)
-    label = F.col("label") if labelled else F.lit(-1)
-    numbers = F.col("numeric_features") if network.n_numbers else F.array()
+        # The padding beyond the kept entries is the same in every row, so the task adds it.
+        ids[f.name] = padded_set_sql(f.source, f.size - 1, f.kept, f.kept)
+    numbers = "numeric_features" if network.n_numbers else "array()"
+    label = known_or_sql("label", network.n_classes, -1) if labelled else "-1"
     return [
-        *[column.alias(ids_column(name)) for name, column in ids.items()],
-        numbers.cast("array<double>").alias("_numbers"),
-        F.when(is_known(label, network.n_classes), label).otherwise(-1).cast("long").alias("_label"),
+        *[f"{expression} AS `{ids_column(name)}`" for name, expression in ids.items()],
+        f"CAST({numbers} AS array<double>) AS _numbers",
+        f"{label} AS _label",
     ]
 
 
 def to_batch(network: Network, tensors: dict[str, Tensor], rows: pa.RecordBatch) -> Batch:
     """Encoded rows as arrays, with ids that point into the rows that this task holds."""
-    widths = {f.name: 1 for f in network.categories} | {f.name: f.padded for f in network.sets}
-    ids = {
-        name: np.searchsorted(tensors[name].row_no, to_matrix(rows[ids_column(name)], width))
-        for name, width in widths.items()
-    }
+
+    def places(name: str, kept: int, padded: int) -> np.ndarray:
+        held = tensors[name].row_no
+        found = np.full((len(rows), padded), len(held) - 1)
+        found[:, :kept] = np.searchsorted(held, to_matrix(rows[ids_column(name)], kept))
+        return found
+
+    ids = {f.name: places(f.name, 1, 1) for f in network.categories}
+    ids |= {f.name: places(f.name, f.kept, f.padded) for f in network.sets}
     precision = next(iter(tensors.values())).values.dtype
     numbers = to_matrix(rows["_numbers"], network.n_numbers).astype(precision, copy=False)
     return Batch(ids, numbers, np.asarray(rows["_label"]))
 
 
 def _to_tensors(
-    rows: pa.Table, shapes: dict[str, tuple[int, int]], fields: Sequence[str], dtype: type
+    rows: pa.Table, shapes: Shapes, fields: Sequence[str], dtype: type
 ) -> dict[str, Tensor]:
     tensors = {}
     for name, (_, width) in shapes.items():
@@ -82,6 +93,17 @@ def _to_tensors(
     return tensors
 
 
+def _divide(shapes: Shapes, room: int) -> tuple[Shapes, Shapes]:
+    """The tensors that fit into ``room`` weights, taken in order, and the others."""
+    fitting, others = {}, {}
+    for name, shape in shapes.items():
+        if math.prod(shape) <= room:
+            fitting[name], room = shape, room - math.prod(shape)
+        else:
+            others[name] = shape
+    return fitting, others
+
+
 class WeightSupply:
     """A checkpoint made available to tasks: its ``fields``, in the precision ``dtype``."""
 
@@ -93,21 +115,15 @@ class WeightSupply:
         with_layers: bool = True,
     ) -> None:
         spark, network = checkpoint.table.sparkSession, checkpoint.network
+        self._network, self._fields, self._dtype = network, fields, dtype
         self._table = checkpoint.table.select("tensor", "row_no", *fields)
-        self._fields, self._dtype = fields, dtype
-
-        def n_bytes(shape: tuple[int, int]) -> int:
-            return math.prod(shape) * len(fields) * np.dtype(dtype).itemsize
 
-        held = network.layer_shapes() if with_layers else {}
-        if sum(map(n_bytes, held.values())) > LAYER_BYTES.of(spark):
-            raise ValueError(f"the linear layers {held} are larger than {LAYER_BYTES.key} allows")
-        self._joined, room = {}, EMBEDDING_BYTES.of(spark)
-        for name, shape in sorted(network.embedding_shapes().items(), key=lambda e: n_bytes(e[1])):
-            room -= n_bytes(shape)
-            (held if room >= 0 else self._joined)[name] = shape
+        layers = network.layer_shapes() if with_layers else {}
+        embeddings = sorted(network.embedding_shapes().items(), key=lambda e: math.prod(e[1]))
+        room = MODEL_BYTES.of(spark) // (len(fields) * np.dtype(dtype).itemsize)
+        held, self._joined = _divide(layers | dict(embeddings), room)
 
-        held_rows = self._table.where(F.col("tensor").isin(list(held))).toArrow()
+        held_rows = of_tensors(self._table, held).toArrow()
         tensors = _to_tensors(held_rows, held, fields, dtype)
         # Plain tuples, since a broadcast cannot carry classes that the executors do not have.
         self._broadcast = spark.sparkContext.broadcast({n: tuple(t) for n, t in tensors.items()})
@@ -124,44 +140,52 @@ class WeightSupply:
 
         With ``slices``, the rows have a ``SLICE`` column from 0 up, and each call gets one slice.
         """
-        broadcast = self._broadcast
+        spark, broadcast = encoded.sparkSession, self._broadcast
 
         def held() -> dict[str, Tensor]:
             return {name: Tensor(*parts) for name, parts in broadcast.value.items()}
 
+        def placed(rows: DataFrame) -> DataFrame:
+            return rows.repartitionById(slices, SLICE) if slices else rows
+
         if not self._joined:
-            placed = encoded.repartitionById(slices, SLICE) if slices else encoded
-            return placed.mapInArrow(lambda batches: task(held(), batches), schema)
+            return placed(encoded).mapInArrow(lambda batches: iter(task(held(), batches)), schema)
 
         if not slices:
-            slices = encoded.count() // BLOCK_ROWS.of(encoded.sparkSession) + 1
-            draw = uniform_draw("slice", 0, *encoded.columns)
-            encoded = encoded.withColumn(SLICE, bucket_of(draw, slices))
+            # Row numbers can change when a task is retried, so the slices are pinned down first.
+            slice_no = whole_div(F.monotonically_increasing_id(), BLOCK_ROWS.of(spark))
+            encoded = materialize(encoded.withColumn(SLICE, slice_no), "slices")
         shapes, fields, dtype = self._joined, self._fields, self._dtype
 
         def run_slice(rows: pa.Table, weights: pa.Table) -> pa.Table:
             tensors = held() | _to_tensors(weights, shapes, fields, dtype)
             return pa.Table.from_batches(task(tensors, rows.to_batches()))
 
-        examples, weights = (
-            side.repartitionById(slices, SLICE).groupBy(SLICE)
-            for side in (encoded, self._rows_used(encoded))
-        )
+        examples = placed(encoded).groupBy(SLICE)
+        weights = placed(self._rows_used(encoded)).groupBy(SLICE)
         return examples.cogroup(weights).applyInArrow(run_slice, schema)
 
     def _rows_used(self, encoded: DataFrame) -> DataFrame:
-        """Each slice's embedding rows. A slice asks for a row once, however popular it is."""
-        requests = [
-            F.struct(
-                F.lit(name).alias("tensor"),
-                F.array_append(ids_column(name), F.lit(n_rows - 1).cast("long")).alias("ids"),
-            )
+        """Each slice's rows of the joined tensors. It asks for a row once, however popular."""
+        askers = encoded.withColumnRenamed(SLICE, "_asker")
+        embeddings = [name for name in self._network.embedding_shapes() if name in self._joined]
+
+        def requests(rows: DataFrame, ids: dict[str, Column]) -> DataFrame:
+            by_tensor = F.create_map(*[part for name in ids for part in (F.lit(name), ids[name])])
+            listed = rows.select("_asker", F.explode(by_tensor).alias("tensor", "ids"))
+            return listed.select("_asker", "tensor", F.explode("ids").alias("row_no"))
+
+        # Whatever its examples, a slice needs an embedding's last row and all rows of a layer.
+        standing = {
+            name: F.expr(f"sequence({n_rows - 1 if name in embeddings else 0}L, {n_rows - 1}L)")
             for name, (n_rows, _) in self._joined.items()
-        ]
+        }
+        wanted = [requests(askers.select("_asker").distinct(), standing)]
+        if embeddings:
+            wanted.append(requests(askers, {name: F.col(ids_column(name)) for name in embeddings}))
         return (
-            encoded.select(F.col(SLICE).alias("_asker"), F.inline(F.array(*requests)))
-            .select("_asker", "tensor", F.explode("ids").alias("row_no"))
+            reduce(DataFrame.union, wanted)
             .distinct()
-            .join(self._table, ["tensor", "row_no"])
+            .join(self._table.hint("merge"), ["tensor", "row_no"])
             .withColumnRenamed("_asker", SLICE)
         )

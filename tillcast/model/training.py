@@ -13,31 +13,32 @@ is written after every period, and a stopped pass continues from there.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.draws import bucket_of, uniform_draw
-from tillcast.functions.integers import whole_div
 from tillcast.model.arithmetic import Batch, adam_update, add_gradients
-from tillcast.model.checkpoint import STATE, Checkpoint, state_rows, state_schema
-from tillcast.model.partials import PARTIAL_SCHEMA, Run, merge_partials, partial_rows
+from tillcast.model.checkpoint import STATE, Checkpoint, read_state, state_rows, state_schema
+from tillcast.model.partials import PARTIAL_SCHEMA, Stripes, Totals, side_by_side
 from tillcast.model.scoring import of_labels
 from tillcast.model.spec import Network
 from tillcast.model.supply import SLICE, Tensor, WeightSupply, ids_column, model_inputs, to_batch
-from tillcast.parallel import core_count, together
+from tillcast.parallel import cached, core_count, together
 from tillcast.params import Params
 from tillcast.sources.storage import materialize, read_json, replace_table, write_json
 
 # Left to choose, a pass starts no replica for fewer rows: averaging would cost more than it saves.
 MIN_REPLICA_ROWS = 2560
 
+# Left to choose, a pass takes the largest of these batch sizes that leaves it so many updates.
+UPDATE_ROWS, MIN_UPDATES = (64, 128, 256, 512), 100
+
 # Adam works through the weights in stretches of this many, which fit the processor's cache.
 STRETCH = 1 << 15
 
@@ -46,10 +47,14 @@ STRETCH = 1 << 15
 FLUSH_EVERY, FLUSH_BELOW = 100, 1e-25
 
 EXAMPLE_KEYS = ("file_no", "row_no", "idx", "label")
-LOSS_SCHEMA = (
-    "file_no bigint, row_no bigint, idx bigint, label bigint, weight double, step bigint, "
-    "loss double, is_correct boolean"
-)
+LOSS_COLUMNS = {
+    **dict.fromkeys(EXAMPLE_KEYS, "bigint"),
+    "weight": "double",
+    "step": "bigint",
+    "loss": "double",
+    "is_correct": "boolean",
+}
+LOSS_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in LOSS_COLUMNS.items())
 
 
 class Replica:
@@ -93,27 +98,29 @@ class Replica:
 
 @dataclass(frozen=True)
 class _SliceTask:
-    """Trains a replica on one slice. Emits the loss that each row met, then the final state."""
+    """Trains a replica on one slice. Emits the loss that each row met, and the final state."""
 
     network: Network
+    stripes: Stripes
     params: Params
     epoch: int
     first_step: int
     updates_done: int
 
-    SCHEMA = f"updates_done bigint, met struct<{LOSS_SCHEMA}>, partial struct<{PARTIAL_SCHEMA}>"
+    SCHEMA = f"{LOSS_SCHEMA}, updates_done bigint, {PARTIAL_SCHEMA}"
 
-    def __call__(self, tensors: dict[str, Tensor], batches: Iterable) -> Iterator[pa.RecordBatch]:
+    def __call__(self, tensors: dict[str, Tensor], batches: Iterable) -> list[pa.RecordBatch]:
         batches, params = list(batches), self.params
         if not batches:
-            return
+            return []
         rows = pa.Table.from_batches(batches)
         rows = rows.sort_by([("file_no", "ascending"), ("row_no", "ascending")])
         replica = Replica(self.network, tensors, rows)
         examples = to_batch(self.network, replica.tensors, rows)
         known = examples.labels >= 0
         weights = (np.asarray(rows["weight"]) * known).astype(np.float32)
-        rng = np.random.default_rng([params.seed, self.epoch, self.first_step, rows[SLICE][0].as_py()])
+        slice_no = rows[SLICE][0].as_py()
+        rng = np.random.default_rng([params.seed, self.epoch, self.first_step, slice_no])
 
         loss, is_correct = np.zeros(len(rows)), np.zeros(len(rows), bool)
         update_no = self.updates_done
@@ -126,29 +133,20 @@ class _SliceTask:
                 loss[cut] -= of_labels(logp, batch.labels)
                 is_correct[cut] = logp.argmax(axis=1) == batch.labels
 
-        met = pa.record_batch(
-            {
-                **{name: rows[name].combine_chunks() for name in (*EXAMPLE_KEYS, "weight")},
-                "step": self.first_step + np.arange(len(rows)) // params.update_rows,
-                "loss": pa.array(loss, mask=~known),
-                "is_correct": pa.array(is_correct, mask=~known),
-            }
-        ).to_struct_array()
-        partials = [
-            partial_rows(name, row_no, values, share=known.sum()).to_struct_array()
-            for name, (row_no, values) in replica.tensors.items()
-        ]
-        outputs = [(met, pa.nulls(len(met), partials[0].type))]
-        outputs += [(pa.nulls(len(partial), met.type), partial) for partial in partials]
-        for columns in outputs:
-            progress = np.full(len(columns[0]), update_no)
-            yield pa.record_batch([progress, *columns], names=["updates_done", "met", "partial"])
-
-
-def _average(run: Run) -> pa.RecordBatch:
-    trained = run.shares > 0
-    run.stored[:, trained] = run.sums[:, trained] / run.shares[trained, None]
-    return state_rows(run.tensor, run.row_no, **dict(zip(STATE, run.stored.astype(np.float32))))
+        met = {
+            **{name: rows[name] for name in (*EXAMPLE_KEYS, "weight")},
+            "step": self.first_step + np.arange(len(rows)) // params.update_rows,
+            "loss": pa.array(loss, mask=~known),
+            "is_correct": pa.array(is_correct, mask=~known),
+            "updates_done": np.full(len(rows), update_no),
+        }
+        return side_by_side(pa.table(met), self.stripes.partials(replica.tensors, known.sum()))
+
+
+def _average(totals: Totals) -> pa.RecordBatch:
+    shares = totals.shares[:, None]
+    np.divide(totals.sums, shares, out=totals.stored, where=shares > 0)
+    return state_rows(totals.tensor, totals.row_no, totals.stored.astype(np.float32))
 
 
 @dataclass
@@ -157,14 +155,21 @@ class _Progress:
 
     replicas: int
     periods: int
+    update_rows: int
+    n_files: int
     updates_done: int
     periods_done: int = 0
     steps_done: int = 0
 
     @classmethod
-    def start(cls, spark: SparkSession, n_rows: int, params: Params, updates: int) -> _Progress:
+    def start(
+        cls, spark: SparkSession, n_rows: int, n_files: int, params: Params, updates_done: int
+    ) -> _Progress:
         replicas = params.replicas or max(min(core_count(spark), n_rows // MIN_REPLICA_ROWS), 1)
-        return cls(replicas, max(math.ceil(n_rows / (replicas * params.sync_rows)), 1), updates)
+        periods = max(math.ceil(n_rows / (replicas * params.sync_rows)), 1)
+        ample = [size for size in UPDATE_ROWS if n_rows >= replicas * size * MIN_UPDATES]
+        update_rows = params.update_rows or max(ample, default=UPDATE_ROWS[0])
+        return cls(replicas, periods, update_rows, n_files, updates_done)
 
 
 def _state_path(folder: str, periods_done: int) -> str:
@@ -173,18 +178,23 @@ def _state_path(folder: str, periods_done: int) -> str:
 
 
 def _cut_into_slices(rows: DataFrame, network: Network, progress: _Progress) -> DataFrame:
-    draw = uniform_draw("slice", 0, "file_no", "row_no")
-    slice_no = bucket_of(draw, progress.periods * progress.replicas)
-    sliced = rows.select(
-        *[F.col(name).cast("long") for name in EXAMPLE_KEYS],
-        (F.col("weight") if "weight" in rows.columns else F.lit(1.0)).alias("weight"),
+    """Encode the rows and give each its ``period`` and slice, so that a period reads only its own.
+
+    With enough files, a period is a run of them. Otherwise the rows are stored anew by period.
+    """
+    periods, replicas, n_files = progress.periods, progress.replicas, progress.n_files
+    by_files = n_files >= periods
+    period = f"file_no * {periods} div {n_files}" if by_files else f"lot div {replicas}"
+    lot = bucket_of(uniform_draw("slice", 0, "file_no", "row_no"), periods * replicas)
+    sliced = rows.withColumn("lot", lot).selectExpr(
+        *[f"bigint({name}) AS {name}" for name in EXAMPLE_KEYS],
+        "double(weight) AS weight" if "weight" in rows.columns else "1D AS weight",
         *model_inputs(network),
-        (slice_no % progress.replicas).alias(SLICE),
-        whole_div(slice_no, progress.replicas).alias("period"),
+        f"lot % {replicas} AS {SLICE}",
+        f"{period} AS period",
     )
-    if progress.periods - progress.periods_done <= 1:
+    if by_files or periods - progress.periods_done <= 1:
         return sliced
-    # Stored by period, each period reads only its own rows and not the whole pass again.
     remaining = sliced.where(F.col("period") >= progress.periods_done)
     return materialize(remaining.hint("rebalance", "period"), "periods", "period")
 
@@ -193,32 +203,22 @@ def _train_period(
     checkpoint: Checkpoint, sliced: DataFrame, task: _SliceTask, progress: _Progress, folder: str
 ) -> _Progress:
     period = progress.periods_done
-    with WeightSupply(checkpoint, STATE, np.float32) as supply:
-        rows = sliced.where(F.col("period") == period)
-        results = supply.map(rows, task, task.SCHEMA, progress.replicas)
-        results.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            reached = F.max("updates_done"), F.max("met.step") + 1, F.max("met.loss")
-            updates_done, steps_done, worst_loss = results.agg(*reached).first()
-            if not math.isfinite(worst_loss or 0):
-                raise FloatingPointError(f"training diverged in epoch {task.epoch}, period {period}")
-            averaged = merge_partials(
-                checkpoint,
-                results.where("partial IS NOT NULL").select("partial.*"),
-                _average,
-                state_schema(),
-                stored_fields=STATE,
-                part_fields=len(STATE),
-                dtype=np.float32,
-            )
-            losses = results.where("met IS NOT NULL").select("met.*")
-            together(
-                sliced.sparkSession,
-                lambda: replace(checkpoint, table=averaged).save(_state_path(folder, period + 1)),
-                lambda: replace_table(losses, f"{folder}/losses/period-{period:06d}"),
-            )
-        finally:
-            results.unpersist()
+    rows = sliced.where(F.col("period") == period)
+    with (
+        WeightSupply(checkpoint, STATE, np.float32) as supply,
+        cached(supply.map(rows, task, task.SCHEMA, progress.replicas)) as results,
+    ):
+        reached = F.max("updates_done"), F.max("step") + 1, F.max("loss")
+        updates_done, steps_done, worst_loss = results.agg(*reached).first()
+        if not math.isfinite(worst_loss or 0):
+            raise FloatingPointError(f"training diverged in epoch {task.epoch}, period {period}")
+        averaged = task.stripes.merge(checkpoint, results, _average, state_schema(), STATE)
+        losses = results.dropna(subset="step").select(*LOSS_COLUMNS)
+        together(
+            sliced.sparkSession,
+            lambda: replace(checkpoint, table=averaged).save(_state_path(folder, period + 1)),
+            lambda: replace_table(losses, f"{folder}/losses/period-{period:06d}"),
+        )
     return replace(
         progress,
         periods_done=period + 1,
@@ -228,28 +228,38 @@ def _train_period(
 
 
 def train_pass(
-    checkpoint: Checkpoint, rows: DataFrame, n_rows: int, epoch: int, params: Params, folder: str
+    checkpoint: Checkpoint,
+    rows: DataFrame,
+    n_rows: int,
+    epoch: int,
+    params: Params,
+    folder: str,
+    n_files: int = 0,
 ) -> Checkpoint:
     """Train on each of the ``n_rows`` rows once, keeping state and losses in ``folder``.
 
     If the rows have a ``weight``, it scales their part of the loss. A batch's loss is divided by
     its known rows either way. Called again with the same folder, the pass continues.
+
+    ``n_files`` says that the rows are stored by ``file_no``, in that many files of similar size.
     """
     spark, progress_path = rows.sparkSession, f"{folder}/progress.json"
-    fresh = _Progress.start(spark, n_rows, params, checkpoint.updates_done)
+    fresh = _Progress.start(spark, n_rows, n_files, params, checkpoint.updates_done)
     progress = _Progress(**read_json(spark, progress_path, default=asdict(fresh)))
+    params = replace(params, update_rows=progress.update_rows)
     sliced = _cut_into_slices(rows, checkpoint.network, progress)
+    stripes = Stripes(checkpoint.network, core_count(spark), len(STATE), np.float32)
 
     def state_reached() -> Checkpoint:
         if not progress.periods_done:
             return checkpoint
         path = _state_path(folder, progress.periods_done)
-        table = spark.read.schema(state_schema()).parquet(path)
+        table = read_state(spark, path)
         return replace(checkpoint, table=table, updates_done=progress.updates_done, path=path)
 
     while progress.periods_done < progress.periods:
         task = _SliceTask(
-            checkpoint.network, params, epoch, progress.steps_done, progress.updates_done
+            checkpoint.network, stripes, params, epoch, progress.steps_done, progress.updates_done
         )
         progress = _train_period(state_reached(), sliced, task, progress, folder)
         write_json(spark, progress_path, asdict(progress))

@@ -53,7 +53,8 @@ def accepted_examples(joined: DataFrame) -> DataFrame:
 def rejected_rows(joined: DataFrame) -> DataFrame:
     """The other rows as they came, with the names of the columns at fault."""
     rejected = with_raw_numbers(joined).where(~all_finite(F.col("numeric_features")))
-    return rejected.select(*JOINED_COLUMNS, _missing_columns(VECTOR_COLUMNS).alias("missing_columns"))
+    at_fault = _missing_columns(VECTOR_COLUMNS)
+    return rejected.select(*JOINED_COLUMNS, at_fault.alias("missing_columns"))
 
 
 def vectors_to_arrays(rows: DataFrame, columns: Sequence[str] = VECTOR_COLUMNS) -> DataFrame:

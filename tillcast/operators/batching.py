@@ -7,14 +7,18 @@ skipped. All of this is arithmetic on row counts, so no pass, reader or file mee
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.columns import FILE_KEY, PASS_KEY
 from tillcast.functions.integers import ceil_div, whole_div
+from tillcast.operators.lookup import lookup, row_bytes
 from tillcast.operators.ordering import BLOCK, sum_before, with_blocks
+from tillcast.sources.storage import materialize
+
+_PIECE_KEY = (*FILE_KEY, BLOCK)
 
 
 def _require_positive(**counts: int) -> None:
@@ -23,21 +27,29 @@ def _require_positive(**counts: int) -> None:
             raise ValueError(f"{name} must be at least 1, not {count}")
 
 
-def _pieces(rows: DataFrame, *within_file: str) -> DataFrame:
-    """Row counts per file, or per part of a file, with the file's ``place`` in its pass."""
+def _pieces(blocked: DataFrame) -> DataFrame:
+    """The row count of each block of each file, and the file's ``place`` in its pass."""
+    has_gaps = (F.min("row_no") != 0) | (F.max("row_no") != F.count("*") - 1)
     place = F.dense_rank().over(Window.partitionBy(*PASS_KEY).orderBy("file_no")) - 1
-    counts = rows.groupBy(*FILE_KEY, *within_file).agg(F.count("*").alias("n_rows"))
-    return counts.withColumn("place", place)
+    return (
+        blocked.groupBy(*_PIECE_KEY)
+        .agg(F.count("*").alias("n_rows"), has_gaps.alias("has_gaps"))
+        .withColumn("place", place)
+    )
+
 
+def _whole_files(examples: DataFrame) -> DataFrame:
+    return _pieces(examples.withColumn(BLOCK, F.lit(0)))
 
-def _with_readers(pieces: DataFrame, readers: int, *within_file: str) -> DataFrame:
+
+def _with_readers(pieces: DataFrame, readers: int) -> DataFrame:
     _require_positive(readers=readers)
     n_files = F.max("place").over(Window.partitionBy(*PASS_KEY)) + 1
     reader = whole_div(F.col("place"), ceil_div(n_files, readers)).cast("int")
     of_reader = Window.partitionBy(*PASS_KEY, "reader")
     return pieces.withColumn("reader", reader).withColumns(
         {
-            "first_position": sum_before("n_rows", of_reader.orderBy("file_no", *within_file)),
+            "first_position": sum_before("n_rows", of_reader.orderBy("file_no", BLOCK)),
             "reader_rows": F.sum("n_rows").over(of_reader),
         }
     )
@@ -66,15 +78,65 @@ def _step(batch: Column) -> Column:
     return F.aggregate("_loads", F.lit(0).cast("long"), add_reader)
 
 
-def _with_positions(blocked: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Join rows to their blocks and number them on from each block's ``first_position``."""
-    in_block = F.row_number().over(Window.partitionBy(*FILE_KEY, BLOCK).orderBy("row_no")) - 1
-    return (
-        blocked.withColumn("position", in_block)
-        .join(blocks, [*FILE_KEY, BLOCK])
-        .withColumn("position", F.col("first_position") + F.col("position"))
-        .drop(BLOCK, "first_position")
-    )
+class _Numbering:
+    """Numbers rows on from the ``first_position`` that ``locate`` gives to their piece of a file.
+
+    Files as this library writes them count their rows from 0 without gaps. A row then only has to
+    look up its file, and is not shuffled. Otherwise rows are ranked within blocks of bounded size.
+    """
+
+    def __init__(self, examples: DataFrame, locate: Callable[[DataFrame], DataFrame]) -> None:
+        files = materialize(locate(_whole_files(examples)), "files")
+        measured = files.agg(F.sum("n_rows"), F.sum(row_bytes(files)), F.bool_or("has_gaps"))
+        self.n_rows, self._bytes, self._has_gaps = (value or 0 for value in measured.first())
+        self._pieces = locate(_pieces(with_blocks(examples, "row_no"))) if self._has_gaps else files
+
+    def apply(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add ``position``, and the named ``columns`` of each row's piece."""
+        starts = self._pieces.select(*_PIECE_KEY, "first_position", *columns)
+        if self._has_gaps:
+            rank = F.row_number().over(Window.partitionBy(*_PIECE_KEY).orderBy("row_no")) - 1
+            ranked = with_blocks(rows, "row_no").withColumn("position", rank)
+            located = ranked.join(starts, list(_PIECE_KEY))
+        else:
+            ranked = rows.withColumn("position", F.col("row_no"))
+            located = lookup(ranked, starts.drop(BLOCK), *FILE_KEY, table_bytes=self._bytes)
+        position = F.col("first_position") + F.col("position")
+        return located.withColumn("position", position).drop("first_position")
+
+
+class Schedule:
+    """The readers, batches and steps of some examples, worked out once from their row counts."""
+
+    def __init__(self, examples: DataFrame, batch_size: int, readers: int) -> None:
+        self.batch_size = batch_size
+        self._numbering = _Numbering(
+            examples, lambda pieces: _with_turns(_with_readers(pieces, readers), batch_size)
+        )
+        self.n_rows = self._numbering.n_rows
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add ``reader``, ``batch``, ``slot``, ``step`` and the pass's step budget ``n_steps``.
+
+        ``rows`` are the examples, or any table with the same row keys, such as their predictions.
+        """
+        batch = whole_div(F.col("position"), self.batch_size)
+        slot = (F.col("position") % self.batch_size).cast("int")
+        return (
+            self._numbering.apply(rows, "reader", "n_steps", "_loads")
+            .withColumns({"batch": batch, "slot": slot, "step": _step(batch)})
+            .drop("position", "_loads")
+        )
+
+
+def assign_steps(examples: DataFrame, batch_size: int, readers: int) -> DataFrame:
+    """The examples with their places in their own :class:`Schedule`."""
+    return Schedule(examples, batch_size, readers).assign(examples)
+
+
+def within_budget() -> Column:
+    """Whether a pass that stops after ``n_steps`` reaches the row's ``step``."""
+    return F.col("step") < F.col("n_steps")
 
 
 def chain_files(examples: DataFrame, start: int = 0, end: int | None = None) -> DataFrame:
@@ -84,44 +146,27 @@ def chain_files(examples: DataFrame, start: int = 0, end: int | None = None) ->
     """
     if start < 0 or (end is not None and end <= start):
         raise ValueError(f"a file range needs 0 <= start < end, got start {start} and end {end}")
-    blocked = with_blocks(examples, "row_no")
-    blocks = _pieces(blocked, BLOCK).where(F.col("place") >= start)
-    if end is not None:
-        blocks = blocks.where(F.col("place") < end)
+    place = F.col("place")
+    in_range = place >= start if end is None else place.between(start, end - 1)
     first = sum_before("n_rows", Window.partitionBy(*PASS_KEY).orderBy("file_no", BLOCK))
-    return _with_positions(blocked, blocks.select(*FILE_KEY, BLOCK, first.alias("first_position")))
+    numbering = _Numbering(
+        examples, lambda pieces: pieces.where(in_range).withColumn("first_position", first)
+    )
+    return numbering.apply(examples).where(F.col("position").isNotNull())
 
 
 def assign_readers(examples: DataFrame, readers: int) -> DataFrame:
     """One row per file: its reader, its rows, and where they start among the reader's rows."""
-    files = _with_readers(_pieces(examples), readers)
+    files = _with_readers(_whole_files(examples), readers)
     return files.select(*FILE_KEY, "reader", "n_rows", "first_position", "reader_rows")
 
 
-def assign_steps(examples: DataFrame, batch_size: int, readers: int) -> DataFrame:
-    """Add each row's ``reader``, ``batch``, ``slot`` and ``step``, and the budget ``n_steps``."""
-    blocked = with_blocks(examples, "row_no")
-    blocks = _with_turns(_with_readers(_pieces(blocked, BLOCK), readers, BLOCK), batch_size)
-    batch = whole_div(F.col("position"), batch_size)
-    slot = (F.col("position") % batch_size).cast("int")
-    return (
-        _with_positions(blocked, blocks.drop("n_rows", "place", "reader_rows"))
-        .withColumns({"batch": batch, "slot": slot, "step": _step(batch)})
-        .drop("position", "_loads")
-    )
-
-
-def within_budget() -> Column:
-    """Whether a pass that stops after ``n_steps`` reaches the row's ``step``."""
-    return F.col("step") < F.col("n_steps")
-
-
 def step_budget(examples: DataFrame, batch_size: int, readers: int) -> DataFrame:
     """Per reader, what a pass keeps and loses by stopping after rows // batch_size steps.
 
     Short batches use up steps too, so more than the remainder of that division can be lost.
     """
-    files = _with_turns(_with_readers(_pieces(examples), readers), batch_size)
+    files = _with_turns(_with_readers(_whole_files(examples), readers), batch_size)
     n_batches = ceil_div(F.col("reader_rows"), batch_size)
     # A pass has at most one batch per reader beyond its budget, so only the last few are in doubt.
     in_doubt = F.sequence(F.greatest(n_batches - readers, F.lit(0)), n_batches - 1)
@@ -144,7 +189,12 @@ def step_budget(examples: DataFrame, batch_size: int, readers: int) -> DataFrame
 def stack_batches(stepped: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """One row per step, holding for each of ``columns`` an array of its rows' values in order."""
     row = F.struct("slot", *[value.alias(name) for name, value in columns.items()])
-    batches = stepped.groupBy(*PASS_KEY, "step", "reader").agg(
-        F.sort_array(F.collect_list(row)).alias("_rows")
+    # Partial lists would be no smaller than their rows, so the rows are shuffled as they are.
+    batches = (
+        stepped.select(*PASS_KEY, "step", "reader", row.alias("_row"))
+        .repartition("step", *PASS_KEY)
+        .groupBy("step", *PASS_KEY, "reader")
+        .agg(F.sort_array(F.collect_list("_row")).alias("_rows"))
     )
-    return batches.withColumns({name: F.col("_rows")[name] for name in columns}).drop("_rows")
+    arrays = [F.col("_rows")[name].alias(name) for name in columns]
+    return batches.select(*PASS_KEY, "step", "reader", *arrays)

@@ -12,12 +12,13 @@ DICTIONARY_SIZE = 10_000
 
 
 def top_merchants(visits: DataFrame, size: int = DICTIONARY_SIZE) -> DataFrame:
-    """Number the ``size`` merchants with the greatest total ``n`` from 0, lower ids first on ties."""
+    """Number the ``size`` merchants with the greatest total ``n`` from 0. Lower ids win ties."""
     order = (F.desc("n"), F.asc("merchant_id"))
     totals = visits.dropna(subset="merchant_id").groupBy("merchant_id").agg(F.sum("n").alias("n"))
     # The window sees only the rows that the limit leaves.
     place = (F.row_number().over(Window.orderBy(*order)) - 1).cast("long")
-    return totals.orderBy(*order).limit(size).select("merchant_id", place.alias("merchant_idx"), "n")
+    top = totals.orderBy(*order).limit(size)
+    return top.select("merchant_id", place.alias("merchant_idx"), "n")
 
 
 def with_class_numbers(rows: DataFrame, dictionary: DataFrame, name: str) -> DataFrame:

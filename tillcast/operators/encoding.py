@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import CODE_COLUMNS, SET_COLUMN, SET_KEPT, SET_PADDED, TRAIN
 from tillcast.functions.ids import is_known, or_unknown, padded_set, set_length
-from tillcast.operators.batching import assign_steps, stack_batches, within_budget
+from tillcast.operators.batching import Schedule, stack_batches, within_budget
 
 
 def pad_sets(
@@ -65,11 +65,12 @@ def training_batches(
     ``first_steps`` sets another budget, for instance to look at the start of each epoch.
     """
     train = examples.where(F.col("split") == TRAIN)
-    if train.isEmpty():
+    schedule = Schedule(train, batch_size, readers)
+    if not schedule.n_rows:
         raise ValueError("the list of training files is empty")
     reached = within_budget() if first_steps is None else F.col("step") < first_steps
     return stack_batches(
-        assign_steps(train, batch_size, readers).where(reached),
+        schedule.assign(train).where(reached),
         {
             "idxs": F.col("idx"),
             "codes": F.array(*CODE_COLUMNS),

@@ -59,6 +59,7 @@ def _salted_lookup(rows: DataFrame, table: DataFrame, key: tuple[str, ...]) -> D
         marked = side.join(hot, key_hash == F.col("_hot_key"), "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
-    scattered = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    # The task's number parts even exact copies. Unlike a random salt, it survives a retry.
+    scattered = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts))
     repeated = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return scattered.join(repeated.hint("merge"), [*key, "_salt"], "left").drop("_salt")

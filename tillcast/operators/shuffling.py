@@ -30,7 +30,7 @@ class SplitLayout:
     shuffled: bool = True
 
     def __post_init__(self) -> None:
-        if not all(count and count > 0 for count in (self.shards, self.files_per_shard, self.epochs)):
+        if min(self.shards, self.files_per_shard, self.epochs or 0) < 1:
             raise ValueError(f"shard, file and epoch counts must be positive: {self}")
 
     @classmethod

@@ -17,6 +17,15 @@ ACCURACY_DECIMALS = 9
 # The step under which a value for a whole epoch is logged.
 WHOLE_EPOCH = -1
 
+# The tags of a training dashboard's series, each with the column that holds its value.
+STEP_TAGS = {
+    "Loss/train_batch": "loss",
+    "Loss/train_running_average": "running_loss",
+    "Accuracy/train_batch": "shown_accuracy",
+}
+EPOCH_TAGS = {"Accuracy/train_average_for_epoch": "accuracy"}
+VALIDATION_TAGS = {"Loss/validation": "loss", "Accuracy/validation": "accuracy"}
+
 
 def current_records(logs: DataFrame, phase: str) -> DataFrame:
     """The latest record of every step of one phase, with non-finite metrics as nulls."""
@@ -106,36 +115,25 @@ def run_summaries(epochs: DataFrame) -> DataFrame:
     )
 
 
-def _tagged(rows: DataFrame, step: Column, series: dict[str, str]) -> DataFrame:
+def _tagged(rows: DataFrame, series: dict[str, str]) -> DataFrame:
+    step = F.col("step") if "step" in rows.columns else F.lit(WHOLE_EPOCH).cast("long")
     values = F.create_map(*[c for tag, name in series.items() for c in (F.lit(tag), F.col(name))])
     long = rows.select(*EPOCH_KEY, step.alias("step"), F.explode(values).alias("tag", "value"))
     return long.select("run_id", "tag", "epoch", "step", "value")
 
 
-def tagged_series(
-    train_records: DataFrame, summarized: DataFrame, validated: DataFrame, every: int
-) -> DataFrame:
-    """The six series that a training dashboard plots, as ``run_id, tag, epoch, step, value``.
+def training_series(records: DataFrame, summarized: DataFrame, every: int) -> DataFrame:
+    """What a dashboard plots of training steps and epoch means, with a ``tag`` per series."""
+    per_step = _tagged(with_running_metrics(records, every), STEP_TAGS)
+    return per_step.union(_tagged(summarized, EPOCH_TAGS))
 
-    ``summarized`` and ``validated`` hold each epoch's training and validation means.
-    """
-    whole_epoch = F.lit(WHOLE_EPOCH).cast("long")
-    # The dashboard's tags, each with the column that holds its value.
-    per_step = {
-        "Loss/train_batch": "loss",
-        "Loss/train_running_average": "running_loss",
-        "Accuracy/train_batch": "shown_accuracy",
-    }
-    per_epoch = {"Accuracy/train_average_for_epoch": "accuracy"}
-    validation = {"Loss/validation": "loss", "Accuracy/validation": "accuracy"}
-    return (
-        _tagged(with_running_metrics(train_records, every), F.col("step"), per_step)
-        .union(_tagged(summarized, whole_epoch, per_epoch))
-        .union(_tagged(validated, whole_epoch, validation))
-    )
+
+def validation_series(validated: DataFrame) -> DataFrame:
+    """What a dashboard plots of each epoch's validation means."""
+    return _tagged(validated, VALIDATION_TAGS)
 
 
 def metric_log(logs: DataFrame, every: int) -> DataFrame:
-    """The tagged series of every run in a raw log."""
-    records = current_records(logs, TRAIN)
-    return tagged_series(records, summarized_epochs(logs, every), validated_epochs(logs), every)
+    """The six series of every run in a raw log, as ``run_id, tag, epoch, step, value``."""
+    training = training_series(current_records(logs, TRAIN), summarized_epochs(logs, every), every)
+    return training.union(validation_series(validated_epochs(logs)))

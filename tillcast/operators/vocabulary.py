@@ -59,7 +59,7 @@ def vocabulary_report(
 def feature_layout(train: DataFrame, n_classes: int, network: Network = Network()) -> DataFrame:
     """Where each feature lies in the network's input, and how many weights embed it."""
     parts = [
-        *[(f.name, "categorical", _size_at(at), f.width) for at, f in enumerate(network.categories)],
+        *[(f.name, "categorical", _size_at(i), f.width) for i, f in enumerate(network.categories)],
         *[(f.name, "set", F.lit(n_classes + 1), f.width) for f in network.sets],
         ("numeric_features", "numeric", F.lit(None), network.n_numbers),
     ]

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.sources.storage import has_row_groups
+
+# Rows are not dealt out in portions smaller than this: starting a task would cost more than it.
+LEAST_TASK_ROWS = 2048
+
 
 def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
@@ -28,10 +34,22 @@ def for_each(spark: SparkSession, keys: Iterable, job: Callable[[Any], Any]) ->
     return dict(zip(jobs, together(spark, *jobs.values())))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores ahead of heavy work, if they come from only a few files.
+def spread(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Deal rows out to the cores ahead of heavy work, if reading them would occupy only a few.
 
-    A table of many files already has enough tasks and is not shuffled.
+    A large table already gives every core a task and is not shuffled. ``n_rows``, if it is known,
+    keeps a very small one from being cut too fine.
     """
-    cores = core_count(rows.sparkSession)
-    return rows.repartition(cores) if 2 * len(rows.inputFiles()) <= cores else rows
+    tasks = core_count(rows.sparkSession)
+    if n_rows is not None:
+        tasks = min(tasks, n_rows // LEAST_TASK_ROWS)
+    return rows if tasks < 2 or has_row_groups(rows, tasks // 2 + 1) else rows.repartition(tasks)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for several actions. What is lost with an executor is computed again."""
+    try:
+        yield rows.persist(StorageLevel.MEMORY_AND_DISK)
+    finally:
+        rows.unpersist()

@@ -19,7 +19,7 @@ class Params:
         save_summary_steps: the distance between the steps that summarise a training epoch.
         seed: fixes the split, the starting weights and dropout.
         update_rows: rows behind each Adam update of a replica. An update touches every weight,
-            so 4 rows take about ten times as long per epoch as 64.
+            so small batches are slow. None takes 64 on small data and up to 512 on large data.
         sync_rows: about how many rows a replica trains on before all replicas are averaged.
         replicas: how many copies of the model train side by side. None takes one per core, or
             fewer on small data. Fix it to get the same weights on clusters of any size.
@@ -32,8 +32,8 @@ class Params:
     num_epochs: int | None = 3
     save_summary_steps: int = 100
     seed: int = SEED
-    update_rows: int = 64
-    sync_rows: int = 16_384
+    update_rows: int | None = None
+    sync_rows: int = 65_536
     replicas: int | None = None
     class_weighted: bool = False
 

@@ -42,6 +42,7 @@ class Metadata:
     params: Params
     network: Network
     pass_sizes: dict[tuple[str, int], int]
+    file_counts: dict[tuple[str, int], int]
     manifest: DataFrame
     class_weights: DataFrame
 
@@ -62,13 +63,15 @@ def has_metadata(spark: SparkSession, folder: str) -> bool:
 def save_metadata(
     stored: DataFrame, n_classes: int, params: Params, network: Network, folder: str
 ) -> None:
-    """Measure examples that are read straight from their files, and replace ``folder``'s content."""
+    """Measure examples that are read straight from files, and replace ``folder``'s content."""
     spark, train = stored.sparkSession, one_pass(stored)
     withdraw_metadata(spark, folder)
 
     def save_manifest() -> list[dict]:
         manifest = replace_table(list_shards(stored), f"{folder}/manifest")
-        passes = manifest.groupBy(*PASS_KEY).agg(F.sum("n_rows").alias("n_rows"))
+        passes = manifest.groupBy(*PASS_KEY).agg(
+            F.sum("n_rows").alias("n_rows"), (F.max("position") + 1).alias("n_files")
+        )
         return [row.asDict() for row in sorted(passes.collect())]
 
     passes, vocab_sizes, _ = together(
@@ -93,10 +96,12 @@ def load_metadata(spark: SparkSession, folder: str) -> Metadata:
     document = read_json(spark, f"{folder}/dataset.json")
     if not document["complete"]:
         raise FileNotFoundError(f"the job that wrote {folder} did not finish")
+    passes = {(entry["split"], entry["epoch"]): entry for entry in document["passes"]}
     return Metadata(
         Params(**document["params"]),
         Network.from_dict(document["network"]),
-        {(entry["split"], entry["epoch"]): entry["n_rows"] for entry in document["passes"]},
+        {key: entry["n_rows"] for key, entry in passes.items()},
+        {key: entry["n_files"] for key, entry in passes.items()},
         spark.read.schema(MANIFEST_SCHEMA).parquet(f"{folder}/manifest"),
         spark.read.schema(CLASS_WEIGHT_SCHEMA).parquet(f"{folder}/class_weights"),
     )
@@ -122,6 +127,10 @@ class Dataset:
         train = self.examples.where(F.col("split") == TRAIN)
         return dict(sorted(train.groupBy("epoch").count().collect()))
 
+    def epoch_files(self, epoch: int) -> int:
+        """Over how many files preparation spread an epoch. It is 0 for a bare table."""
+        return self.metadata.file_counts.get((TRAIN, epoch), 0) if self.metadata else 0
+
     @cached_property
     def class_weights(self) -> DataFrame:
         if self.metadata:
@@ -146,5 +155,5 @@ def open_dataset(spark: SparkSession, path: str, dictionary_path: str | None = N
         metadata = load_metadata(spark, f"{path}/metadata")
         reader = spark.read.schema(f"{EXAMPLE_SHARDS.schema}, shard int")
         return Dataset(reader.parquet(f"{path}/examples"), metadata=metadata)
-    n_classes = MERCHANT_INDEX.read(spark, dictionary_path).count() if dictionary_path else None
+    n_classes = MERCHANT_INDEX.count(spark, dictionary_path) if dictionary_path else None
     return Dataset(EXAMPLE_SHARDS.read(spark, path), n_classes)

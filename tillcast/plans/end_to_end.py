@@ -1,11 +1,13 @@
 """The stages in a row. Each reads only what the one before it wrote.
 
 Called again with the same output folder, a run skips the stages that are complete and continues
-the one that was stopped. New input therefore needs a new output folder.
+the one that was stopped. A folder therefore belongs to one set of arguments, and refuses others.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +23,19 @@ from tillcast.plans.predict import predict_merchants
 from tillcast.plans.prepare import prepare_dataset
 from tillcast.plans.train import train_model
 from tillcast.sources.checkpoints import BEST
-from tillcast.sources.storage import replace_table
+from tillcast.sources.storage import read_json, replace_table, write_json
 from tillcast.sources.tables import MERCHANT_INDEX
 
 
+def _claim(spark: SparkSession, folder: str, **arguments: object) -> None:
+    """Note what a folder is being made from, and fail if it was begun from something else."""
+    path, arguments = f"{folder}/arguments.json", json.loads(json.dumps(arguments))
+    earlier = read_json(spark, path, default=arguments)
+    if changed := [name for name in arguments if earlier.get(name) != arguments[name]]:
+        raise ValueError(f"{folder} was begun with other {' and '.join(changed)}: use a new folder")
+    write_json(spark, path, arguments)
+
+
 def prepare_train_evaluate(
     spark: SparkSession,
     joined_path: str,
@@ -34,6 +45,8 @@ def prepare_train_evaluate(
     network: Network = Network(),
 ) -> DataFrame:
     """Write ``dataset``, ``model`` with its test metrics, and the best model's ``predictions``."""
+    inputs = joined_path, dictionary_path
+    _claim(spark, output_dir, inputs=inputs, params=params.to_dict(), network=network.to_dict())
     data_dir, model_dir = f"{output_dir}/dataset", f"{output_dir}/model"
     if not has_metadata(spark, f"{data_dir}/metadata"):
         prepare_dataset(spark, joined_path, dictionary_path, data_dir, params, network=network)
@@ -65,10 +78,10 @@ def next_merchant_from_applications(
 ) -> DataFrame:
     """Build ``features`` from the raw log, train on them, and write ``next_merchants`` per user."""
     features = f"{output_dir}/features"
+    inputs = applications_path, applicants_path, merchants_path
+    _claim(spark, features, inputs=inputs, dictionary_size=dictionary_size)
     if not has_feature_table(spark, features):
-        build_feature_table(
-            spark, applications_path, applicants_path, merchants_path, features, dictionary_size
-        )
+        build_feature_table(spark, *inputs, features, dictionary_size)
     table, dictionary = f"{features}/joined_features", f"{features}/merchant_index"
     predictions = prepare_train_evaluate(spark, table, dictionary, output_dir, params, network)
     per_user = predictions.select(

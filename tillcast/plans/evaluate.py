@@ -2,51 +2,48 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.columns import ROW_KEY, SEED, TEST
-from tillcast.functions.draws import uniform_draw
-from tillcast.functions.ids import is_known
+from tillcast.columns import ROW_KEY, TEST
 from tillcast.model.checkpoint import Checkpoint
 from tillcast.model.scoring import Scorer
-from tillcast.operators.batching import assign_steps, within_budget
+from tillcast.operators.batching import Schedule, within_budget
 from tillcast.operators.metrics import outcomes_of_predictions, pass_metrics
 from tillcast.operators.splits import one_pass
-from tillcast.parallel import for_each
+from tillcast.parallel import for_each, spread, together
 from tillcast.params import Params
 from tillcast.plans.dataset import open_dataset
 from tillcast.sources.model_folder import load_checkpoints
-from tillcast.sources.storage import materialize, replace_table, write_json
+from tillcast.sources.storage import replace_table, write_json
 
-# An estimate is accepted once this many standard errors fit into its tolerance.
-STANDARD_ERRORS = 5
 
-# Estimates are given to this many decimals, so that the order of a sum does not show in them.
-ESTIMATE_DECIMALS = 5
+class HeldOut:
+    """One held-out pass, cut into batches once, on which any number of checkpoints are measured."""
 
+    def __init__(self, rows: DataFrame, params: Params) -> None:
+        self._schedule = Schedule(rows, params.batch_size, params.num_workers)
+        self._rows = spread(rows, self._schedule.n_rows)
 
-def evaluate_pass(
-    checkpoint: Checkpoint,
-    rows: DataFrame,
-    params: Params,
-    predictions_path: str,
-    metrics: Mapping[str, Column] | None = None,
-) -> dict:
-    """Score one pass, store its predictions, and return its metrics.
+    def evaluate(
+        self,
+        checkpoint: Checkpoint,
+        predictions_path: str,
+        metrics: Mapping[str, Column] | None = None,
+    ) -> dict:
+        """Score the pass, store the predictions, and return the metrics.
 
-    ``loss``, ``accuracy`` and further ``metrics`` are means over the batches within the step
-    budget. ``row_loss`` and ``row_accuracy`` cover every row. Batches are formed after scoring, so
-    that only the narrow predictions are shuffled.
-    """
-    predictions = Scorer(checkpoint).predict(rows, [*ROW_KEY, "idx", "label"], rank=bool(metrics))
-    stored = replace_table(predictions, predictions_path)
-    stepped = assign_steps(stored, params.batch_size, params.num_workers)
-    summary = pass_metrics(outcomes_of_predictions(stepped), [], within_budget(), metrics).first()
-    return {"n_steps": summary.n_rows // params.batch_size, **summary.asDict()}
+        ``loss``, ``accuracy`` and further ``metrics`` are means over the batches within the step
+        budget. ``row_loss`` and ``row_accuracy`` cover every row.
+        """
+        scorer, schedule = Scorer(checkpoint), self._schedule
+        predictions = scorer.predict(self._rows, [*ROW_KEY, "idx", "label"], rank=bool(metrics))
+        stored = replace_table(predictions, predictions_path)
+        outcomes = outcomes_of_predictions(schedule.assign(stored))
+        summary = pass_metrics(outcomes, [], within_budget(), metrics).first()
+        return {"n_steps": schedule.n_rows // schedule.batch_size, **summary.asDict()}
 
 
 def evaluate_model(
@@ -60,13 +57,16 @@ def evaluate_model(
     split: str = TEST,
     metrics: Mapping[str, Column] | None = None,
 ) -> dict[str, dict]:
-    """Evaluate the named checkpoints, or all, and write ``metrics/<split>_<name>.json`` for each."""
-    checkpoints = load_checkpoints(spark, model_path, *checkpoint_names)
-    rows = one_pass(open_dataset(spark, data_path).examples, split)
+    """Evaluate checkpoints, by default all, and write ``metrics/<split>_<name>.json`` for each."""
+    checkpoints, held_out = together(
+        spark,
+        lambda: load_checkpoints(spark, model_path, *checkpoint_names),
+        lambda: HeldOut(one_pass(open_dataset(spark, data_path).examples, split), params),
+    )
 
     def evaluate(name: str) -> dict:
         predictions_path = f"{output_dir}/predictions/{split}_{name}"
-        summary = evaluate_pass(checkpoints[name], rows, params, predictions_path, metrics)
+        summary = held_out.evaluate(checkpoints[name], predictions_path, metrics)
         write_json(spark, f"{output_dir}/metrics/{split}_{name}.json", summary)
         return summary
 
@@ -81,7 +81,7 @@ def compare_checkpoints(examples: DataFrame, pair: Mapping[str, Checkpoint]) ->
     one, other = pair
     scorers = for_each(examples.sparkSession, pair, lambda name: Scorer(pair[name]))
     carried = ["split", "label", *pair[other].network.source_columns]
-    scored_once = scorers[one].predict(examples, carried).withColumnsRenamed(
+    scored_once = scorers[one].predict(spread(examples), carried).withColumnsRenamed(
         {"prediction": "first_prediction", "label_logp": "first_logp"}
     )
     both = scorers[other].predict(scored_once, ["split", "label", "first_prediction", "first_logp"])
@@ -97,67 +97,3 @@ def compare_checkpoints(examples: DataFrame, pair: Mapping[str, Checkpoint]) ->
         F.avg(-F.col("first_logp")).alias(f"{one}_loss"),
         F.avg(-F.col("label_logp")).alias(f"{other}_loss"),
     )
-
-
-def _sample_means(sample: DataFrame, scorer: Scorer) -> Row:
-    """Mean loss and accuracy of the table behind a sample, each with its standard error."""
-    outcomes = outcomes_of_predictions(scorer.predict(sample, ["label", "chance"]))
-    weight = 1 / F.col("chance")
-    doubt = weight * (weight - 1)
-
-    def estimate(value: Column) -> Column:
-        mean = F.sum(weight * value) / F.sum(weight)
-        squares = F.sum(doubt * value**2) - 2 * mean * F.sum(doubt * value) + mean**2 * F.sum(doubt)
-        error = F.sqrt(F.greatest(squares, F.lit(0.0))) / F.sum(weight)
-        return F.struct(F.round(mean, ESTIMATE_DECIMALS).alias("mean"), error.alias("error"))
-
-    return outcomes.agg(
-        estimate(F.col("loss")).alias("loss"),
-        estimate(F.col("is_correct").cast("double")).alias("accuracy"),
-    ).first()
-
-
-def estimate_metrics(
-    examples: DataFrame,
-    checkpoints: Mapping[str, Checkpoint],
-    loss_tolerance: float = 0.15,
-    accuracy_tolerance: float = 0.025,
-    seed: int = SEED,
-) -> dict[str, dict]:
-    """Each checkpoint's ``loss`` and ``accuracy`` within the tolerances, from a sample.
-
-    The sample's size follows from the tolerances and not from the table. A loss can be as large as
-    a row's largest number, so rows with extreme numbers are drawn more readily and then count for
-    less. If a standard error still comes out too large, the sample grows, up to the whole table.
-    """
-    spark = examples.sparkSession
-    class_counts = {checkpoint.network.n_classes for checkpoint in checkpoints.values()}
-    if len(class_counts) != 1:
-        raise ValueError(f"the checkpoints must share their classes, but have {class_counts}")
-    magnitude = F.greatest(
-        F.lit(1.0), F.array_max("numeric_features"), -F.array_min("numeric_features")
-    )
-    known = examples.where(is_known(F.col("label"), class_counts.pop()))
-    n_known, usual_magnitude = known.agg(F.count("*"), F.avg(magnitude)).first()
-    if not n_known:
-        return {name: {"n_known": 0, "loss": None, "accuracy": None} for name in checkpoints}
-
-    scorers = for_each(spark, checkpoints, lambda name: Scorer(checkpoints[name]))
-    tolerances = {"loss": loss_tolerance, "accuracy": accuracy_tolerance}
-    # A share has a standard deviation of 0.5 at most.
-    rate = math.ceil((STANDARD_ERRORS * 0.5 / accuracy_tolerance) ** 2) / n_known
-    while True:
-        chance = F.least(F.lit(1.0), rate * F.greatest(F.lit(1.0), magnitude / usual_magnitude))
-        drawn = known.withColumn("chance", chance).where(uniform_draw("sample", seed, "idx") < chance)
-        sample = materialize(drawn.hint("rebalance"), "sample")
-        means = for_each(spark, scorers, lambda name: _sample_means(sample, scorers[name]))
-        if rate >= 1 or all(
-            row[metric].error is not None and STANDARD_ERRORS * row[metric].error <= tolerance
-            for row in means.values()
-            for metric, tolerance in tolerances.items()
-        ):
-            return {
-                name: {"n_known": n_known, "loss": row.loss.mean, "accuracy": row.accuracy.mean}
-                for name, row in means.items()
-            }
-        rate *= 4

@@ -56,9 +56,10 @@ def user_features(
 
 def _encoded_users(users: DataFrame, output_dir: str) -> DataFrame:
     users = replace_table(users, f"{output_dir}/users")
+    ranges = fit_ranges(users, NUMBERS)
     scaled, books = together(
         users.sparkSession,
-        lambda: apply_ranges(users, replace_table(fit_ranges(users, NUMBERS), f"{output_dir}/ranges")),
+        lambda: apply_ranges(users, replace_table(ranges, f"{output_dir}/ranges")),
         lambda: replace_table(fit_code_books(users, CATEGORIES), f"{output_dir}/code_books"),
     )
     return apply_code_books(scaled, books, dict(zip(CATEGORIES, CODE_COLUMNS)))

@@ -3,34 +3,21 @@
 from __future__ import annotations
 
 from dataclasses import replace
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from functools import partial
 
 from tillcast.columns import TRAIN, VALIDATION
 from tillcast.model.checkpoint import Checkpoint
 from tillcast.model.gradients import FullBatch, weight_distance
-from tillcast.model.scoring import Scorer
-from tillcast.model.training import train_pass
-from tillcast.operators.splits import first_copies, one_pass
-from tillcast.parallel import together
+from tillcast.operators.splits import one_pass
+from tillcast.parallel import for_each, together
 from tillcast.params import Params
 from tillcast.plans.dataset import Dataset
-from tillcast.plans.train import training_rows
+from tillcast.plans.train import train_epoch
 from tillcast.sources.checkpoints import LAST
 from tillcast.sources.model_folder import ModelFolder
 from tillcast.sources.storage import read_json
 
 
-def _split_losses(examples: DataFrame, checkpoint: Checkpoint) -> dict:
-    rows = first_copies(examples).where(F.col("split").isin(TRAIN, VALIDATION))
-    losses = [
-        F.avg(F.when(F.col("split") == split, -F.col("label_logp"))).alias(f"{split}_loss")
-        for split in (TRAIN, VALIDATION)
-    ]
-    return Scorer(checkpoint).predict(rows, ["split"]).agg(*losses).first().asDict()
-
-
 def finetune_full_batch(
     dataset: Dataset,
     start: Checkpoint,
@@ -47,25 +34,35 @@ def finetune_full_batch(
     spark = dataset.examples.sparkSession
     folder = ModelFolder(spark, model_dir)
     folder.write_network(start.network)
-    full_batch = FullBatch(one_pass(dataset.examples), start.network)
+    train, validation = for_each(
+        spark,
+        (TRAIN, VALIDATION),
+        lambda split: FullBatch(one_pass(dataset.examples, split), start.network),
+    ).values()
     current = folder.checkpoint(LAST) if LAST in folder.names() else start
     updates_made = current.updates_done - start.updates_done
     trace = read_json(spark, folder.metrics_path("updates"), default=[])[:updates_made]
 
+    def advance(checkpoint: Checkpoint, update_no: int) -> tuple[float | None, Checkpoint]:
+        """The pass that finds the next update also measures the present training loss."""
+        if update_no == n_updates:
+            return train.loss(checkpoint), checkpoint
+        path = folder.pass_folder(f"update-{update_no + 1}") + "/weights"
+        return train.update(checkpoint, learning_rate, path)
+
     for update_no in range(updates_made, n_updates + 1):
-        jobs = [
-            lambda: _split_losses(dataset.examples, current),
-            lambda: weight_distance(start, current).first().distance if update_no else 0.0,
-        ]
-        if update_no < n_updates:
-            path = folder.pass_folder(f"update-{update_no + 1}") + "/weights"
-            jobs.append(lambda: full_batch.update(current, learning_rate).save(path))
-        losses, distance, *updated = together(spark, *jobs)
+        (train_loss, following), validation_loss, distance = together(
+            spark,
+            partial(advance, current, update_no),
+            partial(validation.loss, current),
+            partial(weight_distance, start, current),
+        )
+        losses = {"train_loss": train_loss, "validation_loss": validation_loss}
         trace.append({"update_no": update_no, **losses, "distance": distance})
         folder.write_metrics("updates", trace)
-        if updated:
-            (current,) = updated
-            folder.save_last(current)
+        if following is not current:
+            folder.save_last(following)
+        current = following
     return trace
 
 
@@ -77,8 +74,7 @@ def finetune_class_weighted(
     params = replace(params, class_weighted=True)
     folder.write_params(params)
     folder.write_network(start.network)
-    rows = training_rows(dataset, epoch, start.network, params)
-    n_rows, place = dataset.epoch_sizes.get(epoch, 0), f"weighted-from-update-{start.updates_done}"
-    tuned = train_pass(start, rows, n_rows, epoch, params, folder.pass_folder(place))
+    pass_folder = folder.pass_folder(f"weighted-from-update-{start.updates_done}")
+    tuned = train_epoch(dataset, epoch, start, params, pass_folder)
     folder.save_last(tuned)
     return tuned

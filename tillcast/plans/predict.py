@@ -9,7 +9,7 @@ from tillcast.model.checkpoint import Checkpoint
 from tillcast.model.scoring import Scorer
 from tillcast.operators.assembly import accepted_examples, rejected_rows
 from tillcast.operators.lookup import ROW_OVERHEAD, lookup
-from tillcast.parallel import together
+from tillcast.parallel import spread, together
 from tillcast.sources.checkpoints import BEST
 from tillcast.sources.model_folder import load_checkpoint
 from tillcast.sources.storage import replace_table
@@ -25,14 +25,14 @@ def _require_same_classes(checkpoint: Checkpoint, dictionary: DataFrame) -> None
 def predict_merchants(
     examples: DataFrame, checkpoint: Checkpoint, dictionary: DataFrame, *keep: str
 ) -> DataFrame:
-    """The ``keep`` columns and the prediction of each example, with the predicted ``merchant_id``."""
+    """The ``keep`` columns and the prediction of each example, with its ``merchant_id``."""
     scorer, _ = together(
         examples.sparkSession,
         lambda: Scorer(checkpoint),
         lambda: _require_same_classes(checkpoint, dictionary),
     )
     return lookup(
-        scorer.predict(examples, keep),
+        scorer.predict(spread(examples), keep),
         dictionary.select(F.col("merchant_idx").alias("prediction"), "merchant_id"),
         "prediction",
         table_bytes=checkpoint.network.n_classes * ROW_OVERHEAD,
@@ -50,7 +50,7 @@ def likeliest_merchants(
     )
     names = merchants.select("merchant_id", "merchant_name")
     named = dictionary.select("merchant_id", "merchant_idx").join(names, "merchant_id", "left")
-    return lookup(scorer.top_classes(examples, ["idx"], k), named, "merchant_idx").select(
+    return lookup(scorer.top_classes(spread(examples), ["idx"], k), named, "merchant_idx").select(
         "idx", "rank", "merchant_idx", "merchant_id", "merchant_name", "probability"
     )
 

@@ -46,7 +46,7 @@ def prepare_dataset(
     """
     joined = JOINED_FEATURES.read(spark, joined_path)
     n_rows, n_classes = together(
-        spark, joined.count, lambda: MERCHANT_INDEX.read(spark, dictionary_path).count()
+        spark, joined.count, lambda: MERCHANT_INDEX.count(spark, dictionary_path)
     )
     examples = assign_splits(accepted_examples(joined), split_weights, params.seed)
     layouts = {

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
-from functools import partial, reduce
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,24 +14,20 @@ from tillcast.columns import TRAIN, VALIDATION
 from tillcast.functions.ids import is_known
 from tillcast.model.checkpoint import Checkpoint, fresh_checkpoint
 from tillcast.model.spec import POOLING_MODES, Network
-from tillcast.model.training import LOSS_SCHEMA, losses_met, train_pass
+from tillcast.model.training import train_pass
 from tillcast.operators.class_weights import attach_weights
 from tillcast.operators.splits import one_pass
-from tillcast.operators.step_logs import epoch_means, tagged_series
 from tillcast.parallel import for_each, together
 from tillcast.params import Params
 from tillcast.plans.dataset import Dataset, open_dataset
-from tillcast.plans.evaluate import evaluate_pass
+from tillcast.plans.evaluate import HeldOut
+from tillcast.plans.run_logs import write_training_log, write_validation_log
 from tillcast.sources.checkpoints import BEST, LAST
 from tillcast.sources.model_folder import ModelFolder, load_checkpoints
-from tillcast.sources.storage import replace_table, small_table, write_json
+from tillcast.sources.storage import write_json
 
 logger = logging.getLogger(__name__)
 
-PREDICTION_SCHEMA = (
-    "file_no bigint, row_no bigint, idx bigint, label bigint, prediction bigint, label_logp double"
-)
-
 
 def training_rows(dataset: Dataset, epoch: int, network: Network, params: Params) -> DataFrame:
     """One epoch's rows, with their loss ``weight`` if the parameters ask for class weights."""
@@ -40,14 +37,58 @@ def training_rows(dataset: Dataset, epoch: int, network: Network, params: Params
     return attach_weights(rows, dataset.class_weights, is_known(F.col("label"), network.n_classes))
 
 
-def _starting_point(
-    dataset: Dataset, folder: ModelFolder, params: Params, network: Network | None
+def train_epoch(
+    dataset: Dataset, epoch: int, start: Checkpoint, params: Params, pass_folder: str
 ) -> Checkpoint:
-    if LAST in folder.names():
-        return folder.checkpoint(LAST)
-    sized = dataset.size_network(network or folder.read_network(default=dataset.network))
-    folder.write_network(sized)
-    return fresh_checkpoint(folder.spark, sized, params.seed)
+    """Make one pass over an epoch's copy of the training split, or finish a stopped one."""
+    rows = training_rows(dataset, epoch, start.network, params)
+    n_rows, n_files = dataset.epoch_sizes.get(epoch, 0), dataset.epoch_files(epoch)
+    return train_pass(start, rows, n_rows, epoch, params, pass_folder, n_files)
+
+
+@dataclass
+class _Run:
+    """The steps of a training run, which :func:`fit` puts in order."""
+
+    dataset: Dataset
+    folder: ModelFolder
+    params: Params
+    metrics: Mapping[str, Column] | None
+
+    def starting_point(self, network: Network | None) -> Checkpoint:
+        if LAST in self.folder.names():
+            return self.folder.checkpoint(LAST)
+        network = network or self.folder.read_network(default=self.dataset.network)
+        sized = self.dataset.size_network(network)
+        self.folder.write_network(sized)
+        return fresh_checkpoint(self.folder.spark, sized, self.params.seed)
+
+    def epochs_left(self) -> dict[int, str]:
+        """The epochs still to be trained, in order, each with the folder for its pass."""
+        first, end = self.folder.next_epoch(), self.params.num_epochs
+        return {
+            epoch: self.folder.pass_folder(f"epoch-{epoch}")
+            for epoch in self.dataset.epoch_sizes
+            if epoch >= first and (end is None or epoch < end)
+        }
+
+    def conclude(self, epoch: int, trained: Checkpoint, pass_folder: str) -> None:
+        validation = self._validate(trained, pass_folder)
+        is_best = self.folder.save_epoch(epoch, trained, validation)
+        logger.info("epoch %d%s: validation %s", epoch, " (best)" if is_best else "", validation)
+
+    def validate_adopted(self, names: Sequence[str]) -> None:
+        for name in names:
+            if name in self.folder.names() and self.folder.validation_of(name) is None:
+                checkpoint, pass_folder = self.folder.checkpoint(name), self.folder.folder_of(name)
+                self.folder.save_validation(name, self._validate(checkpoint, pass_folder))
+
+    @cached_property
+    def _held_out(self) -> HeldOut:
+        return HeldOut(one_pass(self.dataset.examples, VALIDATION), self.params)
+
+    def _validate(self, checkpoint: Checkpoint, pass_folder: str) -> dict:
+        return self._held_out.evaluate(checkpoint, f"{pass_folder}/{VALIDATION}", self.metrics)
 
 
 def fit(
@@ -58,50 +99,24 @@ def fit(
     metrics: Mapping[str, Column] | None = None,
 ) -> ModelFolder:
     """Train the epochs that ``folder`` has not seen yet, validating and saving after each."""
+    spark, run = folder.spark, _Run(dataset, folder, params, metrics)
     folder.write_params(params)
-    checkpoint, epoch_sizes = together(
-        folder.spark,
-        lambda: _starting_point(dataset, folder, params, network),
-        lambda: dataset.epoch_sizes,
-    )
-    epochs = [
-        epoch
-        for epoch in epoch_sizes
-        if epoch >= folder.next_epoch() and (params.num_epochs is None or epoch < params.num_epochs)
-    ]
-
-    def validate(candidate: Checkpoint, pass_folder: str) -> dict:
-        rows = one_pass(dataset.examples, VALIDATION)
-        return evaluate_pass(candidate, rows, params, f"{pass_folder}/validation", metrics)
-
-    def validate_adopted() -> None:
-        """An adopted "best" needs an accuracy to defend, and so does a "last" that will stay."""
-        for name in (BEST,) if epochs else (BEST, LAST):
-            if name in folder.names() and folder.validation_of(name) is None:
-                validation = validate(folder.checkpoint(name), folder.folder_of(name))
-                folder.save_validation(name, validation)
-
-    def train(epoch: int, start: Checkpoint, pass_folder: str) -> Checkpoint:
-        rows = training_rows(dataset, epoch, start.network, params)
-        return train_pass(start, rows, epoch_sizes[epoch], epoch, params, pass_folder)
-
-    def conclude(epoch: int, trained: Checkpoint, pass_folder: str) -> None:
-        validation = validate(trained, pass_folder)
-        is_best = folder.save_epoch(epoch, trained, validation)
-        logger.info("epoch %d%s: validation %s", epoch, " (best)" if is_best else "", validation)
-
+    checkpoint, epochs = together(spark, partial(run.starting_point, network), run.epochs_left)
+    all_epochs = folder.epoch_folders() | epochs
     if not epochs and not folder.names():
         logger.warning("no training rows: %s keeps its random starting weights", folder.path)
         folder.adopt({BEST: checkpoint, LAST: checkpoint})
 
+    # An adopted "best" needs an accuracy to defend, and so does a "last" that will stay.
+    pending = partial(run.validate_adopted, [BEST] if epochs else [BEST, LAST])
     # Training does not depend on validation, so each epoch is validated while the next one trains.
-    pending = validate_adopted
-    for epoch in epochs:
-        place = folder.pass_folder(f"epoch-{epoch}")
-        checkpoint, _ = together(folder.spark, partial(train, epoch, checkpoint, place), pending)
-        pending = partial(conclude, epoch, checkpoint, place)
-    pending()
-    _write_logs(folder, params.save_summary_steps)
+    for epoch, pass_folder in epochs.items():
+        training = partial(train_epoch, dataset, epoch, checkpoint, params, pass_folder)
+        checkpoint, _ = together(spark, training, pending)
+        pending = partial(run.conclude, epoch, checkpoint, pass_folder)
+    log_training = partial(write_training_log, folder, all_epochs, params.save_summary_steps)
+    together(spark, pending, log_training)
+    write_validation_log(folder)
     return folder
 
 
@@ -139,64 +154,6 @@ def train_model(
     return fit(open_dataset(spark, data_path, dictionary_path), folder, params, network, metrics)
 
 
-def _stack(spark: SparkSession, parts: Iterable[DataFrame], schema: str) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts, small_table(spark, [], schema))
-
-
-def training_losses(folder: ModelFolder) -> DataFrame:
-    """The loss that every training row met, in every epoch."""
-    parts = (
-        losses_met(folder.spark, entry["folder"]).withColumn("epoch", F.lit(entry["epoch"]))
-        for entry in folder.epochs()
-    )
-    return _stack(folder.spark, parts, f"epoch int, {LOSS_SCHEMA}")
-
-
-def _predictions_in(spark: SparkSession, pass_folder: str) -> DataFrame:
-    return spark.read.schema(PREDICTION_SCHEMA).parquet(f"{pass_folder}/validation")
-
-
-def validation_predictions(folder: ModelFolder, name: str) -> DataFrame:
-    """What a checkpoint predicted for the validation split."""
-    return _predictions_in(folder.spark, folder.folder_of(name))
-
-
-def validation_history(folder: ModelFolder) -> DataFrame:
-    """What every epoch predicted for the validation split, and whether it was the best so far."""
-    parts = (
-        _predictions_in(folder.spark, entry["folder"]).withColumns(
-            {"epoch": F.lit(entry["epoch"]), "is_best": F.lit(entry["is_best"])}
-        )
-        for entry in folder.epochs()
-    )
-    return _stack(folder.spark, parts, f"epoch int, {PREDICTION_SCHEMA}, is_best boolean")
-
-
-def _write_logs(folder: ModelFolder, every: int) -> None:
-    """Write the tagged series and the training summary. A step pools all replicas' batches."""
-    spark, this_run = folder.spark, F.lit(0).alias("run_id")
-    steps = (
-        training_losses(folder)
-        .groupBy(this_run, "epoch", "step")
-        .agg(
-            F.avg(F.col("weight") * F.col("loss")).alias("loss"),
-            F.avg(F.col("is_correct").cast("int")).alias("accuracy"),
-        )
-    )
-    steps = replace_table(steps, f"{folder.path}/steps")
-    validations = [{"epoch": entry["epoch"], **entry["validation"]} for entry in folder.epochs()]
-    validated = small_table(spark, validations, "epoch int, loss double, accuracy double")
-    summarized = epoch_means(steps, every)
-    series = tagged_series(steps, summarized, validated.select(this_run, "*"), every).drop("run_id")
-    summary, _ = together(
-        spark,
-        summarized.drop("run_id").collect,
-        lambda: replace_table(series, f"{folder.path}/metric_log"),
-    )
-    folder.write_metrics("train", [row.asDict() for row in sorted(summary)])
-    logger.info("training, every %d steps: %s", every, sorted(summary))
-
-
 def compare_pooling(
     dataset: Dataset, output_dir: str, params: Params, modes: Sequence[str] = POOLING_MODES
 ) -> tuple[str, dict[str, ModelFolder]]:

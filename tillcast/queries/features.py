@@ -25,7 +25,7 @@ TOTALS_AND_MEANS, DAY_COUNTS = NUMBERS[:10], NUMBERS[10:]
 
 _HISTORY = """
 dated AS (
-    SELECT *, started_at::DATE AS day, max(started_at::DATE) OVER (PARTITION BY user_id) AS cutoff_date
+    SELECT *, started_at::DATE AS day, max(day) OVER (PARTITION BY user_id) AS cutoff_date
     FROM (SELECT DISTINCT * FROM applications WHERE user_id IS NOT NULL)
 ),
 history AS (SELECT * FROM dated WHERE day < cutoff_date)"""
@@ -275,7 +275,8 @@ JOIN ({NEXT_ITEM_LABELS_SQL}) USING (user_id)
 
 def merge_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the merchant sets of the applications received early, then merge in the others."""
-    applications, dictionary = APPLICATIONS.load(spark, data_dir), MERCHANT_INDEX.load(spark, data_dir)
+    applications = APPLICATIONS.load(spark, data_dir)
+    dictionary = MERCHANT_INDEX.load(spark, data_dir)
     path, is_old = new_folder(spark, "merchant-sets"), _is_old("received_at")
     merge_sets.merge_item_sets(applications.where(is_old), dictionary, path, delivery=0)
     merge_sets.merge_item_sets(applications.where(~is_old), dictionary, path, delivery=1)
@@ -284,14 +285,17 @@ def merge_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MERGE_ITEM_SETS_SQL = f"""
 WITH visits AS (
-    SELECT *, coalesce(merchant_idx, {sql.V}) AS class_no, received_at < DATE '{NEW_SINCE}' AS is_old,
+    SELECT *, coalesce(merchant_idx, {sql.V}) AS class_no,
+           received_at < DATE '{NEW_SINCE}' AS is_old,
            row_number() OVER (
-               PARTITION BY user_id, merchant_id ORDER BY started_at DESC, application_id DESC) AS age
+               PARTITION BY user_id, merchant_id ORDER BY started_at DESC, application_id DESC
+           ) AS age
     FROM applications LEFT JOIN merchant_index USING (merchant_id)
     WHERE user_id IS NOT NULL AND merchant_id IS NOT NULL
 )
 SELECT user_id,
-       list(class_no ORDER BY started_at DESC, application_id DESC) FILTER (age = 1) AS merchant_set,
+       list(class_no ORDER BY started_at DESC, application_id DESC) FILTER (age = 1)
+           AS merchant_set,
        CASE WHEN bool_and(is_old) THEN 'untouched' WHEN bool_or(is_old) THEN 'updated'
             ELSE 'inserted' END AS status
 FROM visits GROUP BY user_id

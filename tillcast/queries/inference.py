@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.columns import CODE_COLUMNS, TEST
+from tillcast.columns import CODE_COLUMNS, TEST, VALIDATION
 from tillcast.model import embeddings
 from tillcast.model.checkpoint import Checkpoint
 from tillcast.model.scoring import Scorer
 from tillcast.operators import metrics
 from tillcast.operators.assembly import accepted_examples
 from tillcast.operators.splits import first_copies, one_pass
-from tillcast.plans import evaluate, predict
+from tillcast.parallel import for_each, spread, together
+from tillcast.plans import estimate, evaluate, predict
 from tillcast.queries import sql_parts as sql
 from tillcast.sources.checkpoints import BEST, LAST, read_checkpoints, write_checkpoints
 from tillcast.sources.storage import new_folder, small_table
@@ -36,12 +37,27 @@ def _by_checkpoint(spark: SparkSession, results: dict[str, dict], columns: str)
 
 
 def model_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load and check all checkpoints, export them with their optimiser state, and read them back."""
-    checkpoints = read_checkpoints(spark, MODEL_WEIGHTS.path_in(data_dir))
-    return write_checkpoints(checkpoints, new_folder(spark, "checkpoints"))
-
-
-MODEL_TABLE_SQL = f"SELECT {', '.join(MODEL_WEIGHTS.columns)} FROM model_weights"
+    """Export all checkpoints and load them again. Returns their progress and validation loss."""
+    path = new_folder(spark, "checkpoints")
+    write_checkpoints(read_checkpoints(spark, MODEL_WEIGHTS.path_in(data_dir)), path)
+    reloaded = read_checkpoints(spark, path)
+    rows = spread(one_pass(EXAMPLE_SHARDS.load(spark, data_dir), VALIDATION))
+
+    def check(name: str) -> dict:
+        saved = reloaded[name]
+        progress = {"epochs_done": saved.epochs_done, "updates_done": saved.updates_done}
+        return {**progress, "loss": Scorer(saved).mean_loss(rows)}
+
+    columns = "epochs_done int, updates_done bigint, loss double"
+    return _by_checkpoint(spark, for_each(spark, reloaded, check), columns)
+
+
+MODEL_TABLE_SQL = f"""
+WITH {sql.network("(SELECT * FROM example_shards WHERE split = 'validation')", BEST, LAST)}
+SELECT checkpoint_name, epochs_done, updates_done, avg(-label_logp) AS loss
+FROM (SELECT DISTINCT checkpoint_name, epochs_done, updates_done FROM model_weights)
+LEFT JOIN scored USING (checkpoint_name) GROUP BY ALL
+"""
 
 
 def embedding_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +67,9 @@ def embedding_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EMBEDDING_LOOKUP_SQL = f"""
-WITH best AS (SELECT tensor AS feature, row_no, vec FROM model_weights WHERE checkpoint_name = 'best')
+WITH best AS (
+    SELECT tensor AS feature, row_no, vec FROM model_weights WHERE checkpoint_name = 'best'
+)
 SELECT idx, feature, row_no, vec FROM (
     SELECT idx, feature, {sql.or_unknown("code", "last_row")} AS row_no
     FROM (SELECT idx, unnest({list(CODE_COLUMNS)}) AS feature, unnest([{sql.CODES}]) AS code
@@ -145,7 +163,9 @@ batches AS (
     SELECT checkpoint_name, step, avg(-label_logp) AS loss, avg(hit) AS accuracy
     FROM scored WHERE step < n_steps GROUP BY ALL
 ),
-means AS (SELECT checkpoint_name, avg(loss) AS loss, avg(accuracy) AS accuracy FROM batches GROUP BY 1)
+means AS (
+    SELECT checkpoint_name, avg(loss) AS loss, avg(accuracy) AS accuracy FROM batches GROUP BY 1
+)
 SELECT checkpoint_name, count(idx) // 4 AS n_steps, loss, accuracy, count(idx) AS n_rows,
        count(hit) AS n_known, avg(-label_logp) AS row_loss, avg(hit) AS row_accuracy
 FROM (SELECT DISTINCT checkpoint_name FROM model_weights)
@@ -175,7 +195,7 @@ WHERE b.checkpoint_name = 'best' AND l.checkpoint_name = 'last' GROUP BY split
 def class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best model's test results by merchant, which show how the long tail fares."""
     rows = one_pass(EXAMPLE_SHARDS.load(spark, data_dir), TEST)
-    predictions = Scorer(_best(spark, data_dir)).predict(rows, ["label"])
+    predictions = Scorer(_best(spark, data_dir)).predict(spread(rows), ["label"])
     outcomes = metrics.outcomes_of_predictions(predictions)
     return metrics.class_metrics(outcomes, MERCHANT_INDEX.load(spark, data_dir))
 
@@ -196,8 +216,10 @@ FROM merchant_index LEFT JOIN labelled USING (merchant_idx) LEFT JOIN predicted
 
 
 def approx_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every checkpoint's loss within 0.15 and accuracy within 0.025, from a sample sized for that."""
-    examples = accepted_examples(JOINED_FEATURES.load(spark, data_dir))
-    checkpoints = read_checkpoints(spark, MODEL_WEIGHTS.path_in(data_dir))
-    estimates = evaluate.estimate_metrics(examples, checkpoints)
+    """Every checkpoint's loss within 0.15 and accuracy within 0.025, from a sample."""
+    joined = JOINED_FEATURES.load(spark, data_dir)
+    checkpoints, n_rows = together(
+        spark, lambda: read_checkpoints(spark, MODEL_WEIGHTS.path_in(data_dir)), joined.count
+    )
+    estimates = estimate.estimate_metrics(accepted_examples(joined), checkpoints, about_rows=n_rows)
     return _by_checkpoint(spark, estimates, "n_known bigint, loss double, accuracy double")

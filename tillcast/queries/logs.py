@@ -59,8 +59,8 @@ SELECT run_id, epoch, accuracy,
            WHERE earlier.run_id = v.run_id AND earlier.epoch < v.epoch
              AND round(earlier.accuracy, 9) > round(v.accuracy, 9)
        ) AS is_best,
-       EXISTS (SELECT 1 FROM best_epochs b WHERE b.run_id = v.run_id AND b.epoch = v.epoch) AS is_kept,
-       EXISTS (SELECT 1 FROM last_epochs l WHERE l.run_id = v.run_id AND l.epoch = v.epoch) AS is_last
+       EXISTS (FROM best_epochs b WHERE b.run_id = v.run_id AND b.epoch = v.epoch) AS is_kept,
+       EXISTS (FROM last_epochs l WHERE l.run_id = v.run_id AND l.epoch = v.epoch) AS is_last
 FROM validated v
 """
 

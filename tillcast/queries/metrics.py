@@ -30,7 +30,9 @@ normalized AS (
     FROM ranked_scores
 )
 SELECT run_id, epoch, idx, logp FROM batch_scores
-LEFT JOIN (SELECT run_id, epoch, idx, list(value ORDER BY class) AS logp FROM normalized GROUP BY ALL)
+LEFT JOIN (
+    SELECT run_id, epoch, idx, list(value ORDER BY class) AS logp FROM normalized GROUP BY ALL
+)
 USING (run_id, epoch, idx)
 """
 
@@ -91,7 +93,8 @@ FROM outcomes GROUP BY run_id, epoch
 
 def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss and accuracy of every batch."""
-    return metrics.masked_metrics(_outcomes(spark, data_dir), [*EPOCH_KEY, "step"]).drop("n_correct")
+    batches = metrics.masked_metrics(_outcomes(spark, data_dir), [*EPOCH_KEY, "step"])
+    return batches.drop("n_correct")
 
 
 BATCH_METRICS_SQL = f"""
@@ -109,7 +112,9 @@ def epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EPOCH_METRICS_SQL = f"""
 WITH {sql.OUTCOMES},
-batches AS (SELECT run_id, epoch, step, avg(loss) AS loss, avg(hit) AS hit FROM outcomes GROUP BY ALL)
+batches AS (
+    SELECT run_id, epoch, step, avg(loss) AS loss, avg(hit) AS hit FROM outcomes GROUP BY ALL
+)
 SELECT * FROM (
     SELECT run_id, epoch, count(loss) AS n_batches, avg(loss) AS loss, avg(hit) AS accuracy
     FROM batches GROUP BY run_id, epoch

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.columns import (
     CODE_COLUMNS,
     JOINED_COLUMNS,
-    PASS_KEY,
     SET_COLUMN,
     SPLIT_SHARDS,
     TEST,
@@ -131,20 +130,18 @@ def dataset_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
             "test_size": metadata.split_sizes[TEST],
         },
         "vocab_size": {feature.name: feature.size for feature in metadata.network.embeddings},
+        "file_count": {f"{split}/{epoch}": n for (split, epoch), n in metadata.file_counts.items()},
     }
     facts = [
         {"section": section, "name": name, "value": float(value)}
         for section, values in sections.items()
         for name, value in values.items()
     ]
-    file_counts = metadata.manifest.groupBy(F.lit("file_count"), F.concat_ws("/", *PASS_KEY)).agg(
-        F.max("position") + 1
-    )
     weights = metadata.class_weights.select(
         F.lit("class_weight"), F.col("item_id").cast("string"), "normalized_weight"
     )
     schema = "section string, name string, value double"
-    return small_table(spark, facts, schema).union(file_counts).union(weights)
+    return small_table(spark, facts, schema).union(weights)
 
 
 _VOCAB_SIZE_ROWS = " UNION ALL ".join(
@@ -192,12 +189,13 @@ def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
         MERCHANT_INDEX.path_in(data_dir),
         new_folder(spark, "dataset"),
     )
-    copies = F.sort_array(F.collect_list(F.struct("epoch", "shard", "position")))
-    places = (
-        with_shard_positions(dataset.examples)
-        .groupBy("idx")
-        .agg(copies["shard"].alias("shards"), copies["position"].alias("positions"))
-    )
+
+    def by_epoch(name: str) -> Column:
+        copies = [f"max(if(epoch = {epoch}, {name}, NULL))" for epoch in range(Params().num_epochs)]
+        return F.expr(f"array_compact(array({', '.join(copies)}))").alias(f"{name}s")
+
+    placed = with_shard_positions(dataset.examples)
+    places = placed.groupBy("idx").agg(by_epoch("shard"), by_epoch("position"))
     codes = F.array(*CODE_COLUMNS).alias("codes")
     examples = first_copies(dataset.examples).join(places.hint("merge"), "idx")
     return examples.select(

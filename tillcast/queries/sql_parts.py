@@ -38,7 +38,8 @@ counts AS (
 balanced AS (SELECT item_id, n, sum(n) OVER () / (count(*) OVER () * n) AS weight FROM counts),
 class_weights AS (
     SELECT *, coalesce((weight - min(weight) OVER ())
-                       / nullif(max(weight) OVER () - min(weight) OVER (), 0), 1) AS normalized_weight
+                       / nullif(max(weight) OVER () - min(weight) OVER (), 0), 1)
+        AS normalized_weight
     FROM balanced
 )"""
 
@@ -51,7 +52,8 @@ files AS (
 ),
 placed AS (
     SELECT e.*, reader, count(*) OVER (PARTITION BY split, epoch) // 4 AS n_steps,
-           row_number() OVER (PARTITION BY split, epoch, reader ORDER BY file_no, row_no) - 1 AS place
+           row_number() OVER (PARTITION BY split, epoch, reader ORDER BY file_no, row_no) - 1
+               AS place
     FROM example_shards e JOIN files USING (split, epoch, file_no)
 ),
 stepped AS (
@@ -108,7 +110,8 @@ def network(examples: str, *checkpoints: str) -> str:
         for place, name in enumerate(CODE_COLUMNS)
     )
     category_rows = ", ".join(
-        f"{or_unknown(name, f'last{place}')} AS row{place}" for place, name in enumerate(CODE_COLUMNS)
+        f"{or_unknown(name, f'last{place}')} AS row{place}"
+        for place, name in enumerate(CODE_COLUMNS)
     )
     last_rows = ", ".join(
         f"max(row_no) FILTER (tensor = '{name}') AS last{place}"
@@ -157,7 +160,8 @@ shifted_scores AS (
 ),
 classes AS (
     SELECT example, class, shifted, shifted - total AS logp FROM shifted_scores
-    JOIN (SELECT example, ln(sum(exp(shifted))) AS total FROM shifted_scores GROUP BY 1) USING (example)
+    JOIN (SELECT example, ln(sum(exp(shifted))) AS total FROM shifted_scores GROUP BY 1)
+    USING (example)
 ),
 scored AS (
     SELECT e.*, prediction, prediction_logp, own.logp AS label_logp,

@@ -1,4 +1,4 @@
-"""The streaming jobs, run over a table's files until none is left. Each returns its final output."""
+"""The streaming jobs, run over a table's files until none is left. Each returns its output."""
 
 from __future__ import annotations
 

@@ -15,9 +15,9 @@ from tillcast.model.spec import Network, SetFeature, stacked_layers
 from tillcast.model.training import EXAMPLE_KEYS
 from tillcast.operators.metrics import MetricRegistry
 from tillcast.operators.splits import one_pass
-from tillcast.parallel import together
+from tillcast.parallel import spread, together
 from tillcast.params import Params
-from tillcast.plans import end_to_end, finetune, train
+from tillcast.plans import end_to_end, finetune, run_logs, train
 from tillcast.plans.dataset import Dataset, open_dataset
 from tillcast.sources.checkpoints import LAST
 from tillcast.sources.model_folder import ModelFolder, load_checkpoint
@@ -72,14 +72,14 @@ def finetune_full_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def finetune_class_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training row's weight, and its loss before and after a class-weighted pass."""
     dataset, start = Dataset(EXAMPLE_SHARDS.load(spark, data_dir)), _last(spark, data_dir)
-    params = Params(class_weighted=True)
+    params, model_dir = Params(class_weighted=True), new_folder(spark, "model")
     before, tuned = together(
         spark,
         lambda: Scorer(start),
-        lambda: finetune.finetune_class_weighted(dataset, start, new_folder(spark, "model"), params),
+        lambda: finetune.finetune_class_weighted(dataset, start, model_dir, params),
     )
     rows, keep = train.training_rows(dataset, 0, start.network, params), [*EXAMPLE_KEYS, "weight"]
-    scored_once = before.predict(rows, [*keep, *start.network.source_columns])
+    scored_once = before.predict(spread(rows), [*keep, *start.network.source_columns])
     scored_twice = Scorer(tuned).predict(
         scored_once.withColumn("loss_before", -F.col("label_logp")), [*keep, "loss_before"]
     )
@@ -89,13 +89,13 @@ def finetune_class_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a new model for one pass. Returns the step and the loss at which each row was met."""
     folder = _train_afresh(spark, data_dir, new_folder(spark, "model"), Params(num_epochs=1))
-    return train.training_losses(folder).select(*EXAMPLE_KEYS, "step", "loss")
+    return run_logs.training_losses(folder).select(*EXAMPLE_KEYS, "step", "loss")
 
 
 def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a new model on every epoch. Returns each epoch's validation predictions."""
     folder = _train_afresh(spark, data_dir, new_folder(spark, "model"), EVERY_EPOCH)
-    return train.validation_history(folder)
+    return run_logs.validation_history(folder)
 
 
 def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def score_restored() -> DataFrame:
         rows = one_pass(EXAMPLE_SHARDS.read(spark, data_path), VALIDATION)
-        scored = Scorer(_last(spark, data_dir)).predict(rows, ["file_no", "row_no"])
+        scored = Scorer(_last(spark, data_dir)).predict(spread(rows), ["file_no", "row_no"])
         return scored.select("file_no", "row_no", F.col("label_logp").alias("restored_logp"))
 
     restored, folder = together(
@@ -116,16 +116,17 @@ def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
     )
     epochs_done = F.lit(folder.checkpoint(LAST).epochs_done).alias("epochs_done")
-    both = train.validation_predictions(folder, LAST).join(restored, ["file_no", "row_no"])
+    both = run_logs.validation_predictions(folder, LAST).join(restored, ["file_no", "row_no"])
     return both.select(*EXAMPLE_KEYS, epochs_done, "restored_logp", "label_logp", "prediction")
 
 
 def compare_pooling_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a model per pooling mode. Returns their validation predictions, and the winner."""
-    dataset = open_dataset(spark, EXAMPLE_SHARDS.path_in(data_dir), MERCHANT_INDEX.path_in(data_dir))
+    paths = EXAMPLE_SHARDS.path_in(data_dir), MERCHANT_INDEX.path_in(data_dir)
+    dataset = open_dataset(spark, *paths)
     chosen, folders = train.compare_pooling(dataset, new_folder(spark, "pooling"), EVERY_EPOCH)
     predictions = [
-        train.validation_predictions(folder, LAST).select(
+        run_logs.validation_predictions(folder, LAST).select(
             F.lit(mode).alias("mode"), "*", F.lit(mode == chosen).alias("is_chosen")
         )
         for mode, folder in folders.items()

@@ -73,7 +73,7 @@ def read_checkpoints(
 def write_checkpoints(checkpoints: Mapping[str, Checkpoint], path: str) -> DataFrame:
     """Store checkpoints, with optimiser state and progress, and return the table as stored."""
     tables = [
-        checkpoint.table.select(
+        checkpoint.vectors().select(
             F.lit(name).alias("checkpoint_name"),
             "*",
             F.lit(checkpoint.epochs_done).alias("epochs_done"),

@@ -20,7 +20,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from tillcast.model.checkpoint import Checkpoint, state_schema
+from tillcast.model.checkpoint import Checkpoint, read_state
 from tillcast.model.spec import Network
 from tillcast.operators.step_logs import ACCURACY_DECIMALS
 from tillcast.parallel import for_each
@@ -67,9 +67,8 @@ class ModelFolder:
     def checkpoint(self, name: str) -> Checkpoint:
         entry = self._entry(name)
         path = f"{self.path}/{entry['state']}"
-        table = self.spark.read.schema(state_schema(entry["precision"])).parquet(path)
         progress = entry["epochs_done"], entry["updates_done"]
-        return Checkpoint(self.read_network(), table, *progress, path)
+        return Checkpoint(self.read_network(), read_state(self.spark, path), *progress, path)
 
     def validation_of(self, name: str) -> dict | None:
         """A checkpoint's validation metrics, if it has been validated in this folder."""
@@ -82,6 +81,9 @@ class ModelFolder:
         """The trained epochs in order: ``epoch``, ``folder``, ``validation`` and ``is_best``."""
         return [{**e, "folder": f"{self.path}/{e['folder']}"} for e in self._index["epochs"]]
 
+    def epoch_folders(self) -> dict[int, str]:
+        return {entry["epoch"]: entry["folder"] for entry in self.epochs()}
+
     def pass_folder(self, label: str) -> str:
         """Where one pass of the current attempt keeps its state and whatever else it writes."""
         return f"{self.path}/attempt-{self._index['attempt']}/{label}"
@@ -137,7 +139,6 @@ class ModelFolder:
     def _describe(self, checkpoint: Checkpoint) -> dict:
         return {
             "state": checkpoint.path.removeprefix(f"{self.path}/"),
-            "precision": checkpoint.element_type,
             "epochs_done": checkpoint.epochs_done,
             "updates_done": checkpoint.updates_done,
             "next_epoch": checkpoint.epochs_done,

@@ -9,7 +9,7 @@ from tillcast.sources.checkpoints import BEST, LAST
 
 
 def write_run_metrics(summaries: DataFrame, path: str) -> None:
-    """Replace ``path`` by ``slot=best`` and ``slot=last``, each with a line per run that has one."""
+    """Replace ``path`` by ``slot=best`` and ``slot=last``, with a line per run that has one."""
     slots = [
         F.struct(
             F.lit(slot).alias("slot"),

@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import json
+import math
 import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterable, Mapping
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# The usual size of a Parquet row group, the least that a task can read.
+ROW_GROUP_BYTES = 128 << 20
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if file_system.getUri().getScheme() == "file":
         # Local files would get checksum files, and could then not be edited by hand.
@@ -34,6 +39,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
+def has_row_groups(rows: DataFrame, count: int) -> bool:
+    """Whether the files behind ``rows`` are many or large enough for ``count`` reading tasks."""
+    paths = rows._jdf.inputFiles()  # Unlike ``rows.inputFiles()``, this fetches no name unasked.
+    if len(paths) >= count:
+        return True
+    files = (_resolve(rows.sparkSession, unquote(path)) for path in paths)
+    sizes = (file_system.getFileStatus(path).getLen() for file_system, path in files)
+    return sum(math.ceil(size / ROW_GROUP_BYTES) for size in sizes) >= count
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors reach, as named by ``spark.checkpoint.dir``.
 

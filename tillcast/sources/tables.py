@@ -36,6 +36,10 @@ class Table:
             raise ValueError(f"{path} lacks declared columns of {self.name}: {', '.join(missing)}")
         return rows
 
+    def count(self, spark: SparkSession, path: str) -> int:
+        """The number of rows at ``path``, which Parquet footers give without a look at columns."""
+        return spark.read.schema(self.schema).parquet(path).count()
+
     def cast(self, rows: DataFrame) -> DataFrame:
         """Give the declared columns among ``rows`` their declared types."""
         differing = [name for name, kind in rows.dtypes if self.columns.get(name, kind) != kind]
@@ -145,4 +149,4 @@ STEP_LOGS = Table(
 
 def class_count(spark: SparkSession, data_dir: str) -> int:
     """The size of a folder's merchant dictionary. It is also the number for any other merchant."""
-    return spark.read.schema(MERCHANT_INDEX.schema).parquet(MERCHANT_INDEX.path_in(data_dir)).count()
+    return MERCHANT_INDEX.count(spark, MERCHANT_INDEX.path_in(data_dir))

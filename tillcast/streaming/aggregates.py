@@ -62,7 +62,7 @@ def user_features_table(spark: SparkSession, output_dir: str) -> KeyedTable:
 def track_user_features(
     applications: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep one current feature row per user. An application counts once, however late it repeats."""
+    """Keep one current feature row per user. A repeated application counts once, however late."""
     spark = applications.sparkSession
     carried = ("merchant_id", "product_type")
     needed = applications.dropna(subset="user_id").select(

@@ -51,7 +51,7 @@ def best_epochs_table(spark: SparkSession, output_dir: str) -> KeyedTable:
 def track_best_epochs(
     logs: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """After each delivery, upsert the best and last validated epoch of every run that it touched."""
+    """After each delivery, upsert the best and last validated epoch of the runs that it touched."""
     spark = logs.sparkSession
     blocks = KeyedTable(spark, f"{output_dir}/blocks", BLOCK_KEY)
     runs = best_epochs_table(spark, output_dir)

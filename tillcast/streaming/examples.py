@@ -11,6 +11,7 @@ from tillcast.model.checkpoint import Checkpoint
 from tillcast.model.scoring import Scorer
 from tillcast.operators.assembly import assemble_numeric
 from tillcast.operators.splits import assign_splits
+from tillcast.parallel import spread
 from tillcast.sources.storage import replace_table
 from tillcast.sources.tables import EXAMPLE_SHARDS
 from tillcast.streaming.runner import start
@@ -59,7 +60,7 @@ def score_examples(
     scorer = Scorer(checkpoint)
 
     def append(rows: DataFrame, delivery: int) -> None:
-        predictions = scorer.predict(rows, [*ROW_KEY, "idx", "label"])
+        predictions = scorer.predict(spread(rows), [*ROW_KEY, "idx", "label"])
         replace_table(predictions, f"{output_dir}/predictions/delivery={delivery}")
 
     writer = examples.writeStream.foreachBatch(append)
