@@ -77,6 +77,13 @@ def test_ranks_of_one_long_group_spread_over_tasks(spark, unmerged_tasks):
     assert busiest_share(ranked) < 0.3
 
 
+def test_a_chain_of_large_lookups_reads_its_rows_once(spark, tiny_limits):
+    rows = spark.range(777).selectExpr("id % 2 AS a", "id % 3 AS b", "id % 5 AS c")
+    for key in "abc":
+        rows = lookup(rows, spark.range(5).selectExpr(f"id AS {key}", f"-id AS minus_{key}"), key)
+    assert plan_of(rows).count("Range (0, 777") == 1
+
+
 def test_exact_copies_of_a_row_are_divided_too(spark, unmerged_tasks):
     copies = spark.range(6400, numPartitions=64).selectExpr("id div 10000 AS key")
     with limited(spark, {limits.LOOKUP_BYTES: 0}):

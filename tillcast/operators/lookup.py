@@ -46,13 +46,16 @@ def _salted_lookup(rows: DataFrame, table: DataFrame, key: tuple[str, ...]) -> D
     # Keys are compared by hash here, which keeps the broadcast at two numbers per hot key. A
     # collision only salts one more key, on both sides alike.
     key_hash = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in key])
-    hot = F.broadcast(
+    hottest = (
         rows.groupBy(key_hash.alias("_hot_key"))
         .agg(ceil_div(F.count("*"), FILE_ROWS.of(rows.sparkSession)).alias("_salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"), "_hot_key")
         .limit(HOT_KEYS)
     )
+    # Stored, the hot keys do not bring the plan of ``rows`` into both sides of the join. In a chain
+    # of lookups, that would triple the plan at every step.
+    hot = F.broadcast(materialize(hottest, "hot-keys"))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
