@@ -26,7 +26,8 @@ TINY_LIMITS = {
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = (
         session_builder()
-        .master("local[*]")
+        # As on a cluster, a failed task is tried again.
+        .master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")

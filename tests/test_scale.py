@@ -13,8 +13,11 @@ from tests.conftest import limited
 from tillcast import limits
 from tillcast.columns import ROW_KEY
 from tillcast.model.scoring import Scorer
+from tillcast.operators import hot_keys
 from tillcast.operators.assembly import accepted_examples
 from tillcast.operators.batching import assign_steps
+from tillcast.operators.dictionary import merchant_sets
+from tillcast.operators.history import UserLog, visits
 from tillcast.operators.lookup import lookup
 from tillcast.operators.ordering import rank_rows, running_values
 from tillcast.operators.shuffling import SplitLayout, lay_out
@@ -58,6 +61,44 @@ def test_a_large_lookup_table_is_joined_with_hot_keys_divided(spark, unmerged_ta
     assert busiest_share(large) < 0.25
 
 
+def made_up_log(spark, user_id, application_id="id"):
+    return spark.range(6000, numPartitions=8).selectExpr(
+        f"{application_id} AS application_id",
+        f"{user_id} AS user_id",
+        "application_id % 40 AS merchant_id",
+        "timestamp_ntz'2024-01-01' + make_dt_interval(int(application_id % 9)) AS started_at",
+    )
+
+
+def test_ordinary_users_take_one_shuffle_from_log_to_merchant_sets(spark):
+    dictionary = spark.range(30).selectExpr("id AS merchant_id", "id AS merchant_idx")
+    log = UserLog(made_up_log(spark, "id % 500"))
+    sets = log.summarize(lambda rows: merchant_sets(visits(rows), dictionary))
+    assert plan_of(sets).count("Exchange hashpartitioning") == 1
+
+
+def test_a_shared_account_stays_spread_over_tasks(spark, unmerged_tasks):
+    log = UserLog(made_up_log(spark, "if(id % 2 = 0, -1, id % 500)")).summarize(
+        lambda rows: rows.select("application_id", "user_id", "cutoff_date")
+    )
+    assert log.count() == 6000
+    assert log.where("user_id = -1 AND cutoff_date = date'2024-01-09'").count() == 3000
+    assert busiest_share(log) < 0.25
+
+
+def test_one_application_repeated_in_half_the_log_counts_once(spark, unmerged_tasks):
+    repeated = made_up_log(spark, "application_id % 500", "if(id % 2 = 0, 0, id)")
+    once = repeated.distinct()
+    assert_same_rows(UserLog(repeated).summarize(visits), UserLog(once).summarize(visits))
+
+
+def test_hot_users_beyond_the_bounded_list_get_the_same_result(spark, odd_dir, monkeypatch):
+    expected = features.join_examples(spark, odd_dir)
+    monkeypatch.setattr(hot_keys, "MOST_HOT_KEYS", 3)
+    with limited(spark, {limits.BLOCK_ROWS: 2}):
+        assert_same_rows(features.join_examples(spark, odd_dir), expected)
+
+
 def test_running_values_of_one_long_group_spread_over_tasks(spark, unmerged_tasks):
     rows = spark.range(-1000, 9000, 2).selectExpr("id * 0 AS run", "id AS step", "id % 7 AS x")
     peak = F.when(F.col("step") % 330 == 0, F.col("step") * F.col("x"))

@@ -9,7 +9,15 @@ import pytest
 from tests.stopping import stopped_at
 from tillcast.sources import keyed_table
 from tillcast.sources.keyed_table import KeyedTable
-from tillcast.sources.storage import materialize, read_json, shared_root, small_table, write_json
+from tillcast.sources.storage import (
+    exists,
+    materialize,
+    read_json,
+    scratch_space,
+    shared_root,
+    small_table,
+    write_json,
+)
 
 
 def session_on(master, settings):
@@ -38,6 +46,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_root(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_scratch_space_takes_only_its_own_folder_away(spark):
+    neighbour = materialize(spark.range(3), "numbers")
+    with scratch_space(spark, "numbers") as folder:
+        write_json(spark, f"{folder}/note.json", [])
+    assert not exists(spark, folder)
+    assert neighbour.count() == 3
+
+
 def test_a_half_written_document_is_read_from_its_spare_copy(spark, tmp_path):
     path = tmp_path / "state.json"
     assert read_json(spark, str(path), default=[]) == []

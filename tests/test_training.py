@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+import os
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests import brute_force
@@ -138,6 +140,28 @@ def test_a_pass_is_the_same_after_a_stop_and_with_joined_weights(spark, odd_dir,
     assert sorted(met.collect()) == sorted(rows.select("file_no", "row_no").collect())
 
 
+def test_tasks_that_die_halfway_are_retried_to_the_same_result(spark, odd_dir, start, tmp_path):
+    start, rows = replace(start, network=NETWORK), one_pass(EXAMPLE_SHARDS.load(spark, odd_dir))
+    params, deaths = Params(update_rows=4, replicas=3), tmp_path / "deaths"
+    straight = train_pass(start, rows, 83, 0, params, str(tmp_path / "straight"))
+    deaths.mkdir()
+
+    class DiesOnce(training._SliceTask):
+        def __call__(self, *arguments):
+            yield from super().__call__(*arguments)
+            task = TaskContext.get()
+            if task.attemptNumber() == 0:
+                (deaths / str(task.partitionId())).touch()
+                os._exit(1)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(training, "_SliceTask", DiesOnce)
+        retried = train_pass(start, rows, 83, 0, params, str(tmp_path / "retried"))
+    assert len(list(deaths.iterdir())) == 3
+    assert_same_weights(weights_of(retried), weights_of(straight), 0)
+    assert losses_met(spark, str(tmp_path / "retried")).count() == 83
+
+
 def test_the_periods_of_a_prepared_epoch_are_runs_of_its_files(spark, odd_dir, tmp_path):
     paths = JOINED_FEATURES.path_in(odd_dir), MERCHANT_INDEX.path_in(odd_dir)
     params = Params(num_epochs=1, update_rows=500, replicas=2, sync_rows=18)

@@ -21,7 +21,7 @@ LOOKUP_BYTES = Limit("spark.tillcast.lookupBytes", 64 << 20)
 # How much of a model is broadcast. The tensors that do not fit are joined to the examples.
 MODEL_BYTES = Limit("spark.tillcast.modelBytes", 256 << 20)
 
-# The most rows that one window holds when a long sequence is numbered or summed.
+# The most rows that one window holds: those of an ordinary user, or a block of a long sequence.
 BLOCK_ROWS = Limit("spark.tillcast.blockRows", 32_768)
 
 # The rows aimed at in one task of a salted join, and in one written data file.

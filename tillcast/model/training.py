@@ -31,10 +31,11 @@ from tillcast.model.spec import Network
 from tillcast.model.supply import SLICE, Tensor, WeightSupply, ids_column, model_inputs, to_batch
 from tillcast.parallel import cached, core_count, together
 from tillcast.params import Params
-from tillcast.sources.storage import materialize, read_json, replace_table, write_json
+from tillcast.sources.storage import read_json, replace_table, scratch_space, write_json
 
-# Left to choose, a pass starts no replica for fewer rows: averaging would cost more than it saves.
-MIN_REPLICA_ROWS = 2560
+# Left to choose, a pass takes n replicas once it has n * n times this many rows. More data then
+# brings both more replicas and more updates for each, until all cores are busy.
+REPLICA_ROWS = 640
 
 # Left to choose, a pass takes the largest of these batch sizes that leaves it so many updates.
 UPDATE_ROWS, MIN_UPDATES = (64, 128, 256, 512), 100
@@ -165,7 +166,8 @@ class _Progress:
     def start(
         cls, spark: SparkSession, n_rows: int, n_files: int, params: Params, updates_done: int
     ) -> _Progress:
-        replicas = params.replicas or max(min(core_count(spark), n_rows // MIN_REPLICA_ROWS), 1)
+        useful = max(math.isqrt(n_rows // REPLICA_ROWS), 1)
+        replicas = params.replicas or min(useful, core_count(spark))
         periods = max(math.ceil(n_rows / (replicas * params.sync_rows)), 1)
         ample = [size for size in UPDATE_ROWS if n_rows >= replicas * size * MIN_UPDATES]
         update_rows = params.update_rows or max(ample, default=UPDATE_ROWS[0])
@@ -177,7 +179,9 @@ def _state_path(folder: str, periods_done: int) -> str:
     return f"{folder}/weights-{periods_done % 2}"
 
 
-def _cut_into_slices(rows: DataFrame, network: Network, progress: _Progress) -> DataFrame:
+def _cut_into_slices(
+    rows: DataFrame, network: Network, progress: _Progress, scratch_dir: str
+) -> DataFrame:
     """Encode the rows and give each its ``period`` and slice, so that a period reads only its own.
 
     With enough files, a period is a run of them. Otherwise the rows are stored anew by period.
@@ -196,7 +200,7 @@ def _cut_into_slices(rows: DataFrame, network: Network, progress: _Progress) ->
     if by_files or periods - progress.periods_done <= 1:
         return sliced
     remaining = sliced.where(F.col("period") >= progress.periods_done)
-    return materialize(remaining.hint("rebalance", "period"), "periods", "period")
+    return replace_table(remaining.hint("rebalance", "period"), f"{scratch_dir}/rows", "period")
 
 
 def _train_period(
@@ -247,8 +251,8 @@ def train_pass(
     fresh = _Progress.start(spark, n_rows, n_files, params, checkpoint.updates_done)
     progress = _Progress(**read_json(spark, progress_path, default=asdict(fresh)))
     params = replace(params, update_rows=progress.update_rows)
-    sliced = _cut_into_slices(rows, checkpoint.network, progress)
-    stripes = Stripes(checkpoint.network, core_count(spark), len(STATE), np.float32)
+    network = checkpoint.network
+    stripes = Stripes(network, core_count(spark), len(STATE), np.float32)
 
     def state_reached() -> Checkpoint:
         if not progress.periods_done:
@@ -257,12 +261,13 @@ def train_pass(
         table = read_state(spark, path)
         return replace(checkpoint, table=table, updates_done=progress.updates_done, path=path)
 
-    while progress.periods_done < progress.periods:
-        task = _SliceTask(
-            checkpoint.network, stripes, params, epoch, progress.steps_done, progress.updates_done
-        )
-        progress = _train_period(state_reached(), sliced, task, progress, folder)
-        write_json(spark, progress_path, asdict(progress))
+    with scratch_space(spark, "periods") as scratch_dir:
+        sliced = _cut_into_slices(rows, network, progress, scratch_dir)
+        while progress.periods_done < progress.periods:
+            done = progress.steps_done, progress.updates_done
+            task = _SliceTask(network, stripes, params, epoch, *done)
+            progress = _train_period(state_reached(), sliced, task, progress, folder)
+            write_json(spark, progress_path, asdict(progress))
     return replace(state_reached(), epochs_done=checkpoint.epochs_done + 1)
 
 

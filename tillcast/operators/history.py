@@ -2,17 +2,18 @@
 
 That day is the user's *cutoff*, the applications before it are their *history*, and the first
 application on it is what the model learns to predict.
-
-One shared account can hold a large part of the log, so applications are never joined to their
-user's cutoff, or windowed by user. They are first reduced to one row per calendar day, with
-map-side combining, and only those rows meet.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.limits import BLOCK_ROWS
+from tillcast.operators.hot_keys import hot_keys
 from tillcast.operators.lookup import lookup
 
 AVERAGED = (
@@ -35,57 +36,85 @@ def in_time_order(*carried: str) -> Column:
     return F.struct("started_at", "application_id", *carried)
 
 
-def _with_days(applications: DataFrame) -> DataFrame:
-    return applications.dropna(subset="user_id").withColumn("day", F.to_date("started_at"))
+def _windowed(log: DataFrame, drop_repeats: bool) -> DataFrame:
+    of_user = Window.partitionBy("user_id")
+    if not drop_repeats:
+        return log.withColumn("cutoff_date", F.max("day").over(of_user))
+    by_id = of_user.orderBy("application_id")
+    whole = by_id.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_repeat = F.lag("application_id").over(by_id).eqNullSafe(F.col("application_id"))
+    marked = log.withColumns({"cutoff_date": F.max("day").over(whole), "is_repeat": is_repeat})
+    return marked.where("NOT is_repeat")
+
+
+class UserLog:
+    """Every user's applications, once each, with their ``day`` and the user's ``cutoff_date``.
+
+    An ordinary user's rows meet in one window, and that shuffle serves all later steps per user.
+    A shared account can hold a large part of the log, so busy users are split off. Their cutoffs
+    are broadcast, and their rows stay spread out until they have been aggregated.
+
+    Repeats change only counts and means. A caller who wants neither can save ``drop_repeats``.
+    """
+
+    def __init__(self, applications: DataFrame, drop_repeats: bool = True) -> None:
+        log = applications.where("user_id IS NOT NULL").withColumn("day", F.to_date("started_at"))
+        most_rows = BLOCK_ROWS.of(log.sparkSession)
+        cutoffs = hot_keys(log, F.col("user_id"), most_rows, F.max("day").alias("cutoff_date"))
+        ordinary = log if cutoffs is None else log.join(cutoffs, "user_id", "left_anti")
+        self._parts = [_windowed(ordinary, drop_repeats)]
+        if cutoffs is not None:
+            busy = log.join(cutoffs, "user_id")
+            self._parts.append(once_each(busy) if drop_repeats else busy)
 
+    def summarize(self, per_user: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply an aggregation that treats each user on their own, such as :func:`profiles`."""
+        return reduce(DataFrame.unionByName, map(per_user, self._parts))
 
-def user_profiles(applications: DataFrame) -> DataFrame:
+
+def profiles(log: DataFrame) -> DataFrame:
     """One row per user with history: totals, means and day counts, and two applications.
 
     ``latest`` is the last application of the history and ``next`` the first on the cutoff date.
-    Counts and means need ``once_each`` input. Nothing else is changed by repeats, so a caller who
-    wants only the other columns can save that shuffle. Spark computes only what is selected.
+    Spark reads and computes only what the caller selects.
     """
-    attributes = ("merchant_id", "product_type", "email", "billing_address")
-    daily = (
-        _with_days(applications)
-        .groupBy("user_id", "day")
-        .agg(
-            F.count("*").alias("n"),
-            F.count_if("captured").alias("n_captured"),
-            F.max("amount_requested").alias("max_amount"),
-            *[F.sum(F.col(name).cast("double")).alias(f"sum_{name}") for name in AVERAGED],
-            *[F.count(name).alias(f"n_{name}") for name in AVERAGED],
-            F.min(in_time_order("merchant_id")).alias("first"),
-            F.max(in_time_order(*attributes)).alias("last"),
-        )
-        .withColumn("cutoff_date", F.max("day").over(Window.partitionBy("user_id")))
-    )
-    in_history = F.col("day") < F.col("cutoff_date")
+    in_history, cutoff = F.col("day") < F.col("cutoff_date"), F.max("cutoff_date")
 
     def past(name: str) -> Column:
         return F.when(in_history, F.col(name))
 
-    def ratio(top: str, bottom: str) -> Column:
-        return F.try_divide(F.sum(past(top)), F.sum(past(bottom)))
-
-    profiles = daily.groupBy("user_id", "cutoff_date").agg(
-        F.sum(past("n")).alias("start_count"),
-        F.sum(past("n_captured")).alias("capture_count"),
-        ratio("n_captured", "n").alias("capture_rate"),
-        F.max(past("max_amount")).alias("max_amount_requested"),
-        *[ratio(f"sum_{name}", f"n_{name}").alias(f"mean_{name}") for name in AVERAGED],
-        F.datediff("cutoff_date", F.min("day")).alias("account_age_days"),
-        F.datediff("cutoff_date", F.max(past("day"))).alias("time_since_last_app_days"),
-        F.max(past("last")).alias("latest"),
-        F.max("first").alias("next"),
+    n_started, n_captured = F.count_if(in_history), F.count_if(past("captured"))
+    attributes = in_time_order("merchant_id", "product_type", "email", "billing_address")
+    users = log.groupBy("user_id").agg(
+        cutoff.alias("cutoff_date"),
+        n_started.alias("start_count"),
+        n_captured.alias("capture_count"),
+        F.try_divide(n_captured, n_started).alias("capture_rate"),
+        F.max(past("amount_requested")).alias("max_amount_requested"),
+        *[F.avg(past(name)).alias(f"mean_{name}") for name in AVERAGED],
+        F.datediff(cutoff, F.min("day")).alias("account_age_days"),
+        F.datediff(cutoff, F.max(past("day"))).alias("time_since_last_app_days"),
+        F.max(F.when(in_history, attributes)).alias("latest"),
+        F.min(F.when(~in_history, in_time_order("merchant_id"))).alias("next"),
     )
-    return profiles.where("account_age_days > 0")
+    return users.where("start_count > 0")
 
 
-def with_user_age(profiles: DataFrame, applicants: DataFrame) -> DataFrame:
+def visits(log: DataFrame) -> DataFrame:
+    """One row per user and merchant in their history: ``n`` applications, and the ``latest``.
+
+    Applications without a merchant form a row of their own, so every user with history appears.
+    """
+    return (
+        log.where("day < cutoff_date")
+        .groupBy("user_id", "merchant_id")
+        .agg(F.count("*").alias("n"), F.max(in_time_order()).alias("latest"))
+    )
+
+
+def with_user_age(users: DataFrame, applicants: DataFrame) -> DataFrame:
     """Add ``user_age_days`` at the cutoff. Both sides have one row per user, so nothing is hot."""
-    with_birth = profiles.join(applicants.select("user_id", "birth_date"), "user_id", "left")
+    with_birth = users.join(applicants.select("user_id", "birth_date"), "user_id", "left")
     age = F.datediff("cutoff_date", "birth_date")
     return with_birth.withColumn("user_age_days", age).drop("birth_date")
 
@@ -96,42 +125,7 @@ def with_industry(rows: DataFrame, merchants: DataFrame) -> DataFrame:
     return lookup(rows, industries, "merchant_id")
 
 
-def with_latest_attributes(profiles: DataFrame, merchants: DataFrame) -> DataFrame:
+def with_latest_attributes(users: DataFrame, merchants: DataFrame) -> DataFrame:
     """Unpack ``latest`` into columns. A null there stays null, whatever older applications say."""
-    unpacked = profiles.select("*", "latest.*", "latest.billing_address.*")
+    unpacked = users.select("*", "latest.*", "latest.billing_address.*")
     return with_industry(unpacked.drop("latest", "billing_address", "started_at"), merchants)
-
-
-def merchant_history(applications: DataFrame) -> DataFrame:
-    """One row per user and merchant in their history: ``n`` applications, and the ``latest``.
-
-    Applications without a merchant form a row of their own, so every user with history appears.
-
-    Only a pair's own last day can be the user's cutoff. Each pair is therefore summed up with and
-    without that day, and the user's cutoff then picks one of the two.
-    """
-    pair = ("user_id", "merchant_id")
-    daily = (
-        _with_days(applications)
-        .groupBy(*pair, "day")
-        .agg(F.count_distinct("application_id").alias("n"), F.max(in_time_order()).alias("latest"))
-        .withColumn("last_day", F.max("day").over(Window.partitionBy(*pair)))
-    )
-    is_earlier = F.col("day") < F.col("last_day")
-    pairs = daily.groupBy(*pair, "last_day").agg(
-        F.min("day").alias("first_day"),
-        F.sum("n").alias("n"),
-        F.max("latest").alias("latest"),
-        F.sum(F.when(is_earlier, F.col("n"))).alias("earlier_n"),
-        F.max(F.when(is_earlier, F.col("latest"))).alias("earlier_latest"),
-    )
-    ends_early = F.col("last_day") < F.col("cutoff_date")
-    picked = [
-        F.when(ends_early, F.col(name)).otherwise(F.col(f"earlier_{name}")).alias(name)
-        for name in ("n", "latest")
-    ]
-    return (
-        pairs.withColumn("cutoff_date", F.max("last_day").over(Window.partitionBy("user_id")))
-        .where("first_day < cutoff_date")
-        .select(*pair, *picked)
-    )

@@ -8,14 +8,11 @@ from pyspark.sql.types import ArrayType, StringType
 
 from tillcast.functions.integers import ceil_div
 from tillcast.limits import FILE_ROWS, LOOKUP_BYTES
-from tillcast.sources.storage import materialize
+from tillcast.operators.hot_keys import hot_keys
 
 # What a row costs in a join's hash table, apart from its texts and arrays.
 ROW_OVERHEAD = 64
 
-# At most this many keys are salted. Any other key holds less than 1/HOT_KEYS of the rows.
-HOT_KEYS = 100_000
-
 
 def row_bytes(table: DataFrame) -> Column:
     """About how much memory each row of ``table`` takes."""
@@ -47,17 +44,12 @@ def _salted_lookup(rows: DataFrame, table: DataFrame, key: tuple[str, ...]) -> D
     # Keys are compared by hash here, which keeps the broadcast at two numbers per hot key. A
     # collision only salts one more key, on both sides alike.
     key_hash = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in key])
-    hottest = (
-        rows.groupBy(key_hash.alias("_hot_key"))
-        .agg(ceil_div(F.count("*"), FILE_ROWS.of(rows.sparkSession)).alias("_salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"), "_hot_key")
-        .limit(HOT_KEYS)
-    )
-    # Stored, the hot keys do not bring the plan of ``rows`` into both sides of the join. In a chain
-    # of lookups, that would triple the plan at every step.
-    hot = F.broadcast(materialize(hottest, "hot-keys"))
-    salts = F.coalesce("_salts", F.lit(1))
+    most_rows = FILE_ROWS.of(rows.sparkSession)
+    hot = hot_keys(rows, key_hash, most_rows)
+    if hot is None:
+        return rows.join(table.hint("merge"), list(key), "left")
+    hot = hot.toDF("_hot_key", "_hot_rows")
+    salts = F.coalesce(ceil_div(F.col("_hot_rows"), most_rows), F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(hot, key_hash == F.col("_hot_key"), "left")

@@ -26,7 +26,7 @@ from tillcast.operators.dictionary import (
 )
 from tillcast.operators.scaling import apply_ranges, fit_ranges
 from tillcast.parallel import together
-from tillcast.sources.storage import materialize, read_json, replace_table, write_json
+from tillcast.sources.storage import read_json, replace_table, scratch_space, write_json
 from tillcast.sources.tables import APPLICANTS, APPLICATIONS, MERCHANTS
 
 # The text behind each category code column, in the same order.
@@ -40,11 +40,9 @@ CATEGORIES = (
 )
 
 
-def user_features(
-    applications: DataFrame, applicants: DataFrame, merchants: DataFrame
-) -> DataFrame:
+def user_features(log: history.UserLog, applicants: DataFrame, merchants: DataFrame) -> DataFrame:
     """Each user's 13 numbers and six texts, and the merchant that they went to next."""
-    profiles = history.user_profiles(history.once_each(applications))
+    profiles = log.summarize(history.profiles)
     users = history.with_latest_attributes(history.with_user_age(profiles, applicants), merchants)
     return (
         users.withColumn("email_domain", email_domain(F.col("email")))
@@ -66,13 +64,20 @@ def _encoded_users(users: DataFrame, output_dir: str) -> DataFrame:
 
 
 def _dictionary_and_sets(
-    applications: DataFrame, size: int, output_dir: str
+    log: history.UserLog, size: int, output_dir: str, scratch_dir: str
 ) -> tuple[DataFrame, DataFrame]:
-    visits = materialize(history.merchant_history(applications), "visits")
+    visits = replace_table(log.summarize(history.visits), f"{scratch_dir}/visits")
     dictionary = replace_table(top_merchants(visits, size), f"{output_dir}/merchant_index")
     return dictionary, merchant_sets(visits, dictionary)
 
 
+def _joined(users: DataFrame, sets: DataFrame, dictionary: DataFrame) -> DataFrame:
+    with_sets = users.withColumnRenamed("next_merchant_id", "merchant_id").join(sets, "user_id")
+    vectors = dict(zip(VECTOR_COLUMNS, [dense_vector(f"{name}_minmax") for name in NUMBERS]))
+    labelled = with_class_numbers(with_sets, dictionary, "label")
+    return labelled.withColumns({"idx": F.col("user_id"), **vectors}).select(*JOINED_COLUMNS)
+
+
 def has_feature_table(spark: SparkSession, output_dir: str) -> bool:
     return read_json(spark, f"{output_dir}/features.json", default={}).get("complete", False)
 
@@ -93,15 +98,13 @@ def build_feature_table(
         lambda: MERCHANTS.read(spark, merchants_path),
     )
     write_json(spark, f"{output_dir}/features.json", {"complete": False})
-    users, (dictionary, sets) = together(
-        spark,
-        lambda: _encoded_users(user_features(applications, applicants, merchants), output_dir),
-        lambda: _dictionary_and_sets(applications, dictionary_size, output_dir),
-    )
-    with_sets = users.withColumnRenamed("next_merchant_id", "merchant_id").join(sets, "user_id")
-    vectors = dict(zip(VECTOR_COLUMNS, [dense_vector(f"{name}_minmax") for name in NUMBERS]))
-    labelled = with_class_numbers(with_sets, dictionary, "label")
-    table = labelled.withColumns({"idx": F.col("user_id"), **vectors})
-    stored = replace_table(table.select(*JOINED_COLUMNS), f"{output_dir}/joined_features")
+    log = history.UserLog(applications)
+    with scratch_space(spark, "features") as scratch_dir:
+        users, (dictionary, sets) = together(
+            spark,
+            lambda: _encoded_users(user_features(log, applicants, merchants), output_dir),
+            lambda: _dictionary_and_sets(log, dictionary_size, output_dir, scratch_dir),
+        )
+        stored = replace_table(_joined(users, sets, dictionary), f"{output_dir}/joined_features")
     write_json(spark, f"{output_dir}/features.json", {"complete": True})
     return stored

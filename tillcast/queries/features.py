@@ -35,10 +35,17 @@ def _is_old(time_column: str) -> Column:
     return F.col(time_column) < F.lit(NEW_SINCE)
 
 
+def _user_log(spark: SparkSession, data_dir: str, drop_repeats: bool = True) -> history.UserLog:
+    return history.UserLog(APPLICATIONS.load(spark, data_dir), drop_repeats)
+
+
+def _profiles(spark: SparkSession, data_dir: str, drop_repeats: bool = True) -> DataFrame:
+    return _user_log(spark, data_dir, drop_repeats).summarize(history.profiles)
+
+
 def entity_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, capture rate, and mean and largest amounts of each user's history."""
-    applications = history.once_each(APPLICATIONS.load(spark, data_dir))
-    return history.user_profiles(applications).select("user_id", *TOTALS_AND_MEANS)
+    return _profiles(spark, data_dir).select("user_id", *TOTALS_AND_MEANS)
 
 
 ENTITY_AGGREGATES_SQL = f"""
@@ -54,7 +61,7 @@ FROM history GROUP BY user_id
 
 def recency_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's age, account age and pause before the cutoff, in days."""
-    profiles = history.user_profiles(APPLICATIONS.load(spark, data_dir))
+    profiles = _profiles(spark, data_dir, drop_repeats=False)
     aged = history.with_user_age(profiles, APPLICANTS.load(spark, data_dir))
     return aged.select("user_id", "cutoff_date", *DAY_COUNTS)
 
@@ -70,7 +77,7 @@ FROM history LEFT JOIN applicants USING (user_id) GROUP BY user_id, cutoff_date,
 
 def latest_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Industry, product, email and address on the last application of each user's history."""
-    profiles = history.user_profiles(APPLICATIONS.load(spark, data_dir)).select("user_id", "latest")
+    profiles = _profiles(spark, data_dir, drop_repeats=False).select("user_id", "latest")
     return history.with_latest_attributes(profiles, MERCHANTS.load(spark, data_dir)).select(
         "user_id", "application_id", "merchant_industry", "product_type", "email", "city", "region"
     )
@@ -176,7 +183,7 @@ FROM ({_codes_sql(_TEXTS_SQL, INDEXED, _OLD_SQL)})
 
 def top_item_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dictionary of the 10,000 merchants that occur most in users' histories."""
-    visits = history.merchant_history(APPLICATIONS.load(spark, data_dir))
+    visits = _user_log(spark, data_dir).summarize(history.visits)
     return replace_table(top_merchants(visits), new_folder(spark, "dictionary"))
 
 
@@ -190,8 +197,9 @@ FROM history WHERE merchant_id IS NOT NULL GROUP BY merchant_id QUALIFY merchant
 
 def collect_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchants of each user's history as class numbers, the most recent first."""
-    visits = history.merchant_history(APPLICATIONS.load(spark, data_dir)).drop("n")
-    return merchant_sets(visits, MERCHANT_INDEX.load(spark, data_dir))
+    log = _user_log(spark, data_dir, drop_repeats=False)
+    dictionary = MERCHANT_INDEX.load(spark, data_dir)
+    return log.summarize(lambda rows: merchant_sets(history.visits(rows).drop("n"), dictionary))
 
 
 COLLECT_ITEM_SETS_SQL = f"""
@@ -210,8 +218,7 @@ FROM visits GROUP BY user_id
 
 def next_item_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's label: the merchant of the first application after their history."""
-    applications = history.once_each(APPLICATIONS.load(spark, data_dir))
-    targets = history.user_profiles(applications).select(
+    targets = _profiles(spark, data_dir).select(
         "user_id",
         "cutoff_date",
         F.col("start_count").alias("n_history"),
@@ -236,8 +243,8 @@ QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY started_at, application
 
 def join_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's features in their own units and words, with the merchant that came next."""
-    tables = (table.load(spark, data_dir) for table in (APPLICATIONS, APPLICANTS, MERCHANTS))
-    return features.user_features(*tables)
+    applicants, merchants = APPLICANTS.load(spark, data_dir), MERCHANTS.load(spark, data_dir)
+    return features.user_features(_user_log(spark, data_dir), applicants, merchants)
 
 
 JOIN_EXAMPLES_SQL = f"""

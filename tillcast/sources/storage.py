@@ -7,7 +7,8 @@ import math
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import unquote
 
@@ -22,11 +23,14 @@ ROW_GROUP_BYTES = 128 << 20
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if file_system.getUri().getScheme() == "file":
-        # Local files would get checksum files, and could then not be edited by hand.
-        file_system = file_system.getRawFileSystem()
-    return file_system, hadoop_path
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _resolve_document(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Local documents go without Hadoop's checksum files, so that they can be edited by hand."""
+    file_system, hadoop_path = _resolve(spark, path)
+    is_local = file_system.getUri().getScheme() == "file"
+    return file_system.getRawFileSystem() if is_local else file_system, hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -69,7 +73,7 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return posixpath.join(shared_root(spark), f"{name}-{uuid.uuid4().hex}")
 
 
-def scratch_folder(spark: SparkSession, name: str) -> str:
+def _scratch_folder(spark: SparkSession, name: str) -> str:
     """A folder made here for intermediate data, which goes away when the application ends."""
     folder = new_folder(spark, name)
     file_system, hadoop_path = _resolve(spark, folder)
@@ -78,6 +82,17 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return folder
 
 
+@contextmanager
+def scratch_space(spark: SparkSession, name: str) -> Iterator[str]:
+    """A folder made here for large intermediate data, which goes away when the block ends."""
+    folder = _scratch_folder(spark, name)
+    try:
+        yield folder
+    finally:
+        file_system, hadoop_path = _resolve(spark, folder)
+        file_system.delete(hadoop_path, True)
+
+
 def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` as the whole content of a Parquet table, and return the table as stored."""
     writer = rows.write.option("partitionOverwriteMode", "static")
@@ -87,7 +102,7 @@ def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 def materialize(rows: DataFrame, name: str, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once, into shared storage, where the loss of an executor cannot undo it."""
-    return replace_table(rows, f"{scratch_folder(rows.sparkSession, name)}/rows", *partition_by)
+    return replace_table(rows, f"{_scratch_folder(rows.sparkSession, name)}/rows", *partition_by)
 
 
 def small_table(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:
@@ -109,7 +124,7 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """
     content = (json.dumps(document, indent=2) + "\n").encode()
     for target in (_spare_copy(path), path):
-        file_system, hadoop_path = _resolve(spark, target)
+        file_system, hadoop_path = _resolve_document(spark, target)
         stream = file_system.create(hadoop_path, True)
         try:
             stream.write(content)
@@ -118,7 +133,7 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 
 
 def _read_bytes(spark: SparkSession, path: str) -> bytes:
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = _resolve_document(spark, path)
     stream = file_system.open(hadoop_path)
     try:
         return bytes(stream.readAllBytes())
