@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -25,7 +28,7 @@ from tillcast.operators.splits import assign_splits
 from tillcast.parallel import core_count, spread
 from tillcast.queries import features, logs, statistics
 from tillcast.sources.model_folder import load_checkpoint
-from tillcast.sources.storage import replace_table
+from tillcast.sources.storage import is_read_in_parallel, replace_table
 from tillcast.sources.tables import EXAMPLE_SHARDS, JOINED_FEATURES, MODEL_WEIGHTS
 
 
@@ -158,6 +161,14 @@ def test_only_a_table_of_few_files_is_dealt_out(spark, tmp_path):
     assert spread(many) is many
 
 
+def test_a_large_file_is_read_in_parallel_only_with_several_row_groups(spark, tmp_path):
+    noise = pa.table({"x": np.random.default_rng(0).random(2_000_000)})
+    for row_groups in (1, 4):
+        path = str(tmp_path / f"{row_groups} groups.parquet")
+        pq.write_table(noise, path, row_group_size=len(noise) // row_groups)
+        assert is_read_in_parallel(spark.read.parquet(path), tasks=3) == (row_groups == 4)
+
+
 def test_preparing_all_splits_and_epochs_takes_one_shuffle_and_no_python(spark, small_dir):
     examples = assign_splits(accepted_examples(JOINED_FEATURES.load(spark, small_dir)))
     layouts = {"train": SplitLayout(6, 2, 3), "validation": SplitLayout(2), "test": SplitLayout(2)}

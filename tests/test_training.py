@@ -26,6 +26,7 @@ from tillcast.model.training import losses_met, train_pass
 from tillcast.operators.splits import one_pass
 from tillcast.params import Params
 from tillcast.plans import run_logs, train
+from tillcast.plans.dataset import Dataset
 from tillcast.plans.prepare import prepare_dataset
 from tillcast.sources.model_folder import ModelFolder
 from tillcast.sources.tables import EXAMPLE_SHARDS, JOINED_FEATURES, MERCHANT_INDEX, MODEL_WEIGHTS
@@ -146,7 +147,7 @@ def test_tasks_that_die_halfway_are_retried_to_the_same_result(spark, odd_dir, s
     straight = train_pass(start, rows, 83, 0, params, str(tmp_path / "straight"))
     deaths.mkdir()
 
-    class DiesOnce(training._SliceTask):
+    class DiesOnce(training.SliceTask):
         def __call__(self, *arguments):
             yield from super().__call__(*arguments)
             task = TaskContext.get()
@@ -155,7 +156,7 @@ def test_tasks_that_die_halfway_are_retried_to_the_same_result(spark, odd_dir, s
                 os._exit(1)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(training, "_SliceTask", DiesOnce)
+        patch.setattr(training, "SliceTask", DiesOnce)
         retried = train_pass(start, rows, 83, 0, params, str(tmp_path / "retried"))
     assert len(list(deaths.iterdir())) == 3
     assert_same_weights(weights_of(retried), weights_of(straight), 0)
@@ -173,6 +174,12 @@ def test_the_periods_of_a_prepared_epoch_are_runs_of_its_files(spark, odd_dir, t
     assert sorted(steps) == [(file_no, file_no // 2) for file_no in range(6)]
 
 
+def test_no_row_is_skipped_when_a_file_number_is_unused(spark, odd_dir, start, tmp_path):
+    rows = one_pass(EXAMPLE_SHARDS.load(spark, odd_dir), epoch=1).where("file_no <> 1")
+    train_pass(start, rows, rows.count(), 0, Params(), str(tmp_path), n_files=4)
+    assert_same_rows(losses_met(spark, str(tmp_path)).select("idx"), rows.select("idx"))
+
+
 def test_a_long_pass_takes_larger_updates(spark, odd_dir, start, tmp_path):
     rows = one_pass(EXAMPLE_SHARDS.load(spark, odd_dir), epoch=2)
     rows = rows.withColumn("row_no", F.expr("explode(sequence(row_no, row_no + 159 * 150, 150))"))
@@ -255,6 +262,14 @@ def test_restoring_adopts_a_run_and_defends_its_best(spark, odd_dir, tmp_path):
     assert folder.checkpoint("best").epochs_done == 1 + entry["is_best"]
 
 
+def test_a_run_goes_on_only_with_its_own_network_and_classes(spark, odd_dir, finished, tmp_path):
+    with pytest.raises(ValueError, match="another network"):
+        train_afresh(spark, odd_dir, finished.path, network=NETWORK.with_pooling("max"))
+    other = Dataset(EXAMPLE_SHARDS.load(spark, odd_dir), N_CLASSES + 1)
+    with pytest.raises(ValueError, match="the model has 7 classes"):
+        train.train_epoch(other, 0, finished.checkpoint("last"), TWO_EPOCHS, str(tmp_path))
+
+
 def test_training_needs_parameters_and_the_named_checkpoint(spark, odd_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="params.json"):
         train_afresh(spark, odd_dir, tmp_path, params=None)

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.ids import is_known
-from tillcast.model.arithmetic import adam_update, add_gradients
+from tillcast.model.arithmetic import adam_update, add_gradients, of_labels
 from tillcast.model.arrays import to_lists
 from tillcast.model.checkpoint import STATE, Checkpoint, state_rows, state_schema, tensor_rows
 from tillcast.model.partials import PARTIAL_SCHEMA, Stripes, Totals, side_by_side
-from tillcast.model.scoring import Scorer, chunks, of_labels
+from tillcast.model.scoring import Scorer, chunks
 from tillcast.model.spec import Network
 from tillcast.model.supply import Tensor, WeightSupply, model_inputs, to_batch
 from tillcast.parallel import cached, core_count, spread

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.model.arithmetic import Batch, Tensors, forward
+from tillcast.model.arithmetic import Batch, Tensors, forward, of_labels
 from tillcast.model.arrays import to_lists
 from tillcast.model.checkpoint import Checkpoint
 from tillcast.model.spec import Network
@@ -28,11 +28,6 @@ def chunks(network: Network, n_rows: int) -> Iterator[slice]:
     return (slice(start, start + size) for start in range(0, n_rows, size))
 
 
-def of_labels(logp: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Each row's entry for its label. It means nothing where the label is unknown."""
-    return logp[np.arange(len(logp)), labels]
-
-
 class Scorer:
     """A checkpoint, sent to the executors once, for scoring any number of tables.
 

@@ -151,6 +151,20 @@ class Network:
             layers=(*self.layers[:-1], replace(self.layers[-1], width=n_classes)),
         )
 
+    def unsized(self) -> Network:
+        """This network without what :meth:`sized` fills in."""
+        return replace(
+            self,
+            categories=tuple(replace(f, size=None) for f in self.categories),
+            sets=tuple(replace(f, size=None) for f in self.sets),
+            layers=(*self.layers[:-1], replace(self.layers[-1], width=None)),
+        )
+
+    def require_classes(self, n_merchants: int | None) -> None:
+        """Fail if a dictionary of that size, when it is known, cannot be this model's."""
+        if n_merchants not in (None, self.n_classes):
+            raise ValueError(f"the model has {self.n_classes} classes, the data {n_merchants}")
+
     def with_pooling(self, mode: str) -> Network:
         return replace(self, sets=tuple(replace(f, pooling=mode) for f in self.sets))
 

@@ -87,12 +87,15 @@ class _Numbering:
 
     def __init__(self, examples: DataFrame, locate: Callable[[DataFrame], DataFrame]) -> None:
         files = materialize(locate(_whole_files(examples)), "files")
-        measured = files.agg(F.sum("n_rows"), F.sum(row_bytes(files)), F.bool_or("has_gaps"))
-        self.n_rows, self._bytes, self._has_gaps = (value or 0 for value in measured.first())
+        measures = F.sum("n_rows"), F.sum(row_bytes(files)), F.bool_or("has_gaps")
+        measured = files.agg(*measures, F.min("file_no"), F.max("file_no")).first()
+        self.n_rows, self._bytes, self._has_gaps, *self._file_range = (v or 0 for v in measured)
         self._pieces = locate(_pieces(with_blocks(examples, "row_no"))) if self._has_gaps else files
 
     def apply(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ``position``, and the named ``columns`` of each row's piece."""
+        # The join implies this filter, but only here does it keep other files from being read.
+        rows = rows.where(F.col("file_no").between(*self._file_range))
         starts = self._pieces.select(*_PIECE_KEY, "first_position", *columns)
         if self._has_gaps:
             rank = F.row_number().over(Window.partitionBy(*_PIECE_KEY).orderBy("row_no")) - 1

@@ -15,6 +15,8 @@ from tillcast.functions.integers import whole_div
 from tillcast.limits import FILE_ROWS
 from tillcast.operators.lookup import ROW_OVERHEAD, lookup
 from tillcast.operators.ordering import sum_before
+from tillcast.parallel import most_shuffle_tasks
+from tillcast.sources.storage import input_files
 
 
 @dataclass(frozen=True)
@@ -47,9 +49,8 @@ class SplitLayout:
 
 
 def _by_split(values: Mapping[str, int | bool]) -> Column:
-    unplanned = F.raise_error(F.format_string("no layout for split %s", "split"))
-    choices = [F.when(F.col("split") == split, value) for split, value in values.items()]
-    return F.coalesce(*choices, unplanned)
+    cases = " ".join(f"WHEN {split!r} THEN {value}" for split, value in values.items())
+    return F.expr(f"CASE split {cases} ELSE raise_error('no layout for split ' || split) END")
 
 
 def lay_out(rows: DataFrame, layouts: Mapping[str, SplitLayout], key: str = "idx") -> DataFrame:
@@ -57,12 +58,13 @@ def lay_out(rows: DataFrame, layouts: Mapping[str, SplitLayout], key: str = "idx
 
     A row's place comes from a draw on its key, seeded by the epoch. The files divide the range of
     that draw evenly, so none is hot and no sampling pass is needed. All splits and epochs share
-    one shuffle, after which every file is one sorted partition, ready to be written.
+    one shuffle, after which every file lies sorted in one task, ready to be written.
     """
-    first_task, n_tasks = {}, 0
+    first_task, n_files = {}, 0
     for split, layout in layouts.items():
-        first_task[split] = n_tasks
-        n_tasks += layout.epochs * layout.files
+        first_task[split] = n_files
+        n_files += layout.epochs * layout.files
+    n_tasks = min(n_files, most_shuffle_tasks(rows.sparkSession))
 
     def setting(name: str) -> Column:
         return _by_split({split: getattr(layout, name) for split, layout in layouts.items()})
@@ -74,7 +76,7 @@ def lay_out(rows: DataFrame, layouts: Mapping[str, SplitLayout], key: str = "idx
     return (
         rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), setting("epochs") - 1)))
         .withColumn("file_no", bucket_of(draw, files).cast("long"))
-        .withColumn("_task", task.cast("int"))
+        .withColumn("_task", (task % n_tasks).cast("int"))
         .repartitionById(n_tasks, "_task")
         .withColumn("row_no", (F.row_number().over(in_file) - 1).cast("long"))
         .withColumn("shard", whole_div(F.col("file_no"), setting("files_per_shard")).cast("int"))
@@ -87,6 +89,6 @@ def with_shard_positions(stored: DataFrame) -> DataFrame:
     in_shard = Window.partitionBy(*PASS_KEY, "shard").orderBy("file_no")
     files = stored.groupBy(*FILE_KEY, "shard").count()
     starts = files.select(*FILE_KEY, sum_before("count", in_shard).alias("position"))
-    n_bytes = len(stored.inputFiles()) * 2 * ROW_OVERHEAD
+    n_bytes = len(input_files(stored)) * 2 * ROW_OVERHEAD
     placed = lookup(stored, starts, *FILE_KEY, table_bytes=n_bytes)
     return placed.withColumn("position", F.col("position") + F.col("row_no"))

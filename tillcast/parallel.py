@@ -11,7 +11,8 @@ from typing import Any
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.sources.storage import has_row_groups
+from tillcast.limits import FILE_ROWS
+from tillcast.sources.storage import is_read_in_parallel
 
 # Rows are not dealt out in portions smaller than this: starting a task would cost more than it.
 LEAST_TASK_ROWS = 2048
@@ -21,6 +22,11 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def most_shuffle_tasks(spark: SparkSession) -> int:
+    """Beyond this many tasks, a shuffle's blocks only get smaller and costlier to fetch."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 8 * core_count(spark))
+
+
 def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
@@ -37,13 +43,17 @@ def for_each(spark: SparkSession, keys: Iterable, job: Callable[[Any], Any]) ->
 def spread(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Deal rows out to the cores ahead of heavy work, if reading them would occupy only a few.
 
-    A large table already gives every core a task and is not shuffled. ``n_rows``, if it is known,
-    keeps a very small one from being cut too fine.
+    A large table already gives every core a task and is not shuffled. Its size is judged by
+    ``n_rows`` if that is known, and otherwise by its files, whether or not a filter skips some.
     """
-    tasks = core_count(rows.sparkSession)
-    if n_rows is not None:
-        tasks = min(tasks, n_rows // LEAST_TASK_ROWS)
-    return rows if tasks < 2 or has_row_groups(rows, tasks // 2 + 1) else rows.repartition(tasks)
+    spark = rows.sparkSession
+    if n_rows is None:
+        tasks = core_count(spark)
+        is_large = is_read_in_parallel(rows, tasks // 2 + 1)
+    else:
+        tasks = min(core_count(spark), n_rows // LEAST_TASK_ROWS)
+        is_large = n_rows > tasks // 2 * FILE_ROWS.of(spark)
+    return rows if is_large or tasks < 2 else rows.repartition(tasks)
 
 
 @contextmanager

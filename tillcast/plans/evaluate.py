@@ -57,14 +57,20 @@ def evaluate_model(
     split: str = TEST,
     metrics: Mapping[str, Column] | None = None,
 ) -> dict[str, dict]:
-    """Evaluate checkpoints, by default all, and write ``metrics/<split>_<name>.json`` for each."""
+    """Evaluate checkpoints, by default all, and write ``metrics/<split>_<name>.json`` for each.
+
+    ``model_path`` is a model folder or a table of checkpoints, and a missing name is an error. The
+    predictions are kept in ``predictions``. Returns the metrics by checkpoint.
+    """
+    dataset = open_dataset(spark, data_path)
     checkpoints, held_out = together(
         spark,
         lambda: load_checkpoints(spark, model_path, *checkpoint_names),
-        lambda: HeldOut(one_pass(open_dataset(spark, data_path).examples, split), params),
+        lambda: HeldOut(one_pass(dataset.examples, split), params),
     )
 
     def evaluate(name: str) -> dict:
+        checkpoints[name].network.require_classes(dataset.n_classes)
         predictions_path = f"{output_dir}/predictions/{split}_{name}"
         summary = held_out.evaluate(checkpoints[name], predictions_path, metrics)
         write_json(spark, f"{output_dir}/metrics/{split}_{name}.json", summary)

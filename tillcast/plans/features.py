@@ -90,7 +90,11 @@ def build_feature_table(
     output_dir: str,
     dictionary_size: int = DICTIONARY_SIZE,
 ) -> DataFrame:
-    """Write the feature table and all that was fitted for it, replacing an earlier run's output."""
+    """Write the feature table and all that was fitted for it, replacing an earlier run's output.
+
+    Numbers are scaled to 0..1 and texts numbered by frequency, over all users with a history. The
+    ``dictionary_size`` merchants that are commonest in those histories become the classes.
+    """
     applications, applicants, merchants = together(
         spark,
         lambda: APPLICATIONS.read(spark, applications_path),

@@ -31,6 +31,7 @@ def finetune_full_batch(
     there. Returns, for the start and after each update, the training and validation loss and the
     distance that the weights have moved.
     """
+    start.network.require_classes(dataset.n_classes)
     spark = dataset.examples.sparkSession
     folder = ModelFolder(spark, model_dir)
     folder.write_network(start.network)

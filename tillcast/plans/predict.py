@@ -16,21 +16,18 @@ from tillcast.sources.storage import replace_table
 from tillcast.sources.tables import JOINED_FEATURES, MERCHANT_INDEX
 
 
-def _require_same_classes(checkpoint: Checkpoint, dictionary: DataFrame) -> None:
-    n_classes, n_merchants = checkpoint.network.n_classes, dictionary.count()
-    if n_classes != n_merchants:
-        raise ValueError(f"the model has {n_classes} classes, the dictionary {n_merchants}")
+def _scorer_for(checkpoint: Checkpoint, dictionary: DataFrame) -> Scorer:
+    spark = dictionary.sparkSession
+    scorer, n_merchants = together(spark, lambda: Scorer(checkpoint), dictionary.count)
+    checkpoint.network.require_classes(n_merchants)
+    return scorer
 
 
 def predict_merchants(
     examples: DataFrame, checkpoint: Checkpoint, dictionary: DataFrame, *keep: str
 ) -> DataFrame:
     """The ``keep`` columns and the prediction of each example, with its ``merchant_id``."""
-    scorer, _ = together(
-        examples.sparkSession,
-        lambda: Scorer(checkpoint),
-        lambda: _require_same_classes(checkpoint, dictionary),
-    )
+    scorer = _scorer_for(checkpoint, dictionary)
     return lookup(
         scorer.predict(spread(examples), keep),
         dictionary.select(F.col("merchant_idx").alias("prediction"), "merchant_id"),
@@ -43,11 +40,7 @@ def likeliest_merchants(
     examples: DataFrame, checkpoint: Checkpoint, dictionary: DataFrame, merchants: DataFrame, k: int
 ) -> DataFrame:
     """Each example's ``k`` likeliest merchants, with rank, name and probability."""
-    scorer, _ = together(
-        examples.sparkSession,
-        lambda: Scorer(checkpoint),
-        lambda: _require_same_classes(checkpoint, dictionary),
-    )
+    scorer = _scorer_for(checkpoint, dictionary)
     names = merchants.select("merchant_id", "merchant_name")
     named = dictionary.select("merchant_id", "merchant_idx").join(names, "merchant_id", "left")
     return lookup(scorer.top_classes(spread(examples), ["idx"], k), named, "merchant_idx").select(
@@ -63,7 +56,11 @@ def score_table(
     output_dir: str,
     checkpoint_name: str = BEST,
 ) -> DataFrame:
-    """Write ``predictions``, and set the rows with a missing number aside in ``quarantine``."""
+    """Write ``predictions``, and set the rows with a missing number aside in ``quarantine``.
+
+    Fails before anything is written if the checkpoint is missing, has the wrong shapes, or has
+    another number of classes than the dictionary. Returns the predictions as stored.
+    """
     joined, dictionary, checkpoint = together(
         spark,
         lambda: JOINED_FEATURES.read(spark, joined_path),

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.columns import TRAIN, VALIDATION
-from tillcast.model.training import LOSS_SCHEMA, losses_met
+from tillcast.model.replica import LOSS_SCHEMA
+from tillcast.model.training import losses_met
 from tillcast.operators.metrics import accuracy
 from tillcast.operators.step_logs import epoch_means, training_series, validation_series
 from tillcast.parallel import together

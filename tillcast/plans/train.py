@@ -41,6 +41,7 @@ def train_epoch(
     dataset: Dataset, epoch: int, start: Checkpoint, params: Params, pass_folder: str
 ) -> Checkpoint:
     """Make one pass over an epoch's copy of the training split, or finish a stopped one."""
+    start.network.require_classes(dataset.n_classes)
     rows = training_rows(dataset, epoch, start.network, params)
     n_rows, n_files = dataset.epoch_sizes.get(epoch, 0), dataset.epoch_files(epoch)
     return train_pass(start, rows, n_rows, epoch, params, pass_folder, n_files)
@@ -57,7 +58,10 @@ class _Run:
 
     def starting_point(self, network: Network | None) -> Checkpoint:
         if LAST in self.folder.names():
-            return self.folder.checkpoint(LAST)
+            last = self.folder.checkpoint(LAST)
+            if network and network.unsized() != last.network.unsized():
+                raise ValueError(f"{self.folder.path} already holds another network")
+            return last
         network = network or self.folder.read_network(default=self.dataset.network)
         sized = self.dataset.size_network(network)
         self.folder.write_network(sized)

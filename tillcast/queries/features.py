@@ -1,4 +1,8 @@
-"""Per-user features, code books and dictionaries from the raw application log."""
+"""Per-user features, code books and dictionaries from the raw application log.
+
+A user's *cutoff* is the date of their latest application, and their *history* is what came before
+that date. A repeated application counts once throughout.
+"""
 
 from __future__ import annotations
 
@@ -44,7 +48,11 @@ def _profiles(spark: SparkSession, data_dir: str, drop_repeats: bool = True) ->
 
 
 def entity_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts, capture rate, and mean and largest amounts of each user's history."""
+    """Counts, capture rate, and mean and largest amounts of each user's history.
+
+    One row per user who applied on more than one day. The latest day is left out, since the label
+    comes from it. Means skip nulls and take extreme amounts as they are.
+    """
     return _profiles(spark, data_dir).select("user_id", *TOTALS_AND_MEANS)
 
 
@@ -60,7 +68,11 @@ FROM history GROUP BY user_id
 
 
 def recency_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's age, account age and pause before the cutoff, in days."""
+    """Each user's age, account age and pause before the cutoff, in days.
+
+    Account age runs from the first application and the pause from the last one before the cutoff.
+    An implausible birth date gives an implausible age, and a missing one gives null.
+    """
     profiles = _profiles(spark, data_dir, drop_repeats=False)
     aged = history.with_user_age(profiles, APPLICANTS.load(spark, data_dir))
     return aged.select("user_id", "cutoff_date", *DAY_COUNTS)
@@ -76,7 +88,11 @@ FROM history LEFT JOIN applicants USING (user_id) GROUP BY user_id, cutoff_date,
 
 
 def latest_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Industry, product, email and address on the last application of each user's history."""
+    """Industry, product, email and address on the last application of each user's history.
+
+    All values come from that one application, nulls included, so they describe the same moment. Of
+    two that started together, the higher id is the later.
+    """
     profiles = _profiles(spark, data_dir, drop_repeats=False).select("user_id", "latest")
     return history.with_latest_attributes(profiles, MERCHANTS.load(spark, data_dir)).select(
         "user_id", "application_id", "merchant_industry", "product_type", "email", "city", "region"
@@ -93,7 +109,11 @@ QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY started_at DESC, applic
 
 
 def email_domain_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The domain and its suffix of every application's email address, if it is well formed."""
+    """The domain and its suffix of every application's email address, if it is well formed.
+
+    An address is nearly unique, but its domain is shared by many users and can be learned from.
+    Surrounding blanks and upper case are forgiven; any other flaw gives nulls.
+    """
     domains = APPLICATIONS.load(spark, data_dir).select(
         "application_id", email_domain(F.col("email")).alias("email_domain")
     )
@@ -120,7 +140,11 @@ FROM ({_with_domains_sql("SELECT DISTINCT application_id, email FROM application
 
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All applications' amounts, scaled by ranges that are fitted on the old ones and saved."""
+    """All applications' amounts, scaled by ranges that are fitted on the old ones and saved.
+
+    Newer values may fall outside 0..1 and are not clipped. A column that was constant scales to
+    0.5.
+    """
     applications = APPLICATIONS.load(spark, data_dir)
     fitted = fit_ranges(applications.where(_is_old("started_at")), history.AVERAGED)
     ranges = replace_table(fitted, new_folder(spark, "ranges"))
@@ -145,7 +169,11 @@ INDEXED = ("merchant_industry", "product_type", "city", "region")
 
 
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All applications' texts as codes, by code books that are fitted on the old ones and saved."""
+    """All applications' texts as codes, by code books that are fitted on the old ones and saved.
+
+    The commonest text gets code 0. Nulls, and texts that only newer applications have, share the
+    first unused code.
+    """
     texts = APPLICATIONS.load(spark, data_dir).select(
         "application_id", "started_at", "merchant_id", "product_type", "billing_address.*"
     )
@@ -182,7 +210,11 @@ FROM ({_codes_sql(_TEXTS_SQL, INDEXED, _OLD_SQL)})
 
 
 def top_item_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the dictionary of the 10,000 merchants that occur most in users' histories."""
+    """Write the dictionary of the 10,000 merchants that occur most in users' histories.
+
+    ``merchant_idx`` is the rank from 0. Applications on a user's cutoff date are not counted, so
+    the labels have no say in which merchants can be predicted.
+    """
     visits = _user_log(spark, data_dir).summarize(history.visits)
     return replace_table(top_merchants(visits), new_folder(spark, "dictionary"))
 
@@ -196,7 +228,11 @@ FROM history WHERE merchant_id IS NOT NULL GROUP BY merchant_id QUALIFY merchant
 
 
 def collect_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merchants of each user's history as class numbers, the most recent first."""
+    """The merchants of each user's history as class numbers, the most recent first.
+
+    Each merchant appears once and no list is cut short. All merchants outside the dictionary share
+    one number, which can therefore repeat.
+    """
     log = _user_log(spark, data_dir, drop_repeats=False)
     dictionary = MERCHANT_INDEX.load(spark, data_dir)
     return log.summarize(lambda rows: merchant_sets(history.visits(rows).drop("n"), dictionary))
@@ -217,7 +253,11 @@ FROM visits GROUP BY user_id
 
 
 def next_item_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's label: the merchant of the first application after their history."""
+    """Each user's label: the merchant of the first application after their history.
+
+    One row per user with history. A merchant that is missing or outside the dictionary gives the
+    "other" class, which training ignores.
+    """
     targets = _profiles(spark, data_dir).select(
         "user_id",
         "cutoff_date",
@@ -242,7 +282,11 @@ QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY started_at, application
 
 
 def join_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's features in their own units and words, with the merchant that came next."""
+    """Each user's features in their own units and words, with the merchant that came next.
+
+    This is what ``build_feature_table`` goes on to scale and number, and the form in which to look
+    for the cause of an odd prediction.
+    """
     applicants, merchants = APPLICANTS.load(spark, data_dir), MERCHANTS.load(spark, data_dir)
     return features.user_features(_user_log(spark, data_dir), applicants, merchants)
 
@@ -257,7 +301,11 @@ JOIN ({NEXT_ITEM_LABELS_SQL}) USING (user_id)
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and write the joined feature table, and read it back in compact form."""
+    """Build and write the joined feature table, and read it back in compact form.
+
+    One row per user with history. The dictionary, the code books and the ranges are fitted on these
+    users and saved next to the table.
+    """
     paths = (table.path_in(data_dir) for table in (APPLICATIONS, APPLICANTS, MERCHANTS))
     stored = features.build_feature_table(spark, *paths, new_folder(spark, "features"))
     return stored.select(
@@ -281,7 +329,11 @@ JOIN ({NEXT_ITEM_LABELS_SQL}) USING (user_id)
 
 
 def merge_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the merchant sets of the applications received early, then merge in the others."""
+    """Store the merchant sets of the applications received early, then merge in the others.
+
+    The merge reads only the stored table and the new rows. There is no cutoff here. ``status`` says
+    whether the new rows inserted or updated the user, or left them untouched.
+    """
     applications = APPLICATIONS.load(spark, data_dir)
     dictionary = MERCHANT_INDEX.load(spark, data_dir)
     path, is_old = new_folder(spark, "merchant-sets"), _is_old("received_at")

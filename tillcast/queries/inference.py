@@ -37,7 +37,10 @@ def _by_checkpoint(spark: SparkSession, results: dict[str, dict], columns: str)
 
 
 def model_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export all checkpoints and load them again. Returns their progress and validation loss."""
+    """Export all checkpoints and load them again. Returns their progress and validation loss.
+
+    One row per checkpoint. It shows that an exported model is complete before it is handed on.
+    """
     path = new_folder(spark, "checkpoints")
     write_checkpoints(read_checkpoints(spark, MODEL_WEIGHTS.path_in(data_dir)), path)
     reloaded = read_checkpoints(spark, path)
@@ -61,7 +64,11 @@ LEFT JOIN scored USING (checkpoint_name) GROUP BY ALL
 
 
 def embedding_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The learned vector of each of every example's category codes."""
+    """The learned vector of each of every example's category codes.
+
+    Six rows per example, from the best checkpoint. A code without a row of its own gets the last
+    row, which is all zeros.
+    """
     rows = JOINED_FEATURES.load(spark, data_dir)
     return embeddings.category_vectors(rows, _best(spark, data_dir), ["idx"])
 
@@ -80,7 +87,10 @@ SELECT idx, feature, row_no, vec FROM (
 
 
 def embedding_bag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vectors of every example's padded merchant set, pooled by sum, mean and maximum."""
+    """The vectors of every example's padded merchant set, pooled by sum, mean and maximum.
+
+    All ten places count, padding included, just as they do inside the model.
+    """
     rows = JOINED_FEATURES.load(spark, data_dir)
     return embeddings.pooled_sets(rows, _best(spark, data_dir), ["idx"])
 
@@ -93,7 +103,10 @@ FROM examples JOIN pooled USING (example)
 
 
 def concat_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 645 inputs of the first layer for every usable example."""
+    """The 645 inputs of the first layer for every usable example.
+
+    They are the six category vectors, the summed merchant set and the 13 numbers, in that order.
+    """
     examples = accepted_examples(JOINED_FEATURES.load(spark, data_dir))
     return embeddings.network_inputs(examples, _best(spark, data_dir), ["idx"])
 
@@ -105,7 +118,11 @@ SELECT idx, inputs FROM examples JOIN embedded USING (example)
 
 
 def score_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the best model's next merchant for every usable example, and read it back."""
+    """Write the best model's next merchant for every usable example, and read it back.
+
+    Next to the merchant come the log-probabilities of the prediction and of a known label. Rows
+    with a missing number are written to a quarantine folder instead.
+    """
     paths = (table.path_in(data_dir) for table in (JOINED_FEATURES, MERCHANT_INDEX, MODEL_WEIGHTS))
     return predict.score_table(spark, *paths, new_folder(spark, "scored"))
 
@@ -118,7 +135,11 @@ FROM scored JOIN merchant_index ON merchant_idx = prediction
 
 
 def top_k_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every usable example's five likeliest next merchants, with names and probabilities."""
+    """Every usable example's five likeliest next merchants, with names and probabilities.
+
+    Probabilities are over all merchants, so the five add up to less than 1. Users often return, so
+    merchants that they have been to stay in the running.
+    """
     return predict.likeliest_merchants(
         accepted_examples(JOINED_FEATURES.load(spark, data_dir)),
         _best(spark, data_dir),
@@ -142,7 +163,11 @@ LEFT JOIN merchants USING (merchant_id)
 
 
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every checkpoint's test loss and accuracy, which are also written as JSON."""
+    """Every checkpoint's test loss and accuracy, which are also written as JSON.
+
+    One row per checkpoint. ``loss`` and ``accuracy`` average batches just as validation does, and
+    so can be compared with it. The ``row_`` metrics average all known examples.
+    """
     results = evaluate.evaluate_model(
         spark,
         EXAMPLE_SHARDS.path_in(data_dir),
@@ -175,7 +200,11 @@ GROUP BY checkpoint_name, loss, accuracy
 
 
 def compare_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the best and the last checkpoint differ in each split, to choose between them."""
+    """Where the best and the last checkpoint differ in each split, to choose between them.
+
+    Two similar accuracies can hide many differing predictions. The examples that only one of the
+    two gets right show whether a difference is more than noise.
+    """
     pair = read_checkpoints(spark, MODEL_WEIGHTS.path_in(data_dir), BEST, LAST)
     return evaluate.compare_checkpoints(first_copies(EXAMPLE_SHARDS.load(spark, data_dir)), pair)
 
@@ -193,7 +222,11 @@ WHERE b.checkpoint_name = 'best' AND l.checkpoint_name = 'last' GROUP BY split
 
 
 def class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best model's test results by merchant, which show how the long tail fares."""
+    """The best model's test results by merchant, which show how the long tail fares.
+
+    One row for every merchant of the dictionary, also those never labelled or predicted. A recall,
+    precision or loss over no rows is null.
+    """
     rows = one_pass(EXAMPLE_SHARDS.load(spark, data_dir), TEST)
     predictions = Scorer(_best(spark, data_dir)).predict(spread(rows), ["label"])
     outcomes = metrics.outcomes_of_predictions(predictions)
@@ -216,7 +249,11 @@ FROM merchant_index LEFT JOIN labelled USING (merchant_idx) LEFT JOIN predicted
 
 
 def approx_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every checkpoint's loss within 0.15 and accuracy within 0.025, from a sample."""
+    """Every checkpoint's loss within 0.15 and accuracy within 0.025, from a sample.
+
+    The sample follows from the examples' ids, so every run gives the same estimates. ``n_known`` is
+    exact, and a small table is scored whole.
+    """
     joined = JOINED_FEATURES.load(spark, data_dir)
     checkpoints, n_rows = together(
         spark, lambda: read_checkpoints(spark, MODEL_WEIGHTS.path_in(data_dir)), joined.count

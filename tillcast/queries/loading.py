@@ -18,7 +18,11 @@ BATCH_SIZE, READERS = Params().batch_size, Params().num_workers
 def read_shards(
     spark: SparkSession, data_dir: str, start: int = 0, end: int | None = None
 ) -> DataFrame:
-    """A range of each pass's files, by default all, as one numbered sequence of examples."""
+    """A range of each pass's files, by default all, as one numbered sequence of examples.
+
+    ``start`` and ``end`` are places in the pass's list of files, so gaps in the file numbers do not
+    matter. ``position`` counts from 0 through the chosen files.
+    """
     chained = batching.chain_files(EXAMPLE_SHARDS.load(spark, data_dir), start, end)
     return chained.select(*PASS_KEY, "position", "file_no", "row_no", "idx", "label")
 
@@ -32,7 +36,11 @@ FROM example_shards
 
 
 def assign_readers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which reader gets each file, and how evenly that loads the readers."""
+    """Which reader gets each file, and how evenly that loads the readers.
+
+    Files go out in runs of equal length, so the last readers may get few or none: six files keep
+    only three of four readers busy.
+    """
     return batching.assign_readers(EXAMPLE_SHARDS.load(spark, data_dir), READERS)
 
 
@@ -45,7 +53,11 @@ FROM placed GROUP BY split, epoch, file_no, reader
 
 
 def pad_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every merchant set at the model's fixed length, and how much of it that cuts off."""
+    """Every merchant set at the model's fixed length, and how much of it that cuts off.
+
+    The five latest merchants are kept, and the "other" class fills the set up to ten. Entries that
+    are null or out of range become "other" too.
+    """
     padded = encoding.pad_sets(JOINED_FEATURES.load(spark, data_dir), class_count(spark, data_dir))
     return padded.select("idx", "padded_set", "n_kept", "n_dropped")
 
@@ -58,7 +70,11 @@ FROM (SELECT *, coalesce(len(merchant_set), 0) AS length, {sql.V} AS v FROM join
 
 
 def encode_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every prepared row as a typed record of fixed shape, without nulls."""
+    """Every prepared row as a typed record of fixed shape, without nulls.
+
+    Codes that the training vocabulary has no room for go to its unknown bucket, and unusable labels
+    and set entries to the "other" class. Numbers become 32-bit floats.
+    """
     examples = EXAMPLE_SHARDS.load(spark, data_dir)
     sizes = category_sizes(one_pass(examples))
     encoded = encoding.encode_examples(examples, sizes, class_count(spark, data_dir))
@@ -78,7 +94,11 @@ FROM (SELECT *, {sql.V} AS v, {_KNOWN_CODES} FROM example_shards)
 
 
 def collate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every prepared row's reader, batch, step and slot."""
+    """Every prepared row's reader, batch, step and slot.
+
+    ``batch`` counts within a reader, and ``step`` across the readers as they take turns. No row is
+    lost, so each reader's last batch may be short.
+    """
     stepped = batching.assign_steps(EXAMPLE_SHARDS.load(spark, data_dir), BATCH_SIZE, READERS)
     return stepped.select(*ROW_KEY, "idx", "reader", "batch", "step", "slot")
 
@@ -90,7 +110,11 @@ SELECT split, epoch, file_no, row_no, idx, reader, batch, step, slot FROM steppe
 
 
 def limit_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each reader's rows a pass uses before its step budget runs out."""
+    """How many of each reader's rows a pass uses before its step budget runs out.
+
+    The budget is the pass's rows divided by the batch size. A short batch uses up a whole step, so
+    a few more rows can go unseen than the remainder of that division.
+    """
     return batching.step_budget(EXAMPLE_SHARDS.load(spark, data_dir), BATCH_SIZE, READERS)
 
 
@@ -104,7 +128,11 @@ FROM stepped GROUP BY split, epoch, reader, n_steps
 
 
 def load_training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every epoch's padded mini-batches, numbered in the order of consumption."""
+    """Every epoch's padded mini-batches, numbered in the order of consumption.
+
+    One row per step within the budget, with one array per field that holds the batch's rows in
+    order. It is an error if there are no training files.
+    """
     examples, n_classes = EXAMPLE_SHARDS.load(spark, data_dir), class_count(spark, data_dir)
     return encoding.training_batches(examples, n_classes, BATCH_SIZE, READERS).drop("split")
 

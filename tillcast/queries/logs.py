@@ -1,4 +1,8 @@
-"""What the step logs of training runs say."""
+"""What the step logs of training runs say.
+
+A restarted run logs steps again, so only the latest record of each step counts. Metrics that are
+NaN or infinite are treated as missing.
+"""
 
 from __future__ import annotations
 
@@ -17,7 +21,11 @@ SUMMARY_STEPS = Params().save_summary_steps
 
 
 def running_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running mean of the training loss, which starts anew in each epoch."""
+    """The running mean of the training loss, which starts anew in each epoch.
+
+    One row per logged training step. A step without a usable loss keeps the mean as it was, and
+    ``n_steps`` says how many losses are in it.
+    """
     records = step_logs.current_records(STEP_LOGS.load(spark, data_dir), TRAIN)
     running = step_logs.with_running_metrics(records, SUMMARY_STEPS)
     return running.select(*EPOCH_KEY, "step", "loss", "running_loss", "n_steps")
@@ -32,7 +40,11 @@ FROM records WHERE phase = 'train' WINDOW so_far AS (PARTITION BY run_id, epoch
 
 
 def sampled_step_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each training epoch's mean loss and accuracy over its summary steps."""
+    """Each training epoch's mean loss and accuracy over its summary steps.
+
+    These are every 100th step from 0, the only ones at which a trainer pays for computing metrics.
+    ``n_sampled`` shows when some of them were lost.
+    """
     return step_logs.summarized_epochs(STEP_LOGS.load(spark, data_dir), SUMMARY_STEPS)
 
 
@@ -46,7 +58,11 @@ GROUP BY run_id, epoch
 
 
 def best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The epochs at which each run reached a new best validation accuracy, and the one it keeps."""
+    """The epochs at which each run reached a new best validation accuracy, and the one it keeps.
+
+    An epoch that equals the best so far replaces it, so ``is_kept`` marks the latest of tied
+    epochs. An epoch without an accuracy is never the best.
+    """
     epochs = step_logs.validated_epochs(STEP_LOGS.load(spark, data_dir))
     return step_logs.flag_best_epochs(epochs.select(*EPOCH_KEY, "accuracy"))
 
@@ -66,7 +82,11 @@ FROM validated v
 
 
 def write_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each run's best and last validation accuracy as JSON, and read them back."""
+    """Write each run's best and last validation accuracy as JSON, and read them back.
+
+    One row per run and ``slot``. A run whose accuracies are all missing has a last slot but no
+    best.
+    """
     epochs = step_logs.validated_epochs(STEP_LOGS.load(spark, data_dir))
     path = new_folder(spark, "run-metrics")
     write_run_metrics(step_logs.run_summaries(epochs), path)
@@ -81,7 +101,11 @@ UNION ALL SELECT run_id, 'last', epoch, accuracy FROM last_epochs
 
 
 def metric_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the six tagged series of every run as one long table."""
+    """Write the six tagged series of every run as one long table.
+
+    Batch loss, running loss and the latest sampled accuracy have a value per training step. The
+    epoch's training accuracy and its validation loss and accuracy are logged under step -1.
+    """
     series = step_logs.metric_log(STEP_LOGS.load(spark, data_dir), SUMMARY_STEPS)
     return replace_table(series, new_folder(spark, "metric-log"))
 

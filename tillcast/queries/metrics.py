@@ -1,4 +1,8 @@
-"""Predictions, loss and accuracy from raw class scores."""
+"""Predictions, loss and accuracy from raw class scores.
+
+A label is *known* if it is one of the scored classes. The metrics leave out rows with a score that
+is NaN or infinite.
+"""
 
 from __future__ import annotations
 
@@ -18,7 +22,10 @@ def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw scores as log-probabilities, without overflow."""
+    """Raw scores as log-probabilities, without overflow.
+
+    One row per scored example. ``logp`` is null if any of its scores is NaN or infinite.
+    """
     normalized = metrics.normalize_scores(BATCH_SCORES.load(spark, data_dir))
     return normalized.select(*EPOCH_KEY, "idx", "logp")
 
@@ -38,7 +45,11 @@ USING (run_id, epoch, idx)
 
 
 def predict_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scored example's top class, and whether it is the label."""
+    """Each scored example's top class, and whether it is the label.
+
+    The lowest class wins a tie. ``is_correct`` is null for an unknown label, and rows with a score
+    that is not finite are left out.
+    """
     return _outcomes(spark, data_dir).select(*EPOCH_KEY, "idx", "label", "prediction", "is_correct")
 
 
@@ -49,7 +60,11 @@ SELECT run_id, epoch, idx, label, prediction, hit = 1 AS is_correct FROM outcome
 
 
 def masked_nll(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each validation pass's mean loss over the known labels."""
+    """Each validation pass's mean loss over the known labels.
+
+    An example's loss is the negative log-probability of its label. A model cannot be blamed for a
+    merchant that it has no class for, so such rows count in ``n_rows`` only.
+    """
     passes = metrics.masked_metrics(_outcomes(spark, data_dir), EPOCH_KEY)
     return passes.select(*EPOCH_KEY, "n_rows", "n_known", "loss")
 
@@ -62,7 +77,11 @@ FROM outcomes GROUP BY run_id, epoch
 
 
 def weighted_nll(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each validation pass's loss under the class weights of the training merchant sets."""
+    """Each validation pass's loss under the class weights of the training merchant sets.
+
+    The weighted sum is divided by the number of known rows, as in training. It is not a weighted
+    mean, but ``weight_sum`` allows it to be turned into one.
+    """
     weights = Dataset(EXAMPLE_SHARDS.load(spark, data_dir)).class_weights
     weighted = attach_weights(_outcomes(spark, data_dir).drop("scores"), weights, F.col("is_known"))
     return metrics.weighted_loss(weighted, EPOCH_KEY)
@@ -78,7 +97,10 @@ FROM outcomes LEFT JOIN class_weights ON item_id = label GROUP BY run_id, epoch
 
 
 def masked_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each validation pass's top-1 accuracy over the known labels."""
+    """Each validation pass's top-1 accuracy over the known labels.
+
+    It is null, and not 0, for a pass without any known label.
+    """
     passes = metrics.masked_metrics(_outcomes(spark, data_dir), EPOCH_KEY)
     return passes.select(*EPOCH_KEY, "n_known", "n_correct", "accuracy")
 
@@ -92,7 +114,10 @@ FROM outcomes GROUP BY run_id, epoch
 
 
 def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loss and accuracy of every batch."""
+    """Loss and accuracy of every batch.
+
+    One row per run, epoch and step. Both metrics are null for a batch without a known label.
+    """
     batches = metrics.masked_metrics(_outcomes(spark, data_dir), [*EPOCH_KEY, "step"])
     return batches.drop("n_correct")
 
@@ -106,7 +131,11 @@ FROM outcomes GROUP BY run_id, epoch, step
 
 
 def epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pass's mean over batches next to its mean over rows, which uneven batches set apart."""
+    """Each pass's mean over batches next to its mean over rows, which uneven batches set apart.
+
+    ``loss`` and ``accuracy`` are what a trainer logs, where a batch with one known label counts as
+    much as a full one. ``row_loss`` and ``row_accuracy`` weigh all examples alike.
+    """
     return metrics.pass_metrics(_outcomes(spark, data_dir), EPOCH_KEY).drop("n_rows", "n_known")
 
 
@@ -126,7 +155,11 @@ SELECT * FROM (
 
 
 def custom_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registered metrics of every pass, with their arguments bound from parameters."""
+    """The registered metrics of every pass, with their arguments bound from parameters.
+
+    One row per run, epoch and metric: ``accuracy``, ``loss``, and ``top_k_accuracy`` with k = 5.
+    See ``MetricRegistry`` for adding more.
+    """
     aggregates = metrics.MetricRegistry.standard().bind({"k": 5})
     return metrics.named_metrics(_outcomes(spark, data_dir), EPOCH_KEY, aggregates)
 

@@ -30,7 +30,11 @@ from tillcast.sources.tables import EXAMPLE_SHARDS, JOINED_FEATURES, MERCHANT_IN
 
 
 def scan_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null and unusable values per declared column, to judge an extract before preparing it."""
+    """Null and unusable values per declared column, to judge an extract before preparing it.
+
+    One row per column, even for an empty table. Unusable are numbers that are not finite, negative
+    codes, and labels or set entries outside the dictionary and its "other" class.
+    """
     return profile_columns(JOINED_FEATURES.load(spark, data_dir), class_count(spark, data_dir))
 
 
@@ -52,7 +56,11 @@ FROM (SELECT *, {sql.V} AS v FROM joined_features)
 
 
 def assemble_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each example's 13 numbers as one array, or the names of the columns that lack one."""
+    """Each example's 13 numbers as one array, or the names of the columns that lack one.
+
+    A sparse vector that stores nothing means 0. A null vector, NaN or infinity makes the whole
+    array null, since the model cannot take such a row.
+    """
     assembled = assembly.assemble_numeric(JOINED_FEATURES.load(spark, data_dir))
     return assembled.select("idx", "numeric_features", "missing_columns")
 
@@ -65,7 +73,11 @@ FROM (SELECT idx, {sql.NUMBERS} AS numbers FROM joined_features)
 
 
 def vectors_to_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every dense or sparse vector as a plain array, for readers that know nothing of Spark ML."""
+    """Every dense or sparse vector as a plain array, for readers that know nothing of Spark ML.
+
+    One row per example. The zeros that a sparse vector leaves out are filled in, and nulls stay
+    null.
+    """
     converted = assembly.vectors_to_arrays(JOINED_FEATURES.load(spark, data_dir))
     return converted.select("idx", *VECTOR_COLUMNS)
 
@@ -81,40 +93,62 @@ VECTORS_TO_ARRAYS_SQL = f"SELECT idx, {_PLAIN_ARRAYS} FROM joined_features"
 
 
 def split_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable 70/15/15 split of all examples."""
+    """A repeatable 70/15/15 split of all examples.
+
+    The split follows from a hash of ``idx``. An example therefore never moves from training into a
+    held-out split when the table is rebuilt or grows.
+    """
     return assign_splits(JOINED_FEATURES.load(spark, data_dir)).select("idx", "label", "split")
 
 
 def shuffle_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every example's place in the first epoch's shuffled order, without writing a copy."""
+    """Every example's place in the first epoch's shuffled order, without writing a copy.
+
+    It is the order in which ``write_epoch_shards`` stores epoch 0.
+    """
     rows = JOINED_FEATURES.load(spark, data_dir).select("idx", F.lit(TRAIN).alias("split"))
     layout = SplitLayout.for_size(spark, rows.count(), SPLIT_SHARDS[TRAIN])
     return lay_out(rows, {TRAIN: layout}).select("idx", "shard", "file_no", "row_no")
 
 
 def write_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the whole table as a held-out split, ordered by id in each file, and read it back."""
+    """Store the whole table as a held-out split, ordered by id in each file, and read it back.
+
+    Evaluation needs no random order, only an even spread over the shards. One row per example.
+    """
     rows, path = JOINED_FEATURES.load(spark, data_dir), new_folder(spark, "split")
     stored = prepare.write_split(rows, path, TEST, SPLIT_SHARDS[TEST], shuffled=False)
     return stored.select("idx", "label", "shard", "file_no", "row_no")
 
 
 def write_epoch_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a differently shuffled copy of the table per epoch, and read back each row's place."""
+    """Store a differently shuffled copy of the table per epoch, and read back each row's place.
+
+    A trainer can then read its files front to back and still see a fresh order in every epoch. One
+    row per epoch and example; ``position`` counts from 0 within the shard.
+    """
     rows, path = JOINED_FEATURES.load(spark, data_dir), new_folder(spark, "epochs")
     stored = prepare.write_split(rows, path, TRAIN, SPLIT_SHARDS[TRAIN], Params().num_epochs)
     return with_shard_positions(stored).select("epoch", "idx", "label", "shard", "position")
 
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store prepared rows in their own files, and save the list that readers must open."""
+    """Store prepared rows in their own files, and save the list that readers must open.
+
+    One row per data file, with its row count and its ``position`` among the files of its pass. The
+    list comes from reading the output, so it cannot name a file that was not written.
+    """
     folder = new_folder(spark, "shards")
     stored = copy_shards(EXAMPLE_SHARDS.load(spark, data_dir), f"{folder}/examples")
     return replace_table(list_shards(stored), f"{folder}/manifest")
 
 
 def dataset_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the metadata of prepared rows, reload it, and list it as ``section, name, value``."""
+    """Save the metadata of prepared rows, reload it, and list it as ``section, name, value``.
+
+    The sections are ``param``, ``vocab_size``, ``file_count`` and ``class_weight``. With them,
+    training can size its model and plan its passes without scanning the data again.
+    """
     folder, examples = new_folder(spark, "metadata"), EXAMPLE_SHARDS.load(spark, data_dir)
     save_metadata(examples, class_count(spark, data_dir), Params(), Network(), folder)
     metadata = load_metadata(spark, folder)
@@ -166,7 +200,11 @@ FROM example_shards GROUP BY split, epoch
 
 
 def audit_epoch_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether every epoch holds the same examples once, and no example is in two splits."""
+    """Whether every epoch holds the same examples once, and no example is in two splits.
+
+    One row per pass. ``n_missing`` counts examples that only other epochs of the split have, and
+    ``n_leaked`` those that another split has too, which would flatter the held-out metrics.
+    """
     return audit_passes(EXAMPLE_SHARDS.load(spark, data_dir))
 
 
@@ -182,7 +220,11 @@ FROM example_shards JOIN splits USING (split) JOIN homes USING (idx) GROUP BY sp
 
 
 def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepare the joined table, and read back each example with the places of its copies."""
+    """Prepare the joined table, and read back each example with the places of its copies.
+
+    One row per usable example. ``shards`` and ``positions`` have an entry per epoch: three for a
+    training example, and one for a held-out one.
+    """
     dataset = prepare.prepare_dataset(
         spark,
         JOINED_FEATURES.path_in(data_dir),

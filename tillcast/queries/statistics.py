@@ -22,7 +22,11 @@ def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of each split, and the steps that one pass over it takes."""
+    """The rows of each split, and the steps that one pass over it takes.
+
+    Always three rows. Later epochs are copies and are not counted, and a last short batch is no
+    step.
+    """
     return splits.split_sizes(EXAMPLE_SHARDS.load(spark, data_dir), Params().batch_size)
 
 
@@ -35,7 +39,11 @@ LEFT JOIN (SELECT * FROM example_shards WHERE epoch = 0) USING (split) GROUP BY
 
 
 def vocab_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of each embedding table, and whether the training codes fit into it."""
+    """The size of each embedding table, and whether the training codes fit into it.
+
+    A table has a row per distinct training code and one for unknown codes. If the codes have gaps,
+    ``fits`` is false: the highest of them would silently be treated as unknown.
+    """
     train = _training_rows(spark, data_dir)
     return vocabulary.vocabulary_report(train, class_count(spark, data_dir))
 
@@ -55,7 +63,11 @@ UNION ALL {_CODE_REPORTS}
 
 
 def feature_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature's place, width and number of weights in the model's input."""
+    """Each feature's place, width and number of weights in the model's input.
+
+    Category vectors come first, then the pooled merchant set, then the plain numbers. The offsets
+    tell which columns of the first layer belong to which feature.
+    """
     return vocabulary.feature_layout(_training_rows(spark, data_dir), class_count(spark, data_dir))
 
 
@@ -75,7 +87,11 @@ FROM ({_CODE_LAYOUT}
 
 
 def unknown_bucket_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each split the training vocabularies do not know, feature by feature."""
+    """How much of each split the training vocabularies do not know, feature by feature.
+
+    The model cannot tell unknown values apart, so a high rate means a feature is being wasted. For
+    ``merchant_set`` every entry counts, and for the others every row.
+    """
     examples = EXAMPLE_SHARDS.load(spark, data_dir)
     return vocabulary.unknown_rates(examples, class_count(spark, data_dir))
 
@@ -100,7 +116,11 @@ FROM tallies GROUP BY split, feature
 
 
 def item_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each merchant occurs in the examples' whole merchant sets."""
+    """How often each merchant occurs in the examples' whole merchant sets.
+
+    Repeats within a set count each time. Every row also carries the ``total`` of all counts and the
+    number of distinct merchants, from which shares and class weights follow.
+    """
     counts = item_counts(JOINED_FEATURES.load(spark, data_dir))
     return with_totals(counts).select("item_id", "n", "total", "n_items")
 
@@ -113,7 +133,11 @@ WHERE item_id IS NOT NULL GROUP BY item_id
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weights that give each known training *label* the same total, to set against the sets'."""
+    """Weights that give each known training *label* the same total, to set against the sets'.
+
+    Training takes its class weights from the merchant sets. Where they differ much from these, a
+    weighted loss will not balance the labels.
+    """
     known = is_known(F.col("label"), class_count(spark, data_dir))
     counts = item_counts(_training_rows(spark, data_dir).where(known), "label")
     return class_weights(counts).select("item_id", "n", "weight")
@@ -127,7 +151,11 @@ FROM {sql.TRAINING_ROWS} WHERE label >= 0 AND label < {sql.V} GROUP BY label
 
 
 def normalized_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Balanced weights from the training merchant sets, and the same scaled to 0..1."""
+    """Balanced weights from the training merchant sets, and the same scaled to 0..1.
+
+    A merchant's weight is inversely proportional to its count. Scaling gives the commonest 0 and
+    the rarest 1, so that no rare merchant can blow up a gradient.
+    """
     return class_weights(item_counts(_training_rows(spark, data_dir)))
 
 
@@ -135,7 +163,10 @@ NORMALIZED_CLASS_WEIGHTS_SQL = f"WITH {sql.CLASS_WEIGHTS} SELECT * FROM class_we
 
 
 def attach_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every prepared row with the loss weight of its label."""
+    """Every prepared row with the loss weight of its label.
+
+    An unknown label weighs 0. A known one that occurs in no training set weighs 1, like the rarest.
+    """
     dataset = Dataset(EXAMPLE_SHARDS.load(spark, data_dir))
     known = is_known(F.col("label"), class_count(spark, data_dir))
     weighted = attach_weights(dataset.examples, dataset.class_weights, known)
@@ -152,7 +183,10 @@ FROM example_shards LEFT JOIN class_weights ON item_id = label
 
 
 def mask_unknown_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which examples count towards loss and accuracy, and how many they are."""
+    """Which examples count towards loss and accuracy, and how many they are.
+
+    A label counts if it names a merchant of the dictionary. ``is_known`` is never null.
+    """
     labels = JOINED_FEATURES.load(spark, data_dir).select("idx", "label")
     return mask_labels(labels, class_count(spark, data_dir))
 
@@ -165,7 +199,11 @@ FROM (SELECT idx, label, coalesce(label >= 0 AND label < {sql.V}, false) AS is_k
 
 
 def approx_vocab_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many distinct values the raw columns have, to budget embedding tables."""
+    """About how many distinct values the raw columns have, to budget embedding tables.
+
+    One row per column, from a single scan. ``estimate`` is exact up to some 30,000 values and then
+    about half a percent off. ``n_values``, the number of non-null rows, is always exact.
+    """
     features = {
         **{name: F.col(name) for name in ("user_id", "merchant_id", "product_type", "email")},
         **{name: F.col("billing_address")[name] for name in ("city", "region")},
@@ -174,5 +212,9 @@ def approx_vocab_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merchants with at least a thousandth of the raw log, with approximate counts."""
+    """The merchants with at least a thousandth of the raw log, with approximate counts.
+
+    None of them is missed, and none with half that share is listed. A count is off by less than
+    1/4000 of ``total``. Repeated rows count each time.
+    """
     return frequent_values(APPLICATIONS.load(spark, data_dir), "merchant_id", one_in=1000)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tillcast.columns import SET_COLUMN, VALIDATION
 from tillcast.model.checkpoint import Checkpoint
 from tillcast.model.gradients import FullBatch
+from tillcast.model.replica import EXAMPLE_KEYS
 from tillcast.model.scoring import Scorer
 from tillcast.model.spec import Network, SetFeature, stacked_layers
-from tillcast.model.training import EXAMPLE_KEYS
 from tillcast.operators.metrics import MetricRegistry
 from tillcast.operators.splits import one_pass
 from tillcast.parallel import spread, together
@@ -56,13 +56,21 @@ def _train_afresh(
 
 
 def batch_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The derivative of the training loss by every weight of the last checkpoint."""
+    """The derivative of the training loss by every weight of the last checkpoint.
+
+    One row per matrix row, in double precision and without dropout. Rows that no known example uses
+    have a gradient of zeros, which shows the parts of a model that the data cannot train.
+    """
     checkpoint, rows = _last(spark, data_dir), one_pass(EXAMPLE_SHARDS.load(spark, data_dir))
     return FullBatch(rows, checkpoint.network).gradients(checkpoint)
 
 
 def finetune_full_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Losses and distance moved over five exact updates of the last checkpoint."""
+    """Losses and distance moved over five exact updates of the last checkpoint.
+
+    Each update follows the gradient over the whole training split, so there is no randomness and
+    the result is the same on any cluster. Row 0 describes the start.
+    """
     dataset, start = Dataset(EXAMPLE_SHARDS.load(spark, data_dir)), _last(spark, data_dir)
     trace = finetune.finetune_full_batch(dataset, start, new_folder(spark, "model"), n_updates=5)
     schema = "update_no int, train_loss double, validation_loss double, distance double"
@@ -70,7 +78,11 @@ def finetune_full_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def finetune_class_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each training row's weight, and its loss before and after a class-weighted pass."""
+    """Each training row's weight, and its loss before and after a class-weighted pass.
+
+    The two losses are unweighted and without dropout. Set against the weight, they show what the
+    rare merchants gained and the common ones paid.
+    """
     dataset, start = Dataset(EXAMPLE_SHARDS.load(spark, data_dir)), _last(spark, data_dir)
     params, model_dir = Params(class_weighted=True), new_folder(spark, "model")
     before, tuned = together(
@@ -87,19 +99,31 @@ def finetune_class_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a new model for one pass. Returns the step and the loss at which each row was met."""
+    """Train a new model for one pass. Returns the step and the loss at which each row was met.
+
+    A row's loss is taken just before the model learns from it, with dropout on. Plotted by step,
+    these losses are the learning curve.
+    """
     folder = _train_afresh(spark, data_dir, new_folder(spark, "model"), Params(num_epochs=1))
     return run_logs.training_losses(folder).select(*EXAMPLE_KEYS, "step", "loss")
 
 
 def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a new model on every epoch. Returns each epoch's validation predictions."""
+    """Train a new model on every epoch. Returns each epoch's validation predictions.
+
+    One row per epoch and validation example. ``is_best`` marks the epochs that replaced the best
+    checkpoint.
+    """
     folder = _train_afresh(spark, data_dir, new_folder(spark, "model"), EVERY_EPOCH)
     return run_logs.validation_history(folder)
 
 
 def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Finish the saved run. Returns the validation split's scores before and after."""
+    """Finish the saved run. Returns the validation split's scores before and after.
+
+    Training goes on from the last checkpoint, with its optimiser state, through the epochs that it
+    has not seen. The saved best checkpoint stays until an epoch matches its accuracy.
+    """
     data_path, saved_run = EXAMPLE_SHARDS.path_in(data_dir), MODEL_WEIGHTS.path_in(data_dir)
     model_dir = new_folder(spark, "model")
 
@@ -121,7 +145,11 @@ def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_pooling_modes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a model per pooling mode. Returns their validation predictions, and the winner."""
+    """Train a model per pooling mode. Returns their validation predictions, and the winner.
+
+    The three runs share data, seed and starting weights. The mode that ends with the most
+    validation rows right is chosen; sum wins a tie, and then mean.
+    """
     paths = EXAMPLE_SHARDS.path_in(data_dir), MERCHANT_INDEX.path_in(data_dir)
     dataset = open_dataset(spark, *paths)
     chosen, folders = train.compare_pooling(dataset, new_folder(spark, "pooling"), EVERY_EPOCH)
@@ -135,7 +163,11 @@ def compare_pooling_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_configured_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train what a model folder's JSON files describe. Returns each epoch's validation metrics."""
+    """Train what a model folder's JSON files describe. Returns each epoch's validation metrics.
+
+    The files written here describe ``DEEPER_NETWORK``, with two hidden layers and two set features.
+    The training job is given only the folder.
+    """
     folder = ModelFolder(spark, new_folder(spark, "model"))
     folder.write_params(EVERY_EPOCH)
     folder.write_network(DEEPER_NETWORK)
@@ -155,13 +187,21 @@ def fit_configured_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepare, train and test in one go. Returns the best model's prediction for every example."""
+    """Prepare, train and test in one go. Returns the best model's prediction for every example.
+
+    Each stage reads only what the one before it wrote. Only the rows whose ``split`` is test say
+    how the model does on new users.
+    """
     paths = JOINED_FEATURES.path_in(data_dir), MERCHANT_INDEX.path_in(data_dir)
     predictions = end_to_end.prepare_train_evaluate(spark, *paths, new_folder(spark, "run"))
     return predictions.select("idx", "label", "split", "prediction", "label_logp")
 
 
 def next_merchant_from_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From the raw log to a trained model. Returns each user's true and predicted next merchant."""
+    """From the raw log to a trained model. Returns each user's true and predicted next merchant.
+
+    Users without a history, or with a missing number, get no prediction. ``label_logp`` is null
+    where the true merchant is outside the dictionary.
+    """
     paths = (table.path_in(data_dir) for table in (APPLICATIONS, APPLICANTS, MERCHANTS))
     return end_to_end.next_merchant_from_applications(spark, *paths, new_folder(spark, "run"))

@@ -7,7 +7,7 @@ import math
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 from urllib.parse import unquote
@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# The usual size of a Parquet row group, the least that a task can read.
-ROW_GROUP_BYTES = 128 << 20
+# Spark does not cut a file into pieces smaller than this.
+LEAST_SPLIT_BYTES = 4 << 20
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -29,8 +29,9 @@ def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
 def _resolve_document(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Local documents go without Hadoop's checksum files, so that they can be edited by hand."""
     file_system, hadoop_path = _resolve(spark, path)
-    is_local = file_system.getUri().getScheme() == "file"
-    return file_system.getRawFileSystem() if is_local else file_system, hadoop_path
+    if file_system.getUri().getScheme() == "file" and "getRawFileSystem" in dir(file_system):
+        file_system = file_system.getRawFileSystem()
+    return file_system, hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -43,14 +44,25 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
-def has_row_groups(rows: DataFrame, count: int) -> bool:
-    """Whether the files behind ``rows`` are many or large enough for ``count`` reading tasks."""
-    paths = rows._jdf.inputFiles()  # Unlike ``rows.inputFiles()``, this fetches no name unasked.
-    if len(paths) >= count:
-        return True
-    files = (_resolve(rows.sparkSession, unquote(path)) for path in paths)
-    sizes = (file_system.getFileStatus(path).getLen() for file_system, path in files)
-    return sum(math.ceil(size / ROW_GROUP_BYTES) for size in sizes) >= count
+def input_files(rows: DataFrame) -> Sequence[str]:
+    """Like ``rows.inputFiles()``, but its length costs no call to the JVM for every name."""
+    return rows._jdf.inputFiles()
+
+
+def _reading_tasks(spark: SparkSession, uri: str) -> int:
+    """Among how many tasks a file can be divided. A Parquet row group is always read whole."""
+    file_system, path = _resolve(spark, unquote(uri))
+    splits = math.ceil(file_system.getFileStatus(path).getLen() / LEAST_SPLIT_BYTES)
+    if splits <= 1 or not uri.endswith(".parquet"):
+        return splits
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    return min(splits, reader.readFooter(file_system.getConf(), path).getBlocks().size())
+
+
+def is_read_in_parallel(rows: DataFrame, tasks: int) -> bool:
+    """Whether the files behind ``rows`` can give work to at least that many tasks."""
+    uris = input_files(rows)
+    return len(uris) >= tasks or sum(_reading_tasks(rows.sparkSession, u) for u in uris) >= tasks
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -100,9 +112,9 @@ def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, name: str, *partition_by: str) -> DataFrame:
+def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute ``rows`` once, into shared storage, where the loss of an executor cannot undo it."""
-    return replace_table(rows, f"{_scratch_folder(rows.sparkSession, name)}/rows", *partition_by)
+    return replace_table(rows, f"{_scratch_folder(rows.sparkSession, name)}/rows")
 
 
 def small_table(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:
