@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import pkgutil
 
 import pytest
 
@@ -83,6 +84,18 @@ def test_a_trained_model_can_be_tuned(spark, run_dir, tmp_path, job):
     assert after.updates_done > before.updates_done
 
 
+@pytest.mark.parametrize("name", ["statistics.split_sizes", "features.minmax_scale"])
+def test_a_report_replaces_its_earlier_output(spark, odd_dir, tmp_path, name):
+    module, function = name.split(".")
+    run("report", name, odd_dir, tmp_path)
+    first_files = set(tmp_path.glob("**/*.parquet"))
+    run("report", name, odd_dir, tmp_path)
+    assert not any(path.exists() for path in first_files)
+    statement = pkgutil.resolve_name(f"tillcast.queries.{module}.{function.upper()}_SQL")
+    result = spark.read.parquet(str(tmp_path / function / "result"))
+    assert_same_rows(result, run_sql(statement, odd_dir))
+
+
 def test_merchant_sets_are_merged(spark, odd_dir, tmp_path):
     inputs = tables.APPLICATIONS.path_in(odd_dir), tables.MERCHANT_INDEX.path_in(odd_dir)
     run("merge-sets", *inputs, tmp_path, 0)

@@ -17,6 +17,7 @@ from tillcast.queries import features, streams
 from tillcast.sources import keyed_table, tables
 from tillcast.sources.model_folder import load_checkpoint
 from tillcast.streaming import aggregates, best_epochs, examples
+from tillcast.streaming.copies import combine_copies
 from tillcast.streaming.runner import STATE_ON_DISK
 
 
@@ -104,6 +105,15 @@ def test_a_step_logged_again_can_lower_the_best_epoch(spark, odd_dir, tmp_path):
     assert sorted(runs.collect()) == [(1, 0, 0.5, 1, 0.25, 1), (2, 0, 0.1, 0, 0.1, 0)]
 
 
+def test_copies_are_combined_and_no_other_row_is_lost(spark):
+    rows = spark.range(9000, numPartitions=3).selectExpr(
+        "if(id % 3 = 0, NULL, id) AS id", "if(id % 3 = 0, double('NaN'), id % 7) AS value"
+    )
+    combined = combine_copies(rows)
+    assert combined.where("id IS NULL").count() == 3
+    assert_same_rows(combined.distinct(), rows.distinct())
+
+
 def test_scoring_neither_loses_nor_repeats_rows(spark, odd_dir, tmp_path):
     inbox = Inbox(spark, tables.EXAMPLE_SHARDS, odd_dir, tmp_path)
     checkpoint = load_checkpoint(spark, tables.MODEL_WEIGHTS.path_in(odd_dir), "best")

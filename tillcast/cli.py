@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import pkgutil
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -23,7 +24,7 @@ from tillcast.session import session_builder
 from tillcast.sources import tables
 from tillcast.sources.checkpoints import BEST, LAST, write_checkpoints
 from tillcast.sources.model_folder import load_checkpoint, load_checkpoints
-from tillcast.sources.storage import read_json
+from tillcast.sources.storage import read_json, replace_table
 from tillcast.streaming import aggregates, best_epochs, examples
 
 # Each streaming job with the kind of files that it follows.
@@ -99,6 +100,14 @@ def _stream_scores(
     examples.score_examples(rows, checkpoint, output_dir, interval).awaitTermination()
 
 
+def _report(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> None:
+    """Run a ready-made report, and write its result to ``<function>/result``."""
+    report = pkgutil.resolve_name(f"tillcast.queries.{name}")
+    folder = f"{output_dir}/{report.__name__}"
+    options = {"output_dir": folder} if "output_dir" in inspect.signature(report).parameters else {}
+    replace_table(report(spark, data_dir, **options), f"{folder}/result")
+
+
 JOBS = {
     "features": build_feature_table,
     "prepare": prepare_dataset,
@@ -114,6 +123,7 @@ JOBS = {
     "merge-sets": _merge_sets,
     "stream": _stream,
     "stream-scores": _stream_scores,
+    "report": _report,
 }
 
 # The parameters of those functions that the command line offers.
@@ -129,6 +139,8 @@ ARGUMENTS = {
     "inbox_dir": {"help": "the folder in which files arrive"},
     "output_dir": {"help": "the folder for the results"},
     "table_dir": {"help": "the stored table, which the first delivery creates"},
+    "data_dir": {"help": "a folder that holds the input tables under their usual names"},
+    "name": {"help": "a function of tillcast.queries, such as preparation.audit_epoch_shards"},
     "kind": {"choices": STREAMS},
     "delivery": {"type": int, "help": "a number above those merged before"},
     "params": {"help": "a JSON file of parameters"},

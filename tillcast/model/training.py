@@ -25,7 +25,7 @@ from tillcast.model.checkpoint import STATE, Checkpoint, read_state, state_rows,
 from tillcast.model.partials import Stripes, Totals
 from tillcast.model.replica import EXAMPLE_KEYS, LOSS_COLUMNS, LOSS_SCHEMA, SliceTask
 from tillcast.model.spec import Network
-from tillcast.model.supply import SLICE, Tensor, WeightSupply, model_inputs
+from tillcast.model.supply import SLICE, WeightSupply, model_inputs
 from tillcast.parallel import cached, core_count, together
 from tillcast.params import Params
 from tillcast.sources.storage import read_json, replace_table, scratch_space, write_json

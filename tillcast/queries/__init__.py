@@ -1,7 +1,8 @@
 """Ready-made reports and runs over a folder of tables.
 
 Each is a function of ``(spark, data_dir)`` that returns a DataFrame, and shows how the operators
-and jobs are put together. Those that write do so in a new folder under ``spark.checkpoint.dir``.
+and jobs are put together. Those that write take an ``output_dir``, where a second call replaces or
+continues the first. Without it they use a new folder under ``spark.checkpoint.dir``.
 
 A ``*_SQL`` constant states the result of the function above it independently, in DuckDB's SQL.
 """

@@ -19,7 +19,7 @@ from tillcast.operators.dictionary import merchant_sets, top_merchants, with_cla
 from tillcast.operators.scaling import apply_ranges, fit_ranges
 from tillcast.plans import features, merge_sets
 from tillcast.queries import sql_parts as sql
-from tillcast.sources.storage import new_folder, replace_table
+from tillcast.sources.storage import output_folder, replace_table
 from tillcast.sources.tables import APPLICANTS, APPLICATIONS, MERCHANT_INDEX, MERCHANTS
 
 # Applications before this day are the old ones: what gets fitted on, or is already stored.
@@ -139,7 +139,7 @@ FROM ({_with_domains_sql("SELECT DISTINCT application_id, email FROM application
 """
 
 
-def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+def minmax_scale(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """All applications' amounts, scaled by ranges that are fitted on the old ones and saved.
 
     Newer values may fall outside 0..1 and are not clipped. A column that was constant scales to
@@ -147,7 +147,8 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     applications = APPLICATIONS.load(spark, data_dir)
     fitted = fit_ranges(applications.where(_is_old("started_at")), history.AVERAGED)
-    ranges = replace_table(fitted, new_folder(spark, "ranges"))
+    folder = output_folder(spark, "ranges", output_dir)
+    ranges = replace_table(fitted, folder)
     scaled = apply_ranges(history.once_each(applications), ranges)
     return scaled.select("application_id", *[f"{name}_minmax" for name in history.AVERAGED])
 
@@ -168,7 +169,9 @@ FROM (SELECT DISTINCT * FROM applications)
 INDEXED = ("merchant_industry", "product_type", "city", "region")
 
 
-def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_categories(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """All applications' texts as codes, by code books that are fitted on the old ones and saved.
 
     The commonest text gets code 0. Nulls, and texts that only newer applications have, share the
@@ -179,7 +182,8 @@ def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     texts = history.with_industry(texts, MERCHANTS.load(spark, data_dir))
     fitting = texts.where(_is_old("started_at")).select("application_id", *INDEXED).distinct()
-    books = replace_table(fit_code_books(fitting, INDEXED), new_folder(spark, "code-books"))
+    folder = output_folder(spark, "code-books", output_dir)
+    books = replace_table(fit_code_books(fitting, INDEXED), folder)
     outputs = {name: f"{name}_idx" for name in INDEXED}
     coded = apply_code_books(texts, books, outputs)
     return coded.select("application_id", *outputs.values()).distinct()
@@ -209,14 +213,15 @@ FROM ({_codes_sql(_TEXTS_SQL, INDEXED, _OLD_SQL)})
 """
 
 
-def top_item_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_item_vocab(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the dictionary of the 10,000 merchants that occur most in users' histories.
 
     ``merchant_idx`` is the rank from 0. Applications on a user's cutoff date are not counted, so
     the labels have no say in which merchants can be predicted.
     """
     visits = _user_log(spark, data_dir).summarize(history.visits)
-    return replace_table(top_merchants(visits), new_folder(spark, "dictionary"))
+    folder = output_folder(spark, "dictionary", output_dir)
+    return replace_table(top_merchants(visits), folder)
 
 
 TOP_ITEM_VOCAB_SQL = f"""
@@ -300,14 +305,17 @@ JOIN ({NEXT_ITEM_LABELS_SQL}) USING (user_id)
 """
 
 
-def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_feature_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Build and write the joined feature table, and read it back in compact form.
 
     One row per user with history. The dictionary, the code books and the ranges are fitted on these
     users and saved next to the table.
     """
     paths = (table.path_in(data_dir) for table in (APPLICATIONS, APPLICANTS, MERCHANTS))
-    stored = features.build_feature_table(spark, *paths, new_folder(spark, "features"))
+    folder = output_folder(spark, "features", output_dir)
+    stored = features.build_feature_table(spark, *paths, folder)
     return stored.select(
         "idx",
         F.array(*[F.col(name)["values"][0] for name in VECTOR_COLUMNS]).alias("numeric_features"),
@@ -328,7 +336,7 @@ JOIN ({NEXT_ITEM_LABELS_SQL}) USING (user_id)
 """
 
 
-def merge_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_item_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the merchant sets of the applications received early, then merge in the others.
 
     The merge reads only the stored table and the new rows. There is no cutoff here. ``status`` says
@@ -336,7 +344,8 @@ def merge_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     applications = APPLICATIONS.load(spark, data_dir)
     dictionary = MERCHANT_INDEX.load(spark, data_dir)
-    path, is_old = new_folder(spark, "merchant-sets"), _is_old("received_at")
+    path = output_folder(spark, "merchant-sets", output_dir)
+    is_old = _is_old("received_at")
     merge_sets.merge_item_sets(applications.where(is_old), dictionary, path, delivery=0)
     merge_sets.merge_item_sets(applications.where(~is_old), dictionary, path, delivery=1)
     return merge_sets.read_item_sets(spark, path)

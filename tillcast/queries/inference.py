@@ -15,7 +15,7 @@ from tillcast.parallel import for_each, spread, together
 from tillcast.plans import estimate, evaluate, predict
 from tillcast.queries import sql_parts as sql
 from tillcast.sources.checkpoints import BEST, LAST, read_checkpoints, write_checkpoints
-from tillcast.sources.storage import new_folder, small_table
+from tillcast.sources.storage import output_folder, small_table
 from tillcast.sources.tables import (
     EXAMPLE_SHARDS,
     JOINED_FEATURES,
@@ -36,12 +36,12 @@ def _by_checkpoint(spark: SparkSession, results: dict[str, dict], columns: str)
     return small_table(spark, records, f"checkpoint_name string, {columns}")
 
 
-def model_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export all checkpoints and load them again. Returns their progress and validation loss.
 
     One row per checkpoint. It shows that an exported model is complete before it is handed on.
     """
-    path = new_folder(spark, "checkpoints")
+    path = output_folder(spark, "checkpoints", output_dir)
     write_checkpoints(read_checkpoints(spark, MODEL_WEIGHTS.path_in(data_dir)), path)
     reloaded = read_checkpoints(spark, path)
     rows = spread(one_pass(EXAMPLE_SHARDS.load(spark, data_dir), VALIDATION))
@@ -117,14 +117,15 @@ SELECT idx, inputs FROM examples JOIN embedded USING (example)
 """
 
 
-def score_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_examples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the best model's next merchant for every usable example, and read it back.
 
     Next to the merchant come the log-probabilities of the prediction and of a known label. Rows
     with a missing number are written to a quarantine folder instead.
     """
     paths = (table.path_in(data_dir) for table in (JOINED_FEATURES, MERCHANT_INDEX, MODEL_WEIGHTS))
-    return predict.score_table(spark, *paths, new_folder(spark, "scored"))
+    folder = output_folder(spark, "scored", output_dir)
+    return predict.score_table(spark, *paths, folder)
 
 
 SCORE_EXAMPLES_SQL = f"""
@@ -162,17 +163,18 @@ LEFT JOIN merchants USING (merchant_id)
 """
 
 
-def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every checkpoint's test loss and accuracy, which are also written as JSON.
 
     One row per checkpoint. ``loss`` and ``accuracy`` average batches just as validation does, and
     so can be compared with it. The ``row_`` metrics average all known examples.
     """
+    folder = output_folder(spark, "evaluation", output_dir)
     results = evaluate.evaluate_model(
         spark,
         EXAMPLE_SHARDS.path_in(data_dir),
         MODEL_WEIGHTS.path_in(data_dir),
-        new_folder(spark, "evaluation"),
+        folder,
     )
     return _by_checkpoint(
         spark,

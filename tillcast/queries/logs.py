@@ -14,7 +14,7 @@ from tillcast.operators.step_logs import EPOCH_KEY
 from tillcast.params import Params
 from tillcast.queries import sql_parts as sql
 from tillcast.sources.run_metrics import read_run_metrics, write_run_metrics
-from tillcast.sources.storage import new_folder, replace_table
+from tillcast.sources.storage import output_folder, replace_table
 from tillcast.sources.tables import STEP_LOGS
 
 SUMMARY_STEPS = Params().save_summary_steps
@@ -81,14 +81,14 @@ FROM validated v
 """
 
 
-def write_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each run's best and last validation accuracy as JSON, and read them back.
 
     One row per run and ``slot``. A run whose accuracies are all missing has a last slot but no
     best.
     """
     epochs = step_logs.validated_epochs(STEP_LOGS.load(spark, data_dir))
-    path = new_folder(spark, "run-metrics")
+    path = output_folder(spark, "run-metrics", output_dir)
     write_run_metrics(step_logs.run_summaries(epochs), path)
     return read_run_metrics(spark, path)
 
@@ -100,14 +100,15 @@ UNION ALL SELECT run_id, 'last', epoch, accuracy FROM last_epochs
 """
 
 
-def metric_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the six tagged series of every run as one long table.
 
     Batch loss, running loss and the latest sampled accuracy have a value per training step. The
     epoch's training accuracy and its validation loss and accuracy are logged under step -1.
     """
     series = step_logs.metric_log(STEP_LOGS.load(spark, data_dir), SUMMARY_STEPS)
-    return replace_table(series, new_folder(spark, "metric-log"))
+    folder = output_folder(spark, "metric-log", output_dir)
+    return replace_table(series, folder)
 
 
 METRIC_LOG_SQL = f"""

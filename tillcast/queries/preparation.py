@@ -25,7 +25,7 @@ from tillcast.plans import prepare
 from tillcast.plans.dataset import load_metadata, save_metadata
 from tillcast.queries import sql_parts as sql
 from tillcast.sources.shards import copy_shards, list_shards
-from tillcast.sources.storage import new_folder, replace_table, small_table
+from tillcast.sources.storage import output_folder, replace_table, small_table
 from tillcast.sources.tables import EXAMPLE_SHARDS, JOINED_FEATURES, MERCHANT_INDEX, class_count
 
 
@@ -111,45 +111,52 @@ def shuffle_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     return lay_out(rows, {TRAIN: layout}).select("idx", "shard", "file_no", "row_no")
 
 
-def write_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the whole table as a held-out split, ordered by id in each file, and read it back.
 
     Evaluation needs no random order, only an even spread over the shards. One row per example.
     """
-    rows, path = JOINED_FEATURES.load(spark, data_dir), new_folder(spark, "split")
+    rows = JOINED_FEATURES.load(spark, data_dir)
+    path = output_folder(spark, "split", output_dir)
     stored = prepare.write_split(rows, path, TEST, SPLIT_SHARDS[TEST], shuffled=False)
     return stored.select("idx", "label", "shard", "file_no", "row_no")
 
 
-def write_epoch_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_epoch_shards(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store a differently shuffled copy of the table per epoch, and read back each row's place.
 
     A trainer can then read its files front to back and still see a fresh order in every epoch. One
     row per epoch and example; ``position`` counts from 0 within the shard.
     """
-    rows, path = JOINED_FEATURES.load(spark, data_dir), new_folder(spark, "epochs")
+    rows = JOINED_FEATURES.load(spark, data_dir)
+    path = output_folder(spark, "epochs", output_dir)
     stored = prepare.write_split(rows, path, TRAIN, SPLIT_SHARDS[TRAIN], Params().num_epochs)
     return with_shard_positions(stored).select("epoch", "idx", "label", "shard", "position")
 
 
-def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+def shard_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store prepared rows in their own files, and save the list that readers must open.
 
     One row per data file, with its row count and its ``position`` among the files of its pass. The
     list comes from reading the output, so it cannot name a file that was not written.
     """
-    folder = new_folder(spark, "shards")
+    folder = output_folder(spark, "shards", output_dir)
     stored = copy_shards(EXAMPLE_SHARDS.load(spark, data_dir), f"{folder}/examples")
     return replace_table(list_shards(stored), f"{folder}/manifest")
 
 
-def dataset_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+def dataset_metadata(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Save the metadata of prepared rows, reload it, and list it as ``section, name, value``.
 
     The sections are ``param``, ``vocab_size``, ``file_count`` and ``class_weight``. With them,
     training can size its model and plan its passes without scanning the data again.
     """
-    folder, examples = new_folder(spark, "metadata"), EXAMPLE_SHARDS.load(spark, data_dir)
+    folder = output_folder(spark, "metadata", output_dir)
+    examples = EXAMPLE_SHARDS.load(spark, data_dir)
     save_metadata(examples, class_count(spark, data_dir), Params(), Network(), folder)
     metadata = load_metadata(spark, folder)
 
@@ -219,17 +226,18 @@ FROM example_shards JOIN splits USING (split) JOIN homes USING (idx) GROUP BY sp
 """
 
 
-def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Prepare the joined table, and read back each example with the places of its copies.
 
     One row per usable example. ``shards`` and ``positions`` have an entry per epoch: three for a
     training example, and one for a held-out one.
     """
+    folder = output_folder(spark, "dataset", output_dir)
     dataset = prepare.prepare_dataset(
         spark,
         JOINED_FEATURES.path_in(data_dir),
         MERCHANT_INDEX.path_in(data_dir),
-        new_folder(spark, "dataset"),
+        folder,
     )
 
     def by_epoch(name: str) -> Column:

@@ -10,7 +10,7 @@ from tillcast.operators.step_logs import EPOCH_KEY
 from tillcast.queries import sql_parts as sql
 from tillcast.sources.checkpoints import BEST
 from tillcast.sources.model_folder import load_checkpoint
-from tillcast.sources.storage import new_folder
+from tillcast.sources.storage import output_folder
 from tillcast.sources.tables import (
     APPLICATIONS,
     BATCH_SCORES,
@@ -27,12 +27,13 @@ def _follow(table: Table, spark: SparkSession, data_dir: str) -> DataFrame:
     return table.stream(spark, table.path_in(data_dir))
 
 
-def stream_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_examples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The best model's prediction for every prepared row, appended as the files arrive.
 
     Each input row is scored exactly once, also across restarts.
     """
-    rows, folder = _follow(EXAMPLE_SHARDS, spark, data_dir), new_folder(spark, "scored-stream")
+    rows = _follow(EXAMPLE_SHARDS, spark, data_dir)
+    folder = output_folder(spark, "scored-stream", output_dir)
     checkpoint = load_checkpoint(spark, MODEL_WEIGHTS.path_in(data_dir), BEST)
     examples.score_examples(rows, checkpoint, folder).awaitTermination()
     predictions = examples.read_predictions(spark, folder)
@@ -45,25 +46,31 @@ SELECT split, epoch, file_no, row_no, idx, label, prediction, label_logp FROM sc
 """
 
 
-def stream_prepare_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_prepare_examples(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Arriving feature rows, assembled and appended to the folders of their splits.
 
     An example gets the same split as in batch preparation, so the two can be mixed. Rows with a
     missing number go to a quarantine folder.
     """
-    rows, folder = _follow(JOINED_FEATURES, spark, data_dir), new_folder(spark, "prepared-stream")
+    rows = _follow(JOINED_FEATURES, spark, data_dir)
+    folder = output_folder(spark, "prepared-stream", output_dir)
     examples.prepare_examples(rows, folder).awaitTermination()
     codes = F.array(*CODE_COLUMNS).alias("codes")
     prepared = examples.read_prepared_examples(spark, folder)
     return prepared.select("idx", "split", codes, SET_COLUMN, "label", "numeric_features")
 
 
-def stream_running_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_running_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each validation pass's loss and accuracy, kept current while scored rows arrive.
 
     The state is a few sums per pass, and the result does not depend on how the rows were delivered.
     """
-    rows, folder = _follow(BATCH_SCORES, spark, data_dir), new_folder(spark, "live-metrics")
+    rows = _follow(BATCH_SCORES, spark, data_dir)
+    folder = output_folder(spark, "live-metrics", output_dir)
     aggregates.track_pass_metrics(rows, folder).awaitTermination()
     passes = aggregates.pass_metrics_table(spark, folder).read()
     return passes.select(*EPOCH_KEY, "n_rows", "n_known", "loss", "accuracy")
@@ -77,13 +84,16 @@ FROM outcomes GROUP BY run_id, epoch
 """
 
 
-def stream_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_class_weights(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merchant counts and class weights, kept current while training files arrive.
 
     One row per merchant. Every weight is refreshed after a delivery, also of merchants that were
     not in it.
     """
-    rows, folder = _follow(EXAMPLE_SHARDS, spark, data_dir), new_folder(spark, "live-weights")
+    rows = _follow(EXAMPLE_SHARDS, spark, data_dir)
+    folder = output_folder(spark, "live-weights", output_dir)
     aggregates.track_class_weights(rows, folder).awaitTermination()
     weights = aggregates.class_weights_table(spark, folder).read()
     return weights.select("item_id", "n", "normalized_weight")
@@ -94,13 +104,16 @@ WITH {sql.CLASS_WEIGHTS} SELECT item_id, n, normalized_weight FROM class_weights
 """
 
 
-def stream_best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_best_epoch(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each run's best and last validated epoch, from a log with late and re-logged records.
 
     A step that is logged again replaces its older value, even if that takes the lead away from an
     epoch.
     """
-    rows, folder = _follow(STEP_LOGS, spark, data_dir), new_folder(spark, "live-runs")
+    rows = _follow(STEP_LOGS, spark, data_dir)
+    folder = output_folder(spark, "live-runs", output_dir)
     best_epochs.track_best_epochs(rows, folder).awaitTermination()
     return best_epochs.best_epochs_table(spark, folder).read().drop("version")
 
@@ -113,12 +126,15 @@ FROM last_epochs l LEFT JOIN best_epochs b USING (run_id)
 """
 
 
-def stream_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """One feature row per user, kept current while applications arrive late and repeatedly.
 
     Unlike the training features, these have no cutoff: they describe a user as of now.
     """
-    rows, folder = _follow(APPLICATIONS, spark, data_dir), new_folder(spark, "live-users")
+    rows = _follow(APPLICATIONS, spark, data_dir)
+    folder = output_folder(spark, "live-users", output_dir)
     aggregates.track_user_features(rows, folder).awaitTermination()
     return aggregates.user_features_table(spark, folder).read().drop("version")
 

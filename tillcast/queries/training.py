@@ -21,7 +21,7 @@ from tillcast.plans import end_to_end, finetune, run_logs, train
 from tillcast.plans.dataset import Dataset, open_dataset
 from tillcast.sources.checkpoints import LAST
 from tillcast.sources.model_folder import ModelFolder, load_checkpoint
-from tillcast.sources.storage import new_folder, small_table
+from tillcast.sources.storage import output_folder, small_table
 from tillcast.sources.tables import (
     APPLICANTS,
     APPLICATIONS,
@@ -65,26 +65,32 @@ def batch_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
     return FullBatch(rows, checkpoint.network).gradients(checkpoint)
 
 
-def finetune_full_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def finetune_full_batch(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Losses and distance moved over five exact updates of the last checkpoint.
 
     Each update follows the gradient over the whole training split, so there is no randomness and
     the result is the same on any cluster. Row 0 describes the start.
     """
     dataset, start = Dataset(EXAMPLE_SHARDS.load(spark, data_dir)), _last(spark, data_dir)
-    trace = finetune.finetune_full_batch(dataset, start, new_folder(spark, "model"), n_updates=5)
+    model_dir = output_folder(spark, "model", output_dir)
+    trace = finetune.finetune_full_batch(dataset, start, model_dir, n_updates=5)
     schema = "update_no int, train_loss double, validation_loss double, distance double"
     return small_table(spark, trace, schema)
 
 
-def finetune_class_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+def finetune_class_weighted(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each training row's weight, and its loss before and after a class-weighted pass.
 
     The two losses are unweighted and without dropout. Set against the weight, they show what the
     rare merchants gained and the common ones paid.
     """
     dataset, start = Dataset(EXAMPLE_SHARDS.load(spark, data_dir)), _last(spark, data_dir)
-    params, model_dir = Params(class_weighted=True), new_folder(spark, "model")
+    params = Params(class_weighted=True)
+    model_dir = output_folder(spark, "model", output_dir)
     before, tuned = together(
         spark,
         lambda: Scorer(start),
@@ -98,34 +104,36 @@ def finetune_class_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_twice.select(*keep, "loss_before", (-F.col("label_logp")).alias("loss_after"))
 
 
-def train_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_epoch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a new model for one pass. Returns the step and the loss at which each row was met.
 
     A row's loss is taken just before the model learns from it, with dropout on. Plotted by step,
     these losses are the learning curve.
     """
-    folder = _train_afresh(spark, data_dir, new_folder(spark, "model"), Params(num_epochs=1))
+    model_dir = output_folder(spark, "model", output_dir)
+    folder = _train_afresh(spark, data_dir, model_dir, Params(num_epochs=1))
     return run_logs.training_losses(folder).select(*EXAMPLE_KEYS, "step", "loss")
 
 
-def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a new model on every epoch. Returns each epoch's validation predictions.
 
     One row per epoch and validation example. ``is_best`` marks the epochs that replaced the best
     checkpoint.
     """
-    folder = _train_afresh(spark, data_dir, new_folder(spark, "model"), EVERY_EPOCH)
+    model_dir = output_folder(spark, "model", output_dir)
+    folder = _train_afresh(spark, data_dir, model_dir, EVERY_EPOCH)
     return run_logs.validation_history(folder)
 
 
-def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_training(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Finish the saved run. Returns the validation split's scores before and after.
 
     Training goes on from the last checkpoint, with its optimiser state, through the epochs that it
     has not seen. The saved best checkpoint stays until an epoch matches its accuracy.
     """
     data_path, saved_run = EXAMPLE_SHARDS.path_in(data_dir), MODEL_WEIGHTS.path_in(data_dir)
-    model_dir = new_folder(spark, "model")
+    model_dir = output_folder(spark, "model", output_dir)
 
     def score_restored() -> DataFrame:
         rows = one_pass(EXAMPLE_SHARDS.read(spark, data_path), VALIDATION)
@@ -144,7 +152,9 @@ def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select(*EXAMPLE_KEYS, epochs_done, "restored_logp", "label_logp", "prediction")
 
 
-def compare_pooling_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_pooling_modes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train a model per pooling mode. Returns their validation predictions, and the winner.
 
     The three runs share data, seed and starting weights. The mode that ends with the most
@@ -152,7 +162,8 @@ def compare_pooling_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     paths = EXAMPLE_SHARDS.path_in(data_dir), MERCHANT_INDEX.path_in(data_dir)
     dataset = open_dataset(spark, *paths)
-    chosen, folders = train.compare_pooling(dataset, new_folder(spark, "pooling"), EVERY_EPOCH)
+    folder = output_folder(spark, "pooling", output_dir)
+    chosen, folders = train.compare_pooling(dataset, folder, EVERY_EPOCH)
     predictions = [
         run_logs.validation_predictions(folder, LAST).select(
             F.lit(mode).alias("mode"), "*", F.lit(mode == chosen).alias("is_chosen")
@@ -162,13 +173,16 @@ def compare_pooling_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, predictions)
 
 
-def fit_configured_network(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_configured_network(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train what a model folder's JSON files describe. Returns each epoch's validation metrics.
 
     The files written here describe ``DEEPER_NETWORK``, with two hidden layers and two set features.
     The training job is given only the folder.
     """
-    folder = ModelFolder(spark, new_folder(spark, "model"))
+    model_dir = output_folder(spark, "model", output_dir)
+    folder = ModelFolder(spark, model_dir)
     folder.write_params(EVERY_EPOCH)
     folder.write_network(DEEPER_NETWORK)
     trained = train.train_model(
@@ -186,22 +200,28 @@ def fit_configured_network(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def prepare_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_train_evaluate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Prepare, train and test in one go. Returns the best model's prediction for every example.
 
     Each stage reads only what the one before it wrote. Only the rows whose ``split`` is test say
     how the model does on new users.
     """
     paths = JOINED_FEATURES.path_in(data_dir), MERCHANT_INDEX.path_in(data_dir)
-    predictions = end_to_end.prepare_train_evaluate(spark, *paths, new_folder(spark, "run"))
+    folder = output_folder(spark, "run", output_dir)
+    predictions = end_to_end.prepare_train_evaluate(spark, *paths, folder)
     return predictions.select("idx", "label", "split", "prediction", "label_logp")
 
 
-def next_merchant_from_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_merchant_from_applications(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """From the raw log to a trained model. Returns each user's true and predicted next merchant.
 
     Users without a history, or with a missing number, get no prediction. ``label_logp`` is null
     where the true merchant is outside the dictionary.
     """
     paths = (table.path_in(data_dir) for table in (APPLICATIONS, APPLICANTS, MERCHANTS))
-    return end_to_end.next_merchant_from_applications(spark, *paths, new_folder(spark, "run"))
+    folder = output_folder(spark, "run", output_dir)
+    return end_to_end.next_merchant_from_applications(spark, *paths, folder)

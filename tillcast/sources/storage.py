@@ -80,14 +80,19 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, name: str) -> str:
+def _new_folder(spark: SparkSession, name: str) -> str:
     """An unused location in the shared folder."""
     return posixpath.join(shared_root(spark), f"{name}-{uuid.uuid4().hex}")
 
 
+def output_folder(spark: SparkSession, name: str, parent: str | None) -> str:
+    """``parent/name``, or without a parent a new location in the shared folder."""
+    return posixpath.join(parent, name) if parent else _new_folder(spark, name)
+
+
 def _scratch_folder(spark: SparkSession, name: str) -> str:
     """A folder made here for intermediate data, which goes away when the application ends."""
-    folder = new_folder(spark, name)
+    folder = _new_folder(spark, name)
     file_system, hadoop_path = _resolve(spark, folder)
     file_system.mkdirs(hadoop_path)
     file_system.deleteOnExit(hadoop_path)

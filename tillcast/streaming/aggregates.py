@@ -14,6 +14,7 @@ from tillcast.operators.metrics import masked_metrics, outcomes_of_scores
 from tillcast.operators.splits import one_pass
 from tillcast.operators.step_logs import EPOCH_KEY
 from tillcast.sources.keyed_table import KeyedTable
+from tillcast.streaming.copies import combine_copies
 from tillcast.streaming.runner import start, upsert_changes
 
 
@@ -70,7 +71,7 @@ def track_user_features(
     )
     latest = F.max(in_time_order(*carried))
     users = (
-        once_each(needed)
+        once_each(combine_copies(needed))
         .groupBy("user_id")
         .agg(
             F.count("*").alias("start_count"),

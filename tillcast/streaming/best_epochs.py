@@ -21,6 +21,7 @@ from tillcast.functions.integers import whole_div
 from tillcast.functions.vectors import finite_or_null
 from tillcast.operators.step_logs import EPOCH_KEY, run_summaries
 from tillcast.sources.keyed_table import KeyedTable
+from tillcast.streaming.copies import combine_copies
 from tillcast.streaming.runner import start, upsert_changes
 
 # This is part of the state's key, so it cannot change for a job that has already run.
@@ -71,7 +72,8 @@ def track_best_epochs(
         F.timestamp_diff("MICROSECOND", origin, "logged_at").alias("logged_at"),
         finite_or_null(F.col("accuracy")).alias("accuracy"),
     )
-    totals = records.groupBy(*BLOCK_KEY).applyInPandasWithState(
+    by_block = combine_copies(records).groupBy(*BLOCK_KEY)
+    totals = by_block.applyInPandasWithState(
         _update_block,
         outputStructType="run_id bigint, epoch int, block bigint, total double, n bigint",
         stateStructType="records binary",
