@@ -7,7 +7,14 @@ import json
 import numpy as np
 import pytest
 
-from tillcast.model.arithmetic import Batch, adam_update, add_gradients, forward, pool
+from tillcast.model.arithmetic import (
+    Batch,
+    adam_update,
+    add_gradients,
+    class_scores,
+    log_softmax,
+    pool,
+)
 from tillcast.model.spec import CategoryFeature, Layer, Network, SetFeature
 from tillcast.params import Params
 
@@ -33,6 +40,10 @@ EVERY_KIND = Network(
 ).sized({"colour": 3}, n_classes=4)
 
 
+def forward(*arguments):
+    return log_softmax(class_scores(*arguments)[0])
+
+
 def test_the_default_network_has_645_inputs():
     assert Network().input_size == 645
     assert Network().layer_shapes()["fc0_weight"] == (128, 645)
@@ -84,7 +95,7 @@ def test_gradients_equal_finite_differences():
     row_weights = rng.random(n) * (batch.labels >= 0)
 
     def loss():
-        logp, _ = forward(EVERY_KIND, weights, batch, np.random.default_rng(0))
+        logp = forward(EVERY_KIND, weights, batch, np.random.default_rng(0))
         return -(row_weights * logp[np.arange(n), batch.labels]).sum()
 
     gradients = {name: np.zeros_like(matrix) for name, matrix in weights.items()}
@@ -109,10 +120,10 @@ def test_dropout_keeps_the_mean_and_acts_in_training_only():
     network = Network(categories=(), sets=(), n_numbers=1, layers=layers)
     weights = {"out_weight": np.array([[1.0], [0.0]])}
     batch = Batch({}, np.ones((20_000, 1)), np.zeros(20_000, int))
-    in_training = -np.diff(forward(network, weights, batch, np.random.default_rng(0))[0])
+    in_training = -np.diff(forward(network, weights, batch, np.random.default_rng(0)))
     assert np.unique(in_training) == pytest.approx([0, 4 / 3])
     assert in_training.mean() == pytest.approx(1, abs=0.02)
-    assert np.unique(-np.diff(forward(network, weights, batch)[0])) == pytest.approx([1])
+    assert np.unique(-np.diff(forward(network, weights, batch))) == pytest.approx([1])
 
 
 def test_the_first_adam_update_moves_by_the_learning_rate():

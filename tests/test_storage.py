@@ -13,6 +13,7 @@ from tillcast.sources.storage import (
     exists,
     materialize,
     read_json,
+    replace_table,
     scratch_space,
     shared_root,
     small_table,
@@ -95,3 +96,16 @@ def test_a_version_counts_only_once_and_only_when_complete(spark, tmp_path):
     assert content(table) == {"a": (3, 1)}
     table.replace(pairs(spark, b=5), 2)
     assert content(table) == {"b": (5, 2)}
+
+
+def test_only_an_earlier_table_is_replaced(spark, tmp_path):
+    replace_table(pairs(spark, a=1, b=2), str(tmp_path), "key")
+    (tmp_path / "_temporary").mkdir()
+    assert replace_table(pairs(spark, c=3), str(tmp_path)).collect() == [("c", 3)]
+
+    notes = tmp_path / "notes.txt"
+    notes.write_text("kept")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError, match="is not replaced"):
+            replace_table(pairs(spark, d=4), str(path))
+    assert notes.read_text() == "kept" and any(tmp_path.glob("part-*"))

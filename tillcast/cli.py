@@ -7,6 +7,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -16,7 +17,7 @@ from tillcast.plans import finetune, merge_sets
 from tillcast.plans.dataset import open_dataset
 from tillcast.plans.end_to_end import next_merchant_from_applications, prepare_train_evaluate
 from tillcast.plans.evaluate import evaluate_model
-from tillcast.plans.features import build_feature_table
+from tillcast.plans.features import apply_feature_table, build_feature_table
 from tillcast.plans.predict import score_table
 from tillcast.plans.prepare import prepare_dataset
 from tillcast.plans.train import compare_pooling, train_model
@@ -110,6 +111,7 @@ def _report(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> N
 
 JOBS = {
     "features": build_feature_table,
+    "apply-features": apply_feature_table,
     "prepare": prepare_dataset,
     "train": train_model,
     "evaluate": evaluate_model,
@@ -131,6 +133,7 @@ ARGUMENTS = {
     "applications_path": {"help": "the application log"},
     "applicants_path": {"help": "the table of user accounts"},
     "merchants_path": {"help": "the table of merchants"},
+    "fitted_dir": {"help": "the output of the features job that the model was trained on"},
     "joined_path": {"help": "the joined feature table"},
     "dictionary_path": {"help": "the merchant dictionary"},
     "data_path": {"help": "a prepared dataset, or a bare table of examples"},
@@ -146,6 +149,7 @@ ARGUMENTS = {
     "params": {"help": "a JSON file of parameters"},
     "network": {"help": "a JSON file of features and layers"},
     "dictionary_size": {"type": int, "help": "how many merchants can be predicted"},
+    "cutoff": {"type": date.fromisoformat, "help": "one day for all users, such as 2024-07-01"},
     "n_updates": {"type": int, "help": "5 unless given"},
     "restore": {"help": "the checkpoint to go on from"},
     "restore_from": {"help": "another model folder, or a table of checkpoints"},

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 
-from tillcast.model.spec import Network, SetFeature
+from tillcast.model.spec import Layer, Network, SetFeature
 
 # Adam's decay rates and the guard in its divisor (Kingma and Ba, 2015).
 BETA1, BETA2, EPSILON = 0.9, 0.999, 1e-8
@@ -29,19 +30,41 @@ class Batch(NamedTuple):
     numbers: np.ndarray
     labels: np.ndarray
 
-    def cut(self, rows: slice) -> Batch:
+    def cut(self, rows: slice | np.ndarray) -> Batch:
         ids = {name: values[rows] for name, values in self.ids.items()}
         return Batch(ids, self.numbers[rows], self.labels[rows])
 
 
-def _mixture(table: np.ndarray, ids: np.ndarray, skip_last: bool, mean: bool) -> tuple:
+class Verdict(NamedTuple):
+    """Per example: the top class, the lowest on ties, and its and the label's log-probability."""
+
+    prediction: np.ndarray
+    prediction_logp: np.ndarray
+    label_logp: np.ndarray
+
+
+def _shares(feature: SetFeature, table: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """How much each entry of a padded set counts in its sum or mean."""
+    counted = (ids < len(table) - feature.skip_padding).astype(table.dtype)
+    if feature.pooling == "mean":
+        counted /= np.maximum(counted.sum(axis=1, keepdims=True), 1)
+    return counted
+
+
+def set_entries(feature: SetFeature, table: np.ndarray, ids: np.ndarray) -> list[tuple]:
+    """The ids and shares at each place of the sets. The places that only pad are taken as one."""
+    places = range(min(feature.kept + 1, ids.shape[1]))
+    shares = np.add.reduceat(_shares(feature, table, ids), places, axis=1)
+    return [(ids[:, place], shares[:, place, None]) for place in places]
+
+
+def _mixture(feature: SetFeature, table: np.ndarray, ids: np.ndarray) -> tuple:
     """The distinct table rows that a batch uses, and the share of each in every example."""
-    counted = ids < len(table) - skip_last
-    shares = counted / np.maximum(counted.sum(axis=1, keepdims=True), 1) if mean else counted
     used, places = np.unique(ids, return_inverse=True)
     cells = places.reshape(ids.shape) + len(used) * np.arange(len(ids))[:, None]
-    mixture = np.bincount(cells.ravel(), shares.ravel(), len(ids) * len(used))
-    return used, mixture.reshape(len(ids), -1).astype(table.dtype, copy=False)
+    mixture = np.zeros((len(ids), len(used)), table.dtype)
+    np.add.at(mixture.ravel(), cells.ravel(), _shares(feature, table, ids).ravel())
+    return used, mixture
 
 
 def _contenders(feature: SetFeature, table: np.ndarray, ids: np.ndarray) -> tuple:
@@ -56,11 +79,13 @@ def pool(feature: SetFeature, table: np.ndarray, ids: np.ndarray) -> np.ndarray:
     if feature.pooling == "max":
         ids, has_entries = _contenders(feature, table, ids)
         return reduce(np.maximum, (table[entry] for entry in ids.T)) * has_entries
-    used, mixture = _mixture(table, ids, feature.skip_padding, feature.pooling == "mean")
-    return mixture @ table[used]
+    pooled = np.zeros((len(ids), table.shape[1]), table.dtype)
+    for entry, shares in set_entries(feature, table, ids):
+        pooled += table[entry] * shares
+    return pooled
 
 
-def _add_to_rows(gradient: np.ndarray, rows: np.ndarray, slope: np.ndarray) -> None:
+def add_to_rows(gradient: np.ndarray, rows: np.ndarray, slope: np.ndarray) -> None:
     """Add each element of ``slope`` to its column of the row that ``rows`` names for it."""
     cells = rows * gradient.shape[1] + np.arange(gradient.shape[1])
     np.add.at(gradient.ravel(), cells.ravel(), slope.ravel())
@@ -70,13 +95,13 @@ def _add_set_gradient(
     feature: SetFeature, table: np.ndarray, ids: np.ndarray, slope: np.ndarray, gradient: np.ndarray
 ) -> None:
     if feature.pooling != "max":
-        used, mixture = _mixture(table, ids, feature.skip_padding, feature.pooling == "mean")
+        used, mixture = _mixture(feature, table, ids)
         gradient[used] += mixture.T @ slope
         return
     top = pool(feature, table, ids)
     ids, has_entries = _contenders(feature, table, ids)
     winners = reduce(np.maximum, (entry[:, None] * (table[entry] == top) for entry in ids.T))
-    _add_to_rows(gradient, winners, slope * has_entries)
+    add_to_rows(gradient, winners, slope * has_entries)
 
 
 def embed(network: Network, weights: Tensors, batch: Batch) -> np.ndarray:
@@ -86,12 +111,20 @@ def embed(network: Network, weights: Tensors, batch: Batch) -> np.ndarray:
     return np.hstack([*looked_up, *pooled, batch.numbers])
 
 
-def forward(
-    network: Network, weights: Tensors, batch: Batch, rng: np.random.Generator | None = None
+def split_inputs(network: Network, matrix: np.ndarray) -> list[np.ndarray]:
+    """Cut a matrix with a column per input into a part per embedding, and one for the numbers."""
+    return np.hsplit(matrix, np.cumsum([f.width for f in network.embeddings], dtype=int))
+
+
+def through_layers(
+    layers: Sequence[Layer],
+    weights: Tensors,
+    values: np.ndarray,
+    rng: np.random.Generator | None = None,
 ) -> tuple[np.ndarray, list]:
-    """Log-probabilities, and what each layer needs on the way back. ``rng`` turns dropout on."""
-    values, trail = embed(network, weights, batch), []
-    for layer in network.layers:
+    """The last layer's output, and what each needs on the way back. ``rng`` turns dropout on."""
+    trail = []
+    for layer in layers:
         if layer.kind == "linear":
             trail.append(values)
             values = values @ weights[f"{layer.name}_weight"].T
@@ -106,16 +139,64 @@ def forward(
             survivors = rng.random(values.shape) >= layer.rate
             trail.append(survivors.astype(values.dtype) / (1 - layer.rate))
             values = values * trail[-1]
-    values -= values.max(axis=1, keepdims=True)
-    values -= np.log(np.exp(values).sum(axis=1, keepdims=True))
     return values, trail
 
 
+def back_through_layers(
+    layers: Sequence[Layer], weights: Tensors, trail: list, slope: np.ndarray, gradients: Tensors
+) -> np.ndarray:
+    """Add to the layers' ``gradients`` from the slope at their output; return that at the input."""
+    for layer, seen in zip(reversed(layers), reversed(trail)):
+        if layer.kind == "linear":
+            gradients[f"{layer.name}_weight"] += slope.T @ seen
+            if layer.bias:
+                gradients[f"{layer.name}_bias"] += slope.sum(axis=0)[:, None]
+            slope = slope @ weights[f"{layer.name}_weight"]
+        else:
+            slope *= seen if layer.kind == "dropout" else ACTIVATIONS[layer.kind][1](seen)
+    return slope
+
+
+def class_scores(
+    network: Network, weights: Tensors, batch: Batch, rng: np.random.Generator | None = None
+) -> tuple[np.ndarray, list]:
+    """Raw class scores, and the layers' trail.
+
+    The scores are the largest matrix of a batch, so the functions that take them work in place.
+    """
+    return through_layers(network.layers, weights, embed(network, weights, batch), rng)
+
+
+def log_softmax(scores: np.ndarray) -> np.ndarray:
+    scores -= scores.max(axis=1, keepdims=True)
+    scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    return scores
+
+
 def of_labels(logp: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Each row's entry for its label. It means nothing where the label is unknown."""
     return logp[np.arange(len(logp)), labels]
 
 
+def classify(scores: np.ndarray, labels: np.ndarray) -> Verdict:
+    """Reduce ``scores``, which are left holding each class's odds against the top class."""
+    top = scores.argmax(axis=1)
+    scores -= of_labels(scores, top)[:, None]
+    own = of_labels(scores, labels)
+    log_total = np.log(np.exp(scores, out=scores).sum(axis=1))
+    return Verdict(top, 0 - log_total, own - log_total)
+
+
+def loss_slope(
+    scores: np.ndarray, labels: np.ndarray, row_weights: np.ndarray
+) -> tuple[Verdict, np.ndarray]:
+    """The verdict, and the derivative of ``sum(row_weights * loss)`` by every score."""
+    verdict = classify(scores, labels)
+    scores *= (row_weights * np.exp(verdict.prediction_logp))[:, None]
+    scores[np.arange(len(scores)), labels] -= row_weights
+    return verdict, scores
+
+
 def add_gradients(
     network: Network,
     weights: Tensors,
@@ -123,32 +204,21 @@ def add_gradients(
     row_weights: np.ndarray,
     gradients: Tensors,
     rng: np.random.Generator | None = None,
-) -> np.ndarray:
-    """Add the gradient of ``sum(row_weights * loss)`` to ``gradients``; return log-probabilities.
+) -> Verdict:
+    """Add the gradient of ``sum(row_weights * loss)`` to ``gradients``.
 
     Rows with an unknown label must have weight 0.
     """
-    logp, trail = forward(network, weights, batch, rng)
-    slope = np.exp(logp)
-    slope[np.arange(len(slope)), batch.labels] -= 1
-    slope *= row_weights[:, None]
-    for layer, seen in zip(reversed(network.layers), reversed(trail)):
-        if layer.kind == "linear":
-            gradients[f"{layer.name}_weight"] += slope.T @ seen
-            if layer.bias:
-                gradients[f"{layer.name}_bias"] += slope.sum(axis=0)[:, None]
-            slope = slope @ weights[f"{layer.name}_weight"]
-        else:
-            slope *= seen if layer.kind == "dropout" else ACTIVATIONS[layer.kind][1](seen)
-
-    edges = np.cumsum([feature.width for feature in network.embeddings], dtype=int)
-    for feature, part in zip(network.embeddings, np.hsplit(slope, edges)):
+    scores, trail = class_scores(network, weights, batch, rng)
+    verdict, slope = loss_slope(scores, batch.labels, row_weights)
+    slope = back_through_layers(network.layers, weights, trail, slope, gradients)
+    for feature, part in zip(network.embeddings, split_inputs(network, slope)):
         table, ids = weights[feature.name], batch.ids[feature.name]
         if isinstance(feature, SetFeature):
             _add_set_gradient(feature, table, ids, part, gradients[feature.name])
         else:
-            _add_to_rows(gradients[feature.name], ids, part * (ids < len(table) - 1))
-    return logp
+            add_to_rows(gradients[feature.name], ids, part * (ids < len(table) - 1))
+    return verdict
 
 
 def adam_update(

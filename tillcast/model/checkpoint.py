@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillcast.model.arrays import to_lists, to_matrix, to_packed
 from tillcast.model.spec import Network
 from tillcast.parallel import core_count
+from tillcast.sources.storage import require_replaceable
 
 # The weights, and Adam's two moments for them.
 STATE = ("vec", "moment1", "moment2")
@@ -70,6 +71,7 @@ class Checkpoint:
 
     def save(self, path: str) -> Checkpoint:
         """Write the table, packed, to ``path``. That also cuts the lineage behind it."""
+        require_replaceable(self.table.sparkSession, path)
         packed = self.table if self._is_packed else self._converted(self.table, to_packed, PACKED)
         # Weights are as good as random, so neither a dictionary nor compression would pay.
         writer = packed.write.option("parquet.enable.dictionary", False)

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.ids import is_known
-from tillcast.model.arithmetic import adam_update, add_gradients, of_labels
+from tillcast.model.arithmetic import adam_update
 from tillcast.model.arrays import to_lists
 from tillcast.model.checkpoint import STATE, Checkpoint, state_rows, state_schema, tensor_rows
+from tillcast.model.folding import fixed_model
 from tillcast.model.partials import PARTIAL_SCHEMA, Stripes, Totals, side_by_side
 from tillcast.model.scoring import Scorer, chunks
 from tillcast.model.spec import Network
@@ -78,15 +79,14 @@ class FullBatch:
 
         def task(tensors: dict[str, Tensor], batches: Iterable) -> list[pa.RecordBatch]:
             weights = {name: tensor.values[0] for name, tensor in tensors.items()}
-            sums, loss = {name: np.zeros(matrix.shape) for name, matrix in weights.items()}, 0.0
+            model, loss = fixed_model(network, weights), 0.0
             for rows in batches:
                 examples = to_batch(network, tensors, rows)
                 for batch in map(examples.cut, chunks(network, len(rows))):
                     shares = np.full(len(batch.labels), 1 / n_known)
-                    logp = add_gradients(network, weights, batch, shares, sums)
-                    loss -= shares @ of_labels(logp, batch.labels)
+                    loss -= shares @ model.add_gradients(batch, shares).label_logp
             touched = {}
-            for name, total in sums.items():
+            for name, total in model.gradients().items():
                 used = total.any(axis=1)
                 touched[name] = Tensor(tensors[name].row_no[used], total[None, used])
             return side_by_side(stripes.partials(touched), pa.table({"loss": [loss]}))

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillcast.model.arithmetic import Batch, adam_update, add_gradients, of_labels
+from tillcast.model.arithmetic import Batch, Verdict, adam_update, add_gradients
 from tillcast.model.checkpoint import STATE
 from tillcast.model.partials import PARTIAL_SCHEMA, Stripes, side_by_side
 from tillcast.model.spec import Network
@@ -61,16 +61,17 @@ class Replica:
         rng: np.random.Generator,
         update_no: int,
         learning_rate: float,
-    ) -> np.ndarray:
-        """Learn from one batch, and return its log-probabilities from before the update."""
-        logp = add_gradients(self.network, self._weights, batch, row_weights, self._gradients, rng)
+    ) -> Verdict:
+        """Learn from one batch, and return how it was classified before the update."""
+        weights, gradients = self._weights, self._gradients
+        verdict = add_gradients(self.network, weights, batch, row_weights, gradients, rng)
         for start in range(0, self._flat.shape[1], STRETCH):
             stretch = self._flat[:, start : start + STRETCH]
             adam_update(*stretch, update_no, learning_rate)
             stretch[-1] = 0
             if update_no % FLUSH_EVERY == 0:
                 stretch *= np.abs(stretch) >= FLUSH_BELOW
-        return logp
+        return verdict
 
 
 @dataclass(frozen=True)
@@ -102,13 +103,14 @@ class SliceTask:
         loss, is_correct = np.zeros(len(rows)), np.zeros(len(rows), bool)
         update_no = self.updates_done
         for start in range(0, len(rows), params.update_rows):
-            cut = slice(start, start + params.update_rows)
-            if n_known := int(known[cut].sum()):
+            # Rows with an unknown label hold their places in a batch, but need no arithmetic.
+            cut = start + np.flatnonzero(known[start : start + params.update_rows])
+            if len(cut):
                 update_no += 1
-                batch, row_weights = examples.cut(cut), weights[cut] / n_known
-                logp = replica.update(batch, row_weights, rng, update_no, params.learning_rate)
-                loss[cut] -= of_labels(logp, batch.labels)
-                is_correct[cut] = logp.argmax(axis=1) == batch.labels
+                batch, row_weights = examples.cut(cut), weights[cut] / len(cut)
+                verdict = replica.update(batch, row_weights, rng, update_no, params.learning_rate)
+                loss[cut] -= verdict.label_logp
+                is_correct[cut] = verdict.prediction == batch.labels
 
         met = {
             **{name: rows[name] for name in (*EXAMPLE_KEYS, "weight")},

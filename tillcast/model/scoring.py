@@ -7,15 +7,18 @@ rows-by-classes matrix exists nowhere.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.model.arithmetic import Batch, Tensors, forward, of_labels
+from tillcast.model.arithmetic import Batch, Tensors, classify, log_softmax, of_labels
 from tillcast.model.arrays import to_lists
 from tillcast.model.checkpoint import Checkpoint
+from tillcast.model.folding import PlainModel, fixed_model
 from tillcast.model.spec import Network
 from tillcast.model.supply import Tensor, WeightSupply, model_inputs, to_batch
 
@@ -28,6 +31,12 @@ def chunks(network: Network, n_rows: int) -> Iterator[slice]:
     return (slice(start, start + size) for start in range(0, n_rows, size))
 
 
+def _label_ranks(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    own = of_labels(scores, labels)[:, None]
+    is_lower = np.arange(scores.shape[1]) < labels[:, None]
+    return np.where(is_lower, scores >= own, scores > own).sum(axis=1) + 1
+
+
 class Scorer:
     """A checkpoint, sent to the executors once, for scoring any number of tables.
 
@@ -37,6 +46,7 @@ class Scorer:
 
     def __init__(self, checkpoint: Checkpoint, with_layers: bool = True) -> None:
         self.network = checkpoint.network
+        self._model_from = partial(fixed_model, self.network)
         self._supply = WeightSupply(checkpoint, with_layers=with_layers)
 
     def apply(
@@ -44,18 +54,22 @@ class Scorer:
         examples: DataFrame,
         keep: Sequence[str],
         outputs: str,
-        compute: Callable[[Tensors, Batch], dict],
+        compute: Callable[[Any, Batch], dict],
+        prepare: Callable[[Tensors], Any] = dict,
     ) -> DataFrame:
-        """Add the columns that ``compute`` returns for a chunk, and that ``outputs`` declares."""
+        """Add the columns that ``compute`` returns for a chunk, and that ``outputs`` declares.
+
+        ``compute`` is given the weights, or what ``prepare`` has made of them once per task.
+        """
         network = self.network
 
         def task(tensors: dict[str, Tensor], batches: Iterable) -> Iterator[pa.RecordBatch]:
-            weights = {name: tensor.values[0] for name, tensor in tensors.items()}
+            model = prepare({name: tensor.values[0] for name, tensor in tensors.items()})
             for rows in batches:
                 batch = to_batch(network, tensors, rows)
                 for chunk in chunks(network, len(rows)):
                     kept = {name: rows[name][chunk] for name in keep}
-                    yield pa.record_batch(kept | compute(weights, batch.cut(chunk)))
+                    yield pa.record_batch(kept | compute(model, batch.cut(chunk)))
 
         inputs = model_inputs(network, labelled="label" in examples.columns)
         encoded = examples.selectExpr(*[f"`{name}`" for name in keep], *inputs)
@@ -68,26 +82,18 @@ class Scorer:
 
         With ``rank``, also the label's place among the classes, from 1. Lower classes win ties.
         """
-        network = self.network
 
-        def compute(weights: Tensors, batch: Batch) -> dict:
-            logp, _ = forward(network, weights, batch)
-            top, own, unknown = logp.argmax(axis=1), of_labels(logp, batch.labels), batch.labels < 0
-            columns = {
-                "prediction": top,
-                "prediction_logp": of_labels(logp, top),
-                "label_logp": pa.array(own, mask=unknown),
-            }
-            if rank:
-                is_lower = np.arange(network.n_classes) < batch.labels[:, None]
-                ahead = np.where(is_lower, logp >= own[:, None], logp > own[:, None])
-                columns["label_rank"] = pa.array(ahead.sum(axis=1) + 1, mask=unknown)
-            return columns
+        def compute(model: PlainModel, batch: Batch) -> dict:
+            scores, unknown = model.scores(batch), batch.labels < 0
+            ranks = {"label_rank": _label_ranks(scores, batch.labels)} if rank else {}
+            columns = classify(scores, batch.labels)._asdict() | ranks
+            masked = ("label_logp", *ranks)
+            return columns | {name: pa.array(columns[name], mask=unknown) for name in masked}
 
         outputs = "prediction bigint, prediction_logp double, label_logp double"
         if rank:
             outputs += ", label_rank bigint"
-        return self.apply(examples, keep, outputs, compute)
+        return self.apply(examples, keep, outputs, compute, self._model_from)
 
     def mean_loss(self, examples: DataFrame) -> float | None:
         """The mean negative log-probability of the known labels, or None without any."""
@@ -99,8 +105,8 @@ class Scorer:
             raise ValueError(f"k must be at least 1, not {k}")
         network = self.network
 
-        def compute(weights: Tensors, batch: Batch) -> dict:
-            logp, _ = forward(network, weights, batch)
+        def compute(model: PlainModel, batch: Batch) -> dict:
+            logp = log_softmax(model.scores(batch))
             classes, values = [], []
             for _ in range(min(k, network.n_classes)):
                 classes.append(logp.argmax(axis=1))
@@ -113,15 +119,16 @@ class Scorer:
 
         outputs = "merchant_idx array<bigint>, probability array<double>"
         ranked = F.posexplode(F.arrays_zip("merchant_idx", "probability")).alias("_place", "_top")
-        listed = self.apply(examples, keep, outputs, compute).select(*keep, ranked)
+        scored = self.apply(examples, keep, outputs, compute, self._model_from)
+        listed = scored.select(*keep, ranked)
         return listed.select(*keep, (F.col("_place") + 1).alias("rank"), "_top.*")
 
     def log_probabilities(self, examples: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The log-probability of every class, as the array ``scores``."""
-        network = self.network
         return self.apply(
             examples,
             keep,
             "scores array<double>",
-            lambda weights, batch: {"scores": to_lists(forward(network, weights, batch)[0])},
+            lambda model, batch: {"scores": to_lists(log_softmax(model.scores(batch)))},
+            self._model_from,
         )

@@ -7,6 +7,7 @@ application on it is what the model learns to predict.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -55,9 +56,12 @@ class UserLog:
     are broadcast, and their rows stay spread out until they have been aggregated.
 
     Repeats change only counts and means. A caller who wants neither can save ``drop_repeats``.
+    A ``cutoff`` holds for all users, in place of their own latest days.
     """
 
-    def __init__(self, applications: DataFrame, drop_repeats: bool = True) -> None:
+    def __init__(
+        self, applications: DataFrame, drop_repeats: bool = True, cutoff: date | None = None
+    ) -> None:
         log = applications.where("user_id IS NOT NULL").withColumn("day", F.to_date("started_at"))
         most_rows = BLOCK_ROWS.of(log.sparkSession)
         cutoffs = hot_keys(log, F.col("user_id"), most_rows, F.max("day").alias("cutoff_date"))
@@ -66,6 +70,8 @@ class UserLog:
         if cutoffs is not None:
             busy = log.join(cutoffs, "user_id")
             self._parts.append(once_each(busy) if drop_repeats else busy)
+        if cutoff:
+            self._parts = [part.withColumn("cutoff_date", F.lit(cutoff)) for part in self._parts]
 
     def summarize(self, per_user: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply an aggregation that treats each user on their own, such as :func:`profiles`."""
@@ -75,7 +81,7 @@ class UserLog:
 def profiles(log: DataFrame) -> DataFrame:
     """One row per user with history: totals, means and day counts, and two applications.
 
-    ``latest`` is the last application of the history and ``next`` the first on the cutoff date.
+    ``latest`` is the last application of the history and ``next`` the first one after it.
     Spark reads and computes only what the caller selects.
     """
     in_history, cutoff = F.col("day") < F.col("cutoff_date"), F.max("cutoff_date")

@@ -6,10 +6,15 @@
     merchant_index/     the dictionary of merchants
     ranges/, code_books/    what the numbers were scaled by, and the texts numbered by
     users/              the features before scaling and numbering, and the next merchant's id
+
+A model understands only the scales, codes and classes that it was trained on. Later logs must
+therefore be encoded with what was saved here, which is what :func:`apply_feature_table` does.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +32,7 @@ from tillcast.operators.dictionary import (
 from tillcast.operators.scaling import apply_ranges, fit_ranges
 from tillcast.parallel import together
 from tillcast.sources.storage import read_json, replace_table, scratch_space, write_json
-from tillcast.sources.tables import APPLICANTS, APPLICATIONS, MERCHANTS
+from tillcast.sources.tables import APPLICANTS, APPLICATIONS, MERCHANT_INDEX, MERCHANTS
 
 # The text behind each category code column, in the same order.
 CATEGORIES = (
@@ -82,25 +87,26 @@ def has_feature_table(spark: SparkSession, output_dir: str) -> bool:
     return read_json(spark, f"{output_dir}/features.json", default={}).get("complete", False)
 
 
-def build_feature_table(
-    spark: SparkSession,
-    applications_path: str,
-    applicants_path: str,
-    merchants_path: str,
-    output_dir: str,
-    dictionary_size: int = DICTIONARY_SIZE,
-) -> DataFrame:
-    """Write the feature table and all that was fitted for it, replacing an earlier run's output.
-
-    Numbers are scaled to 0..1 and texts numbered by frequency, over all users with a history. The
-    ``dictionary_size`` merchants that are commonest in those histories become the classes.
-    """
-    applications, applicants, merchants = together(
+def _read_inputs(
+    spark: SparkSession, applications_path: str, applicants_path: str, merchants_path: str
+) -> list[DataFrame]:
+    return together(
         spark,
         lambda: APPLICATIONS.read(spark, applications_path),
         lambda: APPLICANTS.read(spark, applicants_path),
         lambda: MERCHANTS.read(spark, merchants_path),
     )
+
+
+def fit_features(
+    applications: DataFrame,
+    applicants: DataFrame,
+    merchants: DataFrame,
+    output_dir: str,
+    dictionary_size: int = DICTIONARY_SIZE,
+) -> DataFrame:
+    """:func:`build_feature_table` for tables that are already open."""
+    spark = applications.sparkSession
     write_json(spark, f"{output_dir}/features.json", {"complete": False})
     log = history.UserLog(applications)
     with scratch_space(spark, "features") as scratch_dir:
@@ -112,3 +118,64 @@ def build_feature_table(
         stored = replace_table(_joined(users, sets, dictionary), f"{output_dir}/joined_features")
     write_json(spark, f"{output_dir}/features.json", {"complete": True})
     return stored
+
+
+def apply_features(
+    applications: DataFrame,
+    applicants: DataFrame,
+    merchants: DataFrame,
+    fitted_dir: str,
+    cutoff: date | None = None,
+) -> DataFrame:
+    """The rows of :func:`apply_feature_table`. Nothing is fitted, and nothing stored on the way."""
+    spark = applications.sparkSession
+    if not has_feature_table(spark, fitted_dir):
+        raise FileNotFoundError(f"no finished feature table in {fitted_dir}")
+    log, ranges, books, dictionary = together(
+        spark,
+        lambda: history.UserLog(applications, cutoff=cutoff),
+        lambda: spark.read.parquet(f"{fitted_dir}/ranges"),
+        lambda: spark.read.parquet(f"{fitted_dir}/code_books"),
+        lambda: MERCHANT_INDEX.read(spark, f"{fitted_dir}/merchant_index"),
+    )
+    scaled = apply_ranges(user_features(log, applicants, merchants), ranges)
+    users = apply_code_books(scaled, books, dict(zip(CATEGORIES, CODE_COLUMNS)))
+    sets = log.summarize(lambda rows: merchant_sets(history.visits(rows), dictionary))
+    return _joined(users, sets, dictionary)
+
+
+def build_feature_table(
+    spark: SparkSession,
+    applications_path: str,
+    applicants_path: str,
+    merchants_path: str,
+    output_dir: str,
+    dictionary_size: int = DICTIONARY_SIZE,
+) -> DataFrame:
+    """Write the feature table and all that was fitted for it, replacing an earlier run's output.
+
+    Numbers are scaled to 0..1 and texts numbered by frequency, over all users with a history. The
+    ``dictionary_size`` merchants that are commonest in those histories become the classes.
+    """
+    inputs = _read_inputs(spark, applications_path, applicants_path, merchants_path)
+    return fit_features(*inputs, output_dir, dictionary_size)
+
+
+def apply_feature_table(
+    spark: SparkSession,
+    applications_path: str,
+    applicants_path: str,
+    merchants_path: str,
+    fitted_dir: str,
+    output_dir: str,
+    cutoff: date | None = None,
+) -> DataFrame:
+    """Write ``joined_features`` for a log, by the ranges, codes and dictionary of an earlier run.
+
+    With a ``cutoff``, all users are described as they were before that day, and labelled with their
+    first merchant since. A past day gives a test set that lies after the training data. Tomorrow
+    gives every user's current features, with an unknown label, for a model to predict from.
+    """
+    inputs = _read_inputs(spark, applications_path, applicants_path, merchants_path)
+    joined = apply_features(*inputs, fitted_dir, cutoff)
+    return replace_table(joined, f"{output_dir}/joined_features")

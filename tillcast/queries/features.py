@@ -305,6 +305,16 @@ JOIN ({NEXT_ITEM_LABELS_SQL}) USING (user_id)
 """
 
 
+def _compact(joined: DataFrame) -> DataFrame:
+    return joined.select(
+        "idx",
+        F.array(*[F.col(name)["values"][0] for name in VECTOR_COLUMNS]).alias("numeric_features"),
+        F.array(*CODE_COLUMNS).alias("codes"),
+        SET_COLUMN,
+        "label",
+    )
+
+
 def build_feature_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -315,14 +325,7 @@ def build_feature_table(
     """
     paths = (table.path_in(data_dir) for table in (APPLICATIONS, APPLICANTS, MERCHANTS))
     folder = output_folder(spark, "features", output_dir)
-    stored = features.build_feature_table(spark, *paths, folder)
-    return stored.select(
-        "idx",
-        F.array(*[F.col(name)["values"][0] for name in VECTOR_COLUMNS]).alias("numeric_features"),
-        F.array(*CODE_COLUMNS).alias("codes"),
-        SET_COLUMN,
-        "label",
-    )
+    return _compact(features.build_feature_table(spark, *paths, folder))
 
 
 BUILD_FEATURE_TABLE_SQL = f"""
@@ -336,6 +339,19 @@ JOIN ({NEXT_ITEM_LABELS_SQL}) USING (user_id)
 """
 
 
+def features_as_of(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every user as they were before ``NEW_SINCE``, labelled with their first merchant since.
+
+    The ranges, code books and dictionary are those of the feature table of the older applications,
+    so a model trained on that table can be tested on what came after it. Users who have not applied
+    since have the unknown label. The columns are those of :func:`build_feature_table`.
+    """
+    applications, *others = (t.load(spark, data_dir) for t in (APPLICATIONS, APPLICANTS, MERCHANTS))
+    folder = output_folder(spark, "features", output_dir)
+    features.fit_features(applications.where(_is_old("started_at")), *others, folder)
+    return _compact(features.apply_features(applications, *others, folder, NEW_SINCE))
+
+
 def merge_item_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the merchant sets of the applications received early, then merge in the others.
 

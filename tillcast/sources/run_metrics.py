@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.sources.checkpoints import BEST, LAST
+from tillcast.sources.storage import require_replaceable
 
 
 def write_run_metrics(summaries: DataFrame, path: str) -> None:
     """Replace ``path`` by ``slot=best`` and ``slot=last``, with a line per run that has one."""
+    require_replaceable(summaries.sparkSession, path)
     slots = [
         F.struct(
             F.lit(slot).alias("slot"),

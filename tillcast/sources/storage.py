@@ -20,6 +20,9 @@ from pyspark.sql.types import StructType
 # Spark does not cut a file into pieces smaller than this.
 LEAST_SPLIT_BYTES = 4 << 20
 
+# What Spark puts into a table's folder: data files, partitions, markers and their checksums.
+TABLE_ENTRIES = "{part-*,*=*,_SUCCESS,_temporary,__magic*,.spark-staging-*,.*.crc}"
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -110,8 +113,23 @@ def scratch_space(spark: SparkSession, name: str) -> Iterator[str]:
         file_system.delete(hadoop_path, True)
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail if ``path`` holds anything but a table that Spark wrote, whole or in part.
+
+    Overwriting empties the folder first, so a mistyped path would cost whatever is kept there.
+    """
+    file_system, hadoop_path = _resolve(spark, path)
+    if not file_system.exists(hadoop_path):
+        return
+    of_table = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(TABLE_ENTRIES)
+    n_entries = len(file_system.listStatus(hadoop_path, of_table))
+    if file_system.isFile(hadoop_path) or n_entries < len(file_system.listStatus(hadoop_path)):
+        raise FileExistsError(f"{path} holds more than an earlier output, and is not replaced")
+
+
 def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` as the whole content of a Parquet table, and return the table as stored."""
+    require_replaceable(rows.sparkSession, path)
     writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
