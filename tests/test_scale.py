@@ -28,6 +28,7 @@ from tillcast.operators.splits import assign_splits
 from tillcast.parallel import core_count, spread
 from tillcast.queries import features, logs, statistics
 from tillcast.sources.model_folder import load_checkpoint
+from tillcast.sources.shards import copy_shards, join_parts, list_shards
 from tillcast.sources.storage import is_read_in_parallel, replace_table
 from tillcast.sources.tables import EXAMPLE_SHARDS, JOINED_FEATURES, MODEL_WEIGHTS
 
@@ -152,6 +153,21 @@ def test_a_huge_file_with_gaps_is_batched_in_many_tasks(spark, unmerged_tasks):
     assert busiest_share(stepped) < 0.25
 
 
+def test_an_oversized_file_is_copied_in_ordered_parts(spark, unmerged_tasks, tmp_path):
+    keys = "'train' split", "0 epoch", "if(id % 2 = 0, 4, id % 10) file_no", "-7 * id row_no"
+    stored = copy_shards(spark.range(6000).selectExpr(*keys), str(tmp_path))
+    manifest = {entry.file_no: entry for entry in join_parts(list_shards(stored)).collect()}
+    oversized = manifest.pop(4)
+    assert (oversized.position, oversized.n_rows) == (2, 3000)
+    assert oversized.path.endswith("/file_no=4")
+    assert [(e.n_rows, e.path.endswith(".parquet")) for e in manifest.values()] == [(600, True)] * 5
+
+    paths = sorted(tmp_path.glob("*/*/file_no=4/*.parquet"))
+    parts = [pq.ParquetFile(path).read()["row_no"].to_pylist() for path in paths]
+    assert sum(parts, []) == sorted(range(0, -42_000, -14))
+    assert max(map(len, parts)) < 6000 / 4
+
+
 def test_only_a_table_of_few_files_is_dealt_out(spark, tmp_path):
     cores, rows = core_count(spark), spark.range(1000)
     one = replace_table(rows.coalesce(1), str(tmp_path / "one file"))

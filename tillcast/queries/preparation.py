@@ -24,7 +24,7 @@ from tillcast.params import Params
 from tillcast.plans import prepare
 from tillcast.plans.dataset import load_metadata, save_metadata
 from tillcast.queries import sql_parts as sql
-from tillcast.sources.shards import copy_shards, list_shards
+from tillcast.sources.shards import copy_shards, join_parts, list_shards
 from tillcast.sources.storage import output_folder, replace_table, small_table
 from tillcast.sources.tables import EXAMPLE_SHARDS, JOINED_FEATURES, MERCHANT_INDEX, class_count
 
@@ -140,11 +140,12 @@ def shard_manifest(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store prepared rows in their own files, and save the list that readers must open.
 
     One row per data file, with its row count and its ``position`` among the files of its pass. The
-    list comes from reading the output, so it cannot name a file that was not written.
+    list comes from reading the output, so it cannot name a file that was not written. A file that
+    is too large for one task is stored in ordered parts, and its ``path`` is then their folder.
     """
     folder = output_folder(spark, "shards", output_dir)
     stored = copy_shards(EXAMPLE_SHARDS.load(spark, data_dir), f"{folder}/examples")
-    return replace_table(list_shards(stored), f"{folder}/manifest")
+    return replace_table(join_parts(list_shards(stored)), f"{folder}/manifest")
 
 
 def dataset_metadata(

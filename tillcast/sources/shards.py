@@ -6,18 +6,47 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.columns import FILE_KEY, PASS_KEY, ROW_KEY
+from tillcast.limits import FILE_ROWS
+from tillcast.operators.hot_keys import hot_keys
 from tillcast.sources.storage import replace_table
 
+# A copied file may be this many times the usual size before it is too much for one task.
+OVERSIZED = 16
+
 
 def write_shards(laid_out: DataFrame, path: str) -> DataFrame:
     """Store rows that are already partitioned and sorted by file, and return them as stored."""
     return replace_table(laid_out, path, *FILE_KEY)
 
 
+def _in_row_order(rows: DataFrame) -> DataFrame:
+    """Sort each task's rows by their keys, in a way that a partitioned write keeps.
+
+    Spark drops a constant from a sort. If that is a partition column, the writer then replaces the
+    sort by its own, without ``row_no``. What comes out of a generator never counts as constant.
+    """
+    others = [name for name in rows.columns if name not in FILE_KEY]
+    keyed = rows.select(*others, F.inline(F.array(F.struct(*FILE_KEY))))
+    return keyed.sortWithinPartitions(*ROW_KEY)
+
+
 def copy_shards(examples: DataFrame, path: str) -> DataFrame:
-    """Store examples in the files, and in the order, that their own row keys name."""
-    tasks = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return write_shards(examples.repartition(tasks, *FILE_KEY).sortWithinPartitions(*ROW_KEY), path)
+    """Store examples in the files, and in the order, that their own row keys name.
+
+    An oversized file is written by several tasks, as consecutive parts in its folder.
+    """
+    spark, file_hash = examples.sparkSession, F.xxhash64(*FILE_KEY)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    oversized = hot_keys(examples, file_hash, OVERSIZED * FILE_ROWS.of(spark))
+    if oversized is None:
+        divided = examples.repartition(tasks, *FILE_KEY)
+    else:
+        listed = oversized.toDF("_file", "_n_rows")
+        marked = examples.join(listed, file_hash == F.col("_file"), "left")
+        # Ranges never part equal keys, so all other files stay whole.
+        place = F.when(F.col("_n_rows").isNotNull(), F.col("row_no"))
+        divided = marked.repartitionByRange(tasks, *FILE_KEY, place).select(*examples.columns)
+    return write_shards(_in_row_order(divided), path)
 
 
 def list_shards(stored: DataFrame) -> DataFrame:
@@ -30,3 +59,13 @@ def list_shards(stored: DataFrame) -> DataFrame:
     return files.select(
         *FILE_KEY, (rank - 1).cast("long").alias("position"), F.col("count").alias("n_rows"), "path"
     )
+
+
+def join_parts(manifest: DataFrame) -> DataFrame:
+    """List a file that :func:`copy_shards` wrote in parts just once, by the path of its folder."""
+    path = F.min("path")
+    folder = F.regexp_replace(path, "/[^/]*$", "")
+    return manifest.groupBy(*FILE_KEY, "position").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.when(F.count("*") > 1, folder).otherwise(path).alias("path"),
+    )

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 LEAST_SPLIT_BYTES = 4 << 20
 
 # What Spark puts into a table's folder: data files, partitions, markers and their checksums.
-TABLE_ENTRIES = "{part-*,*=*,_SUCCESS,_temporary,__magic*,.spark-staging-*,.*.crc}"
+TABLE_ENTRIES = "{part-*,*=*,_*,.spark-staging-*,.*.crc}"
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
