@@ -19,10 +19,11 @@ BLANK_SIGN = "▁"
 
 @dataclass(frozen=True)
 class PieceVocabulary:
-    """Entry ``i`` of ``branches`` is ``256 * node + byte``, and leads to node ``i + 1``.
+    """The trie spells pieces backwards, so that one walk finds all that end at a position.
 
-    ``piece_at`` is the piece that a node completes, or -1. ``joined`` tells for two bytes whether
-    any piece holds them side by side.
+    Entry ``i`` of ``branches`` is ``256 * node + byte``, and leads to node ``i + 1``. ``piece_at``
+    is the piece that a node completes, or -1. ``joined`` tells for two bytes whether any piece
+    holds them side by side.
     """
 
     branches: pd.Index
@@ -68,7 +69,7 @@ def load_vocabulary(path: str | None = None) -> PieceVocabulary:
     for piece in np.flatnonzero(is_text).tolist():
         spelling = spellings[piece] = model.id_to_piece(piece).replace(BLANK_SIGN, " ").encode()
         node = 0
-        for byte in spelling:
+        for byte in reversed(spelling):
             node = branches.setdefault(node << 8 | byte, len(branches) + 1)
         ends[node] = piece
         joined.update(left << 8 | right for left, right in zip(spelling, spelling[1:]))

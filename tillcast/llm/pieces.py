@@ -11,7 +11,7 @@ pieces in any partitioning and on any retry, and another seed gives another epoc
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -41,70 +41,90 @@ from tillcast.parallel import spread
 ENCODED_PORTION_BYTES = 1 << 20
 DECODED_PORTION_PIECES = 1 << 17
 
+# The length of a UTF-8 character by its first byte, and a byte that occurs in no character.
+CHARACTER_BYTES = np.repeat(np.uint8([1, 0, 2, 3, 4]), [128, 64, 32, 16, 16])
+FENCE = b"\xff"
 
-class _Edges(NamedTuple):
-    """Pieces that spell ``data[start:end]``."""
+START = -1
 
-    start: np.ndarray
-    end: np.ndarray
+
+class _Lattice(NamedTuple):
+    """A node is the end of a byte. Nodes are ordered by their depth in their stretch.
+
+    ``levels`` divides the nodes by depth, and ``edge_bounds`` the edges by the node they end at. An
+    edge spells ``piece`` and comes from the node ``origin``, or from ``START``.
+    """
+
+    levels: np.ndarray
+    edge_bounds: np.ndarray
+    origin: np.ndarray
     piece: np.ndarray
+    last_nodes: np.ndarray
 
 
-def _lattice(vocabulary: PieceVocabulary, data: np.ndarray, bounds: np.ndarray) -> _Edges:
-    """Walk the trie from every position. A character that is no piece is spelled in bytes."""
-    limits, edges = np.repeat(bounds[1:], np.diff(bounds)), []
-    opens_character = np.append(data & 0xC0 != 0x80, True)
-    opens_character[bounds] = True
-    character = np.cumsum(opens_character)
-    is_piece = np.zeros(character[-1] + 1, bool)
+def _pieces_ending(
+    vocabulary: PieceVocabulary, data: np.ndarray, places: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The pieces that end at ``places``, length by length: which place, first byte, and piece.
 
-    start = end = np.flatnonzero(opens_character[:-1])
-    node = np.zeros(len(start), np.int64)
-    while len(start):
-        node = vocabulary.branches.get_indexer(node << 8 | data[end]) + 1
-        piece, end = vocabulary.piece_at[node], end + 1
+    Last come single bytes, but for those that end a character which is a piece itself.
+    """
+    is_piece = np.zeros(len(data), bool)
+    node, at, branch, length = np.arange(len(places)), places, np.zeros_like(places), 1
+    while len(node):
+        branch = vocabulary.branches.get_indexer(branch << 8 | data.take(at)) + 1
+        going = np.flatnonzero(branch > 0)
+        node, at, branch = node.take(going), at.take(going), branch.take(going)
+        piece = vocabulary.piece_at.take(branch)
         complete = np.flatnonzero(piece >= 0)
-        edges.append(found := _Edges(start[complete], end[complete], piece[complete]))
-        spelled = character[found.start]
-        is_piece[spelled[(character[found.end] == spelled + 1) & opens_character[found.end]]] = True
-        going = np.flatnonzero((node > 0) & (end < limits[start]))
-        start, end, node = start[going], end[going], node[going]
-
-    loose = np.flatnonzero(~is_piece[character[:-1]])
-    edges.append(_Edges(loose, loose + 1, vocabulary.byte_pieces[data[loose]]))
-    return _Edges(*map(np.concatenate, zip(*edges)))
-
-
-def _filter_forward(
-    edges: _Edges, log_weights: np.ndarray, bounds: np.ndarray
-) -> tuple[_Edges, np.ndarray, np.ndarray]:
-    """Group edges by their end. Give each position's first, and their cumulative probabilities."""
-    depth = ranges(1, np.diff(bounds))[edges.end - 1]
-    order = np.argsort(depth << 32 | edges.end, kind="stable")
-    edges, depth = _Edges(*(column[order] for column in edges)), depth[order]
-    groups = run_bounds(edges.end)
-    positions, fan_in = edges.end[groups[:-1]], np.diff(groups)
-
-    totals, chances = np.zeros(bounds[-1] + 1), log_weights[edges.piece]
-    origins = np.where(edges.end - edges.start == depth, 0, edges.start)
-    for low, high in pairwise(run_bounds(depth[groups[:-1]]).tolist()):
-        level, counts = slice(groups[low], groups[high]), fan_in[low:high]
-        firsts = groups[low:high] - groups[low]
-        paths = totals[origins[level]] + chances[level]
+        firsts = at.take(complete)
+        yield node.take(complete), firsts, piece.take(complete)
+        characters = firsts[CHARACTER_BYTES.take(data.take(firsts)) == length]
+        is_piece[characters + length - 1] = True
+        at, length = at - 1, length + 1
+    loose = np.flatnonzero(~is_piece.take(places))
+    yield loose, places[loose], vocabulary.byte_pieces[data[places[loose]]]
+
+
+def _lattice(vocabulary: PieceVocabulary, stretches: pa.Array) -> _Lattice:
+    data, bounds = binary_parts(pc.binary_join_element_wise(b"", stretches, FENCE))
+    depths = ranges(0, np.diff(bounds))
+    depths = depths.astype(np.min_scalar_type(depths.max(initial=0)))
+    places = np.argsort(depths, kind="stable")[len(stretches) :]
+    node_at = np.full(len(data), START, np.int32)
+    node_at[places] = np.arange(len(places))
+
+    found, fan_in = [], np.zeros(len(places), np.int16)
+    for node, firsts, piece in _pieces_ending(vocabulary, data, places):
+        rank = fan_in.take(node)
+        fan_in[node] = rank + 1
+        found.append((node, rank, node_at.take(firsts - 1), piece))
+    edge_bounds = bounds_of(fan_in)
+    origins, pieces = np.empty((2, edge_bounds[-1]), np.int32)
+    for node, rank, origin, piece in found:
+        edge = edge_bounds.take(node) + rank
+        origins[edge], pieces[edge] = origin, piece
+    levels = run_bounds(depths.take(places))
+    return _Lattice(levels, edge_bounds, origins, pieces, node_at[bounds[1:] - 1])
+
+
+def _filter_forward(lattice: _Lattice, log_weights: np.ndarray) -> np.ndarray:
+    """Each edge's share of the weight of all paths into its node."""
+    chances = log_weights.take(lattice.piece)
+    # The logarithm of the weight of all paths into each node, and last that of the start.
+    totals = np.zeros(len(lattice.edge_bounds))
+    for low, high in pairwise(lattice.levels.tolist()):
+        bounds = lattice.edge_bounds[low : high + 1]
+        level, firsts, counts = slice(bounds[0], bounds[-1]), bounds[:-1] - bounds[0], np.diff(bounds)
+        paths = totals.take(lattice.origin[level]) + chances[level]
         peaks = np.maximum.reduceat(paths, firsts)
         paths = np.exp(paths - peaks.repeat(counts))
         sums = np.add.reduceat(paths, firsts)
-        totals[positions[low:high]] = peaks + np.log(sums)
+        totals[low:high] = peaks + np.log(sums)
         chances[level] = paths / sums.repeat(counts)
-
-    edge, last = groups[:-1], groups[1:] - 1
-    while len(going := np.flatnonzero(edge + 1 < last)):
-        edge, last = edge[going] + 1, last[going]
-        chances[edge] += chances[edge - 1]
-    chances[groups[1:] - 1] = 1
-    first_edges = np.zeros(len(totals), np.int64)
-    first_edges[positions] = groups[:-1]
-    return edges, first_edges, chances
+    # A node's last edge takes whatever rounding has left over.
+    chances[lattice.edge_bounds[1:] - 1] = 1
+    return chances
 
 
 def sample_pieces(
@@ -119,34 +139,35 @@ def sample_pieces(
     cuts[bounds] = True
     cuts = np.flatnonzero(cuts)
     stretches = binary_column(cuts, data).dictionary_encode()
-    distinct_data, distinct_bounds = binary_parts(stretches.dictionary)
-    edges, first_edges, cumulative = _filter_forward(
-        _lattice(vocabulary, distinct_data, distinct_bounds),
-        sharpness * vocabulary.log_weights,
-        distinct_bounds,
-    )
-
-    lengths, chosen = edges.end - edges.start, np.full(len(data), -1, np.int32)
-    next_edges = first_edges[edges.start]
-    next_edges[np.isin(edges.start, distinct_bounds, kind="table")] = -1
-    edge, place = first_edges[distinct_bounds[1:]][stretches.indices.to_numpy()], cuts[1:]
+    lattice = _lattice(vocabulary, stretches.dictionary)
+    chances = _filter_forward(lattice, sharpness * vocabulary.log_weights)
+
+    lengths, chosen = np.diff(vocabulary.spelling_bounds), np.full(len(data), -1, np.int32)
+    node, place = lattice.last_nodes.take(stretches.indices.to_numpy()), cuts[1:]
     streams = mix(seeds.to_numpy()) - bounds[:-1].view(np.uint64) * GOLDEN
     stream = np.repeat(streams, np.diff(np.searchsorted(cuts, bounds)))
-    while len(edge):
-        draws = (mix(stream + place.view(np.uint64) * GOLDEN) >> 11) * 2.0**-53
-        passing = np.flatnonzero(draws >= cumulative[edge])
-        while len(passing):
-            edge[passing] = later = edge[passing] + 1
-            passing = passing[draws[passing] >= cumulative[later]]
-        place = place - lengths[edge]
-        chosen[place] = edges.piece[edge]
-        edge = next_edges[edge]
-        going = np.flatnonzero(edge >= 0)
-        edge, place, stream = edge[going], place[going], stream[going]
+    while len(node):
+        edge = lattice.edge_bounds.take(node)
+        draws = (mix(stream + place.view(np.uint64) * GOLDEN) >> 11).view(np.int64) * 2.0**-53
+        undecided, tried = np.arange(len(edge)), edge
+        while len(undecided):
+            draws -= chances.take(tried)
+            passed = np.flatnonzero(draws >= 0)
+            undecided, tried, draws = undecided[passed], tried[passed] + 1, draws[passed]
+            edge[undecided] = tried
+        piece, node = lattice.piece.take(edge), lattice.origin.take(edge)
+        place = place - lengths.take(piece)
+        chosen[place] = piece
+        going = np.flatnonzero(node != START)
+        node, place, stream = node[going], place[going], stream[going]
 
     starts = np.flatnonzero(chosen >= 0)
     pieces = list_column(np.searchsorted(starts, bounds), chosen[starts])
-    return [pc.if_else(texts.is_valid(), pieces, None) if texts.null_count else pieces]
+    return [_null_where_null(texts, pieces)]
+
+
+def _null_where_null(source: pa.Array, result: pa.Array) -> pa.Array:
+    return pc.if_else(source.is_valid(), result, None) if source.null_count else result
 
 
 def spell(vocabulary: PieceVocabulary, piece_lists: pa.Array) -> Columns:
@@ -159,7 +180,7 @@ def spell(vocabulary: PieceVocabulary, piece_lists: pa.Array) -> Columns:
     leads = bounds[:-1][np.diff(bounds) > 0]
     leads = leads[data[leads] == BLANK]
     texts = binary_column(bounds - np.searchsorted(leads, bounds), np.delete(data, leads))
-    return [pc.if_else(piece_lists.is_valid(), texts, None)]
+    return [_null_where_null(piece_lists, texts)]
 
 
 def _sample_and_verify(

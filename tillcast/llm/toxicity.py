@@ -6,7 +6,7 @@ derives the tokens' labels first. Scoring is one pass without a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +17,7 @@ from tillcast.llm.arrays import (
     bounds_of,
     count_rows,
     distinct,
+    list_parts,
     mix,
     owners,
     ranges,
@@ -28,30 +29,31 @@ from tillcast.llm.arrays import (
 from tillcast.llm.chain import CERTAIN, marginals
 from tillcast.llm.fitting import Adam, SampleBound, labelled_sample
 from tillcast.llm.frames import Columns, annotate, text_of
-from tillcast.llm.words import Words, fold, min_hashes, split_words, windows
+from tillcast.llm.words import Words, characters_before, fold, min_hashes, split_words, windows
 from tillcast.parallel import spread
 
-CLEAN, TOXIC, UNKNOWN = 0, 1, -1
-
 SAMPLE = SampleBound(rows=20_000, text_bytes=12 << 20)
 FEATURE_BITS = 20
 PREFIX_BYTES = (4, 5, 6, 7)
 
+# A word has several places, so that no single collision makes a clean word look toxic.
+WORD_PLACES = 3
+
 # A word marks toxicity if at least this share of the documents that hold it is toxic.
 LEAST_PRECISION = 0.75
 
-# Training takes runs of so many tokens: all with a toxic token, and about so many others.
-RUN_TOKENS, CLEAN_RUNS = 8, 20_000
+# Training takes runs of so many tokens: all that matter, and about so many of the others.
+RUN_TOKENS, OTHER_RUNS = 8, 10_000
 
 
-def _features(words: Words) -> list[np.ndarray]:
-    """Each token's places in the weight table: its word twice over, and its prefixes.
+def _prefixes(words: Words) -> Iterator[np.ndarray]:
+    heads = words.bytes_at(words.starts, words.ends - words.starts)
+    return (heads & (1 << 8 * n_bytes) - 1 for n_bytes in PREFIX_BYTES)
 
-    The word has two places so that no single collision makes a clean word look toxic.
-    """
-    hashes, lengths = words.hashes(), words.ends - words.starts
-    heads = words.bytes_at(words.starts, lengths)
-    keys = [hashes, hashes, *(heads & (1 << 8 * n) - 1 for n in PREFIX_BYTES)]
+
+def _features(words: Words) -> list[np.ndarray]:
+    """Each token's places in the weight table: those of its word, and of its prefixes."""
+    keys = [words.hashes()] * WORD_PLACES + list(_prefixes(words))
     return [slots(key, FEATURE_BITS, stream) for stream, key in enumerate(keys)]
 
 
@@ -90,68 +92,87 @@ def _are_originals(words: Words, hashes: np.ndarray) -> np.ndarray:
     return originals
 
 
+def _codes(keys: np.ndarray) -> np.ndarray:
+    """Number the different keys from 0."""
+    return pa.array(keys).dictionary_encode().indices.to_numpy()
+
+
+def _are_markers(codes: np.ndarray, evidence: np.ndarray, in_toxic: np.ndarray) -> np.ndarray:
+    """Whether each token's code is in toxic documents too often for chance, among the ``evidence``.
+
+    The chance is Chernoff's bound, times the number of codes that are at least as frequent.
+    """
+    n_seen = np.bincount(codes[evidence], minlength=codes.max(initial=0) + 1)
+    n_toxic = np.bincount(codes[evidence & in_toxic], minlength=len(n_seen))
+    base = (n_toxic.sum() + 1) / (n_seen.sum() + 2)
+    share = np.clip(n_toxic / np.maximum(n_seen, 1), 1e-9, 1 - 1e-9)
+    divergence = share * np.log(share / base) + (1 - share) * np.log((1 - share) / (1 - base))
+    by_chance = np.exp(-n_seen * divergence) * np.bincount(n_seen)[::-1].cumsum()[::-1][n_seen]
+    return ((share >= max(LEAST_PRECISION, base)) & (by_chance < 0.1))[codes]
+
+
 def tag_tokens(words: Words, is_toxic: np.ndarray) -> np.ndarray:
     """Label tokens from their documents' labels.
 
-    A word is ``TOXIC`` if it is found in toxic documents too often for chance, given how many
-    words are as frequent. Near copies count once. The other words of toxic documents are ``CLEAN``
-    if a clean document has them too, and else ``UNKNOWN``.
+    In a toxic document, a token is toxic if its word marks such documents. A word too rare to tell
+    is judged together with the other rare words of the same stem. A word counts once per document,
+    and near copies of a document do not count.
     """
     hashes, doc = words.hashes(), owners(words.bounds)
-    counted = _are_originals(words, hashes)[doc]
-    encoded = pa.array(hashes).dictionary_encode()
-    word, n_words = encoded.indices.to_numpy(), len(encoded.dictionary)
-    holder, held = np.divmod(distinct((doc * n_words + word)[counted]), max(n_words, 1))
-    n_docs = np.bincount(held, minlength=n_words)
-    share = np.bincount(held[is_toxic[holder]], minlength=n_words) / np.maximum(n_docs, 1)
-
-    # Chernoff's bound on the chance of so high a share, times the words that had that chance.
-    base = (is_toxic[holder].sum() + 1) / (len(holder) + 2)
-    inner = np.clip(share, 1e-9, 1 - 1e-9)
-    divergence = inner * np.log(inner / base) + (1 - inner) * np.log((1 - inner) / (1 - base))
-    by_chance = np.exp(-n_docs * divergence) * np.bincount(n_docs)[::-1].cumsum()[::-1][n_docs]
-    marks = (share >= max(LEAST_PRECISION, base)) & (by_chance < 0.1)
-
-    tags = np.full(n_words, UNKNOWN, np.int8)
-    tags[word[~is_toxic[doc]]] = CLEAN
-    tags[marks] = TOXIC
-    return np.where(is_toxic[doc], tags[word], np.int8(CLEAN))
-
-
-def _training_runs(words: Words, tags: np.ndarray) -> tuple[Words, np.ndarray]:
+    word, in_toxic = _codes(hashes), is_toxic[doc]
+    evidence = np.zeros(len(word), bool)
+    evidence[np.unique(doc << 32 | word, return_index=True)[1]] = True
+    evidence &= _are_originals(words, hashes)[doc]
+    marks = _are_markers(word, evidence, in_toxic)
+
+    evidence &= ~marks
+    never_clean = (np.bincount(word, ~in_toxic) == 0)[word]
+    for prefixes in _prefixes(words):
+        marks |= never_clean & _are_markers(_codes(prefixes), evidence, in_toxic)
+    return marks & in_toxic
+
+
+def _training_runs(words: Words, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens to train on, and the bounds of their runs.
+
+    Those are all runs with a token that begins like a toxic one, and a sample of the others.
+    """
     cuts = distinct(np.concatenate([words.bounds, np.arange(0, len(tags), RUN_TOKENS)]))
-    draws = mix(np.arange(len(cuts) - 1)) % len(cuts)
-    chosen = (count_rows(tags == TOXIC, cuts) > 0) | (draws < CLEAN_RUNS)
+    stems = words.bytes_at(words.starts, np.minimum(words.ends - words.starts, PREFIX_BYTES[1]))
+    n_alike = count_rows(np.isin(stems, distinct(stems[tags])), cuts)
+    chosen = (n_alike > 0) | (mix(np.arange(len(n_alike))) % len(cuts) < OTHER_RUNS)
     lengths = np.diff(cuts)[chosen]
-    tokens = ranges(cuts[:-1][chosen], lengths)
-    starts, ends = words.starts[tokens], words.ends[tokens]
-    return words._replace(starts=starts, ends=ends, bounds=bounds_of(lengths)), tags[tokens]
+    return ranges(cuts[:-1][chosen], lengths), bounds_of(lengths)
 
 
 def fit_tagger(
-    words: Words, tags: np.ndarray, n_steps: int = 60, ridge: float = 0.05
+    words: Words, tags: np.ndarray, n_steps: int = 80, ridge: float = 0.02
 ) -> ToxicityModel:
-    """Maximise the likelihood of the tokens' tags, summing over those that are ``UNKNOWN``."""
+    """Maximise the conditional likelihood of the tokens' tags, with a penalty on large weights."""
     table = np.zeros(1 << FEATURE_BITS, np.float32)
-    if not (tags == TOXIC).any():
+    if not tags.any():
         return ToxicityModel(table, -CERTAIN, 0.0)
-    words, tags = _training_runs(words, tags)
-    used, features = np.unique(np.stack(_features(words)), return_inverse=True)
-    weights, shared = np.zeros(len(used)), np.array([np.log((tags == TOXIC).mean()), 0.0])
-    given = np.where(tags == TOXIC, CERTAIN, -CERTAIN)
-    optimiser = Adam([weights, shared], epsilon=0.1)
+    # The runs hold far more than their share of toxic tokens, so the bias is not learned from them.
+    word, bias = _codes(words.hashes()), float(np.log(tags.mean()))
+    tokens, bounds = _training_runs(words, tags)
+    runs = words._replace(starts=words.starts[tokens], ends=words.ends[tokens], bounds=bounds)
+    used, features = np.unique(np.stack(_features(runs)), return_inverse=True)
+    # A word that occurs once goes by its prefixes alone, and so teaches what to make of new words.
+    active = np.ones(features.shape, bool)
+    active[:WORD_PLACES, np.bincount(word)[word[tokens]] == 1] = False
+    seen, seen_pairs = marginals(np.where(tags[tokens], CERTAIN, -CERTAIN), 0.0, bounds)
+
+    weights, coupling = np.zeros(len(used)), np.zeros(())
+    optimiser = Adam([weights, coupling], epsilon=0.1)
     for step in range(n_steps):
-        bias, coupling = shared
-        emissions = weights[features].sum(axis=0) + bias
-        expected, expected_pairs = marginals(emissions, coupling, words.bounds)
-        clamped = np.where(tags == UNKNOWN, emissions, given)
-        seen, seen_pairs = marginals(clamped, coupling, words.bounds)
+        emissions = (weights[features] * active).sum(axis=0) + bias
+        expected, expected_pairs = marginals(emissions, coupling, bounds)
         errors = expected - seen
-        slopes = sum(np.bincount(places, errors, len(used)) for places in features)
-        shared_slopes = np.array([errors.sum(), expected_pairs - seen_pairs + coupling])
-        optimiser.step([slopes + ridge * weights, shared_slopes], 0.3 * (1 - step / n_steps))
+        slopes = np.bincount(features.ravel(), (errors * active).ravel(), len(used))
+        gradients = slopes + ridge * weights, expected_pairs - seen_pairs + coupling
+        optimiser.step(gradients, 0.4 * (1 - step / n_steps))
     table[used] = weights
-    return ToxicityModel(table, *shared.tolist())
+    return ToxicityModel(table, bias, float(coupling))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, bound: SampleBound = SAMPLE) -> ToxicityModel:
@@ -165,6 +186,24 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, bound: SampleBound = SAMPLE
     return fit_tagger(words, tag_tokens(words, is_toxic))
 
 
+def fit_toxicity_from_spans(
+    docs: DataFrame, labels: DataFrame, bound: SampleBound = SAMPLE
+) -> ToxicityModel:
+    """The same where ``label`` lists a text's toxic spans by ``start`` and ``end`` character."""
+    sample = labelled_sample(docs, labels, bound)
+    words = split_words(sample["text"], fold)
+    spans, by_text = list_parts(sample["label"])
+    origins = characters_before(words.data, words.text_bounds)[owners(by_text)]
+    word_places = characters_before(words.data, words.starts)
+    first, beyond = (
+        np.searchsorted(word_places, origins + spans.field(edge).to_numpy())
+        for edge in ("start", "end")
+    )
+    tags = np.zeros(len(word_places), bool)
+    tags[ranges(first, beyond - first)] = True
+    return fit_tagger(words, tags)
+
+
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
