@@ -35,6 +35,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         # On tables this small, the JVM's optimising compiler costs more time than it gains.
         .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # Times in the tables have no zone, and no result may depend on that of the session.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .getOrCreate()

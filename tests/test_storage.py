@@ -13,6 +13,7 @@ from tillcast.sources.storage import (
     exists,
     materialize,
     read_json,
+    releasing_scratch,
     replace_table,
     scratch_space,
     shared_root,
@@ -55,6 +56,14 @@ def test_scratch_space_takes_only_its_own_folder_away(spark):
     assert neighbour.count() == 3
 
 
+def test_only_what_a_block_materialized_is_released(spark):
+    before = materialize(spark.range(3), "numbers")
+    with releasing_scratch(spark):
+        within = materialize(spark.range(3), "numbers").inputFiles()
+    assert within and not any(exists(spark, path) for path in within)
+    assert before.count() == 3
+
+
 def test_a_half_written_document_is_read_from_its_spare_copy(spark, tmp_path):
     path = tmp_path / "state.json"
     assert read_json(spark, str(path), default=[]) == []
@@ -82,7 +91,7 @@ def test_upserts_overwrite_keys_and_are_compacted(spark, tmp_path):
     table.upsert(pairs(spark, c=3), 2)
     assert table.versions() == [2]
     assert content(table) == {"a": (1, 0), "b": (None, 1), "c": (3, 2)}
-    assert table.changes(2).count() == 1
+    assert table.latest_changes().count() == 1
 
 
 def test_a_version_counts_only_once_and_only_when_complete(spark, tmp_path):
@@ -98,6 +107,23 @@ def test_a_version_counts_only_once_and_only_when_complete(spark, tmp_path):
     assert content(table) == {"b": (5, 2)}
 
 
+def test_a_late_delivery_is_taken_and_then_remembered(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    for delivery, key in ((0, "a"), (2, "b"), (1, "c"), (1, "again")):
+        table.upsert(pairs(spark, **{key: delivery}), delivery)
+    assert content(table) == {"a": (0, 0), "b": (2, 1), "c": (1, 2)}
+    assert read_json(spark, str(tmp_path / "versions.json"))["deliveries"] == [[0, 2]]
+
+
+def test_many_deliveries_leave_few_versions_and_spare_those_of_others(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), ["key"]).replace(pairs(spark, a=0), 0)
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    for delivery in range(1, 8):
+        table.replace(pairs(spark, a=delivery), delivery)
+    assert sorted(int(path.name[-8:]) for path in tmp_path.glob("version-*")) == [0, 6, 7]
+    assert content(table) == {"a": (7, 7)}
+
+
 def test_only_an_earlier_table_is_replaced(spark, tmp_path):
     replace_table(pairs(spark, a=1, b=2), str(tmp_path), "key")
     (tmp_path / "_temporary").mkdir()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -16,6 +17,7 @@ from tillcast.plans.merge_sets import merge_item_sets, read_item_sets
 from tillcast.queries import features, streams
 from tillcast.sources import keyed_table, tables
 from tillcast.sources.model_folder import load_checkpoint
+from tillcast.sources.storage import shared_root
 from tillcast.streaming import aggregates, best_epochs, examples
 from tillcast.streaming.copies import combine_copies
 from tillcast.streaming.runner import STATE_ON_DISK
@@ -131,21 +133,49 @@ def test_streamed_examples_get_the_splits_of_the_batch_job(spark, odd_dir, tmp_p
     inbox = Inbox(spark, tables.JOINED_FEATURES, odd_dir, tmp_path)
     inbox.deliver(1)
     examples.prepare_examples(inbox.stream(), inbox.output_dir).awaitTermination()
-    first_files = set(Path(inbox.output_dir).glob("examples/*/*.parquet"))
+    first_files = set(Path(inbox.output_dir).glob("examples/**/*.parquet"))
     inbox.deliver(0, 2)
     examples.prepare_examples(inbox.stream(), inbox.output_dir).awaitTermination()
-    assert first_files < set(Path(inbox.output_dir).glob("examples/*/*.parquet"))
+    assert first_files and first_files < set(Path(inbox.output_dir).glob("examples/**/*.parquet"))
 
     expected = assign_splits(accepted_examples(tables.JOINED_FEATURES.load(spark, odd_dir)))
     assert_same_rows(examples.read_prepared_examples(spark, inbox.output_dir), expected)
     at_once = streams.stream_prepare_examples(spark, odd_dir).drop("codes")
     assert_same_rows(at_once, expected.select(*at_once.columns))
-    quarantine = spark.read.parquet(f"{inbox.output_dir}/examples").where("split = 'quarantine'")
+    quarantine = spark.read.parquet(f"{inbox.output_dir}/quarantine")
     rejected = {row["idx"] for row in inbox.rows} - set(brute_force.accepted(inbox.rows))
-    set_aside = quarantine.dropna(subset="vectors").collect()
+    set_aside = quarantine.where("size(missing_columns) > 0").collect()
     assert sorted(row.idx for row in set_aside) == sorted(rejected)
 
 
+def test_scoring_with_joined_embeddings_leaves_no_copies(spark, odd_dir, tiny_limits, tmp_path):
+    inbox = Inbox(spark, tables.EXAMPLE_SHARDS, odd_dir, tmp_path)
+    checkpoint = load_checkpoint(spark, tables.MODEL_WEIGHTS.path_in(odd_dir), "best")
+    shared = Path(shared_root(spark).removeprefix("file:"))
+    before = set(shared.glob("slices-*"))
+    inbox.deliver(0, 1)
+    examples.score_examples(inbox.stream(), checkpoint, inbox.output_dir).awaitTermination()
+    assert set(shared.glob("slices-*")) == before
+
+
+def test_a_job_that_lost_its_progress_is_refused(spark, odd_dir, tmp_path):
+    inbox = Inbox(spark, tables.BATCH_SCORES, odd_dir, tmp_path)
+    inbox.deliver(0)
+    aggregates.track_pass_metrics(inbox.stream(), inbox.output_dir).awaitTermination()
+    shutil.copytree(inbox.output_dir, tmp_path / "copy", ignore=shutil.ignore_patterns("progress"))
+    with pytest.raises(FileNotFoundError, match="progress is gone"):
+        aggregates.track_pass_metrics(inbox.stream(), str(tmp_path / "copy"))
+
+
+def test_deliveries_can_be_merged_out_of_order(spark, odd_dir, tmp_path):
+    log, dictionary = (t.load(spark, odd_dir) for t in (tables.APPLICATIONS, tables.MERCHANT_INDEX))
+    for delivery in (0, 2, 1):
+        rows = log.where(f"application_id % 3 = {delivery}")
+        merge_item_sets(rows, dictionary, str(tmp_path), delivery)
+    expected = run_sql(features.MERGE_ITEM_SETS_SQL, odd_dir).drop_columns("status")
+    assert_same_rows(read_item_sets(spark, str(tmp_path)).drop("status"), expected)
+
+
 def test_merged_sets_ignore_order_repeats_and_stops(spark, odd_dir, tmp_path):
     log, path = tables.APPLICATIONS.load(spark, odd_dir), str(tmp_path)
     dictionary = tables.MERCHANT_INDEX.load(spark, odd_dir)

@@ -18,31 +18,29 @@ def merge_item_sets(
 
     Next to each set, the table keeps the latest application at each of its merchants. That puts a
     late row in its proper place, and makes repeated rows harmless. Only the users in the delivery
-    are written, and merging the same delivery number again changes nothing.
+    are written. Deliveries may come in any order, and merging a number again changes nothing.
     """
     table = KeyedTable(applications.sparkSession, path, ["user_id"])
     visits = applications.dropna(subset=["user_id", "merchant_id"]).select(
-        "user_id",
-        "merchant_id",
-        in_time_order().alias("latest"),
-        F.lit(delivery).cast("long").alias("first_version"),
+        "user_id", "merchant_id", in_time_order().alias("latest"), F.lit(True).alias("was_new")
     )
     if table.versions():
         stored = table.read(matching=visits.select("user_id"))
-        visits = visits.unionByName(stored.select("user_id", "first_version", F.inline("visits")))
+        earlier = stored.select("user_id", F.inline("visits"), F.lit(False).alias("was_new"))
+        visits = visits.unionByName(earlier)
 
-    since = F.min("first_version").alias("first_version")
-    pairs = visits.groupBy("user_id", "merchant_id").agg(F.max("latest").alias("latest"), since)
+    was_new = F.bool_and("was_new").alias("was_new")
+    pairs = visits.groupBy("user_id", "merchant_id").agg(F.max("latest").alias("latest"), was_new)
     entries = F.collect_list(F.struct("latest", "merchant_id", "class_no"))
     users = (
         with_class_numbers(pairs, dictionary, "class_no")
         .groupBy("user_id")
-        .agg(F.sort_array(entries, asc=False).alias("entries"), since)
+        .agg(F.sort_array(entries, asc=False).alias("entries"), was_new)
         .select(
             "user_id",
             F.col("entries.class_no").alias(SET_COLUMN),
             F.transform("entries", lambda entry: entry.dropFields("class_no")).alias("visits"),
-            "first_version",
+            "was_new",
         )
     )
     table.upsert(users, delivery)
@@ -53,8 +51,8 @@ def read_item_sets(spark: SparkSession, path: str) -> DataFrame:
     table = KeyedTable(spark, path, ["user_id"])
     users, latest = table.read(), table.versions()[-1]
     status = (
-        F.when(F.col("first_version") == latest, "inserted")
-        .when(F.col("version") == latest, "updated")
-        .otherwise("untouched")
+        F.when(F.col("version") != latest, "untouched")
+        .when(F.col("was_new"), "inserted")
+        .otherwise("updated")
     )
     return users.select("user_id", SET_COLUMN, status.alias("status"))

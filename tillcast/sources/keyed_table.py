@@ -1,4 +1,4 @@
-"""A Parquet table with one current row per key, which takes numbered upserts."""
+"""A Parquet table with one current row per key, which takes numbered deliveries as upserts."""
 
 from __future__ import annotations
 
@@ -7,28 +7,42 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.sources.storage import read_json, replace_table, write_json
+from tillcast.sources.storage import read_json, remove_own_folder, replace_table, write_json
+
+
+def _with_number(spans: list[list[int]], number: int) -> list[list[int]]:
+    """Add a number to a set that is kept as spans of consecutive numbers, both ends included."""
+    merged = []
+    for first, last in sorted([*spans, [number, number]]):
+        if merged and first == merged[-1][1] + 1:
+            merged[-1][1] = last
+        else:
+            merged.append([first, last])
+    return merged
 
 
 class KeyedTable:
-    """Each version writes only its changed rows, and reading takes the newest row of every key.
+    """Each delivery becomes a version with its changed rows, and a key's newest row counts.
+
+    A version counts once ``versions.json`` lists it, so readers never see half a write. That file
+    also records which deliveries were taken. They may come in any order, and taking one again does
+    nothing, which makes a retry after a stop harmless.
 
-    A version counts once ``versions.json`` lists it, so readers never see half a write. Writing a
-    listed version again does nothing, which makes a retry after a stop harmless. After
-    ``max_versions`` the table is rewritten whole, which bounds the rows stored per key. Folders
-    that are no longer listed are left for the storage's retention rules.
+    After ``max_versions`` the table is rewritten whole. The writer deletes its own superseded
+    versions one delivery later, so that a read in progress can end. It deletes no others.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, key: Sequence[str], max_versions: int = 16
     ) -> None:
         self.spark, self.path, self.key, self.max_versions = spark, path, list(key), max_versions
+        self._own_versions: set[int] = set()
 
     def versions(self) -> list[int]:
-        return read_json(self.spark, f"{self.path}/versions.json", default=[])
+        return self._index()["versions"]
 
-    def holds(self, version: int) -> bool:
-        return any(listed >= version for listed in self.versions())
+    def holds(self, delivery: int) -> bool:
+        return any(first <= delivery <= last for first, last in self._index()["deliveries"])
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, each with the ``version`` that last changed it.
@@ -43,36 +57,44 @@ class KeyedTable:
             rows = rows.join(matching.distinct(), matching.columns, "left_semi")
         return rows if len(folders) == 1 else self._newest(rows)
 
-    def changes(self, version: int) -> DataFrame:
-        """The rows that one version wrote."""
+    def latest_changes(self) -> DataFrame:
+        """The rows that the last delivery wrote."""
+        version = self.versions()[-1]
         return self.spark.read.parquet(self._folder(version)).where(F.col("version") == version)
 
-    def replace(self, rows: DataFrame, version: int) -> None:
+    def replace(self, rows: DataFrame, delivery: int) -> None:
         """Make ``rows`` the whole table."""
-        if not self.holds(version):
-            self._commit(self._stamped(rows, version), [version])
+        self._take(rows, delivery, is_whole=True)
 
-    def upsert(self, rows: DataFrame, version: int) -> None:
+    def upsert(self, rows: DataFrame, delivery: int) -> None:
         """Insert or overwrite the keys of ``rows``, which has each key once."""
-        if self.holds(version):
+        self._take(rows, delivery, is_whole=False)
+
+    def _take(self, rows: DataFrame, delivery: int, is_whole: bool) -> None:
+        if self.holds(delivery):
             return
-        rows, earlier = self._stamped(rows, version), self.versions()
-        if len(earlier) < self.max_versions:
-            self._commit(rows, [*earlier, version])
-        else:
-            self._commit(self._newest(rows.unionByName(self.read())), [version])
+        index = self._index()
+        earlier = index["versions"]
+        version = max(earlier, default=-1) + 1
+        rows = rows.withColumn("version", F.lit(version).cast("long"))
+        if not is_whole and len(earlier) >= self.max_versions:
+            rows, is_whole = self._newest(rows.unionByName(self.read())), True
+        replace_table(rows, self._folder(version))
+        index["versions"] = [version] if is_whole else [*earlier, version]
+        index["deliveries"] = _with_number(index["deliveries"], delivery)
+        write_json(self.spark, f"{self.path}/versions.json", index)
+
+        for superseded in self._own_versions - set(earlier):
+            remove_own_folder(self.spark, self._folder(superseded))
+        self._own_versions = self._own_versions & set(earlier) | {version}
+
+    def _index(self) -> dict:
+        empty = {"versions": [], "deliveries": []}
+        return read_json(self.spark, f"{self.path}/versions.json", default=empty)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/version-{version:08d}"
 
-    def _commit(self, rows: DataFrame, versions: list[int]) -> None:
-        replace_table(rows, self._folder(versions[-1]))
-        write_json(self.spark, f"{self.path}/versions.json", versions)
-
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
-
-    @staticmethod
-    def _stamped(rows: DataFrame, version: int) -> DataFrame:
-        return rows.withColumn("version", F.lit(version).cast("long"))

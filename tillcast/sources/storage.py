@@ -7,8 +7,9 @@ import math
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from urllib.parse import unquote
 
@@ -23,6 +24,8 @@ LEAST_SPLIT_BYTES = 4 << 20
 # What Spark puts into a table's folder: data files, partitions, markers and their checksums.
 TABLE_ENTRIES = "{part-*,*=*,_*,.spark-staging-*,.*.crc}"
 
+_scratch_to_release: ContextVar[list[str] | None] = ContextVar("scratch_to_release", default=None)
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -102,6 +105,13 @@ def _scratch_folder(spark: SparkSession, name: str) -> str:
     return folder
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller has itself named and written in this run."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    file_system.delete(hadoop_path, True)
+    file_system.cancelDeleteOnExit(hadoop_path)
+
+
 @contextmanager
 def scratch_space(spark: SparkSession, name: str) -> Iterator[str]:
     """A folder made here for large intermediate data, which goes away when the block ends."""
@@ -109,8 +119,19 @@ def scratch_space(spark: SparkSession, name: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system, hadoop_path = _resolve(spark, folder)
-        file_system.delete(hadoop_path, True)
+        remove_own_folder(spark, folder)
+
+
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """What this thread materializes within the block goes away when the block ends."""
+    token = _scratch_to_release.set(folders := [])
+    try:
+        yield
+    finally:
+        _scratch_to_release.reset(token)
+        for folder in folders:
+            remove_own_folder(spark, folder)
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
@@ -127,17 +148,28 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} holds more than an earlier output, and is not replaced")
 
 
-def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def replace_table(
+    rows: DataFrame, path: str, *partition_by: str, options: Mapping[str, Any] | None = None
+) -> DataFrame:
     """Write ``rows`` as the whole content of a Parquet table, and return the table as stored."""
     require_replaceable(rows.sparkSession, path)
-    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer = rows.write.option("partitionOverwriteMode", "static").options(**options or {})
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute ``rows`` once, into shared storage, where the loss of an executor cannot undo it."""
-    return replace_table(rows, f"{_scratch_folder(rows.sparkSession, name)}/rows")
+    return materialize_result(rows.sparkSession, lambda: rows, name)
+
+
+def materialize_result(spark: SparkSession, job: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Materialize what ``job`` returns, and release all that it materialized on the way."""
+    folder, enclosing = _scratch_folder(spark, name), _scratch_to_release.get()
+    if enclosing is not None:
+        enclosing.append(folder)
+    with releasing_scratch(spark):
+        return replace_table(job(), f"{folder}/rows")
 
 
 def small_table(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:

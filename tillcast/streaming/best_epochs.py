@@ -59,7 +59,7 @@ def track_best_epochs(
 
     def publish(changed: DataFrame, delivery: int) -> None:
         upsert_changes(blocks, changed, delivery)
-        touched = blocks.changes(delivery).select("run_id")
+        touched = blocks.latest_changes().select("run_id")
         epochs = blocks.read(matching=touched).groupBy(*EPOCH_KEY)
         accuracy = F.try_divide(F.sum("total"), F.sum("n")).alias("accuracy")
         runs.upsert(run_summaries(epochs.agg(accuracy)), delivery)

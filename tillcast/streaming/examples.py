@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillcast.columns import EXAMPLE_COLUMNS, ROW_KEY, SEED, SPLIT_WEIGHTS, VECTOR_COLUMNS
+from tillcast.columns import EXAMPLE_COLUMNS, ROW_KEY, SEED, SPLIT_WEIGHTS
 from tillcast.model.checkpoint import Checkpoint
 from tillcast.model.scoring import Scorer
-from tillcast.operators.assembly import assemble_numeric
+from tillcast.operators.assembly import accepted_examples, rejected_rows
 from tillcast.operators.splits import assign_splits
-from tillcast.parallel import spread
-from tillcast.sources.storage import replace_table
+from tillcast.parallel import cached, spread
+from tillcast.sources.storage import releasing_scratch, replace_table
 from tillcast.sources.tables import EXAMPLE_SHARDS
 from tillcast.streaming.runner import start
 
-QUARANTINE = "quarantine"
+OWN_SUBFOLDERS = {"partitionOverwriteMode": "dynamic"}
 
 
 def prepare_examples(
@@ -26,27 +26,28 @@ def prepare_examples(
     seed: int = SEED,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append each row to ``examples/split=<its split>``, or to ``examples/split=quarantine``.
+    """Append accepted rows to ``examples/split=<their split>``, and the others to ``quarantine``.
 
-    An example gets the split that batch preparation gives it. Rejected rows keep their ``vectors``
-    and go through the same sink, so a delivery is read once and committed as a whole.
+    An example gets the split that batch preparation gives it. Each delivery is read once and has
+    its own subfolders, which it replaces if it is repeated after a stop.
     """
-    is_rejected = F.col("numeric_features").isNull()
-    routed = assign_splits(assemble_numeric(joined), weights, seed).select(
-        *EXAMPLE_COLUMNS,
-        "missing_columns",
-        F.when(is_rejected, F.struct(*VECTOR_COLUMNS)).alias("vectors"),
-        F.when(is_rejected, QUARANTINE).otherwise(F.col("split")).alias("split"),
-    )
-    writer = routed.writeStream.format("parquet").option("path", f"{output_dir}/examples")
-    return start(joined.sparkSession, writer.partitionBy("split"), output_dir, interval)
+    path = f"{output_dir}/examples"
+
+    def append(rows: DataFrame, delivery: int) -> None:
+        with cached(rows):
+            examples = assign_splits(accepted_examples(rows), weights, seed)
+            examples = examples.withColumn("delivery", F.lit(delivery))
+            replace_table(examples, path, "split", "delivery", options=OWN_SUBFOLDERS)
+            replace_table(rejected_rows(rows), f"{output_dir}/quarantine/delivery={delivery}")
+
+    return start(joined.sparkSession, joined.writeStream.foreachBatch(append), output_dir, interval)
 
 
 def read_prepared_examples(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The accepted examples of all committed deliveries."""
+    """The accepted examples of all deliveries so far."""
     names = (*EXAMPLE_COLUMNS, "split")
     reader = spark.read.schema(", ".join(f"{n} {EXAMPLE_SHARDS.columns[n]}" for n in names))
-    return reader.parquet(f"{output_dir}/examples").where(F.col("split") != QUARANTINE)
+    return reader.parquet(f"{output_dir}/examples").select(*names)
 
 
 def score_examples(
@@ -60,8 +61,9 @@ def score_examples(
     scorer = Scorer(checkpoint)
 
     def append(rows: DataFrame, delivery: int) -> None:
-        predictions = scorer.predict(spread(rows), [*ROW_KEY, "idx", "label"])
-        replace_table(predictions, f"{output_dir}/predictions/delivery={delivery}")
+        with releasing_scratch(rows.sparkSession):
+            predictions = scorer.predict(spread(rows), [*ROW_KEY, "idx", "label"])
+            replace_table(predictions, f"{output_dir}/predictions/delivery={delivery}")
 
     writer = examples.writeStream.foreachBatch(append)
     return start(examples.sparkSession, writer, output_dir, interval)

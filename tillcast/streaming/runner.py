@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillcast.sources.keyed_table import KeyedTable
+from tillcast.sources.storage import exists, write_json
 
 # No record is ever too late here, so state is never dropped. State that grows with the input is
 # kept on disk, and only its changes are uploaded after a delivery.
@@ -30,19 +31,28 @@ def start(
     interval: str | None,
     large_state: bool = False,
 ) -> StreamingQuery:
-    """Start ``writer``. State settings that the session has made itself are respected."""
+    """Start ``writer``. State settings that the session has made itself are respected.
+
+    A job that has lost its progress would number its deliveries anew, and they would be mistaken
+    for those already stored. It is refused.
+    """
+    progress, marker = f"{output_dir}/progress", f"{output_dir}/stream.json"
+    if exists(spark, marker) and not exists(spark, progress):
+        raise FileNotFoundError(f"{progress} is gone: start the job in a new folder")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{output_dir}/progress").trigger(**trigger)
+    writer = writer.option("checkpointLocation", progress).trigger(**trigger)
     # A query copies the session's settings as it starts, so they can be taken back right after.
     with _starting:
         unset = [key for key in STATE_ON_DISK if large_state and spark.conf.get(key, None) is None]
         try:
             for key in unset:
                 spark.conf.set(key, STATE_ON_DISK[key])
-            return writer.start()
+            query = writer.start()
         finally:
             for key in unset:
                 spark.conf.unset(key)
+    write_json(spark, marker, {"id": query.id})
+    return query
 
 
 def upsert_changes(table: KeyedTable, changed: DataFrame, delivery: int) -> None:
