@@ -21,7 +21,7 @@ FOLDABLE = Network(
         for skip in (False, True)
         for n in (3, 7)
     ),
-    n_numbers=2,
+    numbers=Network.numbers[:2],
     layers=stacked_layers(hidden=(9, 5)),
 )
 
@@ -45,7 +45,7 @@ def random_batch(network, rng, n_rows=40):
     "changes",
     [
         {},
-        {"n_numbers": 0},
+        {"numbers": ()},
         {"categories": (), "sets": ()},
         {"layers": (Layer("linear", "only", bias=False),)},
     ],

@@ -12,6 +12,7 @@ from tests.made_up import INF, NAN
 from tillcast.functions.emails import domain_suffix, email_domain
 from tillcast.functions.ids import padded_set
 from tillcast.functions.scores import label_rank, log_softmax, top_class
+from tillcast.model.spec import NumberFeature
 from tillcast.operators.assembly import assemble_numeric, vectors_to_arrays
 from tillcast.sources.storage import small_table
 
@@ -80,7 +81,8 @@ def test_numbers_come_from_ml_vectors_arrays_and_plain_columns(spark):
         ],
         ["vector", "array", "plain"],
     )
-    assembled = assemble_numeric(rows, rows.columns).select("numeric_features", "missing_columns")
+    features = [NumberFeature(name) for name in rows.columns]
+    assembled = assemble_numeric(rows, features).select("numeric_features", "missing_columns")
     assert [tuple(row) for row in assembled.collect()] == [
         ([0.25, 2.0, 3.0], []),
         ([0.25, 0.0, -1.0], []),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 
 import numpy as np
@@ -95,3 +96,31 @@ def test_the_raw_log_yields_predictions_for_unseen_users(spark, large_dir):
     assert rows.predicted_merchant_id.isin(dictionary).all()
     assert (rows.label_logp.notna() == rows.next_merchant_id.isin(dictionary)).all()
     assert rows[rows.split == "test"].label_logp.mean() > 1 - math.log(len(dictionary))
+
+
+def test_networks_with_their_own_columns_predict_unseen_examples(spark, large_dir):
+    rows = result_of(training.train_configured_networks, spark, large_dir)
+    assert rows.network_id.nunique() == 2
+    for _, tested in rows[rows.split == "test"].groupby("network_id"):
+        assert tested.idx.is_unique and tested.label_logp.mean() > UNIFORM_LOGP + 0.5
+
+
+def test_a_backtest_predicts_what_users_did_later(spark, large_dir, tmp_path):
+    rows = training.backtest_next_merchant(spark, large_dir, str(tmp_path)).toArrow().to_pylist()
+    later = run_sql(
+        f"""SELECT user_id, first(merchant_id ORDER BY started_at, application_id) AS merchant_id
+        FROM applications WHERE started_at >= DATE '{features.NEW_SINCE}' GROUP BY user_id""",
+        large_dir,
+    )
+    later = dict(zip(*later.to_pydict().values()))
+    assert len({row["user_id"] for row in rows}) == len(rows)
+    for row in rows:
+        expected = row["user_id"] in later, later.get(row["user_id"])
+        assert (row["returned"], row["next_merchant_id"]) == expected
+
+    n_classes = spark.read.parquet(str(tmp_path / "run/features/merchant_index")).count()
+    n_trained_on = spark.read.parquet(str(tmp_path / "run/next_merchants")).count()
+    mean_logp = np.mean([row["label_logp"] for row in rows if row["label_logp"] is not None])
+    assert len(rows) > n_trained_on and mean_logp > 1 - math.log(n_classes)
+    written = json.loads((tmp_path / "run/backtest.json").read_text())
+    assert written["loss"] == pytest.approx(-mean_logp)

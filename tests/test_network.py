@@ -9,13 +9,14 @@ import pytest
 
 from tillcast.model.arithmetic import (
     Batch,
+    adam_coast,
     adam_update,
     add_gradients,
     class_scores,
     log_softmax,
     pool,
 )
-from tillcast.model.spec import CategoryFeature, Layer, Network, SetFeature
+from tillcast.model.spec import CategoryFeature, Layer, Network, NumberFeature, SetFeature
 from tillcast.params import Params
 
 EVERY_KIND = Network(
@@ -25,7 +26,7 @@ EVERY_KIND = Network(
         for mode in ("sum", "mean", "max")
         for skip in (False, True)
     ),
-    n_numbers=2,
+    numbers=(NumberFeature("size", 2),),
     layers=(
         Layer("dropout", rate=0.1),
         Layer("linear", "a", 7),
@@ -117,7 +118,7 @@ def test_gradients_equal_finite_differences():
 
 def test_dropout_keeps_the_mean_and_acts_in_training_only():
     layers = (Layer("dropout", rate=0.25), Layer("linear", "out", 2, bias=False))
-    network = Network(categories=(), sets=(), n_numbers=1, layers=layers)
+    network = Network(categories=(), sets=(), numbers=(NumberFeature("size"),), layers=layers)
     weights = {"out_weight": np.array([[1.0], [0.0]])}
     batch = Batch({}, np.ones((20_000, 1)), np.zeros(20_000, int))
     in_training = -np.diff(forward(network, weights, batch, np.random.default_rng(0)))
@@ -130,3 +131,14 @@ def test_the_first_adam_update_moves_by_the_learning_rate():
     weight, first, second = np.ones(1), np.zeros(1), np.zeros(1)
     adam_update(weight, first, second, np.array([0.5]), 1, 0.001)
     assert [*weight, *first, *second] == pytest.approx([0.999, 0.05, 0.00025])
+
+
+def test_coasting_equals_updates_without_a_gradient():
+    rng, current_to = np.random.default_rng(0), np.array([400, 399, 390, 3, 1])
+    state = np.stack([*rng.normal(size=(2, 5, 4)) / 100, rng.random((5, 4)) / 1e4])
+    expected = state.copy()
+    for row, done in enumerate(current_to):
+        for update_no in range(done + 1, 401):
+            adam_update(*expected[:, row], np.zeros(4), update_no, 0.001)
+    adam_coast(*state, current_to, 400, 0.001)
+    np.testing.assert_allclose(state, expected, rtol=0, atol=1e-8)

@@ -139,7 +139,7 @@ def test_metadata_and_quarantine_after_a_stop_and_a_rerun(spark, odd_dir, tmp_pa
     train = brute_force.in_order(rows, "train")
     assert metadata.params == params
     assert metadata.pass_sizes == Counter((row["split"], row["epoch"]) for row in rows)
-    assert dataset.epoch_sizes == {0: len(train), 1: len(train)}
+    assert dataset.epoch_shapes == {0: (len(train), 6), 1: (len(train), 6)}
     assert metadata.network.layer_shapes()["fc1_weight"] == (N_CLASSES, 128)
     for feature in metadata.network.categories:
         assert feature.size == len({row[feature.name] for row in train} - {None}) + 1

@@ -20,17 +20,24 @@ from tillcast.operators import hot_keys
 from tillcast.operators.assembly import accepted_examples
 from tillcast.operators.batching import assign_steps
 from tillcast.operators.dictionary import merchant_sets
-from tillcast.operators.history import UserLog, visits
+from tillcast.operators.history import UserLog, profiles, visits
 from tillcast.operators.lookup import lookup
-from tillcast.operators.ordering import rank_rows, running_values
+from tillcast.operators.ordering import BLOCK, rank_rows, running_values
 from tillcast.operators.shuffling import SplitLayout, lay_out
 from tillcast.operators.splits import assign_splits
+from tillcast.operators.step_logs import metric_log
 from tillcast.parallel import core_count, spread
-from tillcast.queries import features, logs, statistics
+from tillcast.queries import features, preparation, statistics
 from tillcast.sources.model_folder import load_checkpoint
-from tillcast.sources.shards import copy_shards, join_parts, list_shards
+from tillcast.sources.shards import copy_shards, list_shards
 from tillcast.sources.storage import is_read_in_parallel, replace_table
-from tillcast.sources.tables import EXAMPLE_SHARDS, JOINED_FEATURES, MODEL_WEIGHTS
+from tillcast.sources.tables import (
+    APPLICATIONS,
+    EXAMPLE_SHARDS,
+    JOINED_FEATURES,
+    MODEL_WEIGHTS,
+    STEP_LOGS,
+)
 
 
 def plan_of(rows) -> str:
@@ -81,6 +88,24 @@ def test_ordinary_users_take_one_shuffle_from_log_to_merchant_sets(spark):
     assert plan_of(sets).count("Exchange hashpartitioning") == 1
 
 
+def test_profiles_and_visits_share_one_scan_and_shuffle_of_the_log(spark, small_dir):
+    log = UserLog(APPLICATIONS.load(spark, small_dir))
+    users = log.summarize(lambda rows: profiles(rows, with_visits=True))
+    assert (plan_of(users).count("Exchange"), plan_of(users).count("FileScan")) == (1, 1)
+    listed = users.select("user_id", F.inline("visits"))
+    assert_same_rows(listed.drop("latest"), log.summarize(visits).drop("latest"))
+
+
+def test_a_prepared_dataset_is_read_back_without_a_join_to_itself(spark, small_dir):
+    plan = plan_of(preparation.prepare_dataset(spark, small_dir))
+    assert len(re.findall("ReadSchema: struct<idx:", plan)) == 1
+    assert "SortMergeJoin" not in plan
+
+
+def test_all_series_come_from_one_scan_of_the_log(spark, small_dir):
+    assert plan_of(metric_log(STEP_LOGS.load(spark, small_dir), 100)).count("FileScan") == 1
+
+
 def test_a_shared_account_stays_spread_over_tasks(spark, unmerged_tasks):
     log = UserLog(made_up_log(spark, "if(id % 2 = 0, -1, id % 500)")).summarize(
         lambda rows: rows.select("application_id", "user_id", "cutoff_date")
@@ -106,7 +131,8 @@ def test_hot_users_beyond_the_bounded_list_get_the_same_result(spark, odd_dir, m
 def test_running_values_of_one_long_group_spread_over_tasks(spark, unmerged_tasks):
     rows = spark.range(-1000, 9000, 2).selectExpr("id * 0 AS run", "id AS step", "id % 7 AS x")
     peak = F.when(F.col("step") % 330 == 0, F.col("step") * F.col("x"))
-    running = running_values(rows, ["run"], "step", {"total": F.col("x")}, {"peak": peak})
+    folds = {"total": F.col("x")}, {"peak": peak}
+    running = running_values(rows, ["run"], [F.col("step")], 5000, *folds)
     so_far = Window.partitionBy("run").orderBy("step")
     plain = rows.withColumns({"total": F.sum("x").over(so_far), "peak": F.max(peak).over(so_far)})
     assert_same_rows(running, plain)
@@ -153,19 +179,23 @@ def test_a_huge_file_with_gaps_is_batched_in_many_tasks(spark, unmerged_tasks):
     assert busiest_share(stepped) < 0.25
 
 
-def test_an_oversized_file_is_copied_in_ordered_parts(spark, unmerged_tasks, tmp_path):
+def test_widely_spaced_rows_make_few_blocks_of_even_size(spark, unmerged_tasks):
+    keys = "'train' split", "0 epoch", "0L file_no", "40000 * id row_no"
+    stepped = assign_steps(spark.range(2000).selectExpr(*keys), 4, 4)
+    assert stepped.where("step <> row_no div 160000").isEmpty()
+    blocked = spark.read.parquet(*[path for path in stepped.inputFiles() if "/ranges-" in path])
+    sizes = dict(blocked.groupBy(BLOCK).count().collect())
+    assert len(sizes) == 20 and max(sizes.values()) < 200
+
+
+def test_a_file_of_any_size_is_copied_as_one_file_in_order(spark, tiny_limits, tmp_path):
     keys = "'train' split", "0 epoch", "if(id % 2 = 0, 4, id % 10) file_no", "-7 * id row_no"
     stored = copy_shards(spark.range(6000).selectExpr(*keys), str(tmp_path))
-    manifest = {entry.file_no: entry for entry in join_parts(list_shards(stored)).collect()}
-    oversized = manifest.pop(4)
-    assert (oversized.position, oversized.n_rows) == (2, 3000)
-    assert oversized.path.endswith("/file_no=4")
-    assert [(e.n_rows, e.path.endswith(".parquet")) for e in manifest.values()] == [(600, True)] * 5
-
-    paths = sorted(tmp_path.glob("*/*/file_no=4/*.parquet"))
-    parts = [pq.ParquetFile(path).read()["row_no"].to_pylist() for path in paths]
-    assert sum(parts, []) == sorted(range(0, -42_000, -14))
-    assert max(map(len, parts)) < 6000 / 4
+    listed = sorted(list_shards(stored).select("file_no", "n_rows").collect())
+    assert listed == [(1, 600), (3, 600), (4, 3000), (5, 600), (7, 600), (9, 600)]
+    assert len(list(tmp_path.glob("**/*.parquet"))) == 6
+    (largest,) = tmp_path.glob("*/*/file_no=4/*.parquet")
+    assert pq.ParquetFile(largest).read()["row_no"].to_pylist() == sorted(range(0, -42_000, -14))
 
 
 def test_only_a_table_of_few_files_is_dealt_out(spark, tmp_path):
@@ -201,8 +231,8 @@ def test_scoring_a_table_of_many_files_takes_no_shuffle(spark, odd_dir, tmp_path
     assert "Exchange" not in plan_of(predictions)
 
 
-@pytest.mark.parametrize("model_bytes", [0, 100_000, 680_000])
-def test_a_model_beyond_the_limit_is_joined_to_the_examples(spark, odd_dir, model_bytes):
+@pytest.mark.parametrize("model_bytes", [0, 5000, 20_000])
+def test_embeddings_beyond_the_limit_are_joined_to_the_examples(spark, odd_dir, model_bytes):
     checkpoint = load_checkpoint(spark, MODEL_WEIGHTS.path_in(odd_dir), "best")
     examples = EXAMPLE_SHARDS.load(spark, odd_dir)
     with limited(spark, {limits.MODEL_BYTES: model_bytes, limits.BLOCK_ROWS: 100}):
@@ -222,9 +252,8 @@ def test_day_counts_read_two_columns_of_the_log(spark, small_dir):
     assert "ReadSchema: struct<user_id:bigint,started_at:timestamp_ntz>" in plan
 
 
-@pytest.mark.parametrize("query", [logs.running_average, statistics.item_frequencies])
-def test_totals_reuse_the_shuffle_of_the_rows(spark, small_dir, query):
-    result = query(spark, small_dir)
+def test_totals_reuse_the_shuffle_of_the_rows(spark, small_dir):
+    result = statistics.item_frequencies(spark, small_dir)
     result.collect()
     assert "ReusedExchange" in plan_of(result)
     assert not re.search("Cartesian|NestedLoop", plan_of(result))

@@ -18,21 +18,26 @@ from tests.made_up import N_CLASSES, NETWORK, read_rows
 from tests.stopping import stopped_at
 from tillcast.columns import CODE_COLUMNS
 from tillcast.functions.draws import bucket_of, uniform_draw
+from tillcast.limits import Limit
 from tillcast.ml import NextMerchantClassifier, NextMerchantModel
 from tillcast.model import training
-from tillcast.model.checkpoint import fresh_checkpoint
+from tillcast.model.checkpoint import STATE, fresh_checkpoint
+from tillcast.model.rounds import PassShape, cut_pass
 from tillcast.model.spec import stacked_layers
-from tillcast.model.training import losses_met, train_pass
+from tillcast.model.training import outcomes_met, steps_made, train_pass
 from tillcast.operators.splits import one_pass
 from tillcast.params import Params
 from tillcast.plans import run_logs, train
 from tillcast.plans.dataset import Dataset
 from tillcast.plans.prepare import prepare_dataset
+from tillcast.queries.training import monitor_training
 from tillcast.sources.model_folder import ModelFolder
+from tillcast.sources.shards import copy_shards
 from tillcast.sources.tables import EXAMPLE_SHARDS, JOINED_FEATURES, MERCHANT_INDEX, MODEL_WEIGHTS
 
 WITHOUT_DROPOUT = replace(NETWORK, layers=(*stacked_layers(dropout=0)[:-1], NETWORK.layers[-1]))
-TWO_EPOCHS = Params(num_epochs=2, update_rows=8, replicas=2, save_summary_steps=2)
+TWO_EPOCHS = Params(num_epochs=2, update_rows=8, replicas=2, save_summary_steps=2, keep_losses=True)
+FIRST_EPOCH = PassShape(n_rows=83)
 
 
 def weights_of(checkpoint):
@@ -54,9 +59,10 @@ def train_afresh(spark, data_dir, model_dir, params=TWO_EPOCHS, **options):
 
 @pytest.fixture(scope="module")
 def start(spark, tmp_path_factory):
-    """Random weights with second moments above zero, so that noise in a gradient stays small."""
+    """Random weights with momentum, and second moments that keep noise in a gradient small."""
     fresh = fresh_checkpoint(spark, WITHOUT_DROPOUT, seed=5)
     table = fresh.vectors().withColumn("moment2", F.expr("array_repeat(float(1e-4), size(vec))"))
+    table = table.withColumn("moment1", F.expr("array_repeat(float(1e-3), size(vec))"))
     return replace(fresh, table=table, updates_done=50).save(str(tmp_path_factory.mktemp("start")))
 
 
@@ -86,10 +92,11 @@ def test_one_replica_is_sequential_adam_with_row_weights(spark, odd_dir, start,
             met[row["file_no"], row["row_no"]] = (step, loss)
         model.update(batch)
 
-    trained = train_pass(start, rows, len(ordered), 0, Params(update_rows=2), str(tmp_path))
+    params = Params(update_rows=2, replicas=1, keep_losses=True)
+    trained = train_pass(start, rows, FIRST_EPOCH, 0, params, str(tmp_path))
     assert_same_weights(weights_of(trained), model.weights, 1e-5)
     assert (trained.epochs_done, trained.updates_done) == (1, model.updates_done)
-    losses = losses_met(spark, str(tmp_path)).collect()
+    losses = outcomes_met(spark, str(tmp_path)).collect()
     assert len(losses) == len(met)
     assert {(row.file_no, row.row_no): (row.step, row.loss) for row in losses} == met
 
@@ -107,7 +114,7 @@ def test_replicas_are_averaged_by_their_known_rows(spark, odd_dir, start, tmp_pa
             models[-1].update(batch)
 
     params = Params(update_rows=8, replicas=3)
-    found = weights_of(train_pass(start, rows, len(ordered), 0, params, str(tmp_path)))
+    found = weights_of(train_pass(start, rows, FIRST_EPOCH, 0, params, str(tmp_path)))
     for name in NETWORK.layer_shapes():
         expected = np.average([model.weights[name] for model in models], axis=0, weights=shares)
         np.testing.assert_allclose(found[name], expected, rtol=0, atol=1e-6, err_msg=name)
@@ -119,7 +126,7 @@ def test_a_rare_row_keeps_the_whole_update_of_its_one_replica(spark, odd_dir, st
         {city: F.when(F.col("idx") == 9, 3).otherwise(0), "label": F.col("idx") % N_CLASSES}
     )
     fresh, params = fresh_checkpoint(spark, WITHOUT_DROPOUT, 5), Params(update_rows=99, replicas=4)
-    trained = train_pass(fresh, rows, 80, 0, params, str(tmp_path))
+    trained = train_pass(fresh, rows, PassShape(80), 0, params, str(tmp_path))
     moved = np.abs(weights_of(trained)[city] - weights_of(start)[city])
     assert np.median(moved[3]) == pytest.approx(params.learning_rate, rel=0.01)
     assert not moved[[1, 2, *range(4, 9)]].any()
@@ -127,24 +134,25 @@ def test_a_rare_row_keeps_the_whole_update_of_its_one_replica(spark, odd_dir, st
 
 def test_a_pass_is_the_same_after_a_stop_and_with_joined_weights(spark, odd_dir, start, tmp_path):
     start, rows = replace(start, network=NETWORK), one_pass(EXAMPLE_SHARDS.load(spark, odd_dir))
-    params = Params(update_rows=4, replicas=2, sync_rows=14)
-    straight = train_pass(start, rows, 83, 0, params, str(tmp_path / "straight"))
+    params = Params(update_rows=4, replicas=2, sync_rows=14, keep_losses=True)
+    straight = train_pass(start, rows, FIRST_EPOCH, 0, params, str(tmp_path / "straight"))
 
     folder = str(tmp_path / "stopped")
     with stopped_at(training, "write_json", call=2):
-        train_pass(start, rows, 83, 0, params, folder)
+        train_pass(start, rows, FIRST_EPOCH, 0, params, folder)
     with limited(spark, TINY_LIMITS):
-        resumed = train_pass(start, rows.repartition(5), 83, 0, replace(params, replicas=7), folder)
+        changed = replace(params, replicas=7)
+        resumed = train_pass(start, rows.repartition(5), FIRST_EPOCH, 0, changed, folder)
     assert_same_weights(weights_of(resumed), weights_of(straight), 1e-7)
     assert resumed.updates_done == straight.updates_done
-    met = losses_met(spark, folder).select("file_no", "row_no")
+    met = outcomes_met(spark, folder).select("file_no", "row_no")
     assert sorted(met.collect()) == sorted(rows.select("file_no", "row_no").collect())
 
 
 def test_tasks_that_die_halfway_are_retried_to_the_same_result(spark, odd_dir, start, tmp_path):
     start, rows = replace(start, network=NETWORK), one_pass(EXAMPLE_SHARDS.load(spark, odd_dir))
-    params, deaths = Params(update_rows=4, replicas=3), tmp_path / "deaths"
-    straight = train_pass(start, rows, 83, 0, params, str(tmp_path / "straight"))
+    params, deaths = Params(update_rows=4, replicas=3, keep_losses=True), tmp_path / "deaths"
+    straight = train_pass(start, rows, FIRST_EPOCH, 0, params, str(tmp_path / "straight"))
     deaths.mkdir()
 
     class DiesOnce(training.SliceTask):
@@ -157,15 +165,15 @@ def test_tasks_that_die_halfway_are_retried_to_the_same_result(spark, odd_dir, s
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(training, "SliceTask", DiesOnce)
-        retried = train_pass(start, rows, 83, 0, params, str(tmp_path / "retried"))
+        retried = train_pass(start, rows, FIRST_EPOCH, 0, params, str(tmp_path / "retried"))
     assert len(list(deaths.iterdir())) == 3
     assert_same_weights(weights_of(retried), weights_of(straight), 0)
-    assert losses_met(spark, str(tmp_path / "retried")).count() == 83
+    assert outcomes_met(spark, str(tmp_path / "retried")).count() == 83
 
 
-def test_the_periods_of_a_prepared_epoch_are_runs_of_its_files(spark, odd_dir, tmp_path):
+def test_the_rounds_of_a_prepared_epoch_are_runs_of_its_files(spark, odd_dir, tmp_path):
     paths = JOINED_FEATURES.path_in(odd_dir), MERCHANT_INDEX.path_in(odd_dir)
-    params = Params(num_epochs=1, update_rows=500, replicas=2, sync_rows=18)
+    params = Params(num_epochs=1, update_rows=500, replicas=2, sync_rows=18, keep_losses=True)
     dataset = prepare_dataset(spark, *paths, str(tmp_path / "dataset"), params)
     folder = train.fit(dataset, ModelFolder(spark, str(tmp_path / "model")), params)
     met = run_logs.training_losses(folder)
@@ -176,26 +184,105 @@ def test_the_periods_of_a_prepared_epoch_are_runs_of_its_files(spark, odd_dir, t
 
 def test_no_row_is_skipped_when_a_file_number_is_unused(spark, odd_dir, start, tmp_path):
     rows = one_pass(EXAMPLE_SHARDS.load(spark, odd_dir), epoch=1).where("file_no <> 1")
-    train_pass(start, rows, rows.count(), 0, Params(), str(tmp_path), n_files=4)
-    assert_same_rows(losses_met(spark, str(tmp_path)).select("idx"), rows.select("idx"))
-
-
-def test_a_long_pass_takes_larger_updates(spark, odd_dir, start, tmp_path):
-    rows = one_pass(EXAMPLE_SHARDS.load(spark, odd_dir), epoch=2)
-    rows = rows.withColumn("row_no", F.expr("explode(sequence(row_no, row_no + 159 * 150, 150))"))
-    train_pass(start, rows, 12_800, 0, Params(replicas=1), str(tmp_path))
-    sizes = losses_met(spark, str(tmp_path)).groupBy("step").count().collect()
-    assert dict(sizes) == dict.fromkeys(range(100), 128)
+    stored, params = copy_shards(rows, str(tmp_path / "rows")), Params(keep_losses=True)
+    train_pass(start, stored, PassShape(rows.count(), n_files=5), 0, params, str(tmp_path))
+    assert_same_rows(outcomes_met(spark, str(tmp_path)).select("idx"), rows.select("idx"))
+
+
+def in_files(spark, data_dir, copies, n_files, path):
+    """Copies of 80 examples, dealt to files whose rows are numbered without gaps."""
+    rows = one_pass(EXAMPLE_SHARDS.load(spark, data_dir), epoch=2)
+    rows = rows.withColumn("idx", F.expr(f"explode(sequence(idx, idx + 80 * {copies - 1}, 80))"))
+    places = {"file_no": F.col("idx") % n_files, "row_no": F.expr(f"idx div {n_files}")}
+    return copy_shards(rows.withColumns(places), str(path))
+
+
+def jobs_so_far(spark):
+    return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+
+
+@pytest.mark.parametrize("n_files", [0, 3])
+def test_more_rows_take_no_more_jobs_and_each_is_used_once(
+    spark, odd_dir, start, tmp_path, n_files
+):
+    params = Params(replicas=2, sync_rows=10, sync_rounds=2, slice_rows=400, keep_losses=True)
+    n_jobs = []
+    for copies in (1, 40):
+        rows = in_files(spark, odd_dir, copies, 3, tmp_path / f"rows-{copies}")
+        folder, before = str(tmp_path / f"pass-{copies}"), jobs_so_far(spark)
+        train_pass(start, rows, PassShape(80 * copies, n_files), 0, params, folder)
+        n_jobs.append(jobs_so_far(spark) - before)
+        assert_same_rows(outcomes_met(spark, folder).select("idx"), rows.select("idx"))
+    assert n_jobs[0] == n_jobs[1]
+
+
+def test_a_huge_pass_has_few_rounds_of_many_slices():
+    bare, prepared = (cut_pass(PassShape(10**11, n_files), Params()) for n_files in (0, 100_000))
+    assert (bare.rounds, bare.slices) == (16, 6250)
+    assert (prepared.rounds, prepared.parts) == (16, 1)
+
+
+def test_prepared_files_reach_their_replicas_without_a_shuffle(spark, odd_dir, tmp_path):
+    rows = in_files(spark, odd_dir, 1, 8, tmp_path)
+    cut = cut_pass(PassShape(80, 8), Params(sync_rows=10))
+    second = cut.slices_of(cut.assign(rows, ""), 1, is_in_order=True)
+    assert "Exchange" not in second._jdf.queryExecution().executedPlan().toString()
+    assert {row.file_no for row in second.collect()} == {4, 5, 6, 7}
+
+
+@pytest.mark.parametrize("n_files", [0, 3])
+def test_cores_and_batch_sizes_of_spark_do_not_change_the_weights(
+    spark, odd_dir, start, tmp_path, monkeypatch, n_files
+):
+    start, rows = replace(start, network=NETWORK), in_files(spark, odd_dir, 5, 3, tmp_path / "rows")
+    shape, params = PassShape(400, n_files), Params(update_rows=16)
+    usual = train_pass(start, rows, shape, 0, params, str(tmp_path / "usual"))
+    monkeypatch.setattr(training, "core_count", lambda _: 1)
+    with limited(spark, {Limit("spark.sql.execution.arrow.maxRecordsPerBatch", 0): 7}):
+        alone = train_pass(start, rows.coalesce(1), shape, 0, params, str(tmp_path / "alone"))
+    assert_same_weights(weights_of(alone), weights_of(usual), 1e-7)
+
+
+def test_only_summary_steps_keep_their_rows_unless_asked(spark, odd_dir, start, tmp_path):
+    rows = one_pass(EXAMPLE_SHARDS.load(spark, odd_dir))
+    params = Params(update_rows=4, replicas=1, save_summary_steps=10)
+    train_pass(start, rows, FIRST_EPOCH, 0, params, str(tmp_path))
+    kept = outcomes_met(spark, str(tmp_path)).groupBy("step").count()
+    assert dict(kept.collect()) == {0: 4, 10: 4, 20: 3}
+    steps = steps_made(spark, str(tmp_path)).collect()
+    assert sorted(row.step for row in steps) == list(range(21))
+    assert sum(row.n_known for row in steps) == rows.where("label BETWEEN 0 AND 6").count()
+
+
+@pytest.mark.parametrize("number", [1e25, 1e39, -1.7e308])
+def test_any_finite_number_gives_finite_losses_and_state(spark, odd_dir, start, tmp_path, number):
+    huge = F.when(F.col("idx") % 9 == 0, F.array_repeat(F.lit(number), 13))
+    rows = one_pass(EXAMPLE_SHARDS.load(spark, odd_dir))
+    rows = rows.withColumn("numeric_features", F.coalesce(huge, "numeric_features"))
+    params = Params(update_rows=8, replicas=2, keep_losses=True)
+    state = train_pass(start, rows, FIRST_EPOCH, 0, params, str(tmp_path)).vectors().toArrow()
+    losses = outcomes_met(spark, str(tmp_path)).toArrow()["loss"].drop_null().to_numpy()
+    assert np.isfinite(losses).all() and losses.min() >= 0 and losses.max() > 1e20
+    for field in STATE:
+        assert np.isfinite(state[field].combine_chunks().flatten()).all()
 
 
 def test_diverged_training_saves_nothing(spark, odd_dir, start, tmp_path):
     rows = one_pass(EXAMPLE_SHARDS.load(spark, odd_dir))
-    rows = rows.withColumn("numeric_features", F.array_repeat(F.lit(1e300), 13))
+    params = Params(learning_rate=1e30, update_rows=4)
     with pytest.raises(FloatingPointError):
-        train_pass(start, rows, 83, 0, Params(), str(tmp_path))
+        train_pass(start, rows, FIRST_EPOCH, 0, params, str(tmp_path))
     assert not list(tmp_path.iterdir())
 
 
+def test_epochs_beyond_the_stored_copies_are_trained_too(spark, odd_dir, tmp_path):
+    dataset = Dataset(EXAMPLE_SHARDS.load(spark, odd_dir).where("epoch = 0"), N_CLASSES)
+    folder = train.fit(dataset, ModelFolder(spark, str(tmp_path)), TWO_EPOCHS)
+    sizes = run_logs.training_losses(folder).groupBy("epoch").count()
+    assert dict(sizes.collect()) == {0: 83, 1: 83}
+    assert folder.checkpoint("last").epochs_done == 2
+
+
 def test_validation_decides_the_best_checkpoint(spark, odd_dir, finished):
     rows = brute_force.in_order(read_rows(EXAMPLE_SHARDS, odd_dir), "validation")
     model = brute_force.Model(finished.checkpoint("last").vectors().toArrow().to_pylist(), 0)
@@ -232,12 +319,56 @@ def test_a_stopped_run_continues_to_the_same_model(spark, odd_dir, finished, tmp
     with stopped_at(train, "train_pass", call=2):
         train_afresh(spark, odd_dir, tmp_path)
     assert ModelFolder(spark, str(tmp_path)).checkpoint("last").epochs_done == 1
+    published = spark.read.parquet(str(tmp_path / "metric_log")).select("epoch", "tag").distinct()
+    assert [row.epoch for row in published.collect()] == [0] * 6
     resumed = train_afresh(spark, odd_dir, tmp_path, params=None)
+    assert_same_rows(*map(run_logs.read_metric_log, (resumed, finished)), tolerance=1e-5)
     for name in ("best", "last"):
         found, expected = (weights_of(run.checkpoint(name)) for run in (resumed, finished))
         assert_same_weights(found, expected, 1e-7)
 
 
+def test_a_paused_run_has_its_series_and_registered_metrics(spark, odd_dir, tmp_path, monkeypatch):
+    original, published_before = train.train_pass, []
+
+    def watched(*arguments):
+        published_before.append(len(list(tmp_path.glob("model/metric_log/*/*/_SUCCESS"))))
+        return original(*arguments)
+
+    monkeypatch.setattr(train, "train_pass", watched)
+    log = monitor_training(spark, odd_dir, str(tmp_path)).toArrow().to_pandas()
+    assert published_before == [0, 2, 4]
+    assert not log.duplicated(["tag", "epoch", "step"]).any()
+    assert (log.before_stop == (log.epoch == 0)).all()
+    assert (log.n_known.notna() == (log.tag == "Loss/train_batch")).all()
+    for epoch, series in log.groupby("epoch"):
+        rows = brute_force.in_order(read_rows(EXAMPLE_SHARDS, odd_dir), "train", epoch)
+        assert series.n_known.sum() == sum(row["label"] in range(N_CLASSES) for row in rows)
+        means = series[series.step == -1].set_index("tag").value
+        assert (series.tag.nunique(), len(means)) == (8, 5)
+        for phase in ("train_average_for_epoch", "validation"):
+            assert 1 >= means[f"top_k_accuracy/{phase}"] > means[f"Accuracy/{phase}"]
+
+
+def test_going_back_to_the_best_is_done_once_across_a_stop(spark, start, tmp_path):
+    def save(epoch, accuracy):
+        folder = ModelFolder(spark, str(tmp_path))
+        state = replace(start, path=folder.pass_folder(f"epoch-{epoch}/weights"))
+        folder.save_epoch(epoch, state, {}, {"accuracy": accuracy})
+
+    def epoch_after_restoring():
+        ModelFolder(spark, str(tmp_path)).rewind_to("best")
+        return ModelFolder(spark, str(tmp_path)).next_epoch()
+
+    save(0, 0.9)
+    save(1, 0.1)
+    assert epoch_after_restoring() == 1
+    save(1, 0.2)
+    assert epoch_after_restoring() == 2
+    ModelFolder(spark, str(tmp_path)).finish()
+    assert epoch_after_restoring() == 1
+
+
 def test_held_out_labels_do_not_change_the_weights(spark, odd_dir, finished, tmp_path):
     label = F.when(F.col("split") == "train", F.col("label")).otherwise(3)
     examples = EXAMPLE_SHARDS.load(spark, odd_dir).withColumn("label", label)

@@ -15,8 +15,12 @@ from tillcast.model.spec import Network
 from tillcast.params import Params
 from tillcast.plans import finetune, merge_sets
 from tillcast.plans.dataset import open_dataset
-from tillcast.plans.end_to_end import next_merchant_from_applications, prepare_train_evaluate
-from tillcast.plans.evaluate import evaluate_model
+from tillcast.plans.end_to_end import (
+    backtest,
+    next_merchant_from_applications,
+    prepare_train_evaluate,
+)
+from tillcast.plans.evaluate import evaluate_complete_passes, evaluate_model
 from tillcast.plans.features import apply_feature_table, build_feature_table
 from tillcast.plans.predict import score_table
 from tillcast.plans.prepare import prepare_dataset
@@ -65,6 +69,18 @@ def _compare_pooling(
     compare_pooling(open_dataset(spark, data_path, dictionary_path), output_dir, params)
 
 
+def _check_dataset(
+    spark: SparkSession,
+    data_path: str,
+    model_path: str,
+    output_dir: str,
+    checkpoint_name: str = BEST,
+) -> None:
+    """Report a dataset's lost and stray files, and evaluate every pass that is still whole."""
+    passes = evaluate_complete_passes(spark, data_path, model_path, checkpoint_name)
+    replace_table(passes, f"{output_dir}/passes")
+
+
 def _export(spark: SparkSession, model_path: str, output_dir: str) -> None:
     """Write a model's checkpoints as one table of plain arrays, for other tools to read."""
     write_checkpoints(load_checkpoints(spark, model_path), tables.MODEL_WEIGHTS.path_in(output_dir))
@@ -118,6 +134,8 @@ JOBS = {
     "score": score_table,
     "from-features": prepare_train_evaluate,
     "from-applications": next_merchant_from_applications,
+    "backtest": backtest,
+    "check-dataset": _check_dataset,
     "finetune-full-batch": _finetune_full_batch,
     "finetune-weighted": _finetune_weighted,
     "compare-pooling": _compare_pooling,
@@ -145,12 +163,13 @@ ARGUMENTS = {
     "data_dir": {"help": "a folder that holds the input tables under their usual names"},
     "name": {"help": "a function of tillcast.queries, such as preparation.audit_epoch_shards"},
     "kind": {"choices": STREAMS},
-    "delivery": {"type": int, "help": "a number above those merged before"},
+    "delivery": {"type": int, "help": "the delivery's number; each is merged once, in any order"},
     "params": {"help": "a JSON file of parameters"},
     "network": {"help": "a JSON file of features and layers"},
     "dictionary_size": {"type": int, "help": "how many merchants can be predicted"},
     "cutoff": {"type": date.fromisoformat, "help": "one day for all users, such as 2024-07-01"},
     "n_updates": {"type": int, "help": "5 unless given"},
+    "stop_after": {"type": int, "help": "the most epochs to train in this call"},
     "restore": {"help": "the checkpoint to go on from"},
     "restore_from": {"help": "another model folder, or a table of checkpoints"},
     "checkpoint_name": {"help": "best unless given"},

@@ -7,12 +7,14 @@ leaves out its zeros. Arrays and plain numbers are accepted in its place.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, NumericType, StructField
+from pyspark.sql.types import ArrayType, NumericType, StructField, StructType
 
 VECTOR_TYPE = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
+NAN_SQL = "double('NaN')"
 
 
 def finite_or_null(value: Column) -> Column:
@@ -25,33 +27,56 @@ def all_finite(values: Column) -> Column:
     return (F.array_max(values) < float("inf")) & (F.array_min(values) > float("-inf"))
 
 
-def vector_numbers(vectors: Iterable[StructField]) -> Column:
-    """An array with the number in each one-element vector: 0 if it stores none, NaN for a null."""
-
-    def number(vector: StructField) -> str:
-        name = f"`{vector.name}`"
-        if isinstance(vector.dataType, NumericType):
-            return name
-        stored = name if isinstance(vector.dataType, ArrayType) else f"{name}.values"
-        return f"if(array_size({stored}) = 0, 0, get({stored}, 0))"
-
-    numbers = [f"coalesce(double({number(vector)}), double('NaN'))" for vector in vectors]
-    return F.expr(f"array({', '.join(numbers)})")
+def _number_sql(vector: StructField) -> str:
+    """The number in a one-element vector: 0 if it stores none, and NaN for a null or for more."""
+    name = f"`{vector.name}`"
+    if isinstance(vector.dataType, NumericType):
+        return f"coalesce(double({name}), {NAN_SQL})"
+    stored = name if isinstance(vector.dataType, ArrayType) else f"{name}.values"
+    number = f"CASE array_size({stored}) WHEN 1 THEN get({stored}, 0) WHEN 0 THEN 0 END"
+    return f"coalesce(double({number}), {NAN_SQL})"
 
 
-def vector_to_array(vector: StructField) -> Column:
-    """All elements of a vector of any length, the zeros of a sparse one included."""
+def _array_sql(vector: StructField) -> str:
     name = f"`{vector.name}`"
     if isinstance(vector.dataType, NumericType):
-        return F.expr(f"if({name} IS NULL, NULL, array(double({name})))")
+        return f"if({name} IS NULL, NULL, array(double({name})))"
     if isinstance(vector.dataType, ArrayType):
-        return F.col(name).cast("array<double>")
-    return F.expr(f"""
+        return f"CAST({name} AS array<double>)"
+    return f"""
         if({name}.type = 1, {name}.values, transform(
             array_repeat(0D, {name}.size),
             (zero, i) -> if(array_contains({name}.indices, i),
                             get({name}.values, int(array_position({name}.indices, i)) - 1), zero)))
-    """)
+    """
+
+
+def _fixed_array_sql(vector: StructField, width: int) -> str:
+    """A vector's ``width`` numbers with NaN for nulls, and all NaN if it has another length."""
+    name, numbers = f"`{vector.name}`", _array_sql(vector)
+    length = f"array_size({numbers})"
+    if isinstance(vector.dataType, StructType):
+        length = f"if({name}.type = 1, array_size({name}.values), {name}.size)"
+    filled = f"transform({numbers}, number -> coalesce(number, {NAN_SQL}))"
+    return f"if({length} = {width}, {filled}, array_repeat({NAN_SQL}, {width}))"
+
+
+def vector_numbers(vectors: Iterable[tuple[StructField, int | None]]) -> Column:
+    """One array from vectors of the given widths, None for a single number. NaN means missing."""
+    parts = []
+    for are_single, run in groupby(vectors, lambda entry: entry[1] is None):
+        if are_single:
+            parts.append(f"array({', '.join(_number_sql(vector) for vector, _ in run)})")
+        else:
+            parts += [_fixed_array_sql(vector, width) for vector, width in run]
+    if len(parts) > 1:
+        return F.expr(f"concat({', '.join(parts)})")
+    return F.expr(parts[0] if parts else "CAST(array() AS array<double>)")
+
+
+def vector_to_array(vector: StructField) -> Column:
+    """All elements of a vector of any length, the zeros of a sparse one included."""
+    return F.expr(_array_sql(vector))
 
 
 def dense_vector(column: str) -> Column:

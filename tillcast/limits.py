@@ -18,11 +18,14 @@ class Limit(NamedTuple):
 # The largest lookup table that is broadcast. A larger one takes a salted shuffle join.
 LOOKUP_BYTES = Limit("spark.tillcast.lookupBytes", 64 << 20)
 
-# How much of a model is broadcast. The tensors that do not fit are joined to the examples.
+# How much of a model's embeddings is broadcast. Those that do not fit are joined to the examples.
 MODEL_BYTES = Limit("spark.tillcast.modelBytes", 256 << 20)
 
-# The most rows that one window holds: those of an ordinary user, or a block of a long sequence.
+# The largest linear layers that are accepted. Every task multiplies by all of them.
+LAYER_BYTES = Limit("spark.tillcast.layerBytes", 768 << 20)
+
+# The most rows of an ordinary user, and of a slice that is joined with its embedding rows.
 BLOCK_ROWS = Limit("spark.tillcast.blockRows", 32_768)
 
-# The rows aimed at in one task of a salted join, and in one written data file.
+# The rows aimed at in a written data file, a task of a salted join, and a block of a long sequence.
 FILE_ROWS = Limit("spark.tillcast.fileRows", 1_000_000)

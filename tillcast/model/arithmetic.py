@@ -13,6 +13,9 @@ from tillcast.model.spec import Layer, Network, SetFeature
 # Adam's decay rates and the guard in its divisor (Kingma and Ba, 2015).
 BETA1, BETA2, EPSILON = 0.9, 0.999, 1e-8
 
+# After this many updates without a gradient, momentum has run out within single precision.
+COASTING_UPDATES = 160
+
 # Each activation with its slope, the latter written in terms of the output.
 ACTIVATIONS = {
     "relu": (lambda x: np.maximum(x, 0), lambda y: y > 0),
@@ -178,6 +181,13 @@ def of_labels(logp: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return logp[np.arange(len(logp)), labels]
 
 
+def label_ranks(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Each label's place among the classes, from 1. Lower classes win ties."""
+    own = of_labels(scores, labels)[:, None]
+    is_lower = np.arange(scores.shape[1]) < labels[:, None]
+    return np.where(is_lower, scores >= own, scores > own).sum(axis=1) + 1
+
+
 def classify(scores: np.ndarray, labels: np.ndarray) -> Verdict:
     """Reduce ``scores``, which are left holding each class's odds against the top class."""
     top = scores.argmax(axis=1)
@@ -211,6 +221,19 @@ def add_gradients(
     """
     scores, trail = class_scores(network, weights, batch, rng)
     verdict, slope = loss_slope(scores, batch.labels, row_weights)
+    backpropagate(network, weights, batch, trail, slope, gradients)
+    return verdict
+
+
+def backpropagate(
+    network: Network,
+    weights: Tensors,
+    batch: Batch,
+    trail: list,
+    slope: np.ndarray,
+    gradients: Tensors,
+) -> None:
+    """Add to the ``gradients`` of all tensors from the slope at the class scores."""
     slope = back_through_layers(network.layers, weights, trail, slope, gradients)
     for feature, part in zip(network.embeddings, split_inputs(network, slope)):
         table, ids = weights[feature.name], batch.ids[feature.name]
@@ -218,7 +241,6 @@ def add_gradients(
             _add_set_gradient(feature, table, ids, part, gradients[feature.name])
         else:
             add_to_rows(gradients[feature.name], ids, part * (ids < len(table) - 1))
-    return verdict
 
 
 def adam_update(
@@ -243,3 +265,32 @@ def adam_update(
     np.divide(moment1, step, out=step)
     step *= learning_rate * correction / (1 - BETA1**update_no)
     weight -= step
+
+
+def adam_coast(
+    weight: np.ndarray,
+    moment1: np.ndarray,
+    moment2: np.ndarray,
+    current_to: np.ndarray,
+    update_no: int,
+    learning_rate: float,
+) -> None:
+    """Give each row the updates after its ``current_to``, up to ``update_no``, with no gradient.
+
+    Both moments only decay in them, so the steps differ by a factor and add up in one go.
+    """
+    starts, group = np.unique(current_to, return_inverse=True)
+    since = np.arange(1, min(update_no - starts.min(initial=update_no), COASTING_UPDATES) + 1)
+    updates = starts[:, None] + since
+    factors = (BETA1 / BETA2**0.5) ** since * (1 - BETA2**updates) ** 0.5 / (1 - BETA1**updates)
+    reach, guard, decay1, decay2 = np.stack(
+        [
+            learning_rate * factors.sum(axis=1, where=updates <= update_no),
+            EPSILON * (1 - BETA2 ** (starts + 1)) ** 0.5,
+            BETA1 ** (update_no - starts),
+            BETA2 ** (update_no - starts),
+        ]
+    ).astype(weight.dtype)[:, group, None]
+    weight -= reach * moment1 / (np.sqrt(moment2) + guard)
+    moment1 *= decay1
+    moment2 *= decay2

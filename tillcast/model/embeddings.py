@@ -47,7 +47,7 @@ def pooled_sets(
     """A set feature's vectors pooled in each of ``modes``, as the columns ``<mode>_vec``."""
     chosen = {f.name: f for f in checkpoint.network.sets}[feature]
     variants = [replace(chosen, pooling=mode) for mode in modes]
-    alone = replace(checkpoint.network, categories=(), sets=(chosen,), n_numbers=0)
+    alone = replace(checkpoint.network, categories=(), sets=(chosen,), numbers=())
 
     def compute(weights: Tensors, batch: Batch) -> dict:
         table, ids = weights[feature], batch.ids[feature]

@@ -22,7 +22,7 @@ from tillcast.model.spec import Network
 from tillcast.model.supply import Tensor
 
 PARTIAL_SCHEMA = "stripe int, places binary, share double, part binary"
-_PARTIAL_TYPES = pa.schema(
+PARTIAL_TYPES = pa.schema(
     {"stripe": pa.int32(), "places": pa.binary(), "share": pa.float64(), "part": pa.binary()}
 )
 
@@ -72,7 +72,7 @@ class Stripes:
                         "part": values[:, start:end].astype(self._dtype, order="C").tobytes(),
                     }
                 )
-        return pa.Table.from_pylist(records, _PARTIAL_TYPES)
+        return pa.Table.from_pylist(records, PARTIAL_TYPES)
 
     def merge(
         self,
@@ -95,7 +95,7 @@ class Stripes:
                     self._add(totals, **partial)
             yield finish(totals)
 
-        parts = partials.select(*_PARTIAL_TYPES.names).dropna(subset="stripe")
+        parts = partials.select(*PARTIAL_TYPES.names).dropna(subset="stripe")
         return (
             checkpoint.table.select(self._stripe_of_row().alias("stripe"), "row_no", *stored_fields)
             .unionByName(parts, allowMissingColumns=True)

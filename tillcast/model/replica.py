@@ -1,19 +1,27 @@
-"""What one training task does: mini-batch Adam over its slice of a pass."""
+"""What one training task does: mini-batch Adam over each of its slices, as the rows stream by."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from tillcast.model.arithmetic import Batch, Verdict, adam_update, add_gradients
-from tillcast.model.checkpoint import STATE
-from tillcast.model.partials import PARTIAL_SCHEMA, Stripes, side_by_side
+from tillcast.batches import in_multiples, runs
+from tillcast.model.arithmetic import (
+    Batch,
+    Tensors,
+    adam_coast,
+    adam_update,
+    backpropagate,
+    class_scores,
+    label_ranks,
+    loss_slope,
+)
+from tillcast.model.partials import PARTIAL_TYPES, Stripes
 from tillcast.model.spec import Network
-from tillcast.model.supply import SLICE, Tensor, ids_column, to_batch
+from tillcast.model.supply import SLICE, Tensor, to_batch
 from tillcast.params import Params
 
 # Adam works through the weights in stretches of this many, which fit the processor's cache.
@@ -23,60 +31,126 @@ STRETCH = 1 << 15
 # Every so many updates, those below this size are set to zero.
 FLUSH_EVERY, FLUSH_BELOW = 100, 1e-25
 
+# A batch with a number beyond the first size could overflow in single precision. It is computed in
+# double precision, where numbers are held within the second size, and its gradient within 1.
+SINGLE_RANGE, DOUBLE_RANGE = 1e9, 1e150
+
 EXAMPLE_KEYS = ("file_no", "row_no", "idx", "label")
-LOSS_COLUMNS = {
-    **dict.fromkeys(EXAMPLE_KEYS, "bigint"),
-    "weight": "double",
-    "step": "bigint",
-    "loss": "double",
-    "is_correct": "boolean",
-}
-LOSS_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in LOSS_COLUMNS.items())
+
+# What a task reports of a row's outcome, and the sums that it reports of each of its batches.
+OUTCOME_TYPES = pa.schema(
+    dict.fromkeys((*EXAMPLE_KEYS, "step", "prediction", "label_rank"), pa.int64())
+    | {"loss": pa.float64()}
+)
+STEP_TYPES = pa.schema(
+    dict.fromkeys(("step", "n_known", "n_correct", "updates_done"), pa.int64())
+    | {"loss_sum": pa.float64()}
+)
+LOG_TYPES = pa.unify_schemas([OUTCOME_TYPES, STEP_TYPES])
+RESULT_TYPES = pa.unify_schemas([LOG_TYPES, PARTIAL_TYPES])
 
 
 class Replica:
-    """A task's own copy of the linear layers and of the embedding rows that its slice uses."""
-
-    def __init__(self, network: Network, tensors: dict[str, Tensor], rows: pa.Table) -> None:
-        self.network, used = network, dict(tensors)
-        for feature in network.embeddings:
-            row_no, values = tensors[feature.name]
-            wanted = np.union1d(pc.list_flatten(rows[ids_column(feature.name)]), row_no[-1:])
-            used[feature.name] = Tensor(wanted, values[:, np.searchsorted(row_no, wanted)])
-
-        # Weights, both moments and the gradient lie in four flat arrays; tensors are views of them.
-        state = np.hstack([tensor.values.reshape(len(STATE), -1) for tensor in used.values()])
-        self._flat = np.vstack([state, np.zeros_like(state[0])])
-        self.tensors, self._weights, self._gradients, start = {}, {}, {}, 0
-        for name, (row_no, values) in used.items():
-            view = self._flat[:, start : start + values[0].size].reshape(-1, *values[0].shape)
-            self.tensors[name] = Tensor(row_no, view[:-1])
-            self._weights[name], self._gradients[name] = view[0], view[-1]
-            start += values[0].size
+    """A task's own copy of the model.
+
+    An update costs only the embedding rows that its batch uses. Such a row first catches up with
+    the updates that it has missed, in which it only followed its momentum.
+    """
+
+    def __init__(
+        self, network: Network, tensors: dict[str, Tensor], updates_done: int, learning_rate: float
+    ) -> None:
+        self.network, self.updates_done, self._rate = network, updates_done, learning_rate
+        self._first_update = updates_done + 1
+        self._tensors = {name: Tensor(t.row_no, t.values.copy()) for name, t in tensors.items()}
+        self._current_to = {
+            f.name: np.full(len(tensors[f.name].row_no), updates_done) for f in network.embeddings
+        }
+        self._layers = {name: self._tensors[name].values for name in network.layer_shapes()}
+        self._layer_gradients = {name: np.zeros_like(s[0]) for name, s in self._layers.items()}
+        for feature in network.categories:
+            # The row for unknown codes gets no gradient, and without momentum it never moves.
+            self._tensors[feature.name].values[1, -1] = 0
 
     def update(
+        self, batch: Batch, row_weights: np.ndarray, rng: np.random.Generator, rank: bool
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray | int]:
+        """Learn from one batch. Returns its rows' loss, prediction and label rank before that."""
+        used, ids, states = {}, {}, dict(self._layers)
+        for name, current_to in self._current_to.items():
+            used[name] = np.union1d(batch.ids[name], len(current_to) - 1)
+            ids[name] = np.searchsorted(used[name], batch.ids[name])
+            states[name] = self._caught_up(name, used[name])
+        gradients = self._layer_gradients | {n: np.zeros_like(states[n][0]) for n in used}
+        weights = {name: state[0] for name, state in states.items()}
+        batch = batch._replace(ids=ids)
+        outcomes = self._add_gradients(weights, batch, row_weights, gradients, rng, rank)
+
+        self.updates_done += 1
+        for name, state in states.items():
+            self._step(state.reshape(len(state), -1), gradients[name].ravel())
+        for name, rows in used.items():
+            self._tensors[name].values[:, rows] = states[name]
+            self._current_to[name][rows] = self.updates_done
+        return outcomes
+
+    def trained(self) -> dict[str, Tensor]:
+        """The linear layers, and the embedding rows that some batch has used."""
+        tensors = dict(self._tensors)
+        for name, current_to in self._current_to.items():
+            rows = np.flatnonzero(current_to >= self._first_update)
+            tensors[name] = Tensor(tensors[name].row_no[rows], self._caught_up(name, rows))
+        return tensors
+
+    def _caught_up(self, name: str, rows: np.ndarray) -> np.ndarray:
+        state = self._tensors[name].values.take(rows, axis=1)
+        adam_coast(*state, self._current_to[name][rows], self.updates_done, self._rate)
+        return state
+
+    def _add_gradients(
         self,
+        weights: Tensors,
         batch: Batch,
         row_weights: np.ndarray,
+        gradients: Tensors,
         rng: np.random.Generator,
-        update_no: int,
-        learning_rate: float,
-    ) -> Verdict:
-        """Learn from one batch, and return how it was classified before the update."""
-        weights, gradients = self._weights, self._gradients
-        verdict = add_gradients(self.network, weights, batch, row_weights, gradients, rng)
-        for start in range(0, self._flat.shape[1], STRETCH):
-            stretch = self._flat[:, start : start + STRETCH]
-            adam_update(*stretch, update_no, learning_rate)
-            stretch[-1] = 0
-            if update_no % FLUSH_EVERY == 0:
+        rank: bool,
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray | int]:
+        sums, numbers = gradients, batch.numbers.clip(-DOUBLE_RANGE, DOUBLE_RANGE)
+        if np.abs(numbers).max(initial=0) <= SINGLE_RANGE:
+            numbers = numbers.astype(np.float32)
+        else:
+            sums = {name: np.zeros(matrix.shape) for name, matrix in weights.items()}
+        scores, trail = class_scores(self.network, weights, batch._replace(numbers=numbers), rng)
+        ranks = label_ranks(scores, batch.labels) if rank else 0
+        verdict, slope = loss_slope(scores, batch.labels, row_weights)
+        backpropagate(self.network, weights, batch, trail, slope, sums)
+        if sums is not gradients:
+            for name, total in sums.items():
+                gradients[name] += total.clip(-1, 1)
+        return 0 - verdict.label_logp, verdict.prediction, ranks
+
+    def _step(self, state: np.ndarray, gradient: np.ndarray) -> None:
+        for start in range(0, len(gradient), STRETCH):
+            stretch, slopes = state[:, start : start + STRETCH], gradient[start : start + STRETCH]
+            adam_update(*stretch, slopes, self.updates_done, self._rate)
+            slopes[:] = 0
+            if self.updates_done % FLUSH_EVERY == 0:
                 stretch *= np.abs(stretch) >= FLUSH_BELOW
-        return verdict
+
+
+def _as_result(columns: pa.Table) -> Iterator[pa.RecordBatch]:
+    """One kind of rows, with nulls in the columns of the other kinds."""
+    tables = RESULT_TYPES.empty_table(), columns
+    return filter(len, pa.concat_tables(tables, promote_options="default").to_batches())
 
 
 @dataclass(frozen=True)
 class SliceTask:
-    """Trains a replica on one slice. Emits the loss that each row met, and the final state."""
+    """Trains a replica on each slice. Emits sums per batch, rows' outcomes, and the final state.
+
+    Outcomes are those of the summary steps, or with ``keep_losses`` of all steps.
+    """
 
     network: Network
     stripes: Stripes
@@ -85,38 +159,47 @@ class SliceTask:
     first_step: int
     updates_done: int
 
-    SCHEMA = f"{LOSS_SCHEMA}, updates_done bigint, {PARTIAL_SCHEMA}"
-
-    def __call__(self, tensors: dict[str, Tensor], batches: Iterable) -> list[pa.RecordBatch]:
-        batches, params = list(batches), self.params
-        if not batches:
-            return []
-        rows = pa.Table.from_batches(batches)
-        rows = rows.sort_by([("file_no", "ascending"), ("row_no", "ascending")])
-        replica = Replica(self.network, tensors, rows)
-        examples = to_batch(self.network, replica.tensors, rows)
-        known = examples.labels >= 0
-        weights = (np.asarray(rows["weight"]) * known).astype(np.float32)
-        slice_no = rows[SLICE][0].as_py()
-        rng = np.random.default_rng([params.seed, self.epoch, self.first_step, slice_no])
-
-        loss, is_correct = np.zeros(len(rows)), np.zeros(len(rows), bool)
-        update_no = self.updates_done
-        for start in range(0, len(rows), params.update_rows):
+    def __call__(self, tensors: dict[str, Tensor], batches: Iterable) -> Iterator[pa.RecordBatch]:
+        params = self.params
+        for one_slice in runs(batches, SLICE):
+            replica = Replica(self.network, tensors, self.updates_done, params.learning_rate)
+            step, n_known = self.first_step, 0
+            for rows in in_multiples(one_slice, params.update_rows):
+                examples = to_batch(self.network, tensors, rows)
+                yield from self._train(replica, rows, examples, step)
+                step += len(rows) // params.update_rows
+                n_known += np.count_nonzero(examples.labels >= 0)
+            yield from _as_result(self.stripes.partials(replica.trained(), n_known))
+
+    def _train(
+        self, replica: Replica, rows: pa.RecordBatch, examples: Batch, first_step: int
+    ) -> Iterator[pa.RecordBatch]:
+        params, slice_no = self.params, rows[SLICE][0].as_py()
+        known, weights = examples.labels >= 0, np.asarray(rows["weight"])
+        steps = first_step + np.arange(len(rows)) // params.update_rows
+        is_kept = (steps % params.save_summary_steps == 0) | params.keep_losses
+        loss, (prediction, rank) = np.zeros(len(rows)), np.zeros((2, len(rows)), np.int64)
+
+        starts = np.arange(0, len(rows), params.update_rows)
+        for start in starts:
             # Rows with an unknown label hold their places in a batch, but need no arithmetic.
             cut = start + np.flatnonzero(known[start : start + params.update_rows])
             if len(cut):
-                update_no += 1
-                batch, row_weights = examples.cut(cut), weights[cut] / len(cut)
-                verdict = replica.update(batch, row_weights, rng, update_no, params.learning_rate)
-                loss[cut] -= verdict.label_logp
-                is_correct[cut] = verdict.prediction == batch.labels
-
-        met = {
-            **{name: rows[name] for name in (*EXAMPLE_KEYS, "weight")},
-            "step": self.first_step + np.arange(len(rows)) // params.update_rows,
-            "loss": pa.array(loss, mask=~known),
-            "is_correct": pa.array(is_correct, mask=~known),
-            "updates_done": np.full(len(rows), update_no),
+                rng = np.random.default_rng([params.seed, self.epoch, slice_no, steps[start]])
+                shares = (weights[cut] / len(cut)).astype(np.float32)
+                met = replica.update(examples.cut(cut), shares, rng, is_kept[start])
+                loss[cut], prediction[cut], rank[cut] = met
+
+        summed = {
+            "n_known": known,
+            "n_correct": known & (prediction == examples.labels),
+            "loss_sum": weights * loss,
         }
-        return side_by_side(pa.table(met), self.stripes.partials(replica.tensors, known.sum()))
+        sums = {name: np.add.reduceat(values, starts) for name, values in summed.items()}
+        sums |= {"step": steps[starts], "updates_done": np.full(len(starts), replica.updates_done)}
+        yield from _as_result(pa.table(sums))
+
+        outcomes = {"loss": loss, "prediction": prediction, "label_rank": rank}
+        outcomes = {name: pa.array(values, mask=~known) for name, values in outcomes.items()}
+        outcomes |= {name: rows[name] for name in EXAMPLE_KEYS} | {"step": steps}
+        yield from _as_result(pa.table(outcomes).filter(is_kept))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.model.arithmetic import Batch, Tensors, classify, log_softmax, of_labels
+from tillcast.model.arithmetic import Batch, Tensors, classify, label_ranks, log_softmax, of_labels
 from tillcast.model.arrays import to_lists
 from tillcast.model.checkpoint import Checkpoint
 from tillcast.model.folding import PlainModel, fixed_model
@@ -31,12 +31,6 @@ def chunks(network: Network, n_rows: int) -> Iterator[slice]:
     return (slice(start, start + size) for start in range(0, n_rows, size))
 
 
-def _label_ranks(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    own = of_labels(scores, labels)[:, None]
-    is_lower = np.arange(scores.shape[1]) < labels[:, None]
-    return np.where(is_lower, scores >= own, scores > own).sum(axis=1) + 1
-
-
 class Scorer:
     """A checkpoint, sent to the executors once, for scoring any number of tables.
 
@@ -85,7 +79,7 @@ class Scorer:
 
         def compute(model: PlainModel, batch: Batch) -> dict:
             scores, unknown = model.scores(batch), batch.labels < 0
-            ranks = {"label_rank": _label_ranks(scores, batch.labels)} if rank else {}
+            ranks = {"label_rank": label_ranks(scores, batch.labels)} if rank else {}
             columns = classify(scores, batch.labels)._asdict() | ranks
             masked = ("label_logp", *ranks)
             return columns | {name: pa.array(columns[name], mask=unknown) for name in masked}

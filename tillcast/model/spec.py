@@ -5,7 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
-from tillcast.columns import CODE_WIDTHS, NUMBERS, SET_COLUMN, SET_KEPT, SET_PADDED, SET_WIDTH
+from tillcast.columns import (
+    CODE_WIDTHS,
+    SET_COLUMN,
+    SET_KEPT,
+    SET_PADDED,
+    SET_WIDTH,
+    VECTOR_COLUMNS,
+)
 
 POOLING_MODES = ("sum", "mean", "max")
 LAYER_KINDS = ("linear", "dropout", "relu", "tanh", "sigmoid")
@@ -49,6 +56,25 @@ class SetFeature:
         return self.column or self.name
 
 
+@dataclass(frozen=True)
+class NumberFeature:
+    """A column of the joined table that stands for exactly ``width`` numbers.
+
+    Without a width it is a single number, and a vector that stores nothing then means zero.
+    """
+
+    name: str
+    width: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.width is not None and self.width < 1:
+            raise ValueError(f"{self.name} must stand for at least one number")
+
+    @property
+    def n_numbers(self) -> int:
+        return self.width or 1
+
+
 @dataclass(frozen=True)
 class Layer:
     """One layer. ``name``, ``width`` and ``bias`` describe a linear one, ``rate`` a dropout."""
@@ -92,7 +118,7 @@ class Network:
         CategoryFeature(name, width) for name, width in CODE_WIDTHS.items()
     )
     sets: tuple[SetFeature, ...] = (SetFeature(),)
-    n_numbers: int = len(NUMBERS)
+    numbers: tuple[NumberFeature, ...] = tuple(map(NumberFeature, VECTOR_COLUMNS))
     layers: tuple[Layer, ...] = stacked_layers()
 
     def __post_init__(self) -> None:
@@ -108,11 +134,25 @@ class Network:
     def embeddings(self) -> tuple[CategoryFeature | SetFeature, ...]:
         return (*self.categories, *self.sets)
 
+    @property
+    def n_numbers(self) -> int:
+        return sum(feature.n_numbers for feature in self.numbers)
+
+    @property
+    def id_columns(self) -> dict[str, str]:
+        """The code and set columns that the network reads, with their types."""
+        codes = {feature.name: "bigint" for feature in self.categories}
+        return codes | {feature.source: "array<bigint>" for feature in self.sets}
+
     @property
     def source_columns(self) -> list[str]:
         """The columns of an example that the network reads."""
-        names = [*[f.name for f in self.categories], *[f.source for f in self.sets]]
-        return [*dict.fromkeys(names), *(["numeric_features"] if self.n_numbers else [])]
+        return [*self.id_columns, *(["numeric_features"] if self.numbers else [])]
+
+    @property
+    def joined_columns(self) -> list[str]:
+        """The columns of a joined table from which the network's examples are made."""
+        return ["idx", *[feature.name for feature in self.numbers], *self.id_columns, "label"]
 
     @property
     def linear_layers(self) -> tuple[Layer, ...]:
@@ -173,9 +213,11 @@ class Network:
 
     @classmethod
     def from_dict(cls, saved: Mapping) -> Network:
+        """Read a saved description. One that lists no ``numbers`` takes the usual 13."""
+        numbers = saved.get("numbers", map(asdict, cls.numbers))
         return cls(
             categories=tuple(CategoryFeature(**entry) for entry in saved["categories"]),
             sets=tuple(SetFeature(**entry) for entry in saved["sets"]),
-            n_numbers=saved["n_numbers"],
+            numbers=tuple(NumberFeature(**entry) for entry in numbers),
             layers=tuple(Layer(**entry) for entry in saved["layers"]),
         )

@@ -1,26 +1,27 @@
 """Bringing examples and weights together in tasks.
 
-Tensors are broadcast as far as they fit a size limit: the linear layers, then the embedding tables
-from the smallest up. The others stay distributed. The examples are then cut into slices, and a join
-hands each slice just the rows that it uses. Tasks see no difference.
+Every task multiplies by all linear layers, so they are broadcast, and refused beyond a size limit.
+Embedding tables grow with the data. They are broadcast from the smallest up as far as they fit, and
+the others stay distributed. The examples are then cut into slices, and a join hands each slice just
+the rows that it uses. Tasks see no difference.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillcast.functions.ids import known_or_sql, padded_set_sql
 from tillcast.functions.integers import whole_div
-from tillcast.limits import BLOCK_ROWS, MODEL_BYTES
+from tillcast.limits import BLOCK_ROWS, LAYER_BYTES, MODEL_BYTES
 from tillcast.model.arithmetic import Batch
 from tillcast.model.arrays import to_matrix
 from tillcast.model.checkpoint import Checkpoint, of_tensors
@@ -29,6 +30,9 @@ from tillcast.sources.storage import materialize
 
 SLICE = "_slice"
 
+# A joined slice is handed to its task in batches of this many rows.
+CHUNK_ROWS = 10_000
+
 Shapes = dict[str, tuple[int, int]]
 
 
@@ -77,9 +81,7 @@ def to_batch(network: Network, tensors: dict[str, Tensor], rows: pa.RecordBatch)
 
     ids = {f.name: places(f.name, 1, 1) for f in network.categories}
     ids |= {f.name: places(f.name, f.kept, f.padded) for f in network.sets}
-    precision = next(iter(tensors.values())).values.dtype
-    numbers = to_matrix(rows["_numbers"], network.n_numbers).astype(precision, copy=False)
-    return Batch(ids, numbers, np.asarray(rows["_label"]))
+    return Batch(ids, to_matrix(rows["_numbers"], network.n_numbers), np.asarray(rows["_label"]))
 
 
 def _to_tensors(
@@ -119,9 +121,13 @@ class WeightSupply:
         self._table = checkpoint.table.select("tensor", "row_no", *fields)
 
         layers = network.layer_shapes() if with_layers else {}
+        weight_bytes = len(fields) * np.dtype(dtype).itemsize
+        layer_bytes = weight_bytes * sum(map(math.prod, layers.values()))
+        if layer_bytes > LAYER_BYTES.of(spark):
+            raise ValueError(f"the linear layers take {layer_bytes} bytes, over {LAYER_BYTES.key}")
         embeddings = sorted(network.embedding_shapes().items(), key=lambda e: math.prod(e[1]))
-        room = MODEL_BYTES.of(spark) // (len(fields) * np.dtype(dtype).itemsize)
-        held, self._joined = _divide(layers | dict(embeddings), room)
+        held, self._joined = _divide(dict(embeddings), MODEL_BYTES.of(spark) // weight_bytes)
+        held |= layers
 
         held_rows = of_tensors(self._table, held).toArrow()
         tensors = _to_tensors(held_rows, held, fields, dtype)
@@ -135,23 +141,23 @@ class WeightSupply:
         """Free the broadcast. Results of :meth:`map` must have been stored by now."""
         self._broadcast.destroy()
 
-    def map(self, encoded: DataFrame, task: Task, schema: str, slices: int = 0) -> DataFrame:
+    def map(
+        self, encoded: DataFrame, task: Task, schema: str | StructType, order: Sequence[str] = ()
+    ) -> DataFrame:
         """Run ``task`` over rows that hold the :func:`model_inputs`.
 
-        With ``slices``, the rows have a ``SLICE`` column from 0 up, and each call gets one slice.
+        With an ``order``, the rows have a ``SLICE`` column, and each slice lies together in that
+        order. The task gets them so too.
         """
         spark, broadcast = encoded.sparkSession, self._broadcast
 
         def held() -> dict[str, Tensor]:
             return {name: Tensor(*parts) for name, parts in broadcast.value.items()}
 
-        def placed(rows: DataFrame) -> DataFrame:
-            return rows.repartitionById(slices, SLICE) if slices else rows
-
         if not self._joined:
-            return placed(encoded).mapInArrow(lambda batches: iter(task(held(), batches)), schema)
+            return encoded.mapInArrow(lambda batches: iter(task(held(), batches)), schema)
 
-        if not slices:
+        if not order:
             # Row numbers can change when a task is retried, so the slices are pinned down first.
             slice_no = whole_div(F.monotonically_increasing_id(), BLOCK_ROWS.of(spark))
             encoded = materialize(encoded.withColumn(SLICE, slice_no), "slices")
@@ -159,32 +165,24 @@ class WeightSupply:
 
         def run_slice(rows: pa.Table, weights: pa.Table) -> pa.Table:
             tensors = held() | _to_tensors(weights, shapes, fields, dtype)
-            return pa.Table.from_batches(task(tensors, rows.to_batches()))
+            rows = rows.sort_by([(name, "ascending") for name in order]) if order else rows
+            return pa.Table.from_batches(task(tensors, rows.to_batches(CHUNK_ROWS)))
 
-        examples = placed(encoded).groupBy(SLICE)
-        weights = placed(self._rows_used(encoded)).groupBy(SLICE)
-        return examples.cogroup(weights).applyInArrow(run_slice, schema)
+        weights = self._rows_used(encoded).groupBy(SLICE)
+        return encoded.groupBy(SLICE).cogroup(weights).applyInArrow(run_slice, schema)
 
     def _rows_used(self, encoded: DataFrame) -> DataFrame:
-        """Each slice's rows of the joined tensors. It asks for a row once, however popular."""
-        askers = encoded.withColumnRenamed(SLICE, "_asker")
-        embeddings = [name for name in self._network.embedding_shapes() if name in self._joined]
-
-        def requests(rows: DataFrame, ids: dict[str, Column]) -> DataFrame:
-            by_tensor = F.create_map(*[part for name in ids for part in (F.lit(name), ids[name])])
-            listed = rows.select("_asker", F.explode(by_tensor).alias("tensor", "ids"))
-            return listed.select("_asker", "tensor", F.explode("ids").alias("row_no"))
-
-        # Whatever its examples, a slice needs an embedding's last row and all rows of a layer.
-        standing = {
-            name: F.expr(f"sequence({n_rows - 1 if name in embeddings else 0}L, {n_rows - 1}L)")
-            for name, (n_rows, _) in self._joined.items()
-        }
-        wanted = [requests(askers.select("_asker").distinct(), standing)]
-        if embeddings:
-            wanted.append(requests(askers, {name: F.col(ids_column(name)) for name in embeddings}))
+        """Each slice's rows of the joined embeddings, the last row among them.
+
+        A slice asks for a row once, however popular it is.
+        """
+        wanted = []
+        for name, (n_rows, _) in self._joined.items():
+            wanted += [F.lit(name), F.array_append(ids_column(name), n_rows - 1)]
+        by_tensor = F.explode(F.create_map(*wanted)).alias("tensor", "ids")
         return (
-            reduce(DataFrame.union, wanted)
+            encoded.select(F.col(SLICE).alias("_asker"), by_tensor)
+            .select("_asker", "tensor", F.explode("ids").alias("row_no"))
             .distinct()
             .join(self._table.hint("merge"), ["tensor", "row_no"])
             .withColumnRenamed("_asker", SLICE)

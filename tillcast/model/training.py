@@ -1,172 +1,156 @@
-"""One pass of mini-batch Adam over a table, by replicas that are averaged at intervals.
+"""One pass of mini-batch Adam over a table, by replicas that are averaged in a few rounds.
 
-The pass is cut into slices of bounded size. In each *period*, every replica starts from the same
-state and trains on one slice, and a shuffle averages the weights and moments in proportion to the
-known rows behind them (McMahan et al., 2017). An embedding row is averaged over just the replicas
-that used it, so that a rare merchant's update is not diluted as replicas are added. With a single
-slice this is plain sequential Adam over the rows in their stored order.
+In each round, every replica starts from the same state and trains on one slice, and a shuffle
+averages the weights and moments in proportion to the known rows behind them (McMahan et al., 2017).
+An embedding row is averaged over just the replicas that used it, so that a rare merchant's update
+is not diluted as replicas are added. A row that none used follows its momentum. With a single slice
+this is sequential Adam over the rows in their stored order.
 
 Slices and dropout follow from row keys and seeds, so a retried task repeats its result. The state
-is written after every period, and a stopped pass continues from there.
+is written after every round, and a stopped pass continues from there.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillcast.functions.draws import bucket_of, uniform_draw
+from tillcast.model.arithmetic import adam_coast
 from tillcast.model.checkpoint import STATE, Checkpoint, read_state, state_rows, state_schema
 from tillcast.model.partials import Stripes, Totals
-from tillcast.model.replica import EXAMPLE_KEYS, LOSS_COLUMNS, LOSS_SCHEMA, SliceTask
-from tillcast.model.spec import Network
-from tillcast.model.supply import SLICE, WeightSupply, model_inputs
+from tillcast.model.replica import (
+    EXAMPLE_KEYS,
+    LOG_TYPES,
+    OUTCOME_TYPES,
+    RESULT_TYPES,
+    SliceTask,
+)
+from tillcast.model.rounds import ROW_ORDER, PassShape, cut_pass
+from tillcast.model.supply import WeightSupply, model_inputs
 from tillcast.parallel import cached, core_count, together
 from tillcast.params import Params
 from tillcast.sources.storage import read_json, replace_table, scratch_space, write_json
 
-# Left to choose, a pass takes n replicas once it has n * n times this many rows. More data then
-# brings both more replicas and more updates for each, until all cores are busy.
-REPLICA_ROWS = 640
 
-# Left to choose, a pass takes the largest of these batch sizes that leaves it so many updates.
-UPDATE_ROWS, MIN_UPDATES = (64, 128, 256, 512), 100
-
-
-def _average(totals: Totals) -> pa.RecordBatch:
+def _average(totals: Totals, first: int, last: int, learning_rate: float) -> pa.RecordBatch:
+    """The state after update ``last``, from the stored one after update ``first``."""
     shares = totals.shares[:, None]
+    if not shares.all():
+        adam_coast(*totals.stored, np.full(len(shares), first), last, learning_rate)
     np.divide(totals.sums, shares, out=totals.stored, where=shares > 0)
     return state_rows(totals.tensor, totals.row_no, totals.stored.astype(np.float32))
 
 
 @dataclass
 class _Progress:
-    """How a pass is cut, and how far it has come. A restart keeps the cut, on any cluster."""
+    """How far a pass has come. A restart keeps the parameters that the pass began with."""
 
-    replicas: int
-    periods: int
-    update_rows: int
-    n_files: int
+    params: dict
     updates_done: int
-    periods_done: int = 0
+    rounds_done: int = 0
     steps_done: int = 0
 
-    @classmethod
-    def start(
-        cls, spark: SparkSession, n_rows: int, n_files: int, params: Params, updates_done: int
-    ) -> _Progress:
-        useful = max(math.isqrt(n_rows // REPLICA_ROWS), 1)
-        replicas = params.replicas or min(useful, core_count(spark))
-        periods = max(math.ceil(n_rows / (replicas * params.sync_rows)), 1)
-        ample = [size for size in UPDATE_ROWS if n_rows >= replicas * size * MIN_UPDATES]
-        update_rows = params.update_rows or max(ample, default=UPDATE_ROWS[0])
-        return cls(replicas, periods, update_rows, n_files, updates_done)
-
 
-def _state_path(folder: str, periods_done: int) -> str:
+def _state_path(folder: str, rounds_done: int) -> str:
     """Two places take turns, so that the last complete state is never the one being written."""
-    return f"{folder}/weights-{periods_done % 2}"
+    return f"{folder}/weights-{rounds_done % 2}"
 
 
-def _cut_into_slices(
-    rows: DataFrame, network: Network, progress: _Progress, scratch_dir: str
-) -> DataFrame:
-    """Encode the rows and give each its ``period`` and slice, so that a period reads only its own.
-
-    With enough files, a period is a run of them. Otherwise the rows are stored anew by period.
-    """
-    periods, replicas, n_files = progress.periods, progress.replicas, progress.n_files
-    by_files = n_files >= periods
-    run_of_files = f"least(file_no * {periods} div {n_files}, {periods - 1})"
-    period = run_of_files if by_files else f"lot div {replicas}"
-    lot = bucket_of(uniform_draw("slice", 0, "file_no", "row_no"), periods * replicas)
-    sliced = rows.withColumn("lot", lot).selectExpr(
-        *[f"bigint({name}) AS {name}" for name in EXAMPLE_KEYS],
-        "double(weight) AS weight" if "weight" in rows.columns else "1D AS weight",
-        *model_inputs(network),
-        f"lot % {replicas} AS {SLICE}",
-        f"{period} AS period",
-    )
-    if by_files or periods - progress.periods_done <= 1:
-        return sliced
-    remaining = sliced.where(F.col("period") >= progress.periods_done)
-    return replace_table(remaining.hint("rebalance", "period"), f"{scratch_dir}/rows", "period")
-
-
-def _train_period(
-    checkpoint: Checkpoint, sliced: DataFrame, task: SliceTask, progress: _Progress, folder: str
+def _train_round(
+    checkpoint: Checkpoint, slices: DataFrame, task: SliceTask, progress: _Progress, folder: str
 ) -> _Progress:
-    period = progress.periods_done
-    rows = sliced.where(F.col("period") == period)
+    round_no = progress.rounds_done
     with (
         WeightSupply(checkpoint, STATE, np.float32) as supply,
-        cached(supply.map(rows, task, task.SCHEMA, progress.replicas)) as results,
+        cached(supply.map(slices, task, from_arrow_schema(RESULT_TYPES), ROW_ORDER)) as results,
     ):
-        reached = F.max("updates_done"), F.max("step") + 1, F.max("loss")
+        reached = F.max("updates_done"), F.max("step") + 1, F.max("loss_sum")
         updates_done, steps_done, worst_loss = results.agg(*reached).first()
         if not math.isfinite(worst_loss or 0):
-            raise FloatingPointError(f"training diverged in epoch {task.epoch}, period {period}")
-        averaged = task.stripes.merge(checkpoint, results, _average, state_schema(), STATE)
-        losses = results.dropna(subset="step").select(*LOSS_COLUMNS)
+            raise FloatingPointError(f"training diverged in epoch {task.epoch}, round {round_no}")
+        first, last = progress.updates_done, updates_done or progress.updates_done
+        average = partial(_average, first=first, last=last, learning_rate=task.params.learning_rate)
+        averaged = task.stripes.merge(checkpoint, results, average, state_schema(), STATE)
+        log = results.dropna(subset="step").select(*LOG_TYPES.names)
         together(
-            sliced.sparkSession,
-            lambda: replace(checkpoint, table=averaged).save(_state_path(folder, period + 1)),
-            lambda: replace_table(losses, f"{folder}/losses/period-{period:06d}"),
+            slices.sparkSession,
+            lambda: replace(checkpoint, table=averaged).save(_state_path(folder, round_no + 1)),
+            lambda: replace_table(log, f"{folder}/log/round-{round_no:06d}"),
         )
-    return replace(
-        progress,
-        periods_done=period + 1,
-        updates_done=updates_done or progress.updates_done,
-        steps_done=steps_done or progress.steps_done,
-    )
+    return _Progress(progress.params, last, round_no + 1, steps_done or progress.steps_done)
 
 
 def train_pass(
     checkpoint: Checkpoint,
     rows: DataFrame,
-    n_rows: int,
+    shape: PassShape,
     epoch: int,
     params: Params,
     folder: str,
-    n_files: int = 0,
 ) -> Checkpoint:
-    """Train on each of the ``n_rows`` rows once, keeping state and losses in ``folder``.
+    """Train on each row once, keeping the state and the log in ``folder``.
 
-    If the rows have a ``weight``, it scales their part of the loss. A batch's loss is divided by
-    its known rows either way. Called again with the same folder, the pass continues.
-
-    ``n_files`` says that the rows are stored by ``file_no``, in that many files of similar size.
+    If ``shape`` names files, ``rows`` must come straight from them. If the rows have a ``weight``,
+    it scales their part of the loss. A batch's loss is divided by its known rows either way.
+    Called again with the same folder, the pass continues.
     """
     spark, progress_path = rows.sparkSession, f"{folder}/progress.json"
-    fresh = _Progress.start(spark, n_rows, n_files, params, checkpoint.updates_done)
+    fresh = _Progress(params.to_dict(), checkpoint.updates_done)
     progress = _Progress(**read_json(spark, progress_path, default=asdict(fresh)))
-    params = replace(params, update_rows=progress.update_rows)
-    network = checkpoint.network
+    params, network = Params(**progress.params), checkpoint.network
+    cut = cut_pass(shape, params)
     stripes = Stripes(network, core_count(spark), len(STATE), np.float32)
 
+    # Weights come from a join, which may have moved the rows.
+    is_weighted = "weight" in rows.columns
+    encoded = rows.selectExpr(
+        *[f"bigint({name}) AS {name}" for name in EXAMPLE_KEYS],
+        "double(weight) AS weight" if is_weighted else "1D AS weight",
+        *model_inputs(network),
+    )
+
     def state_reached() -> Checkpoint:
-        if not progress.periods_done:
+        if not progress.rounds_done:
             return checkpoint
-        path = _state_path(folder, progress.periods_done)
+        path = _state_path(folder, progress.rounds_done)
         table = read_state(spark, path)
         return replace(checkpoint, table=table, updates_done=progress.updates_done, path=path)
 
-    with scratch_space(spark, "periods") as scratch_dir:
-        sliced = _cut_into_slices(rows, network, progress, scratch_dir)
-        while progress.periods_done < progress.periods:
+    with scratch_space(spark, "rounds") as scratch_dir:
+        assigned = cut.assign(encoded, scratch_dir) if progress.rounds_done < cut.rounds else None
+        for round_no in range(progress.rounds_done, cut.rounds):
+            slices = cut.slices_of(assigned, round_no, is_in_order=not is_weighted)
             done = progress.steps_done, progress.updates_done
             task = SliceTask(network, stripes, params, epoch, *done)
-            progress = _train_period(state_reached(), sliced, task, progress, folder)
+            progress = _train_round(state_reached(), slices, task, progress, folder)
             write_json(spark, progress_path, asdict(progress))
     return replace(state_reached(), epochs_done=checkpoint.epochs_done + 1)
 
 
-def losses_met(spark: SparkSession, folder: str) -> DataFrame:
-    """Each row of a finished pass with its ``step``, and its ``loss`` and ``is_correct`` then."""
-    reader = spark.read.schema(LOSS_SCHEMA).option("recursiveFileLookup", True)
-    return reader.parquet(f"{folder}/losses")
+def _log_of(spark: SparkSession, folder: str) -> DataFrame:
+    reader = spark.read.schema(from_arrow_schema(LOG_TYPES)).option("recursiveFileLookup", True)
+    return reader.parquet(f"{folder}/log")
+
+
+def outcomes_met(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of a finished pass whose outcomes were kept, as they fared at their ``step``."""
+    rows = _log_of(spark, folder).dropna(subset="row_no").select(*OUTCOME_TYPES.names)
+    return rows.selectExpr("*", "loss IS NOT NULL AS is_known", "prediction = label AS is_correct")
+
+
+def steps_made(spark: SparkSession, folder: str) -> DataFrame:
+    """Known rows, loss and accuracy by step. A step pools the batches of all replicas."""
+    n_known = F.sum("n_known")
+    steps = _log_of(spark, folder).dropna(subset="n_known").groupBy("step")
+    return steps.agg(
+        n_known.alias("n_known"),
+        F.try_divide(F.sum("loss_sum"), n_known).alias("loss"),
+        F.try_divide(F.sum("n_correct"), n_known).alias("accuracy"),
+    )

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import UserDefinedType
 
-from tillcast.columns import EXAMPLE_COLUMNS, JOINED_COLUMNS, VECTOR_COLUMNS
+from tillcast.columns import VECTOR_COLUMNS
 from tillcast.functions.vectors import all_finite, finite_or_null, vector_numbers, vector_to_array
+from tillcast.model.spec import Network, NumberFeature
 
 
 def _unwrapped(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -18,43 +19,55 @@ def _unwrapped(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: F.unwrap_udt(name) for name in wrapped}) if wrapped else rows
 
 
-def with_raw_numbers(rows: DataFrame, columns: Sequence[str] = VECTOR_COLUMNS) -> DataFrame:
+def with_raw_numbers(
+    rows: DataFrame, features: Sequence[NumberFeature] = Network.numbers
+) -> DataFrame:
     """Add ``numeric_features``, in which a missing number is one that is not finite."""
-    rows = _unwrapped(rows, columns)
-    numbers = vector_numbers(rows.schema[name] for name in columns)
+    rows = _unwrapped(rows, [feature.name for feature in features])
+    numbers = vector_numbers((rows.schema[feature.name], feature.width) for feature in features)
     # Coming out of a generator, the array is built once per row. As a plain column it would be
     # copied into every filter on it, giving generated code too long for the JIT compiler.
     return rows.withColumn("numeric_features", F.explode(F.array(numbers)))
 
 
-def _missing_columns(columns: Sequence[str]) -> Column:
+def _is_complete(features: Sequence[NumberFeature]) -> Column:
+    return all_finite(F.col("numeric_features")) if features else F.lit(True)
+
+
+def _missing_columns(features: Sequence[NumberFeature]) -> Column:
     numbers = F.col("numeric_features")
-    return F.filter(F.lit(list(columns)), lambda _, at: finite_or_null(numbers[at]).isNull())
+    owners = F.lit([f.name for f in features for _ in range(f.n_numbers)]).cast("array<string>")
+    return F.array_distinct(F.filter(owners, lambda _, at: finite_or_null(numbers[at]).isNull()))
 
 
-def assemble_numeric(rows: DataFrame, columns: Sequence[str] = VECTOR_COLUMNS) -> DataFrame:
+def assemble_numeric(
+    rows: DataFrame, features: Sequence[NumberFeature] = Network.numbers
+) -> DataFrame:
     """Add ``numeric_features``, null if a number is missing, and ``missing_columns``."""
-    numbers = F.col("numeric_features")
-    is_complete = all_finite(numbers)
-    return with_raw_numbers(rows, columns).withColumns(
+    is_complete = _is_complete(features)
+    return with_raw_numbers(rows, features).withColumns(
         {
-            "numeric_features": F.when(is_complete, numbers),
-            "missing_columns": F.when(is_complete, F.array()).otherwise(_missing_columns(columns)),
+            "numeric_features": F.when(is_complete, F.col("numeric_features")),
+            "missing_columns": F.when(is_complete, F.array()).otherwise(_missing_columns(features)),
         }
     )
 
 
-def accepted_examples(joined: DataFrame) -> DataFrame:
-    """The rows whose numbers are all usable, as examples."""
-    accepted = with_raw_numbers(joined).where(all_finite(F.col("numeric_features")))
-    return accepted.select(*EXAMPLE_COLUMNS)
+def accepted_examples(
+    joined: DataFrame, network: Network = Network(), keep: Sequence[str] = ()
+) -> DataFrame:
+    """The rows whose numbers are all usable, as examples for ``network``, and ``keep`` columns."""
+    accepted = with_raw_numbers(joined, network.numbers).where(_is_complete(network.numbers))
+    types = {"idx": "bigint", **network.id_columns, "label": "bigint"}
+    typed = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in types.items()]
+    return accepted.selectExpr(*typed, "numeric_features", *keep)
 
 
-def rejected_rows(joined: DataFrame) -> DataFrame:
+def rejected_rows(joined: DataFrame, network: Network = Network()) -> DataFrame:
     """The other rows as they came, with the names of the columns at fault."""
-    rejected = with_raw_numbers(joined).where(~all_finite(F.col("numeric_features")))
-    at_fault = _missing_columns(VECTOR_COLUMNS)
-    return rejected.select(*JOINED_COLUMNS, at_fault.alias("missing_columns"))
+    rejected = with_raw_numbers(joined, network.numbers).where(~_is_complete(network.numbers))
+    at_fault = _missing_columns(network.numbers)
+    return rejected.select(*network.joined_columns, at_fault.alias("missing_columns"))
 
 
 def vectors_to_arrays(rows: DataFrame, columns: Sequence[str] = VECTOR_COLUMNS) -> DataFrame:

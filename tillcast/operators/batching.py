@@ -15,11 +15,9 @@ from pyspark.sql import functions as F
 from tillcast.columns import FILE_KEY, PASS_KEY
 from tillcast.functions.integers import ceil_div, whole_div
 from tillcast.operators.lookup import lookup, row_bytes
-from tillcast.operators.ordering import BLOCK, sum_before, with_blocks
+from tillcast.operators.ordering import rank_rows, sum_before
 from tillcast.sources.storage import materialize
 
-_PIECE_KEY = (*FILE_KEY, BLOCK)
-
 
 def _require_positive(**counts: int) -> None:
     for name, count in counts.items():
@@ -27,40 +25,36 @@ def _require_positive(**counts: int) -> None:
             raise ValueError(f"{name} must be at least 1, not {count}")
 
 
-def _pieces(blocked: DataFrame) -> DataFrame:
-    """The row count of each block of each file, and the file's ``place`` in its pass."""
+def _files(examples: DataFrame) -> DataFrame:
+    """The row count of each file, and its ``place`` in its pass."""
     has_gaps = (F.min("row_no") != 0) | (F.max("row_no") != F.count("*") - 1)
     place = F.dense_rank().over(Window.partitionBy(*PASS_KEY).orderBy("file_no")) - 1
     return (
-        blocked.groupBy(*_PIECE_KEY)
+        examples.groupBy(*FILE_KEY)
         .agg(F.count("*").alias("n_rows"), has_gaps.alias("has_gaps"))
         .withColumn("place", place)
     )
 
 
-def _whole_files(examples: DataFrame) -> DataFrame:
-    return _pieces(examples.withColumn(BLOCK, F.lit(0)))
-
-
-def _with_readers(pieces: DataFrame, readers: int) -> DataFrame:
+def _with_readers(files: DataFrame, readers: int) -> DataFrame:
     _require_positive(readers=readers)
     n_files = F.max("place").over(Window.partitionBy(*PASS_KEY)) + 1
     reader = whole_div(F.col("place"), ceil_div(n_files, readers)).cast("int")
     of_reader = Window.partitionBy(*PASS_KEY, "reader")
-    return pieces.withColumn("reader", reader).withColumns(
+    return files.withColumn("reader", reader).withColumns(
         {
-            "first_position": sum_before("n_rows", of_reader.orderBy("file_no", BLOCK)),
+            "first_position": sum_before("n_rows", of_reader.orderBy("file_no")),
             "reader_rows": F.sum("n_rows").over(of_reader),
         }
     )
 
 
-def _with_turns(pieces: DataFrame, batch_size: int) -> DataFrame:
+def _with_turns(files: DataFrame, batch_size: int) -> DataFrame:
     """Add the step budget of the pass, and ``_loads``: the batch count of each of its readers."""
     _require_positive(batch_size=batch_size)
     of_pass = Window.partitionBy(*PASS_KEY)
     load = F.struct("reader", ceil_div(F.col("reader_rows"), batch_size).alias("n_batches"))
-    return pieces.withColumns(
+    return files.withColumns(
         {
             "n_steps": whole_div(F.sum("n_rows").over(of_pass), batch_size),
             "_loads": F.collect_list(F.when(F.col("first_position") == 0, load)).over(of_pass),
@@ -79,31 +73,29 @@ def _step(batch: Column) -> Column:
 
 
 class _Numbering:
-    """Numbers rows on from the ``first_position`` that ``locate`` gives to their piece of a file.
+    """Numbers rows on from the ``first_position`` that ``locate`` gives to their file.
 
     Files as this library writes them count their rows from 0 without gaps. A row then only has to
     look up its file, and is not shuffled. Otherwise rows are ranked within blocks of bounded size.
     """
 
     def __init__(self, examples: DataFrame, locate: Callable[[DataFrame], DataFrame]) -> None:
-        files = materialize(locate(_whole_files(examples)), "files")
+        files = materialize(locate(_files(examples)), "files")
         measures = F.sum("n_rows"), F.sum(row_bytes(files)), F.bool_or("has_gaps")
         measured = files.agg(*measures, F.min("file_no"), F.max("file_no")).first()
         self.n_rows, self._bytes, self._has_gaps, *self._file_range = (v or 0 for v in measured)
-        self._pieces = locate(_pieces(with_blocks(examples, "row_no"))) if self._has_gaps else files
+        self._files = files
 
     def apply(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Add ``position``, and the named ``columns`` of each row's piece."""
+        """Add ``position``, and the named ``columns`` of each row's file."""
         # The join implies this filter, but only here does it keep other files from being read.
         rows = rows.where(F.col("file_no").between(*self._file_range))
-        starts = self._pieces.select(*_PIECE_KEY, "first_position", *columns)
         if self._has_gaps:
-            rank = F.row_number().over(Window.partitionBy(*_PIECE_KEY).orderBy("row_no")) - 1
-            ranked = with_blocks(rows, "row_no").withColumn("position", rank)
-            located = ranked.join(starts, list(_PIECE_KEY))
+            ranked = rank_rows(rows, FILE_KEY, [F.col("row_no")], "position", self.n_rows)
         else:
             ranked = rows.withColumn("position", F.col("row_no"))
-            located = lookup(ranked, starts.drop(BLOCK), *FILE_KEY, table_bytes=self._bytes)
+        starts = self._files.select(*FILE_KEY, "first_position", *columns)
+        located = lookup(ranked, starts, *FILE_KEY, table_bytes=self._bytes)
         position = F.col("first_position") + F.col("position")
         return located.withColumn("position", position).drop("first_position")
 
@@ -114,7 +106,7 @@ class Schedule:
     def __init__(self, examples: DataFrame, batch_size: int, readers: int) -> None:
         self.batch_size = batch_size
         self._numbering = _Numbering(
-            examples, lambda pieces: _with_turns(_with_readers(pieces, readers), batch_size)
+            examples, lambda files: _with_turns(_with_readers(files, readers), batch_size)
         )
         self.n_rows = self._numbering.n_rows
 
@@ -151,16 +143,16 @@ def chain_files(examples: DataFrame, start: int = 0, end: int | None = None) ->
         raise ValueError(f"a file range needs 0 <= start < end, got start {start} and end {end}")
     place = F.col("place")
     in_range = place >= start if end is None else place.between(start, end - 1)
-    first = sum_before("n_rows", Window.partitionBy(*PASS_KEY).orderBy("file_no", BLOCK))
+    first = sum_before("n_rows", Window.partitionBy(*PASS_KEY).orderBy("file_no"))
     numbering = _Numbering(
-        examples, lambda pieces: pieces.where(in_range).withColumn("first_position", first)
+        examples, lambda files: files.where(in_range).withColumn("first_position", first)
     )
     return numbering.apply(examples).where(F.col("position").isNotNull())
 
 
 def assign_readers(examples: DataFrame, readers: int) -> DataFrame:
     """One row per file: its reader, its rows, and where they start among the reader's rows."""
-    files = _with_readers(_whole_files(examples), readers)
+    files = _with_readers(_files(examples), readers)
     return files.select(*FILE_KEY, "reader", "n_rows", "first_position", "reader_rows")
 
 
@@ -169,7 +161,7 @@ def step_budget(examples: DataFrame, batch_size: int, readers: int) -> DataFrame
 
     Short batches use up steps too, so more than the remainder of that division can be lost.
     """
-    files = _with_turns(_with_readers(_whole_files(examples), readers), batch_size)
+    files = _with_turns(_with_readers(_files(examples), readers), batch_size)
     n_batches = ceil_div(F.col("reader_rows"), batch_size)
     # A pass has at most one batch per reader beyond its budget, so only the last few are in doubt.
     in_doubt = F.sequence(F.greatest(n_batches - readers, F.lit(0)), n_batches - 1)

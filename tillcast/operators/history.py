@@ -78,32 +78,47 @@ class UserLog:
         return reduce(DataFrame.unionByName, map(per_user, self._parts))
 
 
-def profiles(log: DataFrame) -> DataFrame:
+def profiles(log: DataFrame, with_visits: bool = False) -> DataFrame:
     """One row per user with history: totals, means and day counts, and two applications.
 
     ``latest`` is the last application of the history and ``next`` the first one after it.
-    Spark reads and computes only what the caller selects.
+    Spark reads and computes only what the caller selects. ``with_visits`` adds the user's
+    :func:`visits` as an array. All is then summed by merchant first, with no further shuffle.
     """
-    in_history, cutoff = F.col("day") < F.col("cutoff_date"), F.max("cutoff_date")
+    in_history = F.col("day") < F.col("cutoff_date")
 
     def past(name: str) -> Column:
         return F.when(in_history, F.col(name))
 
-    n_started, n_captured = F.count_if(in_history), F.count_if(past("captured"))
     attributes = in_time_order("merchant_id", "product_type", "email", "billing_address")
-    users = log.groupBy("user_id").agg(
-        cutoff.alias("cutoff_date"),
-        n_started.alias("start_count"),
-        n_captured.alias("capture_count"),
-        F.try_divide(n_captured, n_started).alias("capture_rate"),
-        F.max(past("amount_requested")).alias("max_amount_requested"),
-        *[F.avg(past(name)).alias(f"mean_{name}") for name in AVERAGED],
-        F.datediff(cutoff, F.min("day")).alias("account_age_days"),
-        F.datediff(cutoff, F.max(past("day"))).alias("time_since_last_app_days"),
-        F.max(F.when(in_history, attributes)).alias("latest"),
-        F.min(F.when(~in_history, in_time_order("merchant_id"))).alias("next"),
+    folds = {
+        "cutoff_date": (F.max, F.col("cutoff_date")),
+        "start_count": (F.sum, in_history.cast("long")),
+        "capture_count": (F.sum, past("captured").eqNullSafe(True).cast("long")),
+        "max_amount_requested": (F.max, past("amount_requested")),
+        **{f"sum_{name}": (F.sum, past(name).cast("double")) for name in AVERAGED},
+        **{f"n_{name}": (F.sum, past(name).isNotNull().cast("long")) for name in AVERAGED},
+        "first_day": (F.min, F.col("day")),
+        "last_day": (F.max, past("day")),
+        "latest": (F.max, F.when(in_history, attributes)),
+        "next": (F.min, F.when(~in_history, in_time_order("merchant_id"))),
+    }
+    totals = [fold(value).alias(name) for name, (fold, value) in folds.items()]
+    if with_visits:
+        log = log.groupBy("user_id", "merchant_id").agg(*totals)
+        latest = F.struct("latest.started_at", "latest.application_id").alias("latest")
+        visit = F.struct("merchant_id", F.col("start_count").alias("n"), latest)
+        totals = [fold(name).alias(name) for name, (fold, _) in folds.items()]
+        totals.append(F.collect_list(F.when(F.col("start_count") > 0, visit)).alias("visits"))
+    users = log.groupBy("user_id").agg(*totals).where("start_count > 0")
+    return users.withColumns(
+        {
+            "capture_rate": F.try_divide("capture_count", "start_count"),
+            **{f"mean_{name}": F.try_divide(f"sum_{name}", f"n_{name}") for name in AVERAGED},
+            "account_age_days": F.datediff("cutoff_date", "first_day"),
+            "time_since_last_app_days": F.datediff("cutoff_date", "last_day"),
+        }
     )
-    return users.where("start_count > 0")
 
 
 def visits(log: DataFrame) -> DataFrame:

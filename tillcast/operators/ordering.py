@@ -1,7 +1,8 @@
 """Running values and ranks over groups that are too long for one task.
 
-A plain window sends a whole group to one task. Here a group is cut into consecutive blocks: the
-window runs inside each block, and a table with one row per block carries over what came before.
+A plain window sends a whole group to one task. Here a large table is sorted into blocks of about
+equal row count, however its values are spaced. The window runs inside each block, and a table with
+one row per group and block carries over what came before.
 """
 
 from __future__ import annotations
@@ -12,18 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from tillcast.functions.integers import whole_div
-from tillcast.limits import BLOCK_ROWS, FILE_ROWS
+from tillcast.limits import FILE_ROWS
 from tillcast.sources.storage import materialize
 
 BLOCK = "_block"
 
 
-def with_blocks(rows: DataFrame, position: str) -> DataFrame:
-    """Cut an integer ``position``, unique within each group, into blocks of bounded size."""
-    return rows.withColumn(BLOCK, whole_div(F.col(position), BLOCK_ROWS.of(rows.sparkSession)))
-
-
 def earlier_rows(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -36,34 +31,38 @@ def sum_before(column: str, window: WindowSpec) -> Column:
 def running_values(
     rows: DataFrame,
     group: Sequence[str],
-    position: str,
+    order: Sequence[Column],
+    n_rows: int,
     sums: Mapping[str, Column],
     maxima: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add running sums and running maxima, up to and including each row's ``position``.
+    """Add running sums and running maxima, up to and including each row, in an order without ties.
 
-    Keys, positions and summed values must not be null. Maxima skip nulls.
+    ``n_rows``, about the size of the table, decides into how many blocks it is cut. Keys and summed
+    values must not be null. Maxima skip nulls.
     """
     maxima = maxima or {}
     folds = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
-    # The join below implies this filter. Stated here, it is the same on both sides of the join,
-    # so that they can share the shuffle behind ``rows``.
-    keyed = rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in (*group, position)))
-    blocked = with_blocks(keyed, position).where(F.col(BLOCK).isNotNull())
-    blocked = blocked.withColumns({**sums, **maxima})
+    rows = rows.withColumns({**sums, **maxima})
+
+    def within(*key: str) -> dict[str, Column]:
+        so_far = Window.partitionBy(*key).orderBy(*order)
+        so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {name: fold(name).over(so_far) for name, fold in folds.items()}
+
+    n_blocks = -(-n_rows // FILE_ROWS.of(rows.sparkSession))
+    if n_blocks <= 1:
+        return rows.withColumns(within(*group))
 
+    # Range boundaries come from a sample, so they are pinned down before anything counts on them.
+    ranged = rows.repartitionByRange(n_blocks, *group, *order)
+    blocked = materialize(ranged.withColumn(BLOCK, F.spark_partition_id()), "ranges")
     earlier_blocks = earlier_rows(Window.partitionBy(*group).orderBy(BLOCK))
     totals = blocked.groupBy(*group, BLOCK).agg(*[f(name).alias(name) for name, f in folds.items()])
     carried = F.struct(*[f(name).over(earlier_blocks).alias(name) for name, f in folds.items()])
-
-    so_far = (
-        Window.partitionBy(*group, BLOCK)
-        .orderBy(position)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
     before = F.col("_before")
     return (
-        blocked.withColumns({name: f(name).over(so_far) for name, f in folds.items()})
+        blocked.withColumns(within(*group, BLOCK))
         .join(totals.select(*group, BLOCK, carried.alias("_before")), [*group, BLOCK])
         .withColumns({name: F.col(name) + F.coalesce(before[name], F.lit(0)) for name in sums})
         .withColumns({name: F.greatest(name, before[name]) for name in maxima})
@@ -74,20 +73,6 @@ def running_values(
 def rank_rows(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column], name: str, n_rows: int
 ) -> DataFrame:
-    """Number the rows of each group from 0 in an ``order`` without ties.
-
-    ``n_rows``, the size of the table, decides into how many sorted ranges it is cut.
-    """
-    ranges = -(-n_rows // FILE_ROWS.of(rows.sparkSession))
-    if ranges <= 1:
-        rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        return rows.withColumn(name, (rank - 1).cast("long"))
-
-    # Range boundaries come from a sample, so they are pinned down before anything counts on them.
-    ranged = rows.repartitionByRange(ranges, *group, *order)
-    blocked = materialize(ranged.withColumn(BLOCK, F.spark_partition_id()), "ranges")
-    offset = sum_before("count", Window.partitionBy(*group).orderBy(BLOCK))
-    offsets = blocked.groupBy(*group, BLOCK).count().select(*group, BLOCK, offset.alias(name))
-    rank = F.row_number().over(Window.partitionBy(*group, BLOCK).orderBy(*order))
-    ranked = blocked.join(offsets, [*group, BLOCK]).withColumn(name, F.col(name) + rank - 1)
-    return ranked.drop(BLOCK)
+    """Number the rows of each group from 0 in an ``order`` without ties."""
+    counted = running_values(rows, group, order, n_rows, {name: F.lit(1).cast("long")})
+    return counted.withColumn(name, F.col(name) - 1)

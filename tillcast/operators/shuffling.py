@@ -84,11 +84,14 @@ def lay_out(rows: DataFrame, layouts: Mapping[str, SplitLayout], key: str = "idx
     )
 
 
-def with_shard_positions(stored: DataFrame) -> DataFrame:
-    """Add ``position``: a row's place in its shard, counted through all of the shard's files."""
+def with_shard_positions(stored: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
+    """Add ``position``: a row's place in its shard, counted through all of the shard's files.
+
+    A ``manifest`` saves counting the files' rows.
+    """
     in_shard = Window.partitionBy(*PASS_KEY, "shard").orderBy("file_no")
-    files = stored.groupBy(*FILE_KEY, "shard").count()
-    starts = files.select(*FILE_KEY, sum_before("count", in_shard).alias("position"))
+    files = manifest or stored.groupBy(*FILE_KEY, "shard").agg(F.count("*").alias("n_rows"))
+    starts = files.select(*FILE_KEY, sum_before("n_rows", in_shard).alias("position"))
     n_bytes = len(input_files(stored)) * 2 * ROW_OVERHEAD
     placed = lookup(stored, starts, *FILE_KEY, table_bytes=n_bytes)
     return placed.withColumn("position", F.col("position") + F.col("row_no"))

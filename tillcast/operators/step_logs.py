@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +20,9 @@ ACCURACY_DECIMALS = 9
 WHOLE_EPOCH = -1
 
 # The tags of a training dashboard's series, each with the column that holds its value.
+BATCH_LOSS = "Loss/train_batch"
 STEP_TAGS = {
-    "Loss/train_batch": "loss",
+    BATCH_LOSS: "loss",
     "Loss/train_running_average": "running_loss",
     "Accuracy/train_batch": "shown_accuracy",
 }
@@ -27,44 +30,50 @@ EPOCH_TAGS = {"Accuracy/train_average_for_epoch": "accuracy"}
 VALIDATION_TAGS = {"Loss/validation": "loss", "Accuracy/validation": "accuracy"}
 
 
+def _latest(logs: DataFrame, *key: str) -> DataFrame:
+    metrics = [finite_or_null(F.max_by(m, "logged_at")).alias(m) for m in ("loss", "accuracy")]
+    return logs.groupBy(*key, "step").agg(*metrics)
+
+
 def current_records(logs: DataFrame, phase: str) -> DataFrame:
     """The latest record of every step of one phase, with non-finite metrics as nulls."""
-    return (
-        logs.where(F.col("phase") == phase)
-        .groupBy(*EPOCH_KEY, "step")
-        .agg(*[finite_or_null(F.max_by(m, "logged_at")).alias(m) for m in ("loss", "accuracy")])
-    )
+    return _latest(logs.where(F.col("phase") == phase), *EPOCH_KEY)
 
 
 def _is_sampled(every: int) -> Column:
     return F.col("step") % every == 0
 
 
-def with_running_metrics(records: DataFrame, every: int) -> DataFrame:
-    """Add what a trainer shows at each step of an epoch.
+def with_running_metrics(
+    records: DataFrame, sampled: Column, n_rows: int, key: Sequence[str] = EPOCH_KEY
+) -> DataFrame:
+    """Add what a trainer shows at each step of an epoch, for about ``n_rows`` records.
 
-    That is ``running_loss``, the mean of the ``n_steps`` losses so far, and ``shown_accuracy``,
-    carried on from the last summary step that has one.
+    That is ``running_loss``, the mean of the ``n_steps`` losses so far. Of the ``sampled`` steps
+    with an accuracy, ``shown_accuracy`` is the last and ``mean_accuracy`` the mean. A record whose
+    step is null comes last.
     """
-    summary = F.when(
-        _is_sampled(every) & F.col("accuracy").isNotNull(), F.struct("step", "accuracy")
-    )
+    sampled_accuracy = F.when(sampled, F.col("accuracy"))
     running = running_values(
         records,
-        EPOCH_KEY,
-        "step",
+        key,
+        [F.asc_nulls_last("step")],
+        n_rows,
         sums={
             "_loss_sum": F.coalesce("loss", F.lit(0.0)),
             "n_steps": F.col("loss").isNotNull().cast("long"),
+            "_accuracy_sum": F.coalesce(sampled_accuracy, F.lit(0.0)),
+            "_n_accuracies": sampled_accuracy.isNotNull().cast("long"),
         },
-        maxima={"_summary": summary},
+        maxima={"_summary": F.when(sampled_accuracy.isNotNull(), F.struct("step", "accuracy"))},
     )
     return running.withColumns(
         {
             "running_loss": F.try_divide("_loss_sum", "n_steps"),
             "shown_accuracy": F.col("_summary.accuracy"),
+            "mean_accuracy": F.try_divide("_accuracy_sum", "_n_accuracies"),
         }
-    ).drop("_loss_sum", "_summary")
+    ).drop("_loss_sum", "_accuracy_sum", "_n_accuracies", "_summary")
 
 
 def epoch_means(records: DataFrame, every: int = 1) -> DataFrame:
@@ -115,25 +124,31 @@ def run_summaries(epochs: DataFrame) -> DataFrame:
     )
 
 
-def _tagged(rows: DataFrame, series: dict[str, str]) -> DataFrame:
-    step = F.col("step") if "step" in rows.columns else F.lit(WHOLE_EPOCH).cast("long")
-    values = F.create_map(*[c for tag, name in series.items() for c in (F.lit(tag), F.col(name))])
-    long = rows.select(*EPOCH_KEY, step.alias("step"), F.explode(values).alias("tag", "value"))
-    return long.select("run_id", "tag", "epoch", "step", "value")
-
-
-def training_series(records: DataFrame, summarized: DataFrame, every: int) -> DataFrame:
-    """What a dashboard plots of training steps and epoch means, with a ``tag`` per series."""
-    per_step = _tagged(with_running_metrics(records, every), STEP_TAGS)
-    return per_step.union(_tagged(summarized, EPOCH_TAGS))
-
-
-def validation_series(validated: DataFrame) -> DataFrame:
-    """What a dashboard plots of each epoch's validation means."""
-    return _tagged(validated, VALIDATION_TAGS)
+def tagged(series: Mapping[str, Column | str]) -> Column:
+    """A map from each tag to its value, to be exploded into rows."""
+    return F.create_map(*[part for tag, value in series.items() for part in (F.lit(tag), value)])
 
 
 def metric_log(logs: DataFrame, every: int) -> DataFrame:
-    """The six series of every run in a raw log, as ``run_id, tag, epoch, step, value``."""
-    training = training_series(current_records(logs, TRAIN), summarized_epochs(logs, every), every)
-    return training.union(validation_series(validated_epochs(logs)))
+    """The six series of every run in a raw log, as ``run_id, tag, epoch, step, value``.
+
+    The log is read once. Each phase of an epoch gets a closing record without a step, on which the
+    running means are those of the whole epoch.
+    """
+    key, is_training, step = (*EPOCH_KEY, "is_training"), F.col("is_training"), F.col("step")
+    logs, n_rows = logs.where(F.col("phase").isin(TRAIN, VALIDATION)), logs.count()
+    closed = logs.withColumn("step", F.explode(F.array(step, F.lit(None))))
+    records = _latest(closed.withColumn("is_training", F.col("phase") == TRAIN), *key)
+    metrics = {name: F.when(step.isNotNull(), F.col(name)) for name in ("loss", "accuracy")}
+    sampled = _is_sampled(every) | ~is_training
+    running = with_running_metrics(records.withColumns(metrics), sampled, n_rows, key)
+
+    means = {"loss": "running_loss", "accuracy": "mean_accuracy"}
+    values = (
+        F.when(step.isNotNull(), F.when(is_training, tagged(STEP_TAGS)))
+        .when(is_training, tagged({tag: means[name] for tag, name in EPOCH_TAGS.items()}))
+        .otherwise(tagged({tag: means[name] for tag, name in VALIDATION_TAGS.items()}))
+    )
+    step = F.coalesce(step, F.lit(WHOLE_EPOCH)).alias("step")
+    series = running.select(*EPOCH_KEY, step, F.explode(values).alias("tag", "value"))
+    return series.select("run_id", "tag", "epoch", "step", "value")

@@ -15,15 +15,21 @@ class Params:
         learning_rate: Adam's step size.
         batch_size: rows per batch when a pass is loaded or evaluated.
         num_workers: readers among which the files of a pass are divided.
-        num_epochs: shuffled copies to prepare, and epochs to train. None trains on all copies.
+        num_epochs: shuffled copies to prepare, and epochs to train. Epochs beyond the stored copies
+            take those again in turn. None trains on each copy once.
         save_summary_steps: the distance between the steps that summarise a training epoch.
         seed: fixes the split, the starting weights and dropout.
-        update_rows: rows behind each Adam update of a replica. An update touches every weight,
-            so small batches are slow. None takes 64 on small data and up to 512 on large data.
-        sync_rows: about how many rows a replica trains on before all replicas are averaged.
-        replicas: how many copies of the model train side by side. None takes one per core, or
-            fewer on small data. Fix it to get the same weights on clusters of any size.
+        update_rows: rows behind each Adam update of a replica. An update touches every weight of
+            the linear layers, so larger batches train more rows per second.
+        replicas: the fewest copies of the model that train side by side.
+        sync_rows: the rows that a replica trains on before all replicas are averaged, as long as
+            that takes no more than ``sync_rounds`` rounds.
+        sync_rounds: the most times that replicas are averaged in one epoch.
+        slice_rows: the most rows of a bare table that one replica takes in a round. In a prepared
+            dataset, a file is the most.
         class_weighted: weigh each row's loss by the class weight of its label.
+        keep_losses: store every training row's loss, and not only those of the summary steps.
+        overlap_validation: let an epoch start while the one before it is validated and logged.
     """
 
     learning_rate: float = 0.001
@@ -32,14 +38,20 @@ class Params:
     num_epochs: int | None = 3
     save_summary_steps: int = 100
     seed: int = SEED
-    update_rows: int | None = None
+    update_rows: int = 64
+    replicas: int = 4
     sync_rows: int = 65_536
-    replicas: int | None = None
+    sync_rounds: int = 16
+    slice_rows: int = 1_000_000
     class_weighted: bool = False
+    keep_losses: bool = False
+    overlap_validation: bool = True
 
     def __post_init__(self) -> None:
         for name, value in self.to_dict().items():
-            if name not in ("seed", "class_weighted") and value is not None and value <= 0:
+            if name == "seed" or isinstance(value, bool) or (name, value) == ("num_epochs", None):
+                continue
+            if value is None or value <= 0:
                 raise ValueError(f"{name} must be positive, not {value}")
 
     def to_dict(self) -> dict:

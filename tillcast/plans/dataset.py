@@ -15,22 +15,33 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillcast.columns import PASS_KEY, SPLITS, TRAIN
+from tillcast.columns import PASS_KEY, ROW_KEY, SPLITS, TRAIN
+from tillcast.model.rounds import PassShape
 from tillcast.model.spec import Network
 from tillcast.operators.class_weights import class_weights, item_counts
 from tillcast.operators.splits import one_pass
 from tillcast.operators.vocabulary import category_sizes
 from tillcast.parallel import together
 from tillcast.params import Params
-from tillcast.sources.shards import list_shards
-from tillcast.sources.storage import exists, materialize, read_json, replace_table, write_json
+from tillcast.sources.shards import compare_with_manifest, list_shards, path_in_table
+from tillcast.sources.storage import (
+    exists,
+    materialize,
+    read_json,
+    replace_table,
+    small_table,
+    write_json,
+)
 from tillcast.sources.tables import EXAMPLE_SHARDS, MERCHANT_INDEX
 
 MANIFEST_SCHEMA = (
-    "split string, epoch int, file_no bigint, position bigint, n_rows bigint, path string"
+    "split string, epoch int, file_no bigint, position bigint, n_rows bigint, path string, "
+    "shard int"
 )
 CLASS_WEIGHT_SCHEMA = "item_id bigint, n bigint, weight double, normalized_weight double"
 
@@ -43,6 +54,8 @@ class Metadata:
     network: Network
     pass_sizes: dict[tuple[str, int], int]
     file_counts: dict[tuple[str, int], int]
+    epoch_shapes: dict[int, PassShape]
+    schema: StructType
     manifest: DataFrame
     class_weights: DataFrame
 
@@ -70,7 +83,9 @@ def save_metadata(
     def save_manifest() -> list[dict]:
         manifest = replace_table(list_shards(stored), f"{folder}/manifest")
         passes = manifest.groupBy(*PASS_KEY).agg(
-            F.sum("n_rows").alias("n_rows"), (F.max("position") + 1).alias("n_files")
+            F.sum("n_rows").alias("n_rows"),
+            (F.max("position") + 1).alias("n_files"),
+            F.expr("max(if(shard IS NULL, 0, file_no + 1))").alias("n_even_files"),
         )
         return [row.asDict() for row in sorted(passes.collect())]
 
@@ -88,6 +103,7 @@ def save_metadata(
         "passes": passes,
         "network": network.to_dict(),
         "layer_sizes": network.layer_shapes(),
+        "schema": stored.schema.jsonValue(),
     }
     write_json(spark, f"{folder}/dataset.json", document)
 
@@ -102,44 +118,51 @@ def load_metadata(spark: SparkSession, folder: str) -> Metadata:
         Network.from_dict(document["network"]),
         {key: entry["n_rows"] for key, entry in passes.items()},
         {key: entry["n_files"] for key, entry in passes.items()},
+        {
+            epoch: PassShape(entry["n_rows"], entry["n_even_files"])
+            for (split, epoch), entry in passes.items()
+            if split == TRAIN
+        },
+        StructType.fromJson(document["schema"]),
         spark.read.schema(MANIFEST_SCHEMA).parquet(f"{folder}/manifest"),
         spark.read.schema(CLASS_WEIGHT_SCHEMA).parquet(f"{folder}/class_weights"),
     )
 
 
 class Dataset:
-    """Prepared examples. Facts about them come from ``metadata``, or are measured on first use."""
+    """A table of prepared examples. Facts about them are measured on first use."""
+
+    network, params = Network(), Params()
+
+    def __init__(self, examples: DataFrame, n_classes: int | None = None) -> None:
+        self.spark, self.examples, self.n_classes = examples.sparkSession, examples, n_classes
+        self._vocab_sizes: dict[str, int] = {}
+
+    def passes(self, wanted: Column) -> DataFrame:
+        """The rows of the passes that meet a condition on ``split`` and ``epoch``."""
+        return self.examples.where(wanted)
 
-    def __init__(
-        self, examples: DataFrame, n_classes: int | None = None, metadata: Metadata | None = None
-    ) -> None:
-        self.examples, self.metadata = examples, metadata
-        self.network = metadata.network if metadata else Network()
-        self.n_classes = metadata.network.n_classes if metadata else n_classes
-        self._vocab_sizes = {f.name: f.size for f in self.network.categories if f.size}
+    def one_pass(self, split: str = TRAIN, epoch: int = 0) -> DataFrame:
+        return self.passes((F.col("split") == split) & (F.col("epoch") == epoch))
 
     @cached_property
-    def epoch_sizes(self) -> dict[int, int]:
-        """The number of training rows in each epoch, in the order of the epochs."""
-        if self.metadata:
-            sizes = self.metadata.pass_sizes
-            return {epoch: sizes[split, epoch] for split, epoch in sorted(sizes) if split == TRAIN}
-        train = self.examples.where(F.col("split") == TRAIN)
-        return dict(sorted(train.groupBy("epoch").count().collect()))
-
-    def epoch_files(self, epoch: int) -> int:
-        """Over how many files preparation spread an epoch. It is 0 for a bare table."""
-        return self.metadata.file_counts.get((TRAIN, epoch), 0) if self.metadata else 0
+    def epoch_shapes(self) -> dict[int, PassShape]:
+        """The size of each stored copy of the training split, in the order of the epochs."""
+        counts = self.passes(F.col("split") == TRAIN).groupBy("epoch").count().collect()
+        return {epoch: PassShape(n_rows) for epoch, n_rows in sorted(counts)}
+
+    def copy_for(self, epoch: int) -> int:
+        """The copy that an epoch trains on: its own, or else the earlier ones in turn."""
+        earlier = [copy for copy in self.epoch_shapes if copy <= epoch]
+        return epoch if epoch in earlier or not earlier else earlier[epoch % len(earlier)]
 
     @cached_property
     def class_weights(self) -> DataFrame:
-        if self.metadata:
-            return self.metadata.class_weights
-        return materialize(class_weights(item_counts(one_pass(self.examples))), "class-weights")
+        return materialize(class_weights(item_counts(self.one_pass())), "class-weights")
 
     def vocab_sizes(self, columns: Sequence[str]) -> dict[str, int]:
-        unmeasured = [name for name in columns if name not in self._vocab_sizes]
-        self._vocab_sizes |= category_sizes(one_pass(self.examples), unmeasured)
+        if unmeasured := [name for name in columns if name not in self._vocab_sizes]:
+            self._vocab_sizes |= category_sizes(self.one_pass(), unmeasured)
         return {name: self._vocab_sizes[name] for name in columns}
 
     def size_network(self, network: Network) -> Network:
@@ -149,11 +172,53 @@ class Dataset:
         return network.sized(self.vocab_sizes(columns), self.n_classes)
 
 
+class StoredDataset(Dataset):
+    """A dataset with saved metadata. Only listed files are read, and no folder is searched."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self._table = spark, f"{path}/examples"
+        self.metadata = metadata = load_metadata(spark, f"{path}/metadata")
+        self.network, self.params = metadata.network, metadata.params
+        self.epoch_shapes, self.class_weights = metadata.epoch_shapes, metadata.class_weights
+        self.n_classes = self.network.n_classes
+        self._vocab_sizes = {feature.name: feature.size for feature in self.network.categories}
+
+    @cached_property
+    def examples(self) -> DataFrame:
+        return self.passes(F.lit(True))
+
+    def passes(self, wanted: Column) -> DataFrame:
+        """Open just the files of these passes. It is an error if one of them is gone."""
+        listed = self.metadata.manifest.where(wanted).select(path_in_table("path")).collect()
+        schema = self.metadata.schema
+        if not listed:
+            return small_table(self.spark, [], schema.toDDL())
+        reader = self.spark.read.schema(schema).option("basePath", self._table)
+        try:
+            return reader.parquet(*[f"{self._table}/{file}" for (file,) in listed])
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            missing = error.getMessageParameters()["path"]
+            raise FileNotFoundError(f"a listed data file is missing: {missing}") from None
+
+    def check_files(self) -> DataFrame:
+        """How many files each pass lists, how many of those are gone, and how many stray in."""
+        return compare_with_manifest(self.spark, self._table, self.metadata.manifest)
+
+    def size_network(self, network: Network) -> Network:
+        if network.numbers not in ((), self.network.numbers):
+            raise ValueError("the dataset was prepared from other numeric columns")
+        return super().size_network(network)
+
+
 def open_dataset(spark: SparkSession, path: str, dictionary_path: str | None = None) -> Dataset:
     """Open a prepared dataset, or a bare table of examples with its merchant dictionary."""
     if exists(spark, f"{path}/metadata"):
-        metadata = load_metadata(spark, f"{path}/metadata")
-        reader = spark.read.schema(f"{EXAMPLE_SHARDS.schema}, shard int")
-        return Dataset(reader.parquet(f"{path}/examples"), metadata=metadata)
-    n_classes = MERCHANT_INDEX.count(spark, dictionary_path) if dictionary_path else None
-    return Dataset(EXAMPLE_SHARDS.read(spark, path), n_classes)
+        return StoredDataset(spark, path)
+    examples, n_classes = together(
+        spark,
+        lambda: EXAMPLE_SHARDS.read(spark, path, [*ROW_KEY, "idx", "label"]),
+        lambda: MERCHANT_INDEX.count(spark, dictionary_path) if dictionary_path else None,
+    )
+    return Dataset(examples, n_classes)

@@ -7,24 +7,27 @@ the one that was stopped. A folder therefore belongs to one set of arguments, an
 from __future__ import annotations
 
 import json
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.model.spec import Network
+from tillcast.operators.assembly import accepted_examples
 from tillcast.operators.dictionary import DICTIONARY_SIZE
-from tillcast.operators.splits import first_copies
+from tillcast.operators.metrics import masked_metrics, outcomes_of_predictions
 from tillcast.parallel import together
 from tillcast.params import Params
 from tillcast.plans.dataset import has_metadata, open_dataset
 from tillcast.plans.evaluate import evaluate_model
-from tillcast.plans.features import build_feature_table, has_feature_table
+from tillcast.plans.features import apply_features, build_feature_table, has_feature_table
 from tillcast.plans.predict import predict_merchants
 from tillcast.plans.prepare import prepare_dataset
 from tillcast.plans.train import train_model
 from tillcast.sources.checkpoints import BEST
+from tillcast.sources.model_folder import load_checkpoint
 from tillcast.sources.storage import read_json, replace_table, write_json
-from tillcast.sources.tables import MERCHANT_INDEX
+from tillcast.sources.tables import APPLICANTS, APPLICATIONS, MERCHANT_INDEX, MERCHANTS
 
 
 def _claim(spark: SparkSession, folder: str, **arguments: object) -> None:
@@ -53,7 +56,7 @@ def prepare_train_evaluate(
     best = train_model(spark, data_dir, model_dir, params).checkpoint(BEST)
 
     def predict() -> DataFrame:
-        examples = first_copies(open_dataset(spark, data_dir).examples)
+        examples = open_dataset(spark, data_dir).passes(F.col("epoch") == 0)
         dictionary = MERCHANT_INDEX.read(spark, dictionary_path)
         predictions = predict_merchants(examples, best, dictionary, "idx", "label", "split")
         return replace_table(predictions, f"{output_dir}/predictions")
@@ -75,13 +78,14 @@ def next_merchant_from_applications(
     params: Params = Params(),
     network: Network = Network(),
     dictionary_size: int = DICTIONARY_SIZE,
+    before: date | None = None,
 ) -> DataFrame:
     """Build ``features`` from the raw log, train on them, and write ``next_merchants`` per user."""
     features = f"{output_dir}/features"
     inputs = applications_path, applicants_path, merchants_path
-    _claim(spark, features, inputs=inputs, dictionary_size=dictionary_size)
+    _claim(spark, features, inputs=inputs, dictionary_size=dictionary_size, before=str(before))
     if not has_feature_table(spark, features):
-        build_feature_table(spark, *inputs, features, dictionary_size)
+        build_feature_table(spark, *inputs, features, dictionary_size, before)
     table, dictionary = f"{features}/joined_features", f"{features}/merchant_index"
     predictions = prepare_train_evaluate(spark, table, dictionary, output_dir, params, network)
     per_user = predictions.select(
@@ -92,3 +96,38 @@ def next_merchant_from_applications(
     )
     truth = spark.read.parquet(f"{features}/users").select("user_id", "next_merchant_id")
     return replace_table(truth.join(per_user, "user_id"), f"{output_dir}/next_merchants")
+
+
+def backtest(
+    spark: SparkSession,
+    applications_path: str,
+    applicants_path: str,
+    merchants_path: str,
+    output_dir: str,
+    cutoff: date,
+    params: Params = Params(),
+    network: Network = Network(),
+    dictionary_size: int = DICTIONARY_SIZE,
+) -> DataFrame:
+    """Train on the log as it stood before ``cutoff``, and hold the predictions against what came.
+
+    Every user is then described as of that day by the saved ranges, code books and dictionary, and
+    scored by the saved best checkpoint. Writes the table ``backtest``, and ``backtest.json`` with
+    the loss and accuracy over the users whose next merchant is in the dictionary.
+    """
+    paths = applications_path, applicants_path, merchants_path
+    settings = params, network, dictionary_size
+    next_merchant_from_applications(spark, *paths, output_dir, *settings, before=cutoff)
+
+    features, outcome = f"{output_dir}/features", ("returned", "next_merchant_id")
+    tables = [t.read(spark, p) for t, p in zip((APPLICATIONS, APPLICANTS, MERCHANTS), paths)]
+    users = apply_features(*tables, features, cutoff, keep=outcome)
+    best = load_checkpoint(spark, f"{output_dir}/model", BEST)
+    dictionary = MERCHANT_INDEX.read(spark, f"{features}/merchant_index")
+    examples = accepted_examples(users, best.network, keep=outcome)
+    predictions = predict_merchants(examples, best, dictionary, "idx", "label", *outcome)
+    names = {"idx": "user_id", "merchant_id": "predicted_merchant_id"}
+    stored = replace_table(predictions.withColumnsRenamed(names), f"{output_dir}/backtest")
+    metrics = masked_metrics(outcomes_of_predictions(stored), []).first()
+    write_json(spark, f"{output_dir}/backtest.json", {"cutoff": str(cutoff), **metrics.asDict()})
+    return stored.select("user_id", *outcome, "predicted_merchant_id", "label_logp")

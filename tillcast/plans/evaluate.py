@@ -7,16 +7,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.columns import ROW_KEY, TEST
+from tillcast.columns import PASS_KEY, ROW_KEY, TEST
+from tillcast.functions.integers import whole_div
 from tillcast.model.checkpoint import Checkpoint
 from tillcast.model.scoring import Scorer
 from tillcast.operators.batching import Schedule, within_budget
 from tillcast.operators.metrics import outcomes_of_predictions, pass_metrics
-from tillcast.operators.splits import one_pass
 from tillcast.parallel import for_each, spread, together
 from tillcast.params import Params
-from tillcast.plans.dataset import open_dataset
-from tillcast.sources.model_folder import load_checkpoints
+from tillcast.plans.dataset import StoredDataset, open_dataset
+from tillcast.sources.checkpoints import BEST
+from tillcast.sources.model_folder import load_checkpoint, load_checkpoints
 from tillcast.sources.storage import replace_table, write_json
 
 
@@ -53,20 +54,21 @@ def evaluate_model(
     output_dir: str,
     checkpoint_names: Sequence[str] = (),
     *,
-    params: Params = Params(),
+    params: Params | None = None,
     split: str = TEST,
     metrics: Mapping[str, Column] | None = None,
 ) -> dict[str, dict]:
     """Evaluate checkpoints, by default all, and write ``metrics/<split>_<name>.json`` for each.
 
     ``model_path`` is a model folder or a table of checkpoints, and a missing name is an error. The
-    predictions are kept in ``predictions``. Returns the metrics by checkpoint.
+    predictions are kept in ``predictions``. Without ``params``, batches and readers are those saved
+    with the dataset. Returns the metrics by checkpoint.
     """
     dataset = open_dataset(spark, data_path)
     checkpoints, held_out = together(
         spark,
         lambda: load_checkpoints(spark, model_path, *checkpoint_names),
-        lambda: HeldOut(one_pass(dataset.examples, split), params),
+        lambda: HeldOut(dataset.one_pass(split), params or dataset.params),
     )
 
     def evaluate(name: str) -> dict:
@@ -79,6 +81,33 @@ def evaluate_model(
     return for_each(spark, checkpoints, evaluate)
 
 
+def evaluate_complete_passes(
+    spark: SparkSession, data_path: str, model_path: str, checkpoint_name: str = BEST
+) -> DataFrame:
+    """Hold a stored dataset against its file lists, and evaluate every pass that is still whole.
+
+    One row per split and epoch, with its listed, missing and stray files. A pass that has lost a
+    file gets no metrics. The others are read from their listed files alone, in the batches and
+    with the readers that were saved with the dataset.
+    """
+    dataset = StoredDataset(spark, data_path)
+    findings, scorer = together(
+        spark,
+        dataset.check_files().toArrow,
+        lambda: Scorer(load_checkpoint(spark, model_path, checkpoint_name)),
+    )
+    scorer.network.require_classes(dataset.n_classes)
+    whole = [f"{p['split']}/{p['epoch']}" for p in findings.to_pylist() if not p["n_missing"]]
+    rows = dataset.passes(F.concat_ws("/", *PASS_KEY).isin(whole))
+    schedule = Schedule(rows, dataset.params.batch_size, dataset.params.num_workers)
+    predictions = scorer.predict(spread(rows, schedule.n_rows), [*ROW_KEY, "label"])
+    outcomes = outcomes_of_predictions(schedule.assign(predictions))
+    n_steps = whole_div(F.col("n_rows"), schedule.batch_size).alias("n_steps")
+    metrics = pass_metrics(outcomes, PASS_KEY, within_budget())
+    metrics = metrics.select(*PASS_KEY, "n_rows", n_steps, "loss", "accuracy")
+    return spark.createDataFrame(findings).join(metrics, list(PASS_KEY), "left")
+
+
 def compare_checkpoints(examples: DataFrame, pair: Mapping[str, Checkpoint]) -> DataFrame:
     """Per split: where two named checkpoints agree, which of them is right, and their losses.
 

@@ -5,7 +5,7 @@
     joined_features/    the 22 columns that dataset preparation reads
     merchant_index/     the dictionary of merchants
     ranges/, code_books/    what the numbers were scaled by, and the texts numbered by
-    users/              the features before scaling and numbering, and the next merchant's id
+    users/              the features before scaling and numbering, the visits, and the next merchant
 
 A model understands only the scales, codes and classes that it was trained on. Later logs must
 therefore be encoded with what was saved here, which is what :func:`apply_feature_table` does.
@@ -13,7 +13,9 @@ therefore be encoded with what was saved here, which is what :func:`apply_featur
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +32,8 @@ from tillcast.operators.dictionary import (
     with_class_numbers,
 )
 from tillcast.operators.scaling import apply_ranges, fit_ranges
-from tillcast.parallel import together
-from tillcast.sources.storage import read_json, replace_table, scratch_space, write_json
+from tillcast.parallel import for_each, together
+from tillcast.sources.storage import materialize, read_json, replace_table, write_json
 from tillcast.sources.tables import APPLICANTS, APPLICATIONS, MERCHANT_INDEX, MERCHANTS
 
 # The text behind each category code column, in the same order.
@@ -46,41 +48,38 @@ CATEGORIES = (
 
 
 def user_features(log: history.UserLog, applicants: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Each user's 13 numbers and six texts, and the merchant that they went to next."""
-    profiles = log.summarize(history.profiles)
+    """Each user's 13 numbers, six texts and visits, whether they ``returned``, and to whom."""
+    profiles = log.summarize(partial(history.profiles, with_visits=True))
     users = history.with_latest_attributes(history.with_user_age(profiles, applicants), merchants)
     return (
         users.withColumn("email_domain", email_domain(F.col("email")))
         .withColumn("email_domain_suffix", domain_suffix(F.col("email_domain")))
         .withColumn("next_merchant_id", F.col("next.merchant_id"))
-        .select("user_id", *NUMBERS, *CATEGORIES, "next_merchant_id")
+        .withColumn("returned", F.col("next").isNotNull())
+        .select("user_id", *NUMBERS, *CATEGORIES, "next_merchant_id", "returned", "visits")
     )
 
 
-def _encoded_users(users: DataFrame, output_dir: str) -> DataFrame:
-    users = replace_table(users, f"{output_dir}/users")
-    ranges = fit_ranges(users, NUMBERS)
-    scaled, books = together(
-        users.sparkSession,
-        lambda: apply_ranges(users, replace_table(ranges, f"{output_dir}/ranges")),
-        lambda: replace_table(fit_code_books(users, CATEGORIES), f"{output_dir}/code_books"),
-    )
-    return apply_code_books(scaled, books, dict(zip(CATEGORIES, CODE_COLUMNS)))
+def _visits_of(users: DataFrame) -> DataFrame:
+    return users.select("user_id", F.inline("visits"))
 
 
-def _dictionary_and_sets(
-    log: history.UserLog, size: int, output_dir: str, scratch_dir: str
-) -> tuple[DataFrame, DataFrame]:
-    visits = replace_table(log.summarize(history.visits), f"{scratch_dir}/visits")
-    dictionary = replace_table(top_merchants(visits, size), f"{output_dir}/merchant_index")
-    return dictionary, merchant_sets(visits, dictionary)
+def _encode(
+    users: DataFrame, ranges: DataFrame, books: DataFrame, dictionary: DataFrame, *keep: str
+) -> DataFrame:
+    """The joined table's columns, and ``keep``, from a stored table of :func:`user_features`."""
 
+    def scale_and_number() -> DataFrame:
+        scaled = apply_ranges(users.drop("visits"), ranges)
+        return apply_code_books(scaled, books, dict(zip(CATEGORIES, CODE_COLUMNS)))
 
-def _joined(users: DataFrame, sets: DataFrame, dictionary: DataFrame) -> DataFrame:
-    with_sets = users.withColumnRenamed("next_merchant_id", "merchant_id").join(sets, "user_id")
+    coded, sets = together(
+        users.sparkSession, scale_and_number, lambda: merchant_sets(_visits_of(users), dictionary)
+    )
+    with_sets = coded.withColumn("merchant_id", F.col("next_merchant_id")).join(sets, "user_id")
     vectors = dict(zip(VECTOR_COLUMNS, [dense_vector(f"{name}_minmax") for name in NUMBERS]))
     labelled = with_class_numbers(with_sets, dictionary, "label")
-    return labelled.withColumns({"idx": F.col("user_id"), **vectors}).select(*JOINED_COLUMNS)
+    return labelled.withColumns({"idx": F.col("user_id"), **vectors}).select(*JOINED_COLUMNS, *keep)
 
 
 def has_feature_table(spark: SparkSession, output_dir: str) -> bool:
@@ -108,14 +107,15 @@ def fit_features(
     """:func:`build_feature_table` for tables that are already open."""
     spark = applications.sparkSession
     write_json(spark, f"{output_dir}/features.json", {"complete": False})
-    log = history.UserLog(applications)
-    with scratch_space(spark, "features") as scratch_dir:
-        users, (dictionary, sets) = together(
-            spark,
-            lambda: _encoded_users(user_features(log, applicants, merchants), output_dir),
-            lambda: _dictionary_and_sets(log, dictionary_size, output_dir, scratch_dir),
-        )
-        stored = replace_table(_joined(users, sets, dictionary), f"{output_dir}/joined_features")
+    users = user_features(history.UserLog(applications), applicants, merchants)
+    users = replace_table(users, f"{output_dir}/users")
+    fitted = {
+        "ranges": lambda: fit_ranges(users, NUMBERS),
+        "code_books": lambda: fit_code_books(users, CATEGORIES),
+        "merchant_index": lambda: top_merchants(_visits_of(users), dictionary_size),
+    }
+    saved = for_each(spark, fitted, lambda n: replace_table(fitted[n](), f"{output_dir}/{n}"))
+    stored = replace_table(_encode(users, *saved.values()), f"{output_dir}/joined_features")
     write_json(spark, f"{output_dir}/features.json", {"complete": True})
     return stored
 
@@ -126,8 +126,9 @@ def apply_features(
     merchants: DataFrame,
     fitted_dir: str,
     cutoff: date | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The rows of :func:`apply_feature_table`. Nothing is fitted, and nothing stored on the way."""
+    """The rows of :func:`apply_feature_table`, and ``keep`` columns of :func:`user_features`."""
     spark = applications.sparkSession
     if not has_feature_table(spark, fitted_dir):
         raise FileNotFoundError(f"no finished feature table in {fitted_dir}")
@@ -138,10 +139,8 @@ def apply_features(
         lambda: spark.read.parquet(f"{fitted_dir}/code_books"),
         lambda: MERCHANT_INDEX.read(spark, f"{fitted_dir}/merchant_index"),
     )
-    scaled = apply_ranges(user_features(log, applicants, merchants), ranges)
-    users = apply_code_books(scaled, books, dict(zip(CATEGORIES, CODE_COLUMNS)))
-    sets = log.summarize(lambda rows: merchant_sets(history.visits(rows), dictionary))
-    return _joined(users, sets, dictionary)
+    users = materialize(user_features(log, applicants, merchants), "users")
+    return _encode(users, ranges, books, dictionary, *keep)
 
 
 def build_feature_table(
@@ -151,14 +150,18 @@ def build_feature_table(
     merchants_path: str,
     output_dir: str,
     dictionary_size: int = DICTIONARY_SIZE,
+    before: date | None = None,
 ) -> DataFrame:
     """Write the feature table and all that was fitted for it, replacing an earlier run's output.
 
     Numbers are scaled to 0..1 and texts numbered by frequency, over all users with a history. The
-    ``dictionary_size`` merchants that are commonest in those histories become the classes.
+    ``dictionary_size`` merchants that are commonest in those histories become the classes. With
+    ``before``, the log is taken as it stood when that day began.
     """
-    inputs = _read_inputs(spark, applications_path, applicants_path, merchants_path)
-    return fit_features(*inputs, output_dir, dictionary_size)
+    log, *others = _read_inputs(spark, applications_path, applicants_path, merchants_path)
+    if before:
+        log = log.where(F.col("started_at") < F.lit(before))
+    return fit_features(log, *others, output_dir, dictionary_size)
 
 
 def apply_feature_table(

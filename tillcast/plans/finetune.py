@@ -8,7 +8,6 @@ from functools import partial
 from tillcast.columns import TRAIN, VALIDATION
 from tillcast.model.checkpoint import Checkpoint
 from tillcast.model.gradients import FullBatch, weight_distance
-from tillcast.operators.splits import one_pass
 from tillcast.parallel import for_each, together
 from tillcast.params import Params
 from tillcast.plans.dataset import Dataset
@@ -32,13 +31,13 @@ def finetune_full_batch(
     distance that the weights have moved.
     """
     start.network.require_classes(dataset.n_classes)
-    spark = dataset.examples.sparkSession
+    spark = dataset.spark
     folder = ModelFolder(spark, model_dir)
     folder.write_network(start.network)
     train, validation = for_each(
         spark,
         (TRAIN, VALIDATION),
-        lambda split: FullBatch(one_pass(dataset.examples, split), start.network),
+        lambda split: FullBatch(dataset.one_pass(split), start.network),
     ).values()
     current = folder.checkpoint(LAST) if LAST in folder.names() else start
     updates_made = current.updates_done - start.updates_done
@@ -71,7 +70,7 @@ def finetune_class_weighted(
     dataset: Dataset, start: Checkpoint, model_dir: str, params: Params = Params(), epoch: int = 0
 ) -> Checkpoint:
     """Train one more pass with the class-weighted loss, and save it as "last" in ``model_dir``."""
-    folder = ModelFolder(dataset.examples.sparkSession, model_dir)
+    folder = ModelFolder(dataset.spark, model_dir)
     params = replace(params, class_weighted=True)
     folder.write_params(params)
     folder.write_network(start.network)

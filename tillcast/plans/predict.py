@@ -61,18 +61,19 @@ def score_table(
     Fails before anything is written if the checkpoint is missing, has the wrong shapes, or has
     another number of classes than the dictionary. Returns the predictions as stored.
     """
-    joined, dictionary, checkpoint = together(
+    dictionary, checkpoint = together(
         spark,
-        lambda: JOINED_FEATURES.read(spark, joined_path),
         lambda: MERCHANT_INDEX.read(spark, dictionary_path),
         lambda: load_checkpoint(spark, model_path, checkpoint_name),
     )
+    network = checkpoint.network
+    joined = JOINED_FEATURES.read(spark, joined_path, network.joined_columns)
     predictions = predict_merchants(
-        accepted_examples(joined), checkpoint, dictionary, "idx", "label"
+        accepted_examples(joined, network), checkpoint, dictionary, "idx", "label"
     ).select("idx", "prediction", "merchant_id", "prediction_logp", "label", "label_logp")
     stored, _ = together(
         spark,
         lambda: replace_table(predictions, f"{output_dir}/predictions"),
-        lambda: replace_table(rejected_rows(joined), f"{output_dir}/quarantine"),
+        lambda: replace_table(rejected_rows(joined, network), f"{output_dir}/quarantine"),
     )
     return stored

@@ -15,9 +15,9 @@ from tillcast.operators.splits import assign_splits
 from tillcast.parallel import together
 from tillcast.params import Params
 from tillcast.plans.dataset import Dataset, open_dataset, save_metadata, withdraw_metadata
-from tillcast.sources.shards import write_shards
+from tillcast.sources.shards import copy_shards, write_shards
 from tillcast.sources.storage import replace_table
-from tillcast.sources.tables import EXAMPLE_SHARDS, JOINED_FEATURES, MERCHANT_INDEX
+from tillcast.sources.tables import JOINED_FEATURES, MERCHANT_INDEX
 
 
 def write_split(
@@ -41,14 +41,15 @@ def prepare_dataset(
 ) -> Dataset:
     """Write a shuffled training copy per epoch, the held-out splits, and their metadata.
 
-    Rows with a missing number go to ``quarantine``. A rerun replaces everything, and the dataset
-    cannot be opened until the run is complete. Returns it as reloaded from ``output_dir``.
+    ``network`` names the feature columns. Rows with a missing number go to ``quarantine``. A rerun
+    replaces everything, and the dataset cannot be opened until the run is complete. Returns it as
+    reloaded from ``output_dir``.
     """
-    joined = JOINED_FEATURES.read(spark, joined_path)
+    joined = JOINED_FEATURES.read(spark, joined_path, network.joined_columns)
     n_rows, n_classes = together(
         spark, joined.count, lambda: MERCHANT_INDEX.count(spark, dictionary_path)
     )
-    examples = assign_splits(accepted_examples(joined), split_weights, params.seed)
+    examples = assign_splits(accepted_examples(joined, network), split_weights, params.seed)
     layouts = {
         split: SplitLayout.for_size(
             spark,
@@ -59,13 +60,28 @@ def prepare_dataset(
         )
         for split, weight in split_weights.items()
     }
-    laid_out = lay_out(EXAMPLE_SHARDS.cast(examples), layouts)
+    laid_out = lay_out(examples, layouts)
 
     withdraw_metadata(spark, f"{output_dir}/metadata")
     stored, _ = together(
         spark,
         lambda: write_shards(laid_out, f"{output_dir}/examples"),
-        lambda: replace_table(rejected_rows(joined), f"{output_dir}/quarantine"),
+        lambda: replace_table(rejected_rows(joined, network), f"{output_dir}/quarantine"),
     )
     save_metadata(stored, n_classes, params, network, f"{output_dir}/metadata")
     return open_dataset(spark, output_dir)
+
+
+def store_dataset(
+    examples: DataFrame,
+    n_classes: int,
+    output_dir: str,
+    params: Params = Params(),
+    network: Network = Network(),
+) -> Dataset:
+    """Make a dataset of examples that already name their split, epoch, file and row."""
+    spark = examples.sparkSession
+    withdraw_metadata(spark, f"{output_dir}/metadata")
+    stored = copy_shards(examples, f"{output_dir}/examples")
+    save_metadata(stored, n_classes, params, network, f"{output_dir}/metadata")
+    return open_dataset(spark, output_dir)

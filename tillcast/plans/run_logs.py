@@ -2,48 +2,48 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.columns import TRAIN, VALIDATION
-from tillcast.model.replica import LOSS_SCHEMA
-from tillcast.model.training import losses_met
-from tillcast.operators.metrics import accuracy
-from tillcast.operators.step_logs import epoch_means, training_series, validation_series
-from tillcast.parallel import together
+from tillcast.model.replica import EXAMPLE_KEYS
+from tillcast.model.training import outcomes_met, steps_made
+from tillcast.operators.step_logs import (
+    BATCH_LOSS,
+    EPOCH_TAGS,
+    STEP_TAGS,
+    VALIDATION_TAGS,
+    WHOLE_EPOCH,
+    tagged,
+    with_running_metrics,
+)
 from tillcast.sources.model_folder import ModelFolder
 from tillcast.sources.storage import replace_table, small_table
 
-logger = logging.getLogger(__name__)
-
-PREDICTION_SCHEMA = (
-    "file_no bigint, row_no bigint, idx bigint, label bigint, prediction bigint, label_logp double"
-)
+KEY_SCHEMA = "file_no bigint, row_no bigint, idx bigint, label bigint"
+PREDICTION_SCHEMA = f"{KEY_SCHEMA}, prediction bigint, label_logp double"
+SERIES_SCHEMA = "tag string, step bigint, value double, n_known bigint"
 
 
 def _stack(spark: SparkSession, parts: Iterable[DataFrame], schema: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts, small_table(spark, [], schema))
 
 
-def _losses_in(spark: SparkSession, pass_folders: Mapping[int, str]) -> DataFrame:
-    parts = (
-        losses_met(spark, folder).withColumn("epoch", F.lit(epoch))
-        for epoch, folder in pass_folders.items()
-    )
-    return _stack(spark, parts, f"epoch int, {LOSS_SCHEMA}")
-
-
 def _predictions_in(spark: SparkSession, pass_folder: str) -> DataFrame:
     return spark.read.schema(PREDICTION_SCHEMA).parquet(f"{pass_folder}/{VALIDATION}")
 
 
 def training_losses(folder: ModelFolder) -> DataFrame:
-    """The loss that every training row met, in every epoch."""
-    return _losses_in(folder.spark, folder.epoch_folders())
+    """The loss that each training row met: at summary steps, or with ``keep_losses`` at all."""
+    columns = *EXAMPLE_KEYS, "step", "loss"
+    parts = (
+        outcomes_met(folder.spark, path).select(*columns, F.lit(epoch).alias("epoch"))
+        for epoch, path in folder.epoch_folders().items()
+    )
+    return _stack(folder.spark, parts, f"epoch int, {KEY_SCHEMA}, step bigint, loss double")
 
 
 def validation_predictions(folder: ModelFolder, name: str) -> DataFrame:
@@ -62,34 +62,61 @@ def validation_history(folder: ModelFolder) -> DataFrame:
     return _stack(folder.spark, parts, f"epoch int, {PREDICTION_SCHEMA}, is_best boolean")
 
 
-def _write_series(folder: ModelFolder, phase: str, series: DataFrame) -> None:
-    replace_table(series.drop("run_id"), f"{folder.path}/metric_log/phase={phase}")
-
-
-def write_training_log(folder: ModelFolder, pass_folders: Mapping[int, str], every: int) -> None:
-    """Write the training series of some epochs, and their means over every ``every``-th step.
-
-    A step pools the batches that all replicas trained on at that point.
-    """
-    steps = (
-        _losses_in(folder.spark, pass_folders)
-        .groupBy(F.lit(0).alias("run_id"), "epoch", "step")
-        .agg(F.avg(F.col("weight") * F.col("loss")).alias("loss"), accuracy().alias("accuracy"))
-    )
-    steps = replace_table(steps, f"{folder.path}/steps")
-    summarized = epoch_means(steps, every)
-    summary, _ = together(
-        folder.spark,
-        lambda: [row.asDict() for row in sorted(summarized.drop("run_id").collect())],
-        lambda: _write_series(folder, TRAIN, training_series(steps, summarized, every)),
-    )
-    folder.write_metrics(TRAIN, summary)
-    logger.info("training, every %d steps: %s", every, summary)
-
-
-def write_validation_log(folder: ModelFolder) -> None:
-    """Write the validation series of all saved epochs."""
-    epochs = [{"run_id": 0, **entry, **entry["validation"]} for entry in folder.epochs()]
-    schema = "run_id int, epoch int, loss double, accuracy double"
-    validated = small_table(folder.spark, epochs, schema).coalesce(1)
-    _write_series(folder, VALIDATION, validation_series(validated))
+def _further(metrics: Mapping[str, Column] | None) -> dict[str, Column]:
+    """The registered metrics other than loss and accuracy, which are always logged."""
+    always = VALIDATION_TAGS.values()
+    return {name: metric for name, metric in (metrics or {}).items() if name not in always}
+
+
+def _series_path(folder: ModelFolder, epoch: int, phase: str) -> str:
+    return f"{folder.path}/metric_log/epoch={epoch}/phase={phase}"
+
+
+def _whole_epoch(spark: SparkSession, tags: Mapping[str, str], means: Mapping) -> DataFrame:
+    rows = [{"tag": tag, "step": WHOLE_EPOCH, "value": means[name]} for tag, name in tags.items()]
+    return small_table(spark, rows, SERIES_SCHEMA).coalesce(1)
+
+
+def log_training(
+    folder: ModelFolder,
+    epoch: int,
+    pass_folder: str,
+    every: int,
+    metrics: Mapping[str, Column] | None,
+) -> dict:
+    """Publish an epoch's training series. Returns its means over every ``every``-th step."""
+    spark, further, sampled = folder.spark, _further(metrics), F.col("step") % every == 0
+    steps = measured = steps_made(spark, pass_folder)
+    if further:
+        outcomes = outcomes_met(spark, pass_folder).where(sampled).groupBy("step")
+        values = [metric.cast("double").alias(name) for name, metric in further.items()]
+        measured = steps.join(outcomes.agg(*values), "step", "left")
+    means = [F.avg(F.when(sampled, F.col(n))).alias(n) for n in ("loss", "accuracy", *further)]
+    counts = F.count("*").alias("n_steps"), F.count_if(sampled).alias("n_sampled")
+    summary = measured.agg(*counts, *means).first().asDict()
+
+    running = with_running_metrics(steps, sampled, summary["n_steps"], key=())
+    per_step = running.select("step", "n_known", F.explode(tagged(STEP_TAGS)).alias("tag", "value"))
+    per_step = per_step.withColumn("n_known", F.when(F.col("tag") == BATCH_LOSS, F.col("n_known")))
+    tags = EPOCH_TAGS | {f"{name}/train_average_for_epoch": name for name in further}
+    series = _whole_epoch(spark, tags, summary).unionByName(per_step)
+    replace_table(series, _series_path(folder, epoch, TRAIN))
+    return summary
+
+
+def log_validation(
+    folder: ModelFolder, epoch: int, validation: Mapping, metrics: Mapping[str, Column] | None
+) -> None:
+    """Publish an epoch's validation series."""
+    tags = VALIDATION_TAGS | {f"{name}/validation": name for name in _further(metrics)}
+    series = _whole_epoch(folder.spark, tags, validation)
+    replace_table(series, _series_path(folder, epoch, VALIDATION))
+
+
+def read_metric_log(folder: ModelFolder) -> DataFrame:
+    """The series of all saved epochs. ``n_known`` counts the known labels behind a batch loss."""
+    log, schema = f"{folder.path}/metric_log", f"{SERIES_SCHEMA}, epoch int, phase string"
+    paths = [f"{log}/epoch={epoch}" for epoch in folder.epoch_folders()]
+    reader = folder.spark.read.schema(schema).option("basePath", log)
+    series = reader.parquet(*paths) if paths else small_table(folder.spark, [], schema)
+    return series.select("tag", "epoch", "step", "value", "n_known")

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +14,15 @@ from pyspark.sql import functions as F
 from tillcast.columns import TRAIN, VALIDATION
 from tillcast.functions.ids import is_known
 from tillcast.model.checkpoint import Checkpoint, fresh_checkpoint
+from tillcast.model.rounds import PassShape
 from tillcast.model.spec import POOLING_MODES, Network
 from tillcast.model.training import train_pass
 from tillcast.operators.class_weights import attach_weights
-from tillcast.operators.splits import one_pass
 from tillcast.parallel import for_each, together
 from tillcast.params import Params
 from tillcast.plans.dataset import Dataset, open_dataset
 from tillcast.plans.evaluate import HeldOut
-from tillcast.plans.run_logs import write_training_log, write_validation_log
+from tillcast.plans.run_logs import log_training, log_validation
 from tillcast.sources.checkpoints import BEST, LAST
 from tillcast.sources.model_folder import ModelFolder, load_checkpoints
 from tillcast.sources.storage import write_json
@@ -31,7 +32,7 @@ logger = logging.getLogger(__name__)
 
 def training_rows(dataset: Dataset, epoch: int, network: Network, params: Params) -> DataFrame:
     """One epoch's rows, with their loss ``weight`` if the parameters ask for class weights."""
-    rows = one_pass(dataset.examples, TRAIN, epoch)
+    rows = dataset.one_pass(TRAIN, dataset.copy_for(epoch))
     if not params.class_weighted:
         return rows
     return attach_weights(rows, dataset.class_weights, is_known(F.col("label"), network.n_classes))
@@ -43,8 +44,8 @@ def train_epoch(
     """Make one pass over an epoch's copy of the training split, or finish a stopped one."""
     start.network.require_classes(dataset.n_classes)
     rows = training_rows(dataset, epoch, start.network, params)
-    n_rows, n_files = dataset.epoch_sizes.get(epoch, 0), dataset.epoch_files(epoch)
-    return train_pass(start, rows, n_rows, epoch, params, pass_folder, n_files)
+    shape = dataset.epoch_shapes.get(dataset.copy_for(epoch), PassShape(0))
+    return train_pass(start, rows, shape, epoch, params, pass_folder)
 
 
 @dataclass
@@ -69,16 +70,23 @@ class _Run:
 
     def epochs_left(self) -> dict[int, str]:
         """The epochs still to be trained, in order, each with the folder for its pass."""
-        first, end = self.folder.next_epoch(), self.params.num_epochs
-        return {
-            epoch: self.folder.pass_folder(f"epoch-{epoch}")
-            for epoch in self.dataset.epoch_sizes
-            if epoch >= first and (end is None or epoch < end)
-        }
+        copies, end = list(self.dataset.epoch_shapes), self.params.num_epochs
+        epochs = range(copies[0], end) if copies and end else copies
+        first = self.folder.next_epoch()
+        return {n: self.folder.pass_folder(f"epoch-{n}") for n in epochs if n >= first}
 
     def conclude(self, epoch: int, trained: Checkpoint, pass_folder: str) -> None:
-        validation = self._validate(trained, pass_folder)
-        is_best = self.folder.save_epoch(epoch, trained, validation)
+        """Publish the epoch's series, and then save it. A repeat replaces the same series."""
+        folder, every = self.folder, self.params.save_summary_steps
+
+        def validate() -> dict:
+            validation = self._validate(trained, pass_folder)
+            log_validation(folder, epoch, validation, self.metrics)
+            return validation
+
+        summarize = partial(log_training, folder, epoch, pass_folder, every, self.metrics)
+        training, validation = together(folder.spark, summarize, validate)
+        is_best = folder.save_epoch(epoch, trained, training, validation)
         logger.info("epoch %d%s: validation %s", epoch, " (best)" if is_best else "", validation)
 
     def validate_adopted(self, names: Sequence[str]) -> None:
@@ -89,7 +97,7 @@ class _Run:
 
     @cached_property
     def _held_out(self) -> HeldOut:
-        return HeldOut(one_pass(self.dataset.examples, VALIDATION), self.params)
+        return HeldOut(self.dataset.one_pass(VALIDATION), self.params)
 
     def _validate(self, checkpoint: Checkpoint, pass_folder: str) -> dict:
         return self._held_out.evaluate(checkpoint, f"{pass_folder}/{VALIDATION}", self.metrics)
@@ -101,26 +109,29 @@ def fit(
     params: Params,
     network: Network | None = None,
     metrics: Mapping[str, Column] | None = None,
+    stop_after: int | None = None,
 ) -> ModelFolder:
-    """Train the epochs that ``folder`` has not seen yet, validating and saving after each."""
+    """Train the epochs that ``folder`` has not seen yet, validating, logging and saving each."""
     spark, run = folder.spark, _Run(dataset, folder, params, metrics)
     folder.write_params(params)
     checkpoint, epochs = together(spark, partial(run.starting_point, network), run.epochs_left)
-    all_epochs = folder.epoch_folders() | epochs
     if not epochs and not folder.names():
         logger.warning("no training rows: %s keeps its random starting weights", folder.path)
         folder.adopt({BEST: checkpoint, LAST: checkpoint})
 
     # An adopted "best" needs an accuracy to defend, and so does a "last" that will stay.
     pending = partial(run.validate_adopted, [BEST] if epochs else [BEST, LAST])
-    # Training does not depend on validation, so each epoch is validated while the next one trains.
-    for epoch, pass_folder in epochs.items():
+    for epoch, pass_folder in islice(epochs.items(), stop_after):
         training = partial(train_epoch, dataset, epoch, checkpoint, params, pass_folder)
-        checkpoint, _ = together(spark, training, pending)
+        if params.overlap_validation:
+            checkpoint, _ = together(spark, training, pending)
+        else:
+            pending()
+            checkpoint = training()
         pending = partial(run.conclude, epoch, checkpoint, pass_folder)
-    log_training = partial(write_training_log, folder, all_epochs, params.save_summary_steps)
-    together(spark, pending, log_training)
-    write_validation_log(folder)
+    pending()
+    if not run.epochs_left():
+        folder.finish()
     return folder
 
 
@@ -135,6 +146,7 @@ def train_model(
     restore: str | None = None,
     restore_from: str | None = None,
     metrics: Mapping[str, Column] | None = None,
+    stop_after: int | None = None,
 ) -> ModelFolder:
     """Train the classifier in ``model_dir``. After a stop, the same call continues the run.
 
@@ -147,7 +159,8 @@ def train_model(
             decides, and failing that the dataset.
         restore: the checkpoint to go on from, with its optimiser state, instead of "last".
         restore_from: a model folder or table whose checkpoints an empty ``model_dir`` adopts.
-        metrics: further validation metrics, as a ``MetricRegistry`` binds them.
+        metrics: further metrics for summary steps and validation, bound by a ``MetricRegistry``.
+        stop_after: train at most this many epochs now, and leave the rest to a later call.
     """
     folder = ModelFolder(spark, model_dir)
     params = params or folder.read_params()
@@ -155,7 +168,8 @@ def train_model(
         folder.adopt(load_checkpoints(spark, restore_from))
     if restore or restore_from:
         folder.rewind_to(restore or LAST)
-    return fit(open_dataset(spark, data_path, dictionary_path), folder, params, network, metrics)
+    dataset = open_dataset(spark, data_path, dictionary_path)
+    return fit(dataset, folder, params, network, metrics, stop_after)
 
 
 def compare_pooling(
@@ -165,10 +179,10 @@ def compare_pooling(
 
     The mode whose final weights get the most validation rows right is chosen, the first on ties.
     """
-    spark = dataset.examples.sparkSession
+    spark = dataset.spark
     # Measured once here, these are then shared by all the runs.
     network, _ = together(
-        spark, lambda: dataset.size_network(dataset.network), lambda: dataset.epoch_sizes
+        spark, lambda: dataset.size_network(dataset.network), lambda: dataset.epoch_shapes
     )
 
     def train(mode: str) -> ModelFolder:

@@ -293,7 +293,8 @@ def join_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     for the cause of an odd prediction.
     """
     applicants, merchants = APPLICANTS.load(spark, data_dir), MERCHANTS.load(spark, data_dir)
-    return features.user_features(_user_log(spark, data_dir), applicants, merchants)
+    users = features.user_features(_user_log(spark, data_dir), applicants, merchants)
+    return users.drop("returned", "visits")
 
 
 JOIN_EXAMPLES_SQL = f"""

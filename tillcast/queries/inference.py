@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.columns import CODE_COLUMNS, TEST, VALIDATION
 from tillcast.model import embeddings
@@ -14,14 +17,23 @@ from tillcast.operators.splits import first_copies, one_pass
 from tillcast.parallel import for_each, spread, together
 from tillcast.plans import estimate, evaluate, predict
 from tillcast.queries import sql_parts as sql
-from tillcast.sources.checkpoints import BEST, LAST, read_checkpoints, write_checkpoints
+from tillcast.sources.checkpoints import (
+    BEST,
+    LAST,
+    checkpoints_in,
+    read_checkpoints,
+    write_checkpoints,
+)
+from tillcast.sources.networks import load_networks
 from tillcast.sources.storage import output_folder, small_table
 from tillcast.sources.tables import (
+    CUSTOM_FEATURES,
     EXAMPLE_SHARDS,
     JOINED_FEATURES,
     MERCHANT_INDEX,
     MERCHANTS,
     MODEL_WEIGHTS,
+    NETWORK_WEIGHTS,
 )
 
 _TEST_ROWS = "(SELECT * FROM stepped WHERE split = 'test')"
@@ -135,6 +147,23 @@ FROM scored JOIN merchant_index ON merchant_idx = prediction
 """
 
 
+def score_configured_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score a table with its owner's own columns by every saved checkpoint of their networks.
+
+    One row per network, checkpoint and example whose numbers that network can use.
+    """
+    tables = CUSTOM_FEATURES, NETWORK_WEIGHTS, MERCHANT_INDEX
+    joined, weights, dictionary = (table.load(spark, data_dir) for table in tables)
+    parts, columns = [], ("idx", "label", "prediction", "merchant_id", "label_logp")
+    for key, network in load_networks(spark, data_dir).items():
+        examples, saved = accepted_examples(joined, network), weights.where(f"network_id = {key}")
+        for name, checkpoint in checkpoints_in(saved, network=network).items():
+            scored = predict.predict_merchants(examples, checkpoint, dictionary, "idx", "label")
+            origin = F.expr(f"{key}L AS network_id"), F.lit(name).alias("checkpoint_name")
+            parts.append(scored.select(*origin, *columns))
+    return reduce(DataFrame.union, parts)
+
+
 def top_k_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable example's five likeliest next merchants, with names and probabilities.
 

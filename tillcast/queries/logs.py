@@ -7,6 +7,7 @@ NaN or infinite are treated as missing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.columns import TRAIN
 from tillcast.operators import step_logs
@@ -26,8 +27,9 @@ def running_average(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per logged training step. A step without a usable loss keeps the mean as it was, and
     ``n_steps`` says how many losses are in it.
     """
-    records = step_logs.current_records(STEP_LOGS.load(spark, data_dir), TRAIN)
-    running = step_logs.with_running_metrics(records, SUMMARY_STEPS)
+    logs = STEP_LOGS.load(spark, data_dir)
+    records = step_logs.current_records(logs, TRAIN)
+    running = step_logs.with_running_metrics(records, sampled=F.lit(False), n_rows=logs.count())
     return running.select(*EPOCH_KEY, "step", "loss", "running_loss", "n_steps")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.columns import (
@@ -19,12 +19,12 @@ from tillcast.model.spec import Network
 from tillcast.operators import assembly
 from tillcast.operators.audits import audit_passes, profile_columns
 from tillcast.operators.shuffling import SplitLayout, lay_out, with_shard_positions
-from tillcast.operators.splits import assign_splits, first_copies
+from tillcast.operators.splits import assign_splits
 from tillcast.params import Params
 from tillcast.plans import prepare
 from tillcast.plans.dataset import load_metadata, save_metadata
 from tillcast.queries import sql_parts as sql
-from tillcast.sources.shards import copy_shards, join_parts, list_shards
+from tillcast.sources.shards import copy_shards, list_shards
 from tillcast.sources.storage import output_folder, replace_table, small_table
 from tillcast.sources.tables import EXAMPLE_SHARDS, JOINED_FEATURES, MERCHANT_INDEX, class_count
 
@@ -140,12 +140,11 @@ def shard_manifest(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store prepared rows in their own files, and save the list that readers must open.
 
     One row per data file, with its row count and its ``position`` among the files of its pass. The
-    list comes from reading the output, so it cannot name a file that was not written. A file that
-    is too large for one task is stored in ordered parts, and its ``path`` is then their folder.
+    list comes from reading the output, so it cannot name a file that was not written.
     """
     folder = output_folder(spark, "shards", output_dir)
     stored = copy_shards(EXAMPLE_SHARDS.load(spark, data_dir), f"{folder}/examples")
-    return replace_table(join_parts(list_shards(stored)), f"{folder}/manifest")
+    return replace_table(list_shards(stored).drop("shard"), f"{folder}/manifest")
 
 
 def dataset_metadata(
@@ -240,15 +239,15 @@ def prepare_dataset(spark: SparkSession, data_dir: str, output_dir: str | None =
         MERCHANT_INDEX.path_in(data_dir),
         folder,
     )
-
-    def by_epoch(name: str) -> Column:
-        copies = [f"max(if(epoch = {epoch}, {name}, NULL))" for epoch in range(Params().num_epochs)]
-        return F.expr(f"array_compact(array({', '.join(copies)}))").alias(f"{name}s")
-
-    placed = with_shard_positions(dataset.examples)
-    places = placed.groupBy("idx").agg(by_epoch("shard"), by_epoch("position"))
+    copies = Window.partitionBy("idx").orderBy("epoch")
+    copies = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Only the first copy takes the example's content into the shuffle.
     codes = F.array(*CODE_COLUMNS).alias("codes")
-    examples = first_copies(dataset.examples).join(places.hint("merge"), "idx")
-    return examples.select(
-        "idx", "split", "shards", "positions", codes, SET_COLUMN, "label", "numeric_features"
+    content = F.struct(codes, SET_COLUMN, "label", "numeric_features")
+    placed = with_shard_positions(dataset.examples, dataset.metadata.manifest)
+    return (
+        placed.withColumn("content", F.when(F.col("epoch") == 0, content))
+        .withColumns({f"{c}s": F.collect_list(c).over(copies) for c in ("shard", "position")})
+        .where("epoch = 0")
+        .select("idx", "split", "shards", "positions", "content.*")
     )

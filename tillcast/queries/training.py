@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,18 +14,21 @@ from tillcast.model.gradients import FullBatch
 from tillcast.model.replica import EXAMPLE_KEYS
 from tillcast.model.scoring import Scorer
 from tillcast.model.spec import Network, SetFeature, stacked_layers
-from tillcast.operators.metrics import MetricRegistry
+from tillcast.operators.metrics import MetricRegistry, accuracy, top_k_accuracy
 from tillcast.operators.splits import one_pass
-from tillcast.parallel import spread, together
+from tillcast.parallel import for_each, spread, together
 from tillcast.params import Params
 from tillcast.plans import end_to_end, finetune, run_logs, train
 from tillcast.plans.dataset import Dataset, open_dataset
+from tillcast.queries.features import NEW_SINCE
 from tillcast.sources.checkpoints import LAST
 from tillcast.sources.model_folder import ModelFolder, load_checkpoint
-from tillcast.sources.storage import output_folder, small_table
+from tillcast.sources.networks import load_networks
+from tillcast.sources.storage import materialize, output_folder, small_table
 from tillcast.sources.tables import (
     APPLICANTS,
     APPLICATIONS,
+    CUSTOM_FEATURES,
     EXAMPLE_SHARDS,
     JOINED_FEATURES,
     MERCHANT_INDEX,
@@ -33,6 +37,7 @@ from tillcast.sources.tables import (
 )
 
 EVERY_EPOCH = Params(num_epochs=None)
+TOP_K = {"k": 5}
 
 # Two hidden layers, and the latest merchant embedded apart from the recent ones.
 DEEPER_NETWORK = Network(
@@ -48,11 +53,13 @@ def _last(spark: SparkSession, data_dir: str) -> Checkpoint:
     return load_checkpoint(spark, MODEL_WEIGHTS.path_in(data_dir), LAST)
 
 
-def _train_afresh(
-    spark: SparkSession, data_dir: str, model_dir: str, params: Params | None = None
+def _train(
+    spark: SparkSession, data_dir: str, model_dir: str, params: Params | None = None, **options
 ) -> ModelFolder:
     data_path, dictionary_path = EXAMPLE_SHARDS.path_in(data_dir), MERCHANT_INDEX.path_in(data_dir)
-    return train.train_model(spark, data_path, model_dir, params, dictionary_path=dictionary_path)
+    return train.train_model(
+        spark, data_path, model_dir, params, dictionary_path=dictionary_path, **options
+    )
 
 
 def batch_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +118,7 @@ def train_epoch(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     these losses are the learning curve.
     """
     model_dir = output_folder(spark, "model", output_dir)
-    folder = _train_afresh(spark, data_dir, model_dir, Params(num_epochs=1))
+    folder = _train(spark, data_dir, model_dir, Params(num_epochs=1, keep_losses=True))
     return run_logs.training_losses(folder).select(*EXAMPLE_KEYS, "step", "loss")
 
 
@@ -122,10 +129,31 @@ def fit_classifier(spark: SparkSession, data_dir: str, output_dir: str | None =
     checkpoint.
     """
     model_dir = output_folder(spark, "model", output_dir)
-    folder = _train_afresh(spark, data_dir, model_dir, EVERY_EPOCH)
+    folder = _train(spark, data_dir, model_dir, EVERY_EPOCH)
     return run_logs.validation_history(folder)
 
 
+def monitor_training(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Train with a pause after the first epoch. Returns the run's published series.
+
+    Each epoch's series are stored before the next one starts, with the top-5 accuracy next to loss
+    and accuracy. ``before_stop`` marks the rows that could be read, just so, during the pause.
+    """
+    model_dir = output_folder(spark, "model", output_dir)
+    params = replace(EVERY_EPOCH, overlap_validation=False)
+    registry = MetricRegistry(accuracy=accuracy, top_k_accuracy=top_k_accuracy)
+    metrics = registry.bind(params.to_dict() | TOP_K)
+    paused = _train(spark, data_dir, model_dir, params, metrics=metrics, stop_after=1)
+    early = materialize(run_logs.read_metric_log(paused), "early-log")
+    final = run_logs.read_metric_log(_train(spark, data_dir, model_dir, metrics=metrics))
+
+    early, final = (log.select(F.struct("*").alias("row")) for log in (early, final))
+    both = final.join(early.withColumn("seen", F.lit(True)), "row", "left")
+    return both.select("row.*", F.col("seen").isNotNull().alias("before_stop"))
+
+
 def resume_training(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Finish the saved run. Returns the validation split's scores before and after.
 
@@ -178,20 +206,15 @@ def fit_configured_network(
 ) -> DataFrame:
     """Train what a model folder's JSON files describe. Returns each epoch's validation metrics.
 
-    The files written here describe ``DEEPER_NETWORK``, with two hidden layers and two set features.
-    The training job is given only the folder.
+    The training job is given only the folder. Where that has no such files yet, they are written
+    for ``DEEPER_NETWORK``, with two hidden layers and two set features.
     """
-    model_dir = output_folder(spark, "model", output_dir)
-    folder = ModelFolder(spark, model_dir)
-    folder.write_params(EVERY_EPOCH)
-    folder.write_network(DEEPER_NETWORK)
-    trained = train.train_model(
-        spark,
-        EXAMPLE_SHARDS.path_in(data_dir),
-        folder.path,
-        dictionary_path=MERCHANT_INDEX.path_in(data_dir),
-        metrics=MetricRegistry.standard().bind({"k": 5}),
-    )
+    folder = ModelFolder(spark, output_folder(spark, "model", output_dir))
+    if not folder.has("params.json"):
+        folder.write_params(EVERY_EPOCH)
+    if not folder.has("network.json"):
+        folder.write_network(DEEPER_NETWORK)
+    trained = _train(spark, data_dir, folder.path, metrics=MetricRegistry.standard().bind(TOP_K))
     return small_table(
         spark,
         [entry | entry["validation"] for entry in trained.epochs()],
@@ -200,6 +223,25 @@ def fit_configured_network(
     )
 
 
+def train_configured_networks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Prepare, train and test every described network on a table with its owner's own columns.
+
+    Each network gets its own dataset, since its numeric columns decide which rows it can use. One
+    row per network and such example, with the best checkpoint's prediction.
+    """
+    paths = CUSTOM_FEATURES.path_in(data_dir), MERCHANT_INDEX.path_in(data_dir)
+    folder, networks = output_folder(spark, "networks", output_dir), load_networks(spark, data_dir)
+
+    def run(key: int) -> DataFrame:
+        own_folder, network_id = f"{folder}/network-{key}", F.expr(f"{key}L AS network_id")
+        rows = end_to_end.prepare_train_evaluate(spark, *paths, own_folder, network=networks[key])
+        return rows.select(network_id, "idx", "label", "split", "prediction", "label_logp")
+
+    return reduce(DataFrame.union, for_each(spark, networks, run).values())
+
+
 def prepare_train_evaluate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -225,3 +267,15 @@ def next_merchant_from_applications(
     paths = (table.path_in(data_dir) for table in (APPLICATIONS, APPLICANTS, MERCHANTS))
     folder = output_folder(spark, "run", output_dir)
     return end_to_end.next_merchant_from_applications(spark, *paths, folder)
+
+
+def backtest_next_merchant(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Train on the log before ``NEW_SINCE``. Returns predictions next to what users did since.
+
+    Users whom training never saw are included, and so are those who never ``returned``. Nothing
+    that happened since that day reaches the model or its inputs.
+    """
+    paths = (table.path_in(data_dir) for table in (APPLICATIONS, APPLICANTS, MERCHANTS))
+    return end_to_end.backtest(spark, *paths, output_folder(spark, "run", output_dir), NEW_SINCE)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from functools import reduce
 
@@ -36,13 +37,29 @@ def _sized_like(network: Network, name: str, tensors: list[Row]) -> Network:
     return sized
 
 
-def read_checkpoints(
-    spark: SparkSession, path: str, *names: str, network: Network = Network()
-) -> dict[str, Checkpoint]:
-    """The named checkpoints of a table, or all of them, checked against ``network``."""
+def read_checkpoints(spark: SparkSession, path: str, *names: str) -> dict[str, Checkpoint]:
+    """The named checkpoints of the table at ``path``, or all of them."""
     if not exists(spark, path):
         raise FileNotFoundError(f"no checkpoints at {path}")
-    table = MODEL_WEIGHTS.read(spark, path)
+    checkpoints = checkpoints_in(MODEL_WEIGHTS.read(spark, path), *names)
+    for name in names:
+        if name not in checkpoints:
+            raise FileNotFoundError(f"no checkpoint {name!r} at {path}")
+    return checkpoints
+
+
+def checkpoints_in(
+    table: DataFrame, *names: str, network: Network = Network()
+) -> dict[str, Checkpoint]:
+    """Those of the named checkpoints that a table has, or all, each checked against its network.
+
+    That is the one stored with it. ``network`` holds only for a table that carries none.
+    """
+    described = [F.max("network").alias("network")] if "network" in table.columns else []
+
+    def network_of(row: Row) -> Network:
+        return Network.from_dict(json.loads(row.network)) if described and row.network else network
+
     wanted = table.where(F.col("checkpoint_name").isin(*names)) if names else table
     summary = wanted.groupBy("checkpoint_name", "tensor").agg(
         F.count("*").alias("n_rows"),
@@ -52,16 +69,14 @@ def read_checkpoints(
         F.max(F.array_size("vec")).alias("widest"),
         F.max("epochs_done").alias("epochs_done"),
         F.max("updates_done").alias("updates_done"),
+        *described,
     )
     tensors_of: dict[str, list[Row]] = {}
     for row in summary.collect():
         tensors_of.setdefault(row.checkpoint_name, []).append(row)
-    for name in names:
-        if name not in tensors_of:
-            raise FileNotFoundError(f"no checkpoint {name!r} at {path}")
     return {
         name: Checkpoint(
-            _sized_like(network, name, tensors),
+            _sized_like(network_of(tensors[0]), name, tensors),
             table.where(F.col("checkpoint_name") == name).select("tensor", "row_no", *STATE),
             tensors[0].epochs_done,
             tensors[0].updates_done,
@@ -71,15 +86,19 @@ def read_checkpoints(
 
 
 def write_checkpoints(checkpoints: Mapping[str, Checkpoint], path: str) -> DataFrame:
-    """Store checkpoints, with optimiser state and progress, and return the table as stored."""
+    """Store checkpoints, with optimiser state and progress, and return the table as stored.
+
+    The first row of each tensor carries the ``network`` as JSON.
+    """
     tables = [
         checkpoint.vectors().select(
             F.lit(name).alias("checkpoint_name"),
             "*",
             F.lit(checkpoint.epochs_done).alias("epochs_done"),
             F.lit(checkpoint.updates_done).cast("long").alias("updates_done"),
+            F.when(F.col("row_no") == 0, json.dumps(checkpoint.network.to_dict())).alias("network"),
         )
         for name, checkpoint in checkpoints.items()
     ]
     stored = replace_table(reduce(DataFrame.unionByName, tables), path, "checkpoint_name")
-    return stored.select(*MODEL_WEIGHTS.columns)
+    return stored.select(*MODEL_WEIGHTS.columns, "network")

@@ -4,9 +4,9 @@
 
     params.json, network.json     what is trained, and how
     checkpoints.json              which saved states are "last" and "best", and the epochs so far
-    attempt-0/epoch-0/            per pass: weights and optimiser state, losses, validation
+    attempt-0/epoch-0/            per pass: weights and optimiser state, log, validation
     metrics/*.json                training, validation and test results
-    steps/, metric_log/           loss and accuracy per step, and the tagged series
+    metric_log/epoch=0/           the tagged series, published after each epoch
 
 A checkpoint is a name for a saved state. Naming it is one small write after the state is complete,
 so a stop at any moment leaves both "last" and "best" usable, and in step with each other. Going
@@ -42,6 +42,9 @@ class ModelFolder:
         empty = {"attempt": 0, "checkpoints": {}, "epochs": []}
         self._index = read_json(spark, f"{self.path}/checkpoints.json", default=empty)
 
+    def has(self, document: str) -> bool:
+        return exists(self.spark, f"{self.path}/{document}")
+
     def read_params(self) -> Params:
         return Params(**read_json(self.spark, f"{self.path}/params.json"))
 
@@ -92,14 +95,16 @@ class ModelFolder:
         """The pass folder that a checkpoint came from."""
         return posixpath.dirname(f"{self.path}/{self._entry(name)['state']}")
 
-    def save_epoch(self, epoch: int, checkpoint: Checkpoint, validation: dict) -> bool:
+    def save_epoch(
+        self, epoch: int, checkpoint: Checkpoint, training: dict, validation: dict
+    ) -> bool:
         """Make an epoch's result "last", and "best" unless it is worse. Returns whether it is."""
         entry = {**self._describe(checkpoint), "next_epoch": epoch + 1, "validation": validation}
         is_best = _score(entry) >= _score(self._index["checkpoints"].get(BEST, {}))
-        folder = posixpath.dirname(entry["state"])
-        self._index["epochs"].append(
-            {"epoch": epoch, "folder": folder, "validation": validation, "is_best": is_best}
-        )
+        results = {"training": training, "validation": validation, "is_best": is_best}
+        epochs = self._index["epochs"]
+        epochs.append({"epoch": epoch, "folder": posixpath.dirname(entry["state"]), **results})
+        self.write_metrics("train", [{"epoch": e["epoch"], **e["training"]} for e in epochs])
         self._name({LAST: entry, BEST: entry} if is_best else {LAST: entry})
         return is_best
 
@@ -124,12 +129,23 @@ class ModelFolder:
         self._name(for_each(self.spark, checkpoints, copy))
 
     def rewind_to(self, name: str) -> None:
-        """Make another checkpoint "last", so that training goes on from there."""
+        """Make another checkpoint "last", so that training goes on from there.
+
+        Until :meth:`finish`, asking for the same one again means going on after a stop.
+        """
         entry = self._entry(name)
+        if name in (LAST, self._index.get("rewound_to")):
+            return
         if entry != self._index["checkpoints"].get(LAST):
             kept = [e for e in self._index["epochs"] if e["epoch"] < entry["next_epoch"]]
             self._index.update(epochs=kept, attempt=self._index["attempt"] + 1)
-            self._name({LAST: entry})
+        self._index["rewound_to"] = name
+        self._name({LAST: entry})
+
+    def finish(self) -> None:
+        """Note that the run has trained all that it was asked to."""
+        if self._index.pop("rewound_to", None):
+            self._name({})
 
     def _entry(self, name: str) -> dict:
         if name not in self._index["checkpoints"]:

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.columns import FILE_KEY, PASS_KEY, ROW_KEY
-from tillcast.limits import FILE_ROWS
-from tillcast.operators.hot_keys import hot_keys
 from tillcast.sources.storage import replace_table
 
-# A copied file may be this many times the usual size before it is too much for one task.
-OVERSIZED = 16
+# A row group is read by a single task. With one to a file, a task can train on a file as it is.
+ONE_ROW_GROUP = {"parquet.block.size": 256 << 20}
 
 
 def write_shards(laid_out: DataFrame, path: str) -> DataFrame:
     """Store rows that are already partitioned and sorted by file, and return them as stored."""
-    return replace_table(laid_out, path, *FILE_KEY)
+    return replace_table(laid_out, path, *FILE_KEY, options=ONE_ROW_GROUP)
 
 
 def _in_row_order(rows: DataFrame) -> DataFrame:
@@ -33,39 +31,44 @@ def _in_row_order(rows: DataFrame) -> DataFrame:
 def copy_shards(examples: DataFrame, path: str) -> DataFrame:
     """Store examples in the files, and in the order, that their own row keys name.
 
-    An oversized file is written by several tasks, as consecutive parts in its folder.
+    One task writes each file, so the input decides how evenly the work is spread.
     """
-    spark, file_hash = examples.sparkSession, F.xxhash64(*FILE_KEY)
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    oversized = hot_keys(examples, file_hash, OVERSIZED * FILE_ROWS.of(spark))
-    if oversized is None:
-        divided = examples.repartition(tasks, *FILE_KEY)
-    else:
-        listed = oversized.toDF("_file", "_n_rows")
-        marked = examples.join(listed, file_hash == F.col("_file"), "left")
-        # Ranges never part equal keys, so all other files stay whole.
-        place = F.when(F.col("_n_rows").isNotNull(), F.col("row_no"))
-        divided = marked.repartitionByRange(tasks, *FILE_KEY, place).select(*examples.columns)
-    return write_shards(_in_row_order(divided), path)
+    tasks = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return write_shards(_in_row_order(examples.repartition(tasks, *FILE_KEY)), path)
 
 
 def list_shards(stored: DataFrame) -> DataFrame:
     """The manifest of a table read straight from files: one row per data file, in reading order.
 
     The paths are those that the scan takes rows from, so marker and checksum files never appear.
+    ``shard`` is null unless preparation laid the files out.
     """
-    files = stored.groupBy(*FILE_KEY, F.col("_metadata.file_path").alias("path")).count()
-    rank = F.dense_rank().over(Window.partitionBy(*PASS_KEY).orderBy("file_no"))
-    return files.select(
-        *FILE_KEY, (rank - 1).cast("long").alias("position"), F.col("count").alias("n_rows"), "path"
-    )
+    shard = F.max("shard") if "shard" in stored.columns else F.lit(None).cast("int")
+    files = stored.groupBy(*FILE_KEY, F.col("_metadata.file_path").alias("path"))
+    files = files.agg(F.count("*").alias("n_rows"), shard.alias("shard"))
+    rank = F.dense_rank().over(Window.partitionBy(*PASS_KEY).orderBy("file_no")).cast("long")
+    return files.select(*FILE_KEY, (rank - 1).alias("position"), "n_rows", "path", "shard")
+
+
+def path_in_table(path: str) -> Column:
+    """A data file's path from its split's folder on, which stays right if the table is moved."""
+    tail = F.regexp_extract(path, "^.*/(split=[^/]*/epoch=[^/]*/.*)$", 1)
+    return F.url_decode(F.replace(tail, F.lit("+"), F.lit("%2B")))
 
 
-def join_parts(manifest: DataFrame) -> DataFrame:
-    """List a file that :func:`copy_shards` wrote in parts just once, by the path of its folder."""
-    path = F.min("path")
-    folder = F.regexp_replace(path, "/[^/]*$", "")
-    return manifest.groupBy(*FILE_KEY, "position").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.when(F.count("*") > 1, folder).otherwise(path).alias("path"),
+def compare_with_manifest(spark: SparkSession, path: str, manifest: DataFrame) -> DataFrame:
+    """Per listed pass: ``n_listed`` files, the ``n_missing`` of them, and ``n_stray`` others.
+
+    Only names are read. Markers and checksums are not data files.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    present = reader.load(path).select(path_in_table("_metadata.file_path").alias("file"), "length")
+    listed = manifest.select(path_in_table("path").alias("file"), *PASS_KEY)
+    passes = listed.join(present, "file", "full").groupBy(F.substring_index("file", "/", 2))
+    counts = passes.agg(
+        *[F.max(name).alias(name) for name in PASS_KEY],
+        F.count("split").alias("n_listed"),
+        F.count_if(F.isnull("length")).alias("n_missing"),
+        F.count_if(F.isnull("split")).alias("n_stray"),
     )
+    return counts.where("n_listed > 0").select(*PASS_KEY, "n_listed", "n_missing", "n_stray")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +28,14 @@ class Table:
     def path_in(self, data_dir: str) -> str:
         return posixpath.join(data_dir, f"{self.name}.parquet")
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """Open the table at ``path``, failing if a declared column is missing."""
+    def read(self, spark: SparkSession, path: str, columns: Sequence[str] = ()) -> DataFrame:
+        """Open the table at ``path``, failing if a declared column is missing.
+
+        ``columns`` declares others in place of the usual ones.
+        """
         rows = spark.read.parquet(path)
         present = set(rows.columns)
-        missing = [name for name in self.columns if name not in present]
+        missing = [name for name in columns or self.columns if name not in present]
         if missing:
             raise ValueError(f"{path} lacks declared columns of {self.name}: {', '.join(missing)}")
         return rows
@@ -40,11 +44,6 @@ class Table:
         """The number of rows at ``path``, which Parquet footers give without a look at columns."""
         return spark.read.schema(self.schema).parquet(path).count()
 
-    def cast(self, rows: DataFrame) -> DataFrame:
-        """Give the declared columns among ``rows`` their declared types."""
-        differing = [name for name, kind in rows.dtypes if self.columns.get(name, kind) != kind]
-        return rows.withColumns({name: rows[name].cast(self.columns[name]) for name in differing})
-
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Open the table under its usual name in a folder of tables."""
         return self.read(spark, self.path_in(data_dir))
@@ -122,6 +121,32 @@ MODEL_WEIGHTS = Table(
         "updates_done": "bigint",
     },
 )
+# A joined table with columns of its owner's choice, and the networks that were set up for it.
+CUSTOM_FEATURES = Table("custom_features", {"idx": "bigint", "label": "bigint"})
+NETWORK_FEATURES = Table(
+    "network_features",
+    {
+        "network_id": "bigint",
+        "position": "bigint",
+        "feature": "string",
+        "kind": "string",
+        "width": "int",
+        "pooling": "string",
+    },
+)
+NETWORK_LAYERS = Table(
+    "network_layers",
+    {
+        "network_id": "bigint",
+        "position": "bigint",
+        "layer": "string",
+        "kind": "string",
+        "width": "int",
+        "bias": "boolean",
+        "dropout": "double",
+    },
+)
+NETWORK_WEIGHTS = Table("network_weights", {"network_id": "bigint", **MODEL_WEIGHTS.columns})
 BATCH_SCORES = Table(
     "batch_scores",
     {
