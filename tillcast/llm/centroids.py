@@ -11,8 +11,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tillcast.llm.arrays import distinct, ranges, reduce_rows, run_bounds
+from tillcast.llm.arrays import distinct, ranges, run_bounds
 
+LLOYD_STEPS = 5
 NEAR_LINKS, RANDOM_LINKS = 16, 3
 BLOCK_POINTS = 512
 
@@ -28,7 +29,8 @@ def blocks(rows: np.ndarray, size: int = BLOCK_POINTS) -> Iterator[np.ndarray]:
 def _bisect(points: np.ndarray, n_clusters: int, rng: np.random.Generator) -> list[np.ndarray]:
     """Split by 2-means again and again, giving each side points in proportion to its clusters."""
     if n_clusters == 1:
-        return [points.mean(axis=0)]
+        # A few far points would drag a mean out of a dense crowd, and leave the crowd to others.
+        return [np.median(points, axis=0)]
     n_left = n_clusters // 2
     cut = len(points) * n_left // n_clusters
     direction = rng.standard_normal(points.shape[1], np.float32)
@@ -39,15 +41,26 @@ def _bisect(points: np.ndarray, n_clusters: int, rng: np.random.Generator) -> li
 
 
 def balanced_centroids(points: np.ndarray, n_clusters: int, rng: np.random.Generator) -> np.ndarray:
-    """Centres of equally large clusters, eased by Lloyd's steps across the hierarchy's borders."""
-    centroids = _unit(np.stack(_bisect(points, n_clusters, rng)))
-    for _ in range(4):
-        nearest = np.concatenate([(some @ centroids.T).argmax(axis=1) for some in blocks(points)])
-        order = np.argsort(nearest, kind="stable")
-        centroids = _unit(reduce_rows(np.add, points[order], run_bounds(nearest[order])))
+    """Centres of about ``n_clusters`` equally large clusters.
+
+    Lloyd's steps ease the borders of the hierarchy. After each, a cluster that has grown too large
+    is split evenly again, and one that has dwindled is given up.
+    """
+    size, clusters = len(points) / n_clusters, [points]
+    for step in range(LLOYD_STEPS + 1):
+        parts = (_bisect(cluster, max(round(len(cluster) / size), 1), rng) for cluster in clusters)
+        centroids = _unit(np.stack([centre for part in parts for centre in part]))
+        if step < LLOYD_STEPS:
+            clusters = [some for some in _around(centroids, points) if len(some) > size / 4]
     return centroids
 
 
+def _around(centroids: np.ndarray, points: np.ndarray) -> list[np.ndarray]:
+    nearest = np.concatenate([(some @ centroids.T).argmax(axis=1) for some in blocks(points)])
+    order = np.argsort(nearest, kind="stable")
+    return np.split(points[order], run_bounds(nearest[order])[1:-1])
+
+
 class Found(NamedTuple):
     """Centroids near some points, ordered by point and then by ``rank``, which counts from 0."""
 

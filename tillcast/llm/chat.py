@@ -49,8 +49,8 @@ def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     slots = turns.groupBy("slot").agg(F.count("*").alias("n_rows"))
     slots = slots.withColumn("section", whole_div(F.col("slot.turn"), part_turns))
     slots = slots.fillna({"section": 0})
-    in_section = Window.partitionBy("slot.conv_id", "section").orderBy(F.asc_nulls_last("slot.turn"))
-    slots = slots.withColumn("offset", sum_before("n_rows", in_section))
+    by_turn = Window.partitionBy("slot.conv_id", "section").orderBy(F.asc_nulls_last("slot.turn"))
+    slots = slots.withColumn("offset", sum_before("n_rows", by_turn))
     place = F.col("offset") + F.pmod(F.xxhash64("speaker", "text"), "n_rows")
     return turns.join(slots, "slot").withColumn("part", whole_div(place, part_turns))
 

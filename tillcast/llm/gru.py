@@ -69,7 +69,7 @@ class Gru(NamedTuple):
         return self._softmax(np.stack(votes))
 
     def gradients(self, symbols: np.ndarray, classes: np.ndarray) -> Gru:
-        """Backpropagate through time the mean cross-entropy of all bytes with their windows' class."""
+        """Backpropagate through time the bytes' mean cross-entropy with their windows' class."""
         rows, states, trace = _both_ways(symbols), [self._start(len(classes))], []
         for step_rows in rows:
             state, *gates_and_echo = self._step(states[-1], step_rows)

@@ -34,6 +34,14 @@ def _creative_commons(code: str, name: str) -> list[Template]:
 
 
 # One-line statements, and the licences' own standard notices and granting clauses.
+_BSD_CLAUSES = (
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met: 1. Redistributions of source code "
+    "must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution."
+)
 TEMPLATES = (
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved.", "all rights reserved"),
     Template("MIT", "Released under the MIT License.", "MIT"),
@@ -42,10 +50,10 @@ TEMPLATES = (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         'software and associated documentation files (the "Software"), to deal in the Software '
         "without restriction, including without limitation the rights to use, copy, modify, merge, "
-        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons "
-        "to whom the Software is furnished to do so, subject to the following conditions: The above "
-        "copyright notice and this permission notice shall be included in all copies or substantial "
-        "portions of the Software.",
+        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+        "persons to whom the Software is furnished to do so, subject to the following conditions: "
+        "The above copyright notice and this permission notice shall be included in all copies or "
+        "substantial portions of the Software.",
     ),
     Template("Apache-2.0", "Licensed under the Apache License, Version 2.0.", "Apache 2"),
     Template(
@@ -54,15 +62,7 @@ TEMPLATES = (
         "except in compliance with the License. You may obtain a copy of the License at",
         "Apache 2",
     ),
-    Template(
-        "BSD-2-Clause",
-        _BSD_CLAUSES := "Redistribution and use in source and binary forms, with or without "
-        "modification, are permitted provided that the following conditions are met: 1. "
-        "Redistributions of source code must retain the above copyright notice, this list of "
-        "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce "
-        "the above copyright notice, this list of conditions and the following disclaimer in the "
-        "documentation and/or other materials provided with the distribution.",
-    ),
+    Template("BSD-2-Clause", _BSD_CLAUSES),
     Template(
         "BSD-3-Clause",
         f"{_BSD_CLAUSES} 3. Neither the name of the copyright holder nor the names of its "

@@ -127,12 +127,13 @@ class LicenseIndex:
         edges = np.flatnonzero((steps > [[BAND], [0], [0]]).any(axis=0))
         first, last = edges[:-1], edges[1:] - 1
         clusters = np.stack([text[first], template[first], diagonal[first], diagonal[last]], 1)
-        return clusters[np.diff(edges) >= LEAST_VOTES * self.n_fingerprints[template[first]]].tolist()
+        enough = LEAST_VOTES * self.n_fingerprints[template[first]]
+        return clusters[np.diff(edges) >= enough].tolist()
 
     def _matches(self, words: Words) -> Iterator[_Match]:
         hashes = words.hashes()
         for text, template, lowest, highest in self._candidates(words, hashes):
-            wording = self.wordings[template]
+            wording, key_words = self.wordings[template], set(self.key_words[template])
             # A notice that is repeated back to back gives one long cluster, taken piece by piece.
             for low in range(lowest, highest + 1, len(wording)):
                 slack = min(BAND, len(wording) // 2)
@@ -142,7 +143,7 @@ class LicenseIndex:
                 found = align(wording, nearby, low - slack - start, high - start)
                 matched = [word for i, word in enumerate(wording) if found.matched >> i & 1]
                 coverage = len(matched) / len(wording)
-                if coverage >= self.least_coverage and set(self.key_words[template]) <= set(matched):
+                if coverage >= self.least_coverage and key_words <= set(matched):
                     span = start + found.first, start + found.last
                     yield _Match(*span, found.score, coverage, template)
 

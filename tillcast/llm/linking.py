@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.batches import runs
 from tillcast.llm.components import connected_components
-from tillcast.llm.frames import Columns, broadcast_if_small, map_batches, runs
+from tillcast.llm.frames import Columns, broadcast_if_small, map_batches
 from tillcast.sources.storage import materialize
 
 # Given the payloads of some members, a test of which of the ``others`` match member ``i``.

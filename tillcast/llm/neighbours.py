@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours by inner product, in balanced posting lists (Chen and others, 2021).
+"""Approximate nearest neighbours by inner product, in balanced posting lists (Chen et al., 2021).
 
 Centroids are fitted on a bounded sample, and every task holds them as a graph. Each vector goes to
 the list of its nearest centroid, and near a border to several. A query probes the lists whose
@@ -20,10 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.batches import runs
 from tillcast.limits import Limit
 from tillcast.llm.arrays import bounds_of, list_column, list_parts, owners, ranges
 from tillcast.llm.centroids import CentroidGraph, balanced_centroids, blocks
-from tillcast.llm.frames import Columns, annotate, map_batches, runs
+from tillcast.llm.frames import Columns, annotate, map_batches
 from tillcast.parallel import spread
 from tillcast.sources.storage import materialize
 
@@ -161,7 +162,7 @@ def _best(group: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tup
     return group[order], rank[rank <= k], ids[order], scores[order]
 
 
-def _nearest_in_tile(queries: pa.RecordBatch, stored: pa.RecordBatch, width: int, k: int) -> Columns:
+def _shortlists(queries: pa.RecordBatch, stored: pa.RecordBatch, width: int, k: int) -> Columns:
     """Shortlist by one matrix product, and score again pair by pair.
 
     The product's rounding depends on a vector's place in it, which would break ties at random.
@@ -185,7 +186,7 @@ def _search_tiles(batches: Iterator[pa.RecordBatch], width: int, k: int) -> Iter
         tile = pa.concat_batches(list(pieces))
         asks = tile["asks"].to_numpy(zero_copy_only=False)
         if asks.any() and not asks.all():
-            yield _nearest_in_tile(tile.filter(asks), tile.filter(~asks), width, k)
+            yield _shortlists(tile.filter(asks), tile.filter(~asks), width, k)
 
 
 def _merge_shortlists(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[Columns]:
@@ -202,8 +203,8 @@ def _meet(stored: DataFrame, asked: DataFrame, width: int, k: int) -> DataFrame:
     """Rank for each query the vectors with which it has one of its ``lists`` in common."""
     tile_vectors = TILE_VECTORS.of(stored.sparkSession)
     asks, draw = F.col("asks"), F.xxhash64("vec_id", "list_id")
-    rows = stored.withColumn("asks", F.lit(False)).unionByName(asked.withColumn("asks", F.lit(True)))
-    rows = rows.withColumn("list_id", F.explode("lists"))
+    stored, asked = stored.withColumn("asks", F.lit(False)), asked.withColumn("asks", F.lit(True))
+    rows = stored.unionByName(asked).withColumn("list_id", F.explode("lists"))
     # One row per list, and the sample bounds the number of lists.
     shapes = rows.groupBy("list_id").agg(
         F.ceil(F.count_if(~asks) / tile_vectors).alias("n_shards"),
@@ -243,7 +244,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 20) -> DataFrame:
 def measure_recall(
     index: VectorIndex, queries: DataFrame, k: int = 20, n_queries: int = 500
 ) -> float:
-    """The share of the true neighbours that is found, by brute force for a sample of the queries."""
+    """The share of the true neighbours that is found, by brute force for a sample of queries."""
     sample = _usable(queries).orderBy(F.xxhash64("vec_id")).limit(n_queries)
     sample = materialize(sample, "queries")
     in_one_list = (rows.withColumn("lists", F.array(F.lit(0))) for rows in (index.vectors, sample))

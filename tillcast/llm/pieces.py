@@ -115,7 +115,8 @@ def _filter_forward(lattice: _Lattice, log_weights: np.ndarray) -> np.ndarray:
     totals = np.zeros(len(lattice.edge_bounds))
     for low, high in pairwise(lattice.levels.tolist()):
         bounds = lattice.edge_bounds[low : high + 1]
-        level, firsts, counts = slice(bounds[0], bounds[-1]), bounds[:-1] - bounds[0], np.diff(bounds)
+        level = slice(bounds[0], bounds[-1])
+        firsts, counts = bounds[:-1] - bounds[0], np.diff(bounds)
         paths = totals.take(lattice.origin[level]) + chances[level]
         peaks = np.maximum.reduceat(paths, firsts)
         paths = np.exp(paths - peaks.repeat(counts))

@@ -34,7 +34,7 @@ from tillcast.parallel import spread
 
 SAMPLE = SampleBound(rows=20_000, text_bytes=12 << 20)
 FEATURE_BITS = 18
-BATCH_ROWS = 32
+BATCH_ROWS, MOST_PASSES = 32, 50
 
 # A statistic is an input as a number, and again as one of so many steps, which lets it bend.
 N_STEPS = 8
@@ -210,6 +210,7 @@ def fit_quality(
 
     rng, seen = np.random.default_rng(seed), np.flatnonzero(np.bincount(inputs.places))
     model.table[seen, 1:] = rng.normal(0, 0.05, (len(seen), rank))
+    n_steps = min(n_steps, -(-MOST_PASSES * len(sample) // BATCH_ROWS))
     batches = np.resize(rng.permutation(len(sample)), (n_steps, BATCH_ROWS))
     train(model, inputs, sample["label"].cast(pa.int64()).to_numpy() > 0, batches)
     return model

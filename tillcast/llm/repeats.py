@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.batches import runs
 from tillcast.limits import Limit
 from tillcast.llm.arrays import (
     binary_column,
@@ -42,7 +43,6 @@ from tillcast.llm.frames import (
     map_batches,
     named,
     portions,
-    runs,
     text_of,
     unused_name,
 )

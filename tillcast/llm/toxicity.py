@@ -29,7 +29,7 @@ from tillcast.llm.arrays import (
 from tillcast.llm.chain import CERTAIN, marginals
 from tillcast.llm.fitting import Adam, SampleBound, labelled_sample
 from tillcast.llm.frames import Columns, annotate, text_of
-from tillcast.llm.words import Words, characters_before, fold, min_hashes, split_words, windows
+from tillcast.llm.words import Words, fold, min_hashes, split_words, windows
 from tillcast.parallel import spread
 
 SAMPLE = SampleBound(rows=20_000, text_bytes=12 << 20)
@@ -152,8 +152,7 @@ def fit_tagger(
     table = np.zeros(1 << FEATURE_BITS, np.float32)
     if not tags.any():
         return ToxicityModel(table, -CERTAIN, 0.0)
-    # The runs hold far more than their share of toxic tokens, so the bias is not learned from them.
-    word, bias = _codes(words.hashes()), float(np.log(tags.mean()))
+    word, prior = _codes(words.hashes()), np.log(tags.mean())
     tokens, bounds = _training_runs(words, tags)
     runs = words._replace(starts=words.starts[tokens], ends=words.ends[tokens], bounds=bounds)
     used, features = np.unique(np.stack(_features(runs)), return_inverse=True)
@@ -162,17 +161,19 @@ def fit_tagger(
     active[:WORD_PLACES, np.bincount(word)[word[tokens]] == 1] = False
     seen, seen_pairs = marginals(np.where(tags[tokens], CERTAIN, -CERTAIN), 0.0, bounds)
 
-    weights, coupling = np.zeros(len(used)), np.zeros(())
-    optimiser = Adam([weights, coupling], epsilon=0.1)
+    weights, bias, coupling = np.zeros(len(used)), np.array(prior), np.zeros(())
+    optimiser = Adam([weights, bias, coupling], epsilon=0.1)
     for step in range(n_steps):
         emissions = (weights[features] * active).sum(axis=0) + bias
         expected, expected_pairs = marginals(emissions, coupling, bounds)
         errors = expected - seen
         slopes = np.bincount(features.ravel(), (errors * active).ravel(), len(used))
-        gradients = slopes + ridge * weights, expected_pairs - seen_pairs + coupling
+        gradients = slopes + ridge * weights, errors.sum(), expected_pairs - seen_pairs + coupling
         optimiser.step(gradients, 0.4 * (1 - step / n_steps))
+        # The runs hold far more than their share of toxic tokens, which must not raise the bias.
+        np.minimum(bias, prior, out=bias)
     table[used] = weights
-    return ToxicityModel(table, bias, float(coupling))
+    return ToxicityModel(table, float(bias), float(coupling))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, bound: SampleBound = SAMPLE) -> ToxicityModel:
@@ -193,8 +194,8 @@ def fit_toxicity_from_spans(
     sample = labelled_sample(docs, labels, bound)
     words = split_words(sample["text"], fold)
     spans, by_text = list_parts(sample["label"])
-    origins = characters_before(words.data, words.text_bounds)[owners(by_text)]
-    word_places = characters_before(words.data, words.starts)
+    origins = words.characters_before(words.text_bounds)[owners(by_text)]
+    word_places = words.characters_before(words.starts)
     first, beyond = (
         np.searchsorted(word_places, origins + spans.field(edge).to_numpy())
         for edge in ("start", "end")

@@ -55,17 +55,14 @@ def fold(data: np.ndarray) -> np.ndarray:
     return folded
 
 
-def characters_before(data: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """How many UTF-8 characters start before each of the byte places."""
-    return places - np.searchsorted(np.flatnonzero(data & 0xC0 == 0x80), places)
-
-
 class Words(NamedTuple):
     """Word ``i`` is ``data[starts[i]:ends[i]]``, and ``bounds`` divides the words among texts.
 
-    ``data`` holds the texts at ``text_bounds``, each followed by a blank.
+    ``source`` holds the texts at ``text_bounds``, each followed by a blank. ``data`` is the same
+    once normalised.
     """
 
+    source: np.ndarray
     data: np.ndarray
     text_bounds: np.ndarray
     starts: np.ndarray
@@ -93,11 +90,15 @@ class Words(NamedTuple):
         hashes[long] = mix(hashes[long] + reduce_rows(np.add, more, bounds_of(n_more)))
         return hashes
 
+    def characters_before(self, places: np.ndarray) -> np.ndarray:
+        """How many UTF-8 characters start before each of the byte places."""
+        return places - np.searchsorted(np.flatnonzero(self.source & 0xC0 == 0x80), places)
+
     def character_spans(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where runs of words start and end in their texts, in characters from 0, end excluded."""
         origins = self.text_bounds[np.searchsorted(self.bounds, first, "right") - 1]
         places = np.stack([origins, self.starts[first], self.ends[last]])
-        origin, start, end = characters_before(self.data, places)
+        origin, start, end = self.characters_before(places)
         return start - origin, end - origin
 
 
@@ -106,14 +107,13 @@ def split_words(
 ) -> Words:
     """Split at blanks and at the control characters 9 to 13. A null text has no words."""
     texts = texts.cast(pa.binary()).fill_null(b"")
-    data, text_bounds = binary_parts(pc.binary_join_element_wise(texts, b"", b" "))
-    data = np.concatenate([data, np.full(8, BLANK, np.uint8)])
-    if normalise:
-        data = normalise(data)
+    source, text_bounds = binary_parts(pc.binary_join_element_wise(texts, b"", b" "))
+    source = np.concatenate([source, np.full(8, BLANK, np.uint8)])
+    data = normalise(source) if normalise else source
     inside = (data != BLANK) & (data - 9 > 4)
     edges = np.flatnonzero(np.diff(inside, prepend=False))
     starts, ends = edges[0::2].copy(), edges[1::2].copy()
-    return Words(data, text_bounds, starts, ends, np.searchsorted(starts, text_bounds))
+    return Words(source, data, text_bounds, starts, ends, np.searchsorted(starts, text_bounds))
 
 
 class Windows(NamedTuple):
