@@ -6,8 +6,9 @@ extra ones included, and an empty table gives an empty table.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillcast.llm.decontamination import drop_contaminated
 from tillcast.llm.near_duplicates import drop_near_duplicates
@@ -17,7 +18,7 @@ from tillcast.llm.quality import drop_low_quality
 from tillcast.llm.queries import LEAST_QUALITY_SCORE, quality_model
 from tillcast.llm.repeats import drop_repeats
 from tillcast.llm.tables import BENCHMARK, DOCUMENTS
-from tillcast.sources.storage import materialize
+from tillcast.sources.storage import materialize_result
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,8 +69,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each one's result in the shared folder."""
+    """Apply all stages to the folder's documents, storing each result in the shared folder."""
     docs = DOCUMENTS.load(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
