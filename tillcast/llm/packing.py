@@ -8,9 +8,15 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import binary_column, binary_parts, run_bounds
 from tillcast.llm.frames import Columns
+from tillcast.parallel import most_shuffle_tasks
+
+# Up to this many buckets each get a task of their own, however small the cluster.
+OWN_TASKS = 10_000
 
 
 def packed_schema(*fields: str) -> str:
@@ -19,7 +25,9 @@ def packed_schema(*fields: str) -> str:
 
 
 def pack(buckets: np.ndarray, *fields: np.ndarray) -> Columns:
-    """One row per bucket, with its records in their given order. There must be some."""
+    """One row per bucket, with its records in their given order."""
+    if not len(buckets):
+        return [[]] * (2 + 2 * len(fields))
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max())), kind="stable")
     bounds = run_bounds(buckets[order])
     columns = [buckets[order[bounds[:-1]]], np.diff(bounds)]
@@ -32,6 +40,13 @@ def pack(buckets: np.ndarray, *fields: np.ndarray) -> Columns:
     return columns
 
 
+def by_bucket(packed: DataFrame, n_buckets: int) -> DataFrame:
+    """Shuffle packed rows so that those of a bucket follow each other in one task."""
+    n_tasks = min(n_buckets, max(OWN_TASKS, most_shuffle_tasks(packed.sparkSession)))
+    dealt = packed.repartitionById(n_tasks, F.col("bucket").cast("int"))
+    return dealt.sortWithinPartitions("bucket")
+
+
 def unpack(rows: pa.RecordBatch, field: str) -> np.ndarray:
     """One field of all the records in ``rows``."""
     counts = rows["n_records"].to_numpy()

@@ -1,9 +1,9 @@
 """Remove the passages that an earlier document already holds.
 
 Every window of a fixed number of words gets two Rabin-Karp hashes. One picks its bucket, and Spark
-shuffles the other there with the window's place, at about 12 bytes a window. In a bucket, equal
-hashes are counted together, and all outside the first document are repeats. Those are gathered by
-document and merged into maximal intervals.
+shuffles the other there with the window's place, many windows to a row. In a bucket, equal hashes
+are counted together, and all outside the first document are repeats. A second shuffle gathers those
+by document, where they merge into maximal intervals.
 
 Buckets multiply with the corpus and stay equally full, so the chance that a window is taken for
 another stays near 1e-13 at any size. A window that many documents share is settled where it is
@@ -27,7 +27,6 @@ from tillcast.limits import Limit
 from tillcast.llm.arrays import (
     binary_column,
     bounds_of,
-    list_column,
     list_parts,
     mix,
     owners,
@@ -46,16 +45,16 @@ from tillcast.llm.frames import (
     text_of,
     unused_name,
 )
-from tillcast.llm.packing import pack, packed_schema, unpack
+from tillcast.llm.packing import by_bucket, pack, packed_schema, unpack
 from tillcast.llm.words import BLANK, split_words, windows
-from tillcast.parallel import core_count, most_shuffle_tasks, spread
+from tillcast.parallel import core_count, spread
 from tillcast.sources.storage import materialize
 
 # The text whose windows make one bucket.
-BUCKET_TEXT_BYTES = Limit("spark.tillcast.llm.bucketTextBytes", 4 << 20)
+BUCKET_TEXT_BYTES = Limit("spark.tillcast.llm.bucketTextBytes", 8 << 20)
 
 HASHED_PORTION_BYTES = 2 << 20
-LEAST_SETTLED_WINDOWS = 1 << 20
+LEAST_SETTLED_WINDOWS = 2 << 20
 
 # Real hashes are odd. This one marks a window that is already known to be a repeat.
 SETTLED = 0
@@ -92,42 +91,38 @@ def _hash_windows(
         yield pack((routes % n_buckets).view(np.int64), hashes, doc_ids, ranges(0, counts))
 
 
-def _settle(records: list[np.ndarray]) -> tuple[Columns, np.ndarray]:
-    """The starts of the repeats among the records, by document, and the records still open."""
+def _settle(records: list[np.ndarray], n_buckets: int) -> tuple[Columns, np.ndarray]:
+    """The repeats among the records, packed in buckets of documents, and the records still open."""
     hashes, doc_ids, starts = joined = np.hstack(records)
     repeats = _are_repeats(hashes, doc_ids)
-    found = np.flatnonzero(repeats)
-    found = found[np.argsort(doc_ids[found], kind="stable")]
-    bounds = run_bounds(doc_ids[found])
-    by_document = doc_ids[found[bounds[:-1]]], list_column(bounds, starts[found].astype(np.int32))
-    return by_document, joined.compress(~repeats, axis=1)
+    buckets = (mix(doc_ids[repeats]) % n_buckets).view(np.int64)
+    return pack(buckets, doc_ids[repeats], starts[repeats]), joined.compress(~repeats, axis=1)
 
 
-def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _find_repeats(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[Columns]:
     for bucket in runs(batches, "bucket"):
         records, room = [], LEAST_SETTLED_WINDOWS
         for rows in bucket:
             records.append(np.stack([unpack(rows, field) for field in FIELDS]))
             room -= records[-1].shape[1]
             if room < 0:
-                repeats, still_open = _settle(records)
+                repeats, still_open = _settle(records, n_buckets)
                 records, room = [still_open], LEAST_SETTLED_WINDOWS
                 yield repeats
-        yield _settle(records)[0]
+        yield _settle(records, n_buckets)[0]
 
 
 def _merge_windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Columns]:
     """Merge each document's repeated windows wherever they overlap or touch."""
-    for batch in portions(batches):
-        starts, bounds = list_parts(batch["starts"])
-        places = np.sort(owners(bounds) << 32 | starts.to_numpy())
+    for bucket in runs(batches, "bucket"):
+        rows = pa.concat_batches(list(bucket))
+        docs = pa.array(unpack(rows, "doc_id")).dictionary_encode()
+        places = np.sort(docs.indices.to_numpy().astype(np.int64) << 32 | unpack(rows, "start"))
         opens = np.flatnonzero(np.diff(places, prepend=-width - 1) > width)
         closes = np.append(opens[1:], len(places)) - 1
-        starts = places & 0xFFFFFFFF
-        intervals = struct_list_column(
-            np.searchsorted(opens, bounds), start=starts[opens], end=starts[closes] + width
-        )
-        yield batch["doc_id"], intervals
+        starts, by_document = places & 0xFFFFFFFF, run_bounds(places[opens] >> 32)
+        intervals = struct_list_column(by_document, start=starts[opens], end=starts[closes] + width)
+        yield docs.dictionary, intervals
 
 
 def repeated_intervals(docs: DataFrame, window_words: int = 50) -> DataFrame:
@@ -146,20 +141,11 @@ def repeated_intervals(docs: DataFrame, window_words: int = 50) -> DataFrame:
     n_buckets = max(core_count(spark), math.ceil(n_bytes / BUCKET_TEXT_BYTES.of(spark)))
 
     hashing = partial(_hash_windows, width=window_words, n_buckets=n_buckets)
-    buckets = (
-        map_batches(spread(docs), hashing, packed_schema(*FIELDS))
-        .repartitionById(min(n_buckets, most_shuffle_tasks(spark)), F.col("bucket").cast("int"))
-        .sortWithinPartitions("bucket")
-    )
-    repeats = map_batches(buckets, _find_repeats, "doc_id bigint, starts array<int>")
-    # A document's windows lie in all buckets, so there is nothing to combine before this shuffle.
-    repeats = repeats.repartition("doc_id").groupBy("doc_id")
-    repeats = repeats.agg(F.flatten(F.collect_list("starts")).alias("starts"))
-    return map_batches(
-        repeats.select("starts", "doc_id"),
-        partial(_merge_windows, width=window_words),
-        f"doc_id bigint, intervals {INTERVALS}",
-    )
+    hashed = by_bucket(map_batches(spread(docs), hashing, packed_schema(*FIELDS)), n_buckets)
+    counting = partial(_find_repeats, n_buckets=n_buckets)
+    repeats = by_bucket(map_batches(hashed, counting, packed_schema("doc_id", "start")), n_buckets)
+    merging = partial(_merge_windows, width=window_words)
+    return map_batches(repeats, merging, f"doc_id bigint, intervals {INTERVALS}")
 
 
 def _cut(texts: pa.Array, intervals: pa.Array, single_spaced: bool) -> Columns:
