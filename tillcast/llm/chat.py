@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.integers import whole_div
-from tillcast.llm.frames import named, text_of
+from tillcast.llm.frames import broadcast_if_small, named, text_of
 from tillcast.operators.ordering import sum_before
+from tillcast.sources.storage import materialize
 
 UNKNOWN_SPEAKER = "unknown"
 
@@ -44,15 +45,25 @@ class ChatTemplate:
 
 
 def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Cut conversations by turn number into sections, and crowded sections again into parts."""
-    turns = turns.withColumn("slot", F.struct("conv_id", "turn"))
-    slots = turns.groupBy("slot").agg(F.count("*").alias("n_rows"))
-    slots = slots.withColumn("section", whole_div(F.col("slot.turn"), part_turns))
-    slots = slots.fillna({"section": 0})
-    by_turn = Window.partitionBy("slot.conv_id", "section").orderBy(F.asc_nulls_last("slot.turn"))
-    slots = slots.withColumn("offset", sum_before("n_rows", by_turn))
-    place = F.col("offset") + F.pmod(F.xxhash64("speaker", "text"), "n_rows")
-    return turns.join(slots, "slot").withColumn("part", whole_div(place, part_turns))
+    """Cut conversations by turn number into sections, and crowded sections again into parts.
+
+    Only ids are shuffled to find the cuts. Copies of a message count once and fall into one part.
+    """
+    section = F.coalesce(whole_div(F.col("turn"), part_turns), F.lit(0))
+    turns = turns.withColumn("section", section).withColumn("key", F.xxhash64("conv_id", "section"))
+    sizes = turns.groupBy("key").count()
+    crowded = materialize(sizes.where(F.col("count") > part_turns), "crowded-sections")
+    if crowded.isEmpty():
+        return turns.withColumn("part", F.lit(0).cast("bigint"))
+
+    slot, draw = F.xxhash64("key", "turn").alias("slot"), F.xxhash64("speaker", "text")
+    messages = turns.join(broadcast_if_small(crowded), "key").select("key", "turn", slot, draw)
+    slots = messages.distinct().groupBy("key", "turn", "slot").count()
+    offset = sum_before("count", Window.partitionBy("key").orderBy(F.asc_nulls_last("turn")))
+    slots = materialize(slots.select("slot", "count", offset.alias("offset")), "turn-slots")
+    placed = turns.withColumn("slot", slot).join(broadcast_if_small(slots), "slot", "left")
+    place = F.coalesce(F.col("offset") + F.pmod(draw, "count"), F.lit(0))
+    return placed.withColumn("part", whole_div(place, part_turns))
 
 
 def _mask_spans(messages: Column) -> Column:
@@ -95,12 +106,12 @@ def rotate_perspectives(
         F.col("turn").cast("bigint"),
         named(speaker).cast("string").alias("speaker"),
         F.coalesce(text_of(), F.lit("")).alias("text"),
-    ).distinct()
+    )
     body = F.concat(template.defused(F.col("text")), F.lit(template.closing))
     message = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "speaker", body.alias("body"))
     keys = "conv_id", "section", "part"
     parts = _in_parts(turns, part_turns).groupBy(*keys)
-    parts = parts.agg(F.sort_array(F.collect_list(message)).alias("messages"))
+    parts = parts.agg(F.sort_array(F.collect_set(message)).alias("messages"))
 
     system = F.array(*map(F.lit, template.system_speakers)).cast("array<string>")
     participants = F.array_except(F.array_compact("messages.speaker"), system)
