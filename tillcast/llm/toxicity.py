@@ -152,13 +152,14 @@ def fit_tagger(
     table = np.zeros(1 << FEATURE_BITS, np.float32)
     if not tags.any():
         return ToxicityModel(table, -CERTAIN, 0.0)
-    word, prior = _codes(words.hashes()), np.log(tags.mean())
+    prior = np.log(tags.mean())
     tokens, bounds = _training_runs(words, tags)
     runs = words._replace(starts=words.starts[tokens], ends=words.ends[tokens], bounds=bounds)
     used, features = np.unique(np.stack(_features(runs)), return_inverse=True)
-    # A word that occurs once goes by its prefixes alone, and so teaches what to make of new words.
-    active = np.ones(features.shape, bool)
-    active[:WORD_PLACES, np.bincount(word)[word[tokens]] == 1] = False
+    # A feature that occurs once is left out, so that rare words teach what to make of new ones.
+    active = np.bincount(features.ravel())[features] > 1
+    # So are all features of some clean tokens: a new word is clean, even next to a toxic one.
+    active[:, ~tags[tokens] & (mix(tokens) % 10 == 0)] = False
     seen, seen_pairs = marginals(np.where(tags[tokens], CERTAIN, -CERTAIN), 0.0, bounds)
 
     weights, bias, coupling = np.zeros(len(used)), np.array(prior), np.zeros(())
