@@ -88,7 +88,7 @@ def weights():
     for name, doubled in (("best", [1, 2]), ("last", [2])):
         tensors = {tensor: np.zeros(shape) for tensor, shape in NETWORK.shapes().items()}
         tensors[INDUSTRY][:2] = [[0.5], [1.5]]
-        tensors["fc0_weight"][0, 0] = 1
+        tensors["fc0_weight"][0, -13] = 1
         tensors["fc1_weight"][doubled, 0] = log(2)
         for tensor, matrix in tensors.items():
             values = ((name, tensor, n, v, 0 * v, 0 * v, 1, 1) for n, v in enumerate(matrix))
