@@ -68,6 +68,12 @@ def test_a_sample_keeps_its_bounds_and_ignores_partitioning(spark):
     assert 4 <= len(fewer) <= 5 and fewer == sample[: len(fewer)]
 
 
+def test_a_balanced_sample_holds_the_rare_class(spark):
+    docs, marks = documents(spark, ["text"] * 2000), labels(spark, [1] * 3 + [0] * 1997)
+    sample = labelled_sample(docs, marks, SampleBound(rows=20, text_bytes=4000), balanced=True)
+    assert sorted(sample["label"].to_pylist()) == [0] * 17 + [1] * 3
+
+
 @pytest.mark.parametrize("task_links", [10_000, 60])
 def test_components_of_a_chain_a_hub_and_pairs(spark, task_links):
     nodes = random.Random(3).sample(range(-(10**6), 10**6), 700)

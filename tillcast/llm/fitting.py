@@ -21,28 +21,35 @@ class SampleBound(NamedTuple):
 
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, bound: SampleBound, extra: Sequence[Column] = ()
+    docs: DataFrame,
+    labels: DataFrame,
+    bound: SampleBound,
+    extra: Sequence[Column] = (),
+    balanced: bool = False,
 ) -> pa.RecordBatch:
     """``text``, ``label`` and ``extra`` of the labelled documents whose ids hash lowest.
 
     ``labels`` has ``doc_id`` and ``label``. A null label or id is no label, and of several labels
     of a document the greatest counts. Texts are never cut: one that would fill over a quarter of
     the sample is passed over. The sample does not depend on how the tables are partitioned.
+    If ``balanced``, labels are a model's few classes, and each gets an equal part of the sample.
     """
-    draw = F.xxhash64("doc_id")
+    labels, draw = labels.dropna(subset="label"), F.xxhash64("doc_id") + float(2**63)
+    if balanced and (sizes := labels.groupBy("label").count().collect()):
+        draw *= F.create_map(*[F.lit(value) for size in sizes for value in size])[F.col("label")]
     drawn = (
-        labels.where(F.col("label").isNotNull())
-        .groupBy("doc_id")
+        labels.groupBy("doc_id")
         .agg(F.max("label").alias("label"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(draw)
+        .withColumn("draw", draw)
+        .orderBy("draw")
         .limit(bound.rows)
     )
     drawn = docs.sparkSession.createDataFrame(drawn.toArrow(), drawn.schema)
     rows = (
         docs.select("doc_id", F.coalesce(text_of(), F.lit("")).alias("text"), *extra)
         .join(F.broadcast(drawn), "doc_id")
-        .withColumns({"draw": draw, "n_bytes": F.octet_length("text")})
+        .withColumn("n_bytes", F.octet_length("text"))
         .where(F.col("n_bytes") <= bound.text_bytes // 4)
     )
     sizes = rows.select("draw", "n_bytes").orderBy("draw").limit(bound.rows + 1).toArrow()

@@ -89,12 +89,12 @@ def fit_language(
     n_steps: int = 200,
     seed: int = 23,
 ) -> LanguageModel:
-    """Train on random windows of a sample within ``bound``, drawing all its languages equally.
+    """Train on random windows of a sample within ``bound``, drawing all languages equally.
 
     ``labels`` has ``doc_id`` and ``label``, the language. Texts without a letter teach nothing. If
     no other is labelled, the model calls every text undetermined.
     """
-    sample = labelled_sample(docs, labels, bound)
+    sample = labelled_sample(docs, labels, bound, balanced=True)
     sample = sample.filter(_have_letters(sample["text"])).sort_by("label")
     encoded = sample["label"].cast(pa.string()).dictionary_encode()
     languages = tuple(encoded.dictionary.to_pylist())
