@@ -91,7 +91,7 @@ class CentroidGraph:
         return np.maximum(2 - 2 * np.concatenate(products), 0)
 
     def search(self, points: np.ndarray, beam: int, ratio: float = 0.0) -> Found:
-        """Each point's ``beam`` nearest centroids, and all within ``ratio`` times the nearest.
+        """A point's ``beam`` nearest centroids, and all within ``ratio`` of their mean distance.
 
         All points walk the graph together. A step follows the links of every centroid that newly
         entered a point's result, until none does.
@@ -106,8 +106,9 @@ class CentroidGraph:
             pairs = np.append(pairs, fresh)
             order = np.argsort(pairs // count << 32 | distances.view(np.uint32), kind="stable")
             rank = ranges(0, np.bincount(pairs // count))
-            nearest = distances[order[np.arange(len(order)) - rank]]
-            stays = (rank < beam) | (distances[order] <= ratio * nearest)
+            point, in_beam = pairs[order] // count, rank < beam
+            near = np.bincount(point, distances[order] * in_beam) / np.bincount(point, in_beam)
+            stays = in_beam | (distances[order] <= ratio * near[point])
             order, rank = order[stays], rank[stays]
             pairs, distances = pairs[order], distances[order]
             point, centroid = np.divmod(pairs[order >= n_known], count)

@@ -2,7 +2,7 @@
 
 Centroids are fitted on a bounded sample, and every task holds them as a graph. Each vector goes to
 the list of its nearest centroid, and near a border to several. A query probes the lists whose
-centroids are within a ratio of its nearest one's distance, calibrated for a target recall.
+centroids are within a ratio of its nearest ones' distance, calibrated for a target recall.
 
 Lists meet their queries in tiles of bounded size. A list that is too long, or probed too often,
 is divided, and all its parts meet, so that copies of one vector overload no task.
@@ -107,8 +107,9 @@ def _calibrate(graph: CentroidGraph, points: np.ndarray, k: int, settings: Index
         nearest = np.argpartition(-(points @ query), min(k, len(points) - 1))[: k + 1]
         homes = graph.homes(points[nearest], settings.replicas, settings.closure_ratio)
         distances = np.maximum(2 - 2 * graph.centroids @ query, 1e-6)
-        ratios = distances / distances.min()
-        ratios[np.argsort(distances)[: settings.least_probes]] = 1
+        always_probed = np.argsort(distances)[: settings.least_probes]
+        ratios = distances / distances[always_probed].mean()
+        ratios[always_probed] = 1
         needed.append(np.where(homes >= 0, ratios[homes], np.inf).min(axis=1))
     return float(np.quantile(np.concatenate(needed), settings.target_recall, method="higher"))
 
