@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcast.columns import PASS_KEY, ROW_KEY, SPLITS, TRAIN
+from tillcast.columns import PASS_KEY, ROW_KEY, SET_COLUMN, SPLITS, TRAIN
 from tillcast.model.rounds import PassShape
 from tillcast.model.spec import Network
 from tillcast.operators.class_weights import class_weights, item_counts
@@ -73,6 +73,11 @@ def has_metadata(spark: SparkSession, folder: str) -> bool:
     return read_json(spark, f"{folder}/dataset.json", default={}).get("complete", False)
 
 
+def _class_weights(train: DataFrame) -> DataFrame:
+    """Weights from the merchant sets, or from the labels of examples that have no such column."""
+    return class_weights(item_counts(train, SET_COLUMN if SET_COLUMN in train.columns else "label"))
+
+
 def save_metadata(
     stored: DataFrame, n_classes: int, params: Params, network: Network, folder: str
 ) -> None:
@@ -93,7 +98,7 @@ def save_metadata(
         spark,
         save_manifest,
         lambda: category_sizes(train, [feature.name for feature in network.categories]),
-        lambda: replace_table(class_weights(item_counts(train)), f"{folder}/class_weights"),
+        lambda: replace_table(_class_weights(train), f"{folder}/class_weights"),
     )
     network = network.sized(vocab_sizes, n_classes)
     document = {
@@ -158,7 +163,7 @@ class Dataset:
 
     @cached_property
     def class_weights(self) -> DataFrame:
-        return materialize(class_weights(item_counts(self.one_pass())), "class-weights")
+        return materialize(_class_weights(self.one_pass()), "class-weights")
 
     def vocab_sizes(self, columns: Sequence[str]) -> dict[str, int]:
         if unmeasured := [name for name in columns if name not in self._vocab_sizes]:
