@@ -1,0 +1 @@
+"""Tests of the corpus operators and of the pipeline that chains them."""

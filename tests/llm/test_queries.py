@@ -74,6 +74,7 @@ def test_every_stated_licence_is_found(spark, large_dir):
     docs = DOCUMENTS.load(spark, large_dir)
     rows = queries.license_notices(spark, large_dir).join(docs, "doc_id").collect()
     stated = [[name for name, notice in notices.items() if notice in row.text] for row in rows]
+    # Near copies alter some notices, which an alignment and a plain search then judge differently.
     n_differing = sum(row.licenses != names for row, names in zip(rows, stated))
     assert sum(map(bool, stated)) > 100 and n_differing <= 0.05 * sum(map(bool, stated))
 
