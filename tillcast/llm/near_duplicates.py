@@ -163,13 +163,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     signed = annotate(spread(docs), [text_of()], similarity.signatures, added, ["doc_id"])
     signed = materialize(signed, "signatures")
 
-    firsts = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))
-    firsts = broadcast_if_small(materialize(firsts, "representatives"))
-    representatives = signed.withColumnRenamed("doc_id", "node").join(firsts, ["digest", "node"])
-    components = _link(docs, representatives, similarity)
-
-    placed = signed.join(firsts, "digest", "left").join(components, "node", "left")
-    component = F.min(F.coalesce("component", "node", "doc_id"))
+    sets = signed.where("n_shingles > 0").groupBy("digest")
+    copied = sets.agg(F.min("doc_id").alias("node"), F.count("*").alias("n")).where("n > 1")
+    copied = broadcast_if_small(materialize(copied.drop("n"), "copied-sets"))
+    signed = signed.join(copied, "digest", "left").withColumn("node", F.coalesce("node", "doc_id"))
+    components = _link(docs, signed.where("n_shingles > 0 AND node = doc_id"), similarity)
+
+    placed = signed.join(components, "node", "left")
+    component = F.min(F.coalesce("component", "node"))
     return placed.groupBy("doc_id").agg(
         F.max("n_shingles").alias("n_shingles"),
         component.alias("component_id"),
