@@ -4,11 +4,15 @@ A group is cut into blocks of bounded weight. First each block is linked within
 group's leader, which joins a group of near copies in linear time. Then only the members outside
 the group's main component meet the others, block against block. No match is lost, and a task
 reports just the links that join two components.
+
+Tiles grow with the square of a group's strays. The members of a group that is crowded with them,
+such as pages from one template, are therefore first dealt into finer groups that lose no match.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.batches import runs
+from tillcast.limits import Limit
 from tillcast.llm.components import connected_components
 from tillcast.llm.frames import Columns, broadcast_if_small, map_batches
 from tillcast.sources.storage import materialize
@@ -23,6 +28,13 @@ from tillcast.sources.storage import materialize
 # Given the payloads of some members, a test of which of the ``others`` match member ``i``.
 Matcher = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 
+# Given a stored table of ``node``, distinct ``(group, node)`` in which any two nodes that should be
+# linked have a group in common. The member with the least ``rank`` is likeliest to match the others.
+Regroup = Callable[[DataFrame], DataFrame]
+
+# A group with more blocks of strays than this is crowded.
+STRAY_BLOCKS = Limit("spark.tillcast.llm.strayBlocks", 16)
+
 LINKS_PER_BATCH = 65_536
 
 
@@ -54,6 +66,19 @@ def _compare(seats: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFra
     return map_batches(ordered, task, "a bigint, b bigint")
 
 
+def _led_groups(members: DataFrame, block_weight: int, *order: str) -> DataFrame:
+    """Each group's ``leader``, the first by ``order`` and node, its blocks, and their ``load``."""
+    groups = members.groupBy("group").agg(
+        (F.min(F.struct(*order, "node"))["node"] if order else F.min("node")).alias("leader"),
+        F.sum("weight").alias("load"),
+        F.bit_xor(F.xxhash64("node")).alias("roster"),
+    )
+    # Of several groups with the same members, one is enough.
+    groups = groups.groupBy("leader", "load", "roster").agg(F.min("group").alias("group"))
+    groups = groups.withColumn("n_blocks", F.ceil(F.col("load") / block_weight))
+    return materialize(groups.drop("roster"), "groups")
+
+
 def _block_seats(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Seat every member in one block of its group, and the leader in all of them."""
     blocks = F.when(F.col("node") == F.col("leader"), F.expr("sequence(0L, n_blocks - 1)"))
@@ -64,17 +89,30 @@ def _block_seats(members: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def _stray_seats(members: DataFrame, block_weight: int) -> DataFrame | None:
-    """Seat each block of strays with every other block of their group. None if nobody strays."""
-    weights = members.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
+class _Open(NamedTuple):
+    """The ``groups`` that still have strays, and their ``members`` with a ``component`` each."""
+
+    members: DataFrame
+    groups: DataFrame
+
+
+def _left_open(members: DataFrame, led: DataFrame, found: DataFrame, block_weight: int) -> _Open:
+    """What the blocks of the ``led`` groups have not settled, with the ``load`` of its tiles."""
+    placed = members.join(led.where("n_blocks > 1"), "group", "left_semi")
+    placed = placed.select("group", "node", "weight").join(found, "node", "left")
+    placed = materialize(placed.withColumn("component", F.coalesce("component", "node")), "placed")
+    weights = placed.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
     groups = weights.groupBy("group").agg(
         F.max(F.struct("weight", "component"))["component"].alias("main"),
         F.ceil(F.max("weight") / block_weight).alias("n_main"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("n_stray"),
     )
-    groups = materialize(groups.where("n_stray > 0"), "open-groups")
-    if groups.isEmpty():
-        return None
+    load = F.expr("double(n_stray) * (n_stray + 2 * n_main)") * block_weight
+    return _Open(placed, materialize(groups.where("n_stray > 0").withColumn("load", load), "open"))
+
+
+def _stray_seats(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Seat each block of strays with every other block of their group."""
     strays, draw = F.col("component") != F.col("main"), F.xxhash64("node", "group")
     n_stray, n_main = F.col("n_stray"), F.col("n_main")
     block = F.when(strays, F.pmod(draw, n_stray)).otherwise(n_stray + F.pmod(draw, n_main))
@@ -89,30 +127,48 @@ def _stray_seats(members: DataFrame, block_weight: int) -> DataFrame | None:
     )
 
 
+def _load(groups: DataFrame) -> float:
+    """The weight that seating these groups would shuffle."""
+    return groups.agg(F.sum("load")).first()[0] or 0
+
+
+def _finer_members(crowd: _Open, regroup: Regroup) -> DataFrame:
+    """The crowd in finer groups, less those whose members are all connected already."""
+    nodes = crowd.members.join(crowd.groups, "group", "left_semi").drop("group").distinct()
+    nodes = materialize(nodes, "crowd")
+    finer = materialize(regroup(nodes.select("node")).join(nodes, "node"), "regrouped")
+    mixed = finer.groupBy("group").agg((F.min("component") < F.max("component")).alias("mixed"))
+    return materialize(finer.join(mixed.where("mixed"), "group", "left_semi"), "finer")
+
+
 def link_groups(
-    members: DataFrame, payloads: DataFrame, matcher: Matcher, block_weight: int
+    members: DataFrame, payloads: DataFrame, matcher: Matcher, block_weight: int, regroup: Regroup
 ) -> DataFrame:
     """``node`` and ``component`` of every node that matches another one in some common group.
 
     ``members`` is a stored table of distinct ``(group, node, weight)``, and ``payloads`` has the
-    ``payload`` by which ``matcher`` compares a ``node``.
+    ``payload`` by which ``matcher`` compares a ``node``. The groups from ``regroup`` take the place
+    of crowded ones where they are measured to be less work.
     """
-    groups = members.groupBy("group").agg(
-        F.min("node").alias("leader"),
-        F.ceil(F.sum("weight") / block_weight).alias("n_blocks"),
-        F.bit_xor(F.xxhash64("node")).alias("roster"),
-    )
-    # Of several groups with the same members, one is enough.
-    groups = groups.groupBy("leader", "n_blocks", "roster").agg(F.min("group").alias("group"))
-    groups = materialize(groups.drop("roster"), "groups")
-    found = connected_components(_compare(_block_seats(members, groups), payloads, matcher))
 
-    divided = groups.where("n_blocks > 1")
-    if divided.isEmpty():
-        return found
-    placed = members.join(divided, "group", "left_semi").join(found, "node", "left")
-    placed = materialize(placed.withColumn("component", F.coalesce("component", "node")), "placed")
-    seats = _stray_seats(placed, block_weight)
-    if seats is None:
+    def extended(known: DataFrame, seats: DataFrame) -> DataFrame:
+        return connected_components(known.toDF("a", "b").union(_compare(seats, payloads, matcher)))
+
+    led = _led_groups(members, block_weight)
+    found = connected_components(_compare(_block_seats(members, led), payloads, matcher))
+    if led.where("n_blocks > 1").isEmpty():
         return found
-    return connected_components(found.toDF("a", "b").union(_compare(seats, payloads, matcher)))
+
+    left = _left_open(members, led, found, block_weight)
+    is_crowded = F.col("n_stray") > STRAY_BLOCKS.of(members.sparkSession)
+    crowd = left._replace(groups=left.groups.where(is_crowded))
+    if crowd_load := _load(crowd.groups):
+        members = _finer_members(crowd, regroup)
+        led = _led_groups(members, block_weight, "rank")
+        if _load(led) < crowd_load:
+            found = extended(found, _block_seats(members, led))
+            finer = _left_open(members, led, found, block_weight)
+            if _load(finer.groups) < crowd_load:
+                groups = left.groups.where(~is_crowded).unionByName(finer.groups)
+                left = _Open(left.members.unionByName(finer.members), groups)
+    return found if left.groups.isEmpty() else extended(found, _stray_seats(*left))

@@ -6,6 +6,8 @@
 3. Representatives that share a band are candidates. The population count of the XOR of their
    sketches estimates their similarity, and those that may reach the threshold form clusters.
 4. Only the texts of such clusters are shuffled, and are linked by their full sets.
+
+A bucket or cluster that is crowded with texts that are not alike is split by their rarest shingles.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +34,9 @@ from tillcast.llm.arrays import (
 )
 from tillcast.llm.frames import Columns, annotate, broadcast_if_small, named, text_of, unused_name
 from tillcast.llm.linking import link_groups
+from tillcast.llm.rare_shingles import group_by_rare_shingles
 from tillcast.llm.words import lower_ascii, min_hashes, shingle_sets, split_words
-from tillcast.parallel import spread
+from tillcast.parallel import most_shuffle_tasks, spread
 from tillcast.sources.storage import materialize
 
 # The sketches, and the texts, in one block of a large bucket or cluster.
@@ -76,6 +80,11 @@ class Similarity:
     def _sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return shingle_sets(split_words(texts, lower_ascii), self.shingle_words, short_as_one=True)
 
+    def shingles(self, texts: pa.Array) -> Columns:
+        """Each text's set, as a list of hashes."""
+        shingles, bounds = self._sets(texts)
+        return [list_column(bounds, shingles.view(np.int64))]
+
     def signatures(self, texts: pa.Array) -> Columns:
         """Each text's set size, 128-bit set digest, band keys and odd sketch."""
         shingles, bounds = self._sets(texts)
@@ -131,21 +140,33 @@ class Similarity:
         return matches
 
 
+def _regroup(texts: DataFrame, similarity: Similarity, nodes: DataFrame) -> DataFrame:
+    """Some ``nodes`` in groups by the rarest shingles of their ``texts``."""
+    texts = texts.join(broadcast_if_small(nodes), "node", "left_semi").distinct()
+    texts = texts.withColumn("set_id", F.xxhash64("node", "payload"))
+    texts = texts.repartition(most_shuffle_tasks(texts.sparkSession), "set_id")
+    added, keep = "shingles array<bigint>", ["set_id", "node"]
+    sets = annotate(texts, [text_of("payload")], similarity.shingles, added, keep)
+    return group_by_rare_shingles(sets, similarity.percent)
+
+
 def _link(docs: DataFrame, signatures: DataFrame, similarity: Similarity) -> DataFrame:
     """The components of the representatives whose ``signatures`` are given."""
     spark = docs.sparkSession
+    texts = docs.select(F.col("doc_id").alias("node"), F.col("text").alias("payload"))
+    link = partial(link_groups, regroup=partial(_regroup, texts, similarity))
+
     banded = signatures.selectExpr("explode(bands) AS group", "node", "1 AS weight")
     shared = banded.groupBy("group").count().where("count > 1").select("group")
     shared = broadcast_if_small(materialize(shared, "shared-bands"))
     buckets = materialize(banded.join(shared, "group", "left_semi").distinct(), "buckets")
     sketches = signatures.selectExpr("node", "sketch AS payload")
-    clusters = link_groups(buckets, sketches, similarity.by_sketch, BLOCK_SKETCHES.of(spark))
+    clusters = link(buckets, sketches, similarity.by_sketch, BLOCK_SKETCHES.of(spark))
 
     members = clusters.join(signatures, "node").groupBy(F.col("component").alias("group"), "node")
     members = members.agg(F.ceil(F.max("n_shingles") / TEXT_SHINGLES).alias("weight"))
-    texts = docs.select(F.col("doc_id").alias("node"), F.col("text").alias("payload"))
     members = materialize(members, "clusters")
-    return link_groups(members, texts, similarity.by_full_set, BLOCK_TEXTS.of(spark))
+    return link(members, texts, similarity.by_full_set, BLOCK_TEXTS.of(spark))
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
