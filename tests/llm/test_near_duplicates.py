@@ -13,7 +13,7 @@ from tests.conftest import limited
 from tests.llm.texts import ODD_TEXTS, documents, edited, odd_documents, prose
 from tillcast.limits import LOOKUP_BYTES
 from tillcast.llm.arrays import binary_parts
-from tillcast.llm.linking import link_groups
+from tillcast.llm.linking import STRAY_BLOCKS, link_groups
 from tillcast.llm.near_duplicates import (
     BLOCK_SKETCHES,
     BLOCK_TEXTS,
@@ -22,7 +22,9 @@ from tillcast.llm.near_duplicates import (
     near_duplicate_groups,
 )
 from tillcast.llm.queries import near_duplicates
+from tillcast.llm.rare_shingles import group_by_rare_shingles
 from tillcast.llm.tables import DOCUMENTS
+from tillcast.sources.storage import small_table
 
 
 def shingles(text, width):
@@ -76,7 +78,54 @@ def test_groups_equal_those_of_all_pairs(spark, width, limits):
     assert sorted(row[:4] for row in found) == by_all_pairs(texts, width)
 
 
+def test_pages_from_one_template_equal_all_pairs(spark):
+    rng = random.Random(13)
+    template = prose(rng, 104)
+    texts = [f"{template} {prose(rng, rng.randint(14, 60))}" for _ in range(200)]
+    texts += [edited(rng, text, rng.randint(1, 4)) for text in texts[:40]]
+    texts += [f"{template} {prose(rng, 5)}", *ODD_TEXTS[:-1]]
+    texts = dict(zip(rng.sample(range(10**6), len(texts)), texts))
+    docs = documents(spark, texts)
+    with limited(spark, {BLOCK_SKETCHES: 6, BLOCK_TEXTS: 4, STRAY_BLOCKS: 2}):
+        found = near_duplicate_groups(docs.union(docs)).collect()
+    assert sorted(row[:4] for row in found) == by_all_pairs(texts, 5)
+
+
+def pairs_that_meet(spark, sets):
+    records = [{"set_id": n, "node": n, "shingles": list(held)} for n, held in enumerate(sets)]
+    table = small_table(spark, records, "set_id bigint, node bigint, shingles array<bigint>")
+    groups = {}
+    for group, node, _ in sorted(group_by_rare_shingles(table, 80).collect()):
+        groups.setdefault(group, []).append(node)
+    return {pair for nodes in groups.values() for pair in combinations(nodes, 2)}
+
+
+def test_rare_shingles_bring_all_similar_sets_together(spark):
+    rng = random.Random(14)
+    sets = [set(rng.sample(range(14), rng.randrange(12))) for _ in range(300)]
+    overlaps = {
+        (a, b): 100 * len(sets[a] & sets[b]) / max(len(sets[a] | sets[b]), 1)
+        for a, b in combinations(range(len(sets)), 2)
+    }
+    assert 80 in overlaps.values()
+    assert {pair for pair in overlaps if overlaps[pair] >= 80} <= pairs_that_meet(spark, sets)
+
+
+def test_a_template_alone_brings_no_sets_together(spark):
+    sets = [{*range(-85, 0), *range(15 * n, 15 * n + 15)} for n in range(300)]
+    assert pairs_that_meet(spark, sets) == set()
+
+
+def test_near_copies_among_a_template_s_sets_meet_only_each_other(spark):
+    sets = [{*range(-85, 0), *range(15 * n, 15 * n + 15)} for n in range(300)]
+    copies = [held | {-100 - n} for n, held in enumerate(sets[:20])]
+    assert pairs_that_meet(spark, sets + copies) == {(n, n + 300) for n in range(20)}
+
+
 def test_a_huge_group_is_linked_whole_in_bounded_tiles(spark):
+    def all_in_one(crowd):
+        return crowd.selectExpr("1L AS group", "node", "0 AS rank")
+
     def neighbours_on_a_line(payloads):
         assert len(payloads) < 100
         values = payloads.to_numpy()
@@ -84,7 +133,7 @@ def test_a_huge_group_is_linked_whole_in_bounded_tiles(spark):
 
     nodes = spark.range(500).selectExpr("id AS node", "0L AS group", "1 AS weight")
     payloads = nodes.selectExpr("node", "if(node < 200, 200, node + node div 400) AS payload")
-    found = link_groups(nodes, payloads, neighbours_on_a_line, block_weight=25)
+    found = link_groups(nodes, payloads, neighbours_on_a_line, block_weight=25, regroup=all_in_one)
     assert sorted(found.collect()) == [(node, node // 400 * 400) for node in range(500)]
 
 
