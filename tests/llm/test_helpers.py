@@ -10,9 +10,12 @@ import pytest
 
 from tests.conftest import limited
 from tests.llm.texts import ODD_TEXTS, WORD, documents, labels, prose
+from tillcast.llm import packing
+from tillcast.llm.arrays import mix
 from tillcast.llm.components import TASK_LINKS, connected_components
 from tillcast.llm.fitting import SampleBound, labelled_sample
-from tillcast.llm.packing import pack, unpack
+from tillcast.llm.frames import map_batches
+from tillcast.llm.packing import DIRECT_BUCKETS, Route, pack, unpack
 from tillcast.llm.words import fold, split_words, windows
 from tillcast.sources.storage import small_table
 
@@ -57,6 +60,26 @@ def test_packed_records_of_any_range_come_back():
     assert unpack(pa.concat_batches(rows), "x").tolist() == expected
 
 
+def test_rows_stay_full_on_the_way_to_many_buckets(spark, monkeypatch):
+    monkeypatch.setattr(packing, "OWN_TASKS", 1)
+    monkeypatch.setattr(packing, "most_shuffle_tasks", lambda _: 40)
+    with limited(spark, {DIRECT_BUCKETS: 100}):
+        route = Route.to(spark, 1000, "x")
+
+    def send(batches):
+        for first in (n for batch in batches for n in batch["id"].to_pylist()):
+            values = np.arange(first, first + 500)
+            yield route.pack(mix(values), values)
+
+    sent = map_batches(spark.range(0, 50_000, 500), send, route.schema)
+    rows = pa.concat_batches(route.deliver(sent).toArrow().to_batches())
+    values = unpack(rows, "x")
+    assert sorted(values) == list(range(50_000))
+    assert (np.repeat(rows["bucket"], rows["n_records"]) == mix(values) % 1000).all()
+    # Sent straight to their buckets, these records would take about 39,000 rows.
+    assert sent.count() + len(rows) < 6000
+
+
 def test_a_sample_keeps_its_bounds_and_ignores_partitioning(spark):
     rng = random.Random(2)
     texts = [prose(rng, 20) for _ in range(100)] + ["long " * 1000]

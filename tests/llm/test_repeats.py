@@ -10,6 +10,7 @@ from tests.conftest import limited
 from tests.llm.texts import ODD_TEXTS, WORD, by_id, documents, edited, odd_documents, prose
 from tillcast.limits import LOOKUP_BYTES, Limit
 from tillcast.llm import repeats
+from tillcast.llm.packing import DIRECT_BUCKETS
 from tillcast.llm.repeats import BUCKET_TEXT_BYTES, drop_repeats, remove_repeats
 
 ARROW_ROWS = Limit("spark.sql.execution.arrow.maxRecordsPerBatch", 0)
@@ -29,7 +30,12 @@ def by_dictionary(texts, width):
 
 
 @pytest.mark.parametrize(
-    "width, limits", [(50, {}), (4, {BUCKET_TEXT_BYTES: 9000, LOOKUP_BYTES: 0, ARROW_ROWS: 7})]
+    "width, limits",
+    [
+        (50, {}),
+        (4, {BUCKET_TEXT_BYTES: 9000, LOOKUP_BYTES: 0, ARROW_ROWS: 7}),
+        (4, {BUCKET_TEXT_BYTES: 70_000, DIRECT_BUCKETS: 8, ARROW_ROWS: 7}),
+    ],
 )
 def test_removal_equals_that_by_a_dictionary(spark, monkeypatch, width, limits):
     monkeypatch.setattr(repeats, "LEAST_SETTLED_WINDOWS", 50)

@@ -5,19 +5,30 @@ A field is stored as its least value and, per record, the fewest bytes that hold
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.batches import runs
+from tillcast.limits import Limit
 from tillcast.llm.arrays import binary_column, binary_parts, run_bounds
-from tillcast.llm.frames import Columns
+from tillcast.llm.frames import Columns, map_batches
 from tillcast.parallel import most_shuffle_tasks
 
 # Up to this many buckets each get a task of their own, however small the cluster.
 OWN_TASKS = 10_000
 
+# Records reach up to this many buckets in one shuffle, and more in two.
+DIRECT_BUCKETS = Limit("spark.tillcast.llm.directBuckets", 32_768)
+
+RELAYED_RECORDS = 1 << 20
+
 
 def packed_schema(*fields: str) -> str:
     columns = (f"{field}_least bigint, {field} binary" for field in fields)
@@ -40,13 +51,6 @@ def pack(buckets: np.ndarray, *fields: np.ndarray) -> Columns:
     return columns
 
 
-def by_bucket(packed: DataFrame, n_buckets: int) -> DataFrame:
-    """Shuffle packed rows so that those of a bucket follow each other in one task."""
-    n_tasks = min(n_buckets, max(OWN_TASKS, most_shuffle_tasks(packed.sparkSession)))
-    dealt = packed.repartitionById(n_tasks, F.col("bucket").cast("int"))
-    return dealt.sortWithinPartitions("bucket")
-
-
 def unpack(rows: pa.RecordBatch, field: str) -> np.ndarray:
     """One field of all the records in ``rows``."""
     counts = rows["n_records"].to_numpy()
@@ -57,3 +61,66 @@ def unpack(rows: pa.RecordBatch, field: str) -> np.ndarray:
         low_bytes = np.ndarray(len(values), f"V{width}", values, strides=(8,))
         low_bytes[np.repeat(widths == width, counts)] = data.view(f"V{width}")
     return values + np.repeat(rows[f"{field}_least"].to_numpy(), counts)
+
+
+def _loads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join batches of packed rows until they hold enough records to be worth packing again."""
+    held, room = [], RELAYED_RECORDS
+    for rows in batches:
+        held.append(rows)
+        room -= rows["n_records"].sum().as_py()
+        if room <= 0:
+            yield pa.concat_batches(held)
+            held, room = [], RELAYED_RECORDS
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _deal(packed: DataFrame, n_tasks: int, task: Column) -> DataFrame:
+    return packed.repartitionById(n_tasks, task.cast("int")).sortWithinPartitions("bucket")
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way of records with some ``fields`` to their buckets, ``span`` of which are a district.
+
+    A task that packed for very many buckets would put few records in a row. It then packs for
+    districts, and a second shuffle divides those. With a span of 1 there is only one shuffle.
+    """
+
+    fields: tuple[str, ...]
+    n_buckets: int
+    span: int
+
+    @classmethod
+    def to(cls, spark: SparkSession, n_buckets: int, *fields: str) -> Route:
+        span = math.isqrt(n_buckets) if n_buckets > DIRECT_BUCKETS.of(spark) else 1
+        return cls(fields, n_buckets, span)
+
+    @property
+    def schema(self) -> str:
+        return packed_schema(*self.fields, *(["place"] if self.span > 1 else []))
+
+    def pack(self, keys: np.ndarray, *fields: np.ndarray) -> Columns:
+        """Rows in ``schema`` for records whose hashed ``keys`` pick their buckets."""
+        buckets = (keys % self.n_buckets).view(np.int64)
+        if self.span == 1:
+            return pack(buckets, *fields)
+        return pack(buckets // self.span, *fields, buckets % self.span)
+
+    def _divide(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for district in runs(batches, "bucket"):
+            for rows in _loads(district):
+                buckets = rows["bucket"][0].as_py() * self.span + unpack(rows, "place")
+                yield pack(buckets, *(unpack(rows, field) for field in self.fields))
+
+    def deliver(self, packed: DataFrame) -> DataFrame:
+        """Shuffle packed rows so that those of a bucket follow each other in one task."""
+        n_tasks = min(self.n_buckets, max(OWN_TASKS, most_shuffle_tasks(packed.sparkSession)))
+        if self.span > 1:
+            # Any task can divide any part of a district, so several share one.
+            n_lanes = math.ceil(n_tasks * self.span / self.n_buckets)
+            task = F.col("bucket") * n_lanes + F.pmod(F.xxhash64(*self.fields), n_lanes)
+            districts = _deal(packed, n_tasks, task)
+            packed = map_batches(districts, self._divide, packed_schema(*self.fields))
+        return _deal(packed, n_tasks, F.col("bucket"))

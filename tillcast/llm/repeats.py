@@ -45,7 +45,7 @@ from tillcast.llm.frames import (
     text_of,
     unused_name,
 )
-from tillcast.llm.packing import by_bucket, pack, packed_schema, unpack
+from tillcast.llm.packing import Route, unpack
 from tillcast.llm.words import BLANK, split_words, windows
 from tillcast.parallel import core_count, spread
 from tillcast.sources.storage import materialize
@@ -74,9 +74,7 @@ def _are_repeats(hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     return repeats
 
 
-def _hash_windows(
-    batches: Iterator[pa.RecordBatch], width: int, n_buckets: int
-) -> Iterator[Columns]:
+def _hash_windows(batches: Iterator[pa.RecordBatch], width: int, route: Route) -> Iterator[Columns]:
     for batch in portions(batches, HASHED_PORTION_BYTES):
         words = split_words(batch["text"])
         spans, word_hashes = windows(words, width), words.hashes()
@@ -85,31 +83,31 @@ def _hash_windows(
         counts = np.diff(spans.bounds)
         doc_ids = np.repeat(batch["doc_id"].to_numpy(), counts)
         hashes = spans.hashes(word_hashes).view(np.int64) | 1
-        routes = spans.hashes(word_hashes, stream=1)
+        keys = spans.hashes(word_hashes, stream=1)
         settled = _are_repeats(hashes, doc_ids)
-        hashes[settled], routes[settled] = SETTLED, mix(doc_ids[settled])
-        yield pack((routes % n_buckets).view(np.int64), hashes, doc_ids, ranges(0, counts))
+        hashes[settled], keys[settled] = SETTLED, mix(doc_ids[settled])
+        yield route.pack(keys, hashes, doc_ids, ranges(0, counts))
 
 
-def _settle(records: list[np.ndarray], n_buckets: int) -> tuple[Columns, np.ndarray]:
+def _settle(records: list[np.ndarray], route: Route) -> tuple[Columns, np.ndarray]:
     """The repeats among the records, packed in buckets of documents, and the records still open."""
     hashes, doc_ids, starts = joined = np.hstack(records)
     repeats = _are_repeats(hashes, doc_ids)
-    buckets = (mix(doc_ids[repeats]) % n_buckets).view(np.int64)
-    return pack(buckets, doc_ids[repeats], starts[repeats]), joined.compress(~repeats, axis=1)
+    packed = route.pack(mix(doc_ids[repeats]), doc_ids[repeats], starts[repeats])
+    return packed, joined.compress(~repeats, axis=1)
 
 
-def _find_repeats(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[Columns]:
+def _find_repeats(batches: Iterator[pa.RecordBatch], route: Route) -> Iterator[Columns]:
     for bucket in runs(batches, "bucket"):
         records, room = [], LEAST_SETTLED_WINDOWS
         for rows in bucket:
             records.append(np.stack([unpack(rows, field) for field in FIELDS]))
             room -= records[-1].shape[1]
             if room < 0:
-                repeats, still_open = _settle(records, n_buckets)
+                repeats, still_open = _settle(records, route)
                 records, room = [still_open], LEAST_SETTLED_WINDOWS
                 yield repeats
-        yield _settle(records, n_buckets)[0]
+        yield _settle(records, route)[0]
 
 
 def _merge_windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Columns]:
@@ -140,10 +138,12 @@ def repeated_intervals(docs: DataFrame, window_words: int = 50) -> DataFrame:
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = max(core_count(spark), math.ceil(n_bytes / BUCKET_TEXT_BYTES.of(spark)))
 
-    hashing = partial(_hash_windows, width=window_words, n_buckets=n_buckets)
-    hashed = by_bucket(map_batches(spread(docs), hashing, packed_schema(*FIELDS)), n_buckets)
-    counting = partial(_find_repeats, n_buckets=n_buckets)
-    repeats = by_bucket(map_batches(hashed, counting, packed_schema("doc_id", "start")), n_buckets)
+    by_hash = Route.to(spark, n_buckets, *FIELDS)
+    hashing = partial(_hash_windows, width=window_words, route=by_hash)
+    hashed = by_hash.deliver(map_batches(spread(docs), hashing, by_hash.schema))
+    by_document = Route.to(spark, n_buckets, "doc_id", "start")
+    counting = partial(_find_repeats, route=by_document)
+    repeats = by_document.deliver(map_batches(hashed, counting, by_document.schema))
     merging = partial(_merge_windows, width=window_words)
     return map_batches(repeats, merging, f"doc_id bigint, intervals {INTERVALS}")
 
