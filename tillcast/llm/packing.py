@@ -24,8 +24,8 @@ from tillcast.parallel import most_shuffle_tasks
 # Up to this many buckets each get a task of their own, however small the cluster.
 OWN_TASKS = 10_000
 
-# Records reach up to this many buckets in one shuffle, and more in two.
-DIRECT_BUCKETS = Limit("spark.tillcast.llm.directBuckets", 32_768)
+# Beyond this many buckets, two shuffles of full rows take less time than one of thin rows.
+DIRECT_BUCKETS = Limit("spark.tillcast.llm.directBuckets", 131_072)
 
 RELAYED_RECORDS = 1 << 20
 
