@@ -35,11 +35,12 @@ def running_values(
     n_rows: int,
     sums: Mapping[str, Column],
     maxima: Mapping[str, Column] | None = None,
+    least_blocks: int = 1,
 ) -> DataFrame:
     """Add running sums and running maxima, up to and including each row, in an order without ties.
 
-    ``n_rows``, about the size of the table, decides into how many blocks it is cut. Keys and summed
-    values must not be null. Maxima skip nulls.
+    ``n_rows``, about the size of the table, decides into how many blocks it is cut, unless
+    ``least_blocks`` asks for more. Keys and summed values must not be null. Maxima skip nulls.
     """
     maxima = maxima or {}
     folds = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
@@ -50,7 +51,7 @@ def running_values(
         so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return {name: fold(name).over(so_far) for name, fold in folds.items()}
 
-    n_blocks = -(-n_rows // FILE_ROWS.of(rows.sparkSession))
+    n_blocks = max(-(-n_rows // FILE_ROWS.of(rows.sparkSession)), least_blocks)
     if n_blocks <= 1:
         return rows.withColumns(within(*group))
 
@@ -71,8 +72,14 @@ def running_values(
 
 
 def rank_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column], name: str, n_rows: int
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column],
+    name: str,
+    n_rows: int,
+    least_blocks: int = 1,
 ) -> DataFrame:
     """Number the rows of each group from 0 in an ``order`` without ties."""
-    counted = running_values(rows, group, order, n_rows, {name: F.lit(1).cast("long")})
+    ones = {name: F.lit(1).cast("long")}
+    counted = running_values(rows, group, order, n_rows, ones, least_blocks=least_blocks)
     return counted.withColumn(name, F.col(name) - 1)
