@@ -54,13 +54,24 @@ def test_a_huge_conversation_is_cut_into_bounded_parts_in_order(spark):
     numbered = [(1, n, "ab"[n % 2], f"m{n}") for n in range(100, 400)]
     tied = [(1, 250, "a", f"t{n}") for n in range(300)]
     rows = sorted(rotated(spark, *numbered, *tied, part_turns=20))
-    assert max(len(row.turn_mask) for row in rows) <= 40
+    assert max(len(row.turn_mask) for row in rows) == 20
     said = [text.removesuffix("<]") for row in rows for text in trained_on(row)]
     assert sorted(said) == sorted(turn[3] for turn in numbered + tied)
     of_b = "".join(text for row in rows if row.perspective == "b" for text in trained_on(row))
     assert list(map(int, re.findall(r"\d+", of_b))) == list(range(101, 400, 2))
 
 
+def test_only_the_order_of_turn_numbers_counts(spark):
+    def with_numbers(number):
+        turns = [(size, number(n), "abc"[n % 3], f"m{n}") for size in (3, 50) for n in range(size)]
+        return sorted(rotated(spark, *turns, *turns[:3] * 9, part_turns=20))
+
+    spaced = with_numbers(lambda n: (n - 1) * 10**9)
+    sizes = {(row.conv_id, row.part): len(row.turn_mask) for row in spaced}
+    assert sizes == {(3, 0): 3, (50, 0): 20, (50, 1): 20, (50, 2): 10}
+    assert spaced == with_numbers(lambda n: n)
+
+
 def test_odd_rows_and_empty_tables(spark):
     long = "word " * 200_000
     rows = rotated(

@@ -9,12 +9,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.integers import whole_div
 from tillcast.llm.frames import broadcast_if_small, named, text_of
-from tillcast.operators.ordering import sum_before
+from tillcast.operators.ordering import rank_rows
+from tillcast.parallel import most_shuffle_tasks
 from tillcast.sources.storage import materialize
 
 UNKNOWN_SPEAKER = "unknown"
@@ -45,25 +46,26 @@ class ChatTemplate:
 
 
 def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Cut conversations by turn number into sections, and crowded sections again into parts.
+    """Cut long conversations into parts by counting their messages, however those are numbered.
 
-    Only ids are shuffled to find the cuts. Copies of a message count once and fall into one part.
+    No text is shuffled to find the cuts. Copies of a message count once and fall into one part.
     """
-    section = F.coalesce(whole_div(F.col("turn"), part_turns), F.lit(0))
-    turns = turns.withColumn("section", section).withColumn("key", F.xxhash64("conv_id", "section"))
+    turns = turns.withColumn("key", F.xxhash64("conv_id"))
     sizes = turns.groupBy("key").count()
-    crowded = materialize(sizes.where(F.col("count") > part_turns), "crowded-sections")
-    if crowded.isEmpty():
+    long = materialize(sizes.where(F.col("count") > part_turns), "long-conversations")
+    n_rows = long.agg(F.sum("count")).first()[0]
+    if not n_rows:
         return turns.withColumn("part", F.lit(0).cast("bigint"))
 
-    slot, draw = F.xxhash64("key", "turn").alias("slot"), F.xxhash64("speaker", "text")
-    messages = turns.join(broadcast_if_small(crowded), "key").select("key", "turn", slot, draw)
-    slots = messages.distinct().groupBy("key", "turn", "slot").count()
-    offset = sum_before("count", Window.partitionBy("key").orderBy(F.asc_nulls_last("turn")))
-    slots = materialize(slots.select("slot", "count", offset.alias("offset")), "turn-slots")
-    placed = turns.withColumn("slot", slot).join(broadcast_if_small(slots), "slot", "left")
-    place = F.coalesce(F.col("offset") + F.pmod(draw, "count"), F.lit(0))
-    return placed.withColumn("part", whole_div(place, part_turns))
+    turns = turns.withColumn("digest", F.xxhash64("key", "turn", "speaker", "text"))
+    messages = turns.join(broadcast_if_small(long), "key")
+    messages = messages.select("key", "turn", "speaker", "digest").distinct()
+    order = F.asc_nulls_last("turn"), F.col("speaker"), F.col("digest")
+    n_blocks = min(n_rows // part_turns, most_shuffle_tasks(turns.sparkSession))
+    placed = rank_rows(messages, ["key"], order, "place", n_rows, n_blocks)
+    parts = placed.select("digest", whole_div(F.col("place"), part_turns).alias("part"))
+    parts = broadcast_if_small(materialize(parts.where("part > 0"), "parts"))
+    return turns.join(parts, "digest", "left").fillna(0, "part")
 
 
 def _mask_spans(messages: Column) -> Column:
@@ -89,17 +91,17 @@ def rotate_perspectives(
 ) -> DataFrame:
     """One example per conversation and participant, from rows of ``conv_id, turn, text``.
 
-    The columns are ``conv_id, section, part, perspective``, the rendered ``text``, ``turn_mask``
+    The columns are ``conv_id, part, perspective``, the rendered ``text``, ``turn_mask``
     with a flag per message, and ``mask_spans`` in characters from 0 with the end excluded. A span
     includes the closing marker, so that a model learns to stop.
 
-    A conversation beyond ``part_turns`` messages becomes several examples, in the order of
-    ``section`` and ``part``, each rendered for those who speak in it. No task holds more of it.
+    A conversation beyond ``part_turns`` messages becomes parts of that many, counted from 0, each
+    rendered for those who speak in it. Turn numbers give only the order, and may have any gaps.
 
     Rows that are exact repeats count once. Messages with the same turn follow by speaker and text,
-    and those without a turn end section 0. A null text is empty, and a null ``conv_id`` is a
-    conversation like any other. System speakers and the null speaker, a user named ``unknown``,
-    get no perspective, so a conversation of only those gives no example.
+    or by the text's hash where a cut falls among them. Those without a turn come last. A null text
+    is empty, and a null ``conv_id`` is a conversation like any other. System speakers and the null
+    speaker, a user named ``unknown``, get no perspective, so they alone give no example.
     """
     turns = turns.select(
         "conv_id",
@@ -109,7 +111,7 @@ def rotate_perspectives(
     )
     body = F.concat(template.defused(F.col("text")), F.lit(template.closing))
     message = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "speaker", body.alias("body"))
-    keys = "conv_id", "section", "part"
+    keys = "conv_id", "part"
     parts = _in_parts(turns, part_turns).groupBy(*keys)
     parts = parts.agg(F.sort_array(F.collect_set(message)).alias("messages"))
 
