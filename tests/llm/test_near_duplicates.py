@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import limited
 from tests.llm.texts import ODD_TEXTS, documents, edited, odd_documents, prose
@@ -137,6 +138,23 @@ def test_a_huge_group_is_linked_whole_in_bounded_tiles(spark):
     assert sorted(found.collect()) == [(node, node // 400 * 400) for node in range(500)]
 
 
+def test_the_copies_of_one_row_fill_no_tile(spark):
+    class Bounded(Similarity):
+        def by_sketch(self, sketches):
+            assert len(sketches) == 2
+            return super().by_sketch(sketches)
+
+        def by_full_set(self, texts):
+            assert len(texts) == 2
+            return super().by_full_set(texts)
+
+    text = prose(random.Random(15), 104)
+    docs = documents(spark, [text, f"{text} more"])
+    copies = docs.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(500))))
+    found = near_duplicate_groups(copies, Bounded()).collect()
+    assert sorted(found) == [(0, 100, 0, True, 500), (1, 101, 0, False, 500)]
+
+
 def test_the_sample_documents_equal_all_pairs(spark, small_dir):
     texts = dict(DOCUMENTS.load(spark, small_dir).select("doc_id", "text").collect())
     assert sorted(near_duplicates(spark, small_dir).collect()) == by_all_pairs(texts, 2)

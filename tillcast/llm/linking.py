@@ -29,7 +29,7 @@ from tillcast.sources.storage import materialize
 Matcher = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 
 # Given a stored table of ``node``, distinct ``(group, node)`` in which any two nodes that should be
-# linked have a group in common. The member with the least ``rank`` is likeliest to match the others.
+# linked share a group. The member with the least ``rank`` is likeliest to match the others.
 Regroup = Callable[[DataFrame], DataFrame]
 
 # A group with more blocks of strays than this is crowded.

@@ -140,9 +140,15 @@ class Similarity:
         return matches
 
 
+def _each_once(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The distinct ``rows``, with a shuffle of only those of the ``repeated`` nodes."""
+    copies = rows.join(repeated, "node", "left_semi")
+    return rows.join(repeated, "node", "left_anti").union(copies.distinct())
+
+
 def _regroup(texts: DataFrame, similarity: Similarity, nodes: DataFrame) -> DataFrame:
     """Some ``nodes`` in groups by the rarest shingles of their ``texts``."""
-    texts = texts.join(broadcast_if_small(nodes), "node", "left_semi").distinct()
+    texts = texts.join(broadcast_if_small(nodes), "node", "left_semi")
     texts = texts.withColumn("set_id", F.xxhash64("node", "payload"))
     texts = texts.repartition(most_shuffle_tasks(texts.sparkSession), "set_id")
     added, keep = "shingles array<bigint>", ["set_id", "node"]
@@ -150,10 +156,18 @@ def _regroup(texts: DataFrame, similarity: Similarity, nodes: DataFrame) -> Data
     return group_by_rare_shingles(sets, similarity.percent)
 
 
-def _link(docs: DataFrame, signatures: DataFrame, similarity: Similarity) -> DataFrame:
-    """The components of the representatives whose ``signatures`` are given."""
+def _link(
+    docs: DataFrame, signatures: DataFrame, repeated: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The components of the representatives whose ``signatures`` are given.
+
+    ``repeated`` has the nodes with several rows, whose copies must not fill a block.
+    """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").alias("node"), F.col("text").alias("payload"))
+    if not repeated.isEmpty():
+        repeated = broadcast_if_small(repeated)
+        texts, signatures = _each_once(texts, repeated), _each_once(signatures, repeated)
     link = partial(link_groups, regroup=partial(_regroup, texts, similarity))
 
     banded = signatures.selectExpr("explode(bands) AS group", "node", "1 AS weight")
@@ -183,12 +197,15 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     added = "n_shingles bigint, digest binary, bands array<bigint>, sketch binary"
     signed = annotate(spread(docs), [text_of()], similarity.signatures, added, ["doc_id"])
     signed = materialize(signed, "signatures")
+    repeated = signed.groupBy(F.col("doc_id").alias("node")).count().where("count > 1")
+    repeated = materialize(repeated.select("node"), "repeated-ids")
 
     sets = signed.where("n_shingles > 0").groupBy("digest")
     copied = sets.agg(F.min("doc_id").alias("node"), F.count("*").alias("n")).where("n > 1")
     copied = broadcast_if_small(materialize(copied.drop("n"), "copied-sets"))
     signed = signed.join(copied, "digest", "left").withColumn("node", F.coalesce("node", "doc_id"))
-    components = _link(docs, signed.where("n_shingles > 0 AND node = doc_id"), similarity)
+    representatives = signed.where("n_shingles > 0 AND node = doc_id")
+    components = _link(docs, representatives, repeated, similarity)
 
     placed = signed.join(components, "node", "left")
     component = F.min(F.coalesce("component", "node"))

@@ -19,8 +19,8 @@ from tillcast.sources.storage import materialize
 def group_by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """Distinct ``(group, node)`` in which any two sets as similar as ``percent`` share a group.
 
-    ``sets`` has a unique ``set_id``, its ``node``, and an array of distinct ``shingles``. A member's
-    ``rank`` counts its shingles that are rarer than the group's. An empty set is in no group.
+    ``sets`` has a unique ``set_id``, its ``node``, and an array of distinct ``shingles``. The
+    ``rank`` counts a member's shingles that are rarer than the group's. Empty sets join no group.
     """
 
     def can_link(other_rank: Column | int) -> Column:
