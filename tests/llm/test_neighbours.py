@@ -10,7 +10,7 @@ import pytest
 from tests.conftest import limited
 from tests.llm.texts import with_clashing_columns
 from tests.made_up import INF, NAN
-from tillcast.llm.centroids import CentroidGraph, balanced_centroids
+from tillcast.llm.centroids import balanced_centroids, link_centroids
 from tillcast.llm.neighbours import (
     TILE_VECTORS,
     IndexSettings,
@@ -41,7 +41,7 @@ def test_lists_are_balanced_although_a_third_of_the_points_crowd_together():
 def test_the_graph_finds_the_nearest_centroids_and_replicates_at_borders():
     rng = np.random.default_rng(1)
     centroids, points = unit(rng.normal(size=(2000, 12))), unit(rng.normal(size=(300, 12)))
-    graph = CentroidGraph(centroids, rng)
+    graph = link_centroids(centroids, rng)
     homes = graph.homes(points, replicas=8, ratio=1.25)
     assert (homes[:, 0] == (points @ centroids.T).argmax(axis=1)).mean() > 0.97
     assert 1.2 < (homes >= 0).sum(axis=1).mean() < 4

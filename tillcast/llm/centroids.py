@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -70,18 +71,12 @@ class Found(NamedTuple):
     rank: np.ndarray
 
 
+@dataclass(frozen=True)
 class CentroidGraph:
-    """Each centroid links to its nearest ones, to some at random, and to the next in a ring."""
-
-    def __init__(self, centroids: np.ndarray, rng: np.random.Generator):
-        count = len(centroids)
-        n_near = min(NEAR_LINKS + 1, count)
-        ranked = (np.argpartition(-some @ centroids.T, n_near - 1) for some in blocks(centroids))
-        near = [nearest_first[:, :n_near].copy() for nearest_first in ranked]
-        far = rng.integers(count, size=(count, RANDOM_LINKS))
-        self.centroids = centroids
-        self.links = np.column_stack([np.vstack(near), far, (np.arange(count) + 1) % count])
-        self.entries = np.arange(0, count, math.isqrt(count))
+    """Row ``i`` of ``links`` names the centroids that a search can step to from centroid ``i``."""
+
+    centroids: np.ndarray
+    links: np.ndarray
 
     def _distances(self, points: np.ndarray, point: np.ndarray, centroid: np.ndarray) -> np.ndarray:
         products = [
@@ -98,7 +93,8 @@ class CentroidGraph:
         """
         count = len(self.centroids)
         seen = np.zeros(len(points) * count, bool)
-        fresh = (np.arange(len(points))[:, None] * count + self.entries).ravel()
+        entries = np.arange(0, count, math.isqrt(count))
+        fresh = (np.arange(len(points))[:, None] * count + entries).ravel()
         pairs, distances = fresh[:0], np.zeros(0, np.float32)
         while len(fresh):
             seen[fresh], n_known = True, len(pairs)
@@ -132,3 +128,13 @@ class CentroidGraph:
             shadowed = ((chosen[:, :i] >= 0) & (between[:, i, :i] < distances[:, [i]])).any(axis=1)
             chosen[shadowed | (distances[:, i] > ratio * distances[:, 0]), i] = -1
         return chosen
+
+
+def link_centroids(centroids: np.ndarray, rng: np.random.Generator) -> CentroidGraph:
+    """Link each centroid to its nearest ones, to some at random, and to the next in a ring."""
+    count = len(centroids)
+    n_near = min(NEAR_LINKS + 1, count)
+    ranked = (np.argpartition(-some @ centroids.T, n_near - 1) for some in blocks(centroids))
+    near = np.vstack([nearest_first[:, :n_near].copy() for nearest_first in ranked])
+    far = rng.integers(count, size=(count, RANDOM_LINKS))
+    return CentroidGraph(centroids, np.column_stack([near, far, (np.arange(count) + 1) % count]))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tillcast.batches import runs
 from tillcast.limits import Limit
 from tillcast.llm.arrays import bounds_of, list_column, list_parts, owners, ranges
-from tillcast.llm.centroids import CentroidGraph, balanced_centroids, blocks
+from tillcast.llm.centroids import CentroidGraph, balanced_centroids, blocks, link_centroids
 from tillcast.llm.frames import Columns, annotate, map_batches
 from tillcast.parallel import spread
 from tillcast.sources.storage import materialize
@@ -146,7 +146,7 @@ def build_index(
 
     rng = np.random.default_rng(settings.seed)
     n_lists = max(1, min(count // settings.list_size, len(points) // LEAST_SAMPLE_PER_LIST))
-    graph = CentroidGraph(balanced_centroids(points, n_lists, rng), rng)
+    graph = link_centroids(balanced_centroids(points, n_lists, rng), rng)
     router = Router(graph, width, longest, _calibrate(graph, points, k, settings), settings)
     return VectorIndex(router, _routed(vectors, router.homes, width))
 
