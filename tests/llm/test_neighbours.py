@@ -15,6 +15,7 @@ from tillcast.llm.neighbours import (
     TILE_VECTORS,
     IndexSettings,
     build_index,
+    extend_index,
     measure_recall,
     search,
 )
@@ -98,3 +99,19 @@ def test_odd_rows_and_empty_tables(spark):
     ]
     nothing = table_of(spark, [])
     assert search(index, nothing).isEmpty() and search(build_index(nothing), table).isEmpty()
+
+
+def test_added_vectors_are_found_although_longer_than_the_fitted_ones(spark):
+    vectors = np.random.default_rng(7).normal(size=(3000, 12)).astype(np.float32)
+    vectors[2000:] *= 1.3
+    table = table_of(spark, vectors)
+    index = build_index(table.where("vec_id < 2000"), 10, IndexSettings(list_size=30))
+    extended = extend_index(index, table.where("vec_id >= 2000"))
+    found = search(extended, table.where("vec_id % 50 = 0"), 10).collect()
+    products = vectors.astype(np.float64) @ vectors.T
+    np.fill_diagonal(products, -np.inf)
+    truth = {(q, n) for q in range(0, 3000, 50) for n in np.argsort(-products[q])[:10].tolist()}
+    assert len(truth & {(row.query_id, row.vec_id) for row in found}) >= 0.9 * len(truth)
+    assert {row.vec_id < 2000 for row in found} == {True, False}
+    with pytest.raises(ValueError, match="at most 12"):
+        extend_index(index, table_of(spark, np.ones((1, 13))))

@@ -60,12 +60,13 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return matrix[:, :width]
 
 
-def _on_sphere(matrix: np.ndarray, longest: float | None = None) -> np.ndarray:
+def _on_sphere(matrix: np.ndarray, longest: float = 1e-300) -> np.ndarray:
     """Add a coordinate so that the largest inner product becomes the smallest distance.
 
-    Stored vectors are scaled by the ``longest`` of them, and queries each by their own length.
+    Stored vectors are scaled by the ``longest`` that the index was fitted for. Queries, and longer
+    vectors that came later, are scaled each by their own length.
     """
-    scale = longest or np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-300)
+    scale = np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), longest)
     rest = np.sqrt(np.maximum(1 - ((matrix / scale) ** 2).sum(axis=1), 0))
     return np.column_stack([matrix / scale, rest]).astype(np.float32)
 
@@ -151,6 +152,19 @@ def build_index(
     return VectorIndex(router, _routed(vectors, router.homes, width))
 
 
+def extend_index(index: VectorIndex, vectors: DataFrame) -> VectorIndex:
+    """The index with more rows, which go to its present lists. The earlier rows are not read.
+
+    The same rows take part as in :func:`build_index`, and one with more components than the index
+    is an error. If new vectors drift from the fitted ones, :func:`measure_recall` shows it.
+    """
+    router, vectors = index.router, _usable(vectors)
+    if not vectors.where(F.size("embedding") > router.width).isEmpty():
+        raise ValueError(f"the index takes vectors of at most {router.width} components")
+    added = _routed(vectors, router.homes, router.width)
+    return VectorIndex(router, index.vectors.unionByName(added))
+
+
 def _best(group: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """The ``k`` best distinct ids of each group, as group, rank from 1, id and score."""
     order = np.lexsort([-scores, ids, group])
