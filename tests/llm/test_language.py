@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.texts import by_id, documents, labels, odd_documents
 from tillcast.llm.gru import PAD, Gru, new_gru
-from tillcast.llm.language import fit_language, identify_language
+from tillcast.llm.language import fit_language, identify_language, language_spans
 
 RNG = random.Random(6)
 
@@ -78,3 +78,25 @@ def test_odd_rows_and_empty_tables(spark, model):
     untaught = fit_language(documents(spark, []), labels(spark, [], "string"))
     assert {row[1:3] for row in identify_language(docs, untaught).collect()} == {("und", 0)}
     assert identify_language(documents(spark, []), model).isEmpty()
+
+
+def test_spans_say_where_the_language_changes(spark, model):
+    parts = [
+        ("far", f"{speech('far', 20)}. 1984. {speech('far', 20)}!"),
+        ("up", f"{speech('up', 30)}\n{speech('up', 30)}"),
+        ("down", speech("down", 400)),
+    ]
+    text = f" {parts[0][1]} {parts[1][1]} \r\n---\n{parts[2][1]}\n"
+    rows = sorted(language_spans(documents(spark, [text, parts[2][1]]), model).collect())
+    assert [(span.lang, text[span.start : span.end]) for span in rows[0].spans] == parts
+    assert [span[:3] for span in rows[1].spans] == [("down", 0, len(parts[2][1]))]
+    assert all(0.9 < span.score <= 1 for span in rows[0].spans)
+
+
+def test_spans_of_odd_rows_and_empty_tables(spark, model):
+    docs = odd_documents(spark)
+    for n, row in by_id(language_spans(docs, model, keep=docs.columns)).items():
+        assert (row.spans == []) == (n in (0, 1, 2, 4, None))
+        assert all(0 <= span.start < span.end <= len(row.text) for span in row.spans)
+    assert language_spans(documents(spark, [None]), model).first().spans == []
+    assert language_spans(documents(spark, []), model).isEmpty()

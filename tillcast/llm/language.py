@@ -15,16 +15,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tillcast.llm.arrays import (
+    binary_column,
     binary_parts,
     bounds_of,
     owners,
     ranges,
     reduce_rows,
+    run_bounds,
     struct_list_column,
 )
 from tillcast.llm.fitting import Adam, SampleBound, labelled_sample
 from tillcast.llm.frames import Columns, annotate, text_of
 from tillcast.llm.gru import PAD, Gru, new_gru
+from tillcast.llm.words import Words, split_words
 from tillcast.parallel import spread
 
 UNDETERMINED = "und"
@@ -35,6 +38,8 @@ WINDOW_BYTES = 64
 WINDOWS_AT_ONCE = 1024
 TRAINING_WINDOWS = 64
 
+SENTENCE_ENDS = list(b".!?")
+
 
 def _have_letters(texts: pa.Array) -> np.ndarray:
     return pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
@@ -45,6 +50,14 @@ def _symbols(data: np.ndarray, starts: np.ndarray, text_ends: np.ndarray) -> np.
     return np.where(places < text_ends, data.take(places, mode="clip"), np.int16(PAD))
 
 
+def _sentence_bounds(words: Words) -> np.ndarray:
+    """Divide the words at the ends of sentences, of lines and of texts."""
+    opens = np.append(True, np.isin(words.source[words.ends - 1], SENTENCE_ENDS))
+    opens[np.searchsorted(words.starts, np.flatnonzero(words.source == ord("\n")))] = True
+    opens[words.bounds] = True
+    return np.flatnonzero(opens)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     languages: tuple[str, ...]
@@ -80,6 +93,23 @@ class LanguageModel:
             struct_list_column(by_text, lang=names.take(language), share=shares[text, language]),
         )
 
+    def spans(self, texts: pa.Array) -> Columns:
+        words = split_words(texts)
+        bounds = _sentence_bounds(words)
+        cuts = np.append(words.starts, words.text_bounds[-1])[bounds]
+        sentences = binary_column(cuts, words.source).view(pa.string())
+        legible = np.flatnonzero(_have_letters(sentences) & (self.languages != (UNDETERMINED,)))
+        chances, sizes = self.pooled(sentences.take(legible))[0], np.diff(cuts)[legible]
+
+        language = chances.argmax(axis=1)
+        runs = run_bounds(language, np.searchsorted(words.bounds, bounds[legible], "right"))
+        first, last = bounds[legible[runs[:-1]]], bounds[legible[runs[1:] - 1] + 1] - 1
+        start, end = words.character_spans(first, last)
+        mass, n_bytes = (reduce_rows(np.add, v, runs) for v in (chances.max(axis=1) * sizes, sizes))
+        names, score = pa.array(self.languages).take(language[runs[:-1]]), mass / n_bytes
+        fields = {"lang": names, "start": start, "end": end, "score": np.minimum(score, 1)}
+        return [struct_list_column(np.searchsorted(first, words.bounds), **fields)]
+
 
 def fit_language(
     docs: DataFrame,
@@ -127,3 +157,17 @@ def identify_language(
     """
     added = "lang_pred string, score double, shares array<struct<lang: string, share: double>>"
     return annotate(spread(docs), [text_of()], model.predict, added, keep)
+
+
+def language_spans(
+    docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Per row: ``keep``, and the ``spans`` that say where a mixed text is in which language.
+
+    The bytes' probabilities are pooled by sentence or line, and neighbours of one language merge.
+    A span has its ``lang``, that language's mean probability as ``score``, and ``start`` and
+    ``end`` in characters from 0, the end excluded. A sentence without a letter neither begins nor
+    ends a span, so a text that is null or has no letter has none.
+    """
+    added = "spans array<struct<lang: string, start: bigint, end: bigint, score: double>>"
+    return annotate(spread(docs), [text_of()], model.spans, added, keep)
