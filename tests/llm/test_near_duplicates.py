@@ -166,3 +166,21 @@ def test_odd_rows_and_empty_tables(spark):
     assert kept.columns == docs.columns
     assert sorted(kept.collect(), key=repr) == sorted(set(docs.collect()), key=repr)
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
+
+
+def test_comparisons_do_not_go_back_to_the_corpus_if_no_ids_can_be_broadcast(spark):
+    rng, n_read = random.Random(8), spark.sparkContext.accumulator(0)
+    template = prose(rng, 170)
+    pages = [f"{template} {prose(rng, 30)}" for _ in range(60)]
+    docs = documents(spark, pages + [edited(rng, page, 1) for page in pages[:5]])
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    with limited(spark, {LOOKUP_BYTES: 0, BLOCK_TEXTS: 4, STRAY_BLOCKS: 1}):
+        groups = near_duplicate_groups(docs.mapInArrow(counted, docs.schema)).collect()
+    assert {row.doc_id: row.component_id for row in groups} == {n: n % 60 for n in range(65)}
+    # One pass signs the texts, and one picks those of the candidates.
+    assert n_read.value / 65 == 2

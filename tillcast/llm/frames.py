@@ -15,6 +15,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tillcast.limits import LOOKUP_BYTES
 from tillcast.llm.arrays import bounds_of, run_bounds
+from tillcast.sources.storage import materialize
 
 # The text that a task works on at once. Its arrays take some tens of times as much memory.
 PORTION_BYTES = 1 << 19
@@ -97,11 +98,25 @@ def text_of(column: str = "text") -> Column:
     return named(column).cast("string")
 
 
+def _is_small(stored: DataFrame, extra_bytes: Column | None = None) -> bool:
+    row_bytes = F.lit(HASHED_ROW_BYTES) + (0 if extra_bytes is None else extra_bytes)
+    return (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= LOOKUP_BYTES.of(stored.sparkSession)
+
+
 def broadcast_if_small(stored: DataFrame, extra_bytes: Column | None = None) -> DataFrame:
     """Measure a stored table of numbers, and mark it for broadcast if it is within the limit.
 
     That spares the texts which it is joined to a shuffle. ``extra_bytes`` measures a row's arrays.
     """
-    row_bytes = F.lit(HASHED_ROW_BYTES) + (0 if extra_bytes is None else extra_bytes)
-    n_bytes = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(stored) if n_bytes <= LOOKUP_BYTES.of(stored.sparkSession) else stored
+    return F.broadcast(stored) if _is_small(stored, extra_bytes) else stored
+
+
+def picked(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that match a stored table of numeric ``keys``, for use in several jobs.
+
+    Keys that are too many to broadcast cost a shuffle of all rows. The result is then stored, so
+    that this happens once.
+    """
+    if _is_small(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return materialize(rows.join(keys, keys.columns, "left_semi"), "picked")

@@ -5,7 +5,7 @@
 2. Documents with the same set are represented by the first of them.
 3. Representatives that share a band are candidates. The population count of the XOR of their
    sketches estimates their similarity, and those that may reach the threshold form clusters.
-4. Only the texts of such clusters are shuffled, and are linked by their full sets.
+4. The texts of such clusters are picked from the corpus, and linked by their full sets.
 
 A bucket or cluster that is crowded with texts that are not alike is split by their rarest shingles.
 """
@@ -32,7 +32,15 @@ from tillcast.llm.arrays import (
     ranges,
     reduce_rows,
 )
-from tillcast.llm.frames import Columns, annotate, broadcast_if_small, named, text_of, unused_name
+from tillcast.llm.frames import (
+    Columns,
+    annotate,
+    broadcast_if_small,
+    named,
+    picked,
+    text_of,
+    unused_name,
+)
 from tillcast.llm.linking import link_groups
 from tillcast.llm.rare_shingles import group_by_rare_shingles
 from tillcast.llm.words import lower_ascii, min_hashes, shingle_sets, split_words
@@ -148,8 +156,7 @@ def _each_once(rows: DataFrame, repeated: DataFrame) -> DataFrame:
 
 def _regroup(texts: DataFrame, similarity: Similarity, nodes: DataFrame) -> DataFrame:
     """Some ``nodes`` in groups by the rarest shingles of their ``texts``."""
-    texts = texts.join(broadcast_if_small(nodes), "node", "left_semi")
-    texts = texts.withColumn("set_id", F.xxhash64("node", "payload"))
+    texts = picked(texts, nodes).withColumn("set_id", F.xxhash64("node", "payload"))
     texts = texts.repartition(most_shuffle_tasks(texts.sparkSession), "set_id")
     added, keep = "shingles array<bigint>", ["set_id", "node"]
     sets = annotate(texts, [text_of("payload")], similarity.shingles, added, keep)
@@ -168,19 +175,21 @@ def _link(
     if not repeated.isEmpty():
         repeated = broadcast_if_small(repeated)
         texts, signatures = _each_once(texts, repeated), _each_once(signatures, repeated)
-    link = partial(link_groups, regroup=partial(_regroup, texts, similarity))
 
     banded = signatures.selectExpr("explode(bands) AS group", "node", "1 AS weight")
     shared = banded.groupBy("group").count().where("count > 1").select("group")
     shared = broadcast_if_small(materialize(shared, "shared-bands"))
     buckets = materialize(banded.join(shared, "group", "left_semi").distinct(), "buckets")
     sketches = signatures.selectExpr("node", "sketch AS payload")
-    clusters = link(buckets, sketches, similarity.by_sketch, BLOCK_SKETCHES.of(spark))
+    regroup, block = partial(_regroup, texts, similarity), BLOCK_SKETCHES.of(spark)
+    clusters = link_groups(buckets, sketches, similarity.by_sketch, block, regroup)
 
     members = clusters.join(signatures, "node").groupBy(F.col("component").alias("group"), "node")
     members = members.agg(F.ceil(F.max("n_shingles") / TEXT_SHINGLES).alias("weight"))
     members = materialize(members, "clusters")
-    return link(members, texts, similarity.by_full_set, BLOCK_TEXTS.of(spark))
+    texts = picked(texts, members.select("node"))
+    regroup, block = partial(_regroup, texts, similarity), BLOCK_TEXTS.of(spark)
+    return link_groups(members, texts, similarity.by_full_set, block, regroup)
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
