@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillcast.model.arrays import to_lists, to_matrix, to_packed
 from tillcast.model.spec import Network
 from tillcast.parallel import core_count
-from tillcast.sources.storage import require_replaceable
+from tillcast.sources.storage import exists, require_replaceable
 
 # The weights, and Adam's two moments for them.
 STATE = ("vec", "moment1", "moment2")
@@ -78,6 +78,14 @@ class Checkpoint:
         writer.parquet(path, mode="overwrite", compression="none")
         return replace(self, table=read_state(packed.sparkSession, path), path=path)
 
+    @property
+    def is_saved(self) -> bool:
+        """Whether the table is just what lies at ``path``, with nothing computed on top of it."""
+        spark = self.table.sparkSession
+        if not self.path or not exists(spark, self.path):
+            return False
+        return self.table.sameSemantics(read_state(spark, self.path))
+
     @property
     def _is_packed(self) -> bool:
         return dict(self.table.dtypes)["vec"] == PACKED

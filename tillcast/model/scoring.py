@@ -32,7 +32,7 @@ def chunks(network: Network, n_rows: int) -> Iterator[slice]:
 
 
 class Scorer:
-    """A checkpoint, sent to the executors once, for scoring any number of tables.
+    """A checkpoint, made available to the executors, for scoring any number of tables.
 
     Every method returns the ``keep`` columns of its input, followed by its own. Rows are scored in
     the tasks that read them; see ``parallel.spread`` for a table of very few files.

@@ -1,21 +1,26 @@
 """Bringing examples and weights together in tasks.
 
-Every task multiplies by all linear layers, so they are broadcast, and refused beyond a size limit.
-Embedding tables grow with the data. They are broadcast from the smallest up as far as they fit, and
-the others stay distributed. The examples are then cut into slices, and a join hands each slice just
-the rows that it uses. Tasks see no difference.
+Every task multiplies by all linear layers, so it holds them whole, and they are refused beyond a
+size limit. Embedding tables grow with the data. They are held from the smallest up as far as they
+fit, and the others stay distributed. The examples are then cut into slices, and a join hands each
+slice just the rows that it uses. Tasks see no difference.
+
+Tasks read what they hold from the checkpoint's own files, so it does not pass through the driver.
+If they cannot open those, it is broadcast, or joined as well where the caller spares the driver.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,7 +31,7 @@ from tillcast.model.arithmetic import Batch
 from tillcast.model.arrays import to_matrix
 from tillcast.model.checkpoint import Checkpoint, of_tensors
 from tillcast.model.spec import Network
-from tillcast.sources.storage import materialize
+from tillcast.sources.storage import materialize, mounted_files
 
 SLICE = "_slice"
 
@@ -95,6 +100,16 @@ def _to_tensors(
     return tensors
 
 
+def _read_tensors(
+    files: Sequence[str], shapes: Shapes, fields: Sequence[str], dtype: type
+) -> dict[str, Tensor]:
+    def read(path: str) -> pa.Table:
+        with pq.ParquetFile(path) as file:
+            return file.read(["tensor", "row_no", *fields], use_threads=False)
+
+    return _to_tensors(pa.concat_tables(map(read, files)), shapes, fields, dtype)
+
+
 def _divide(shapes: Shapes, room: int) -> tuple[Shapes, Shapes]:
     """The tensors that fit into ``room`` weights, taken in order, and the others."""
     fitting, others = {}, {}
@@ -107,7 +122,11 @@ def _divide(shapes: Shapes, room: int) -> tuple[Shapes, Shapes]:
 
 
 class WeightSupply:
-    """A checkpoint made available to tasks: its ``fields``, in the precision ``dtype``."""
+    """A checkpoint made available to tasks: its ``fields``, in the precision ``dtype``.
+
+    No more than ``driver_bytes`` of it are collected. A saved checkpoint must stay in its place
+    until the results of :meth:`map` are computed.
+    """
 
     def __init__(
         self,
@@ -115,6 +134,7 @@ class WeightSupply:
         fields: Sequence[str] = ("vec",),
         dtype: type = np.float64,
         with_layers: bool = True,
+        driver_bytes: float = math.inf,
     ) -> None:
         spark, network = checkpoint.table.sparkSession, checkpoint.network
         self._network, self._fields, self._dtype = network, fields, dtype
@@ -129,17 +149,29 @@ class WeightSupply:
         held, self._joined = _divide(dict(embeddings), MODEL_BYTES.of(spark) // weight_bytes)
         held |= layers
 
-        held_rows = of_tensors(self._table, held).toArrow()
-        tensors = _to_tensors(held_rows, held, fields, dtype)
-        # Plain tuples, since a broadcast cannot carry classes that the executors do not have.
-        self._broadcast = spark.sparkContext.broadcast({n: tuple(t) for n, t in tensors.items()})
+        files = mounted_files(self._table) if checkpoint.is_saved else []
+        if files and self._joined:
+            # A copy saves every task from reading past the large embeddings.
+            files = mounted_files(materialize(of_tensors(self._table, held), "held-weights"))
+        self._broadcast = None
+        if files:
+            self._held = partial(_read_tensors, files, held, fields, dtype)
+        elif weight_bytes * sum(map(math.prod, held.values())) > driver_bytes:
+            self._held, self._joined = dict, self._joined | held
+        else:
+            tensors = _to_tensors(of_tensors(self._table, held).toArrow(), held, fields, dtype)
+            # Plain tuples, since a broadcast cannot carry classes that the executors do not have.
+            sent = spark.sparkContext.broadcast({n: tuple(t) for n, t in tensors.items()})
+            self._broadcast = sent
+            self._held = lambda: {name: Tensor(*parts) for name, parts in sent.value.items()}
 
     def __enter__(self) -> WeightSupply:
         return self
 
     def __exit__(self, *_: object) -> None:
         """Free the broadcast. Results of :meth:`map` must have been stored by now."""
-        self._broadcast.destroy()
+        if self._broadcast:
+            self._broadcast.destroy()
 
     def map(
         self, encoded: DataFrame, task: Task, schema: str | StructType, order: Sequence[str] = ()
@@ -149,11 +181,7 @@ class WeightSupply:
         With an ``order``, the rows have a ``SLICE`` column, and each slice lies together in that
         order. The task gets them so too.
         """
-        spark, broadcast = encoded.sparkSession, self._broadcast
-
-        def held() -> dict[str, Tensor]:
-            return {name: Tensor(*parts) for name, parts in broadcast.value.items()}
-
+        spark, held = encoded.sparkSession, self._held
         if not self._joined:
             return encoded.mapInArrow(lambda batches: iter(task(held(), batches)), schema)
 
@@ -172,18 +200,27 @@ class WeightSupply:
         return encoded.groupBy(SLICE).cogroup(weights).applyInArrow(run_slice, schema)
 
     def _rows_used(self, encoded: DataFrame) -> DataFrame:
-        """Each slice's rows of the joined embeddings, the last row among them.
+        """Each slice's rows of the joined tensors, with an embedding's last row and all of a layer.
 
         A slice asks for a row once, however popular it is.
         """
-        wanted = []
+
+        def requests(askers: DataFrame, wanted: list[Column]) -> DataFrame:
+            by_tensor = F.explode(F.create_map(*wanted)).alias("tensor", "ids")
+            listed = askers.select(F.col(SLICE).alias("_asker"), by_tensor)
+            return listed.select("_asker", "tensor", F.explode("ids").alias("row_no"))
+
+        by_id, whole, layers = [], [], self._network.layer_shapes()
         for name, (n_rows, _) in self._joined.items():
-            wanted += [F.lit(name), F.array_append(ids_column(name), n_rows - 1)]
-        by_tensor = F.explode(F.create_map(*wanted)).alias("tensor", "ids")
+            if name in layers:
+                whole += [F.lit(name), F.sequence(F.lit(0), F.lit(n_rows - 1))]
+            else:
+                by_id += [F.lit(name), F.array_append(ids_column(name), n_rows - 1)]
+        asked = [requests(encoded, by_id).distinct()] if by_id else []
+        if whole:
+            asked.append(requests(encoded.select(SLICE).distinct(), whole))
         return (
-            encoded.select(F.col(SLICE).alias("_asker"), by_tensor)
-            .select("_asker", "tensor", F.explode("ids").alias("row_no"))
-            .distinct()
+            reduce(DataFrame.union, asked)
             .join(self._table.hint("merge"), ["tensor", "row_no"])
             .withColumnRenamed("_asker", SLICE)
         )

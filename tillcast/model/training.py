@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillcast.limits import PASS_BYTES
 from tillcast.model.arithmetic import adam_coast
 from tillcast.model.checkpoint import STATE, Checkpoint, read_state, state_rows, state_schema
 from tillcast.model.partials import Stripes, Totals
@@ -36,7 +37,13 @@ from tillcast.model.rounds import ROW_ORDER, PassShape, cut_pass
 from tillcast.model.supply import WeightSupply, model_inputs
 from tillcast.parallel import cached, core_count, together
 from tillcast.params import Params
-from tillcast.sources.storage import read_json, replace_table, scratch_space, write_json
+from tillcast.sources.storage import (
+    read_json,
+    releasing_scratch,
+    replace_table,
+    scratch_space,
+    write_json,
+)
 
 
 def _average(totals: Totals, first: int, last: int, learning_rate: float) -> pa.RecordBatch:
@@ -64,11 +71,17 @@ def _state_path(folder: str, rounds_done: int) -> str:
 
 
 def _train_round(
-    checkpoint: Checkpoint, slices: DataFrame, task: SliceTask, progress: _Progress, folder: str
+    checkpoint: Checkpoint,
+    slices: DataFrame,
+    task: SliceTask,
+    progress: _Progress,
+    folder: str,
+    driver_bytes: float,
 ) -> _Progress:
     round_no = progress.rounds_done
     with (
-        WeightSupply(checkpoint, STATE, np.float32) as supply,
+        releasing_scratch(slices.sparkSession),
+        WeightSupply(checkpoint, STATE, np.float32, driver_bytes=driver_bytes) as supply,
         cached(supply.map(slices, task, from_arrow_schema(RESULT_TYPES), ROW_ORDER)) as results,
     ):
         reached = F.max("updates_done"), F.max("step") + 1, F.max("loss_sum")
@@ -107,6 +120,7 @@ def train_pass(
     params, network = Params(**progress.params), checkpoint.network
     cut = cut_pass(shape, params)
     stripes = Stripes(network, core_count(spark), len(STATE), np.float32)
+    driver_bytes = PASS_BYTES.of(spark) / cut.rounds
 
     # Weights come from a join, which may have moved the rows.
     is_weighted = "weight" in rows.columns
@@ -124,12 +138,14 @@ def train_pass(
         return replace(checkpoint, table=table, updates_done=progress.updates_done, path=path)
 
     with scratch_space(spark, "rounds") as scratch_dir:
+        if not progress.rounds_done and not checkpoint.is_saved:
+            checkpoint = checkpoint.save(f"{scratch_dir}/start")
         assigned = cut.assign(encoded, scratch_dir) if progress.rounds_done < cut.rounds else None
         for round_no in range(progress.rounds_done, cut.rounds):
             slices = cut.slices_of(assigned, round_no, is_in_order=not is_weighted)
             done = progress.steps_done, progress.updates_done
             task = SliceTask(network, stripes, params, epoch, *done)
-            progress = _train_round(state_reached(), slices, task, progress, folder)
+            progress = _train_round(state_reached(), slices, task, progress, folder, driver_bytes)
             write_json(spark, progress_path, asdict(progress))
     return replace(state_reached(), epochs_done=checkpoint.epochs_done + 1)
 

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +55,13 @@ def input_files(rows: DataFrame) -> Sequence[str]:
     return rows._jdf.inputFiles()
 
 
+def mounted_files(rows: DataFrame) -> list[str]:
+    """The files behind ``rows`` as plain paths, or none if only Spark's readers can open them."""
+    uris = [urlsplit(uri) for uri in input_files(rows)]
+    is_mounted = all(uri.scheme == "file" for uri in uris)
+    return [unquote(uri.path) for uri in uris] if is_mounted else []
+
+
 def _reading_tasks(spark: SparkSession, uri: str) -> int:
     """Among how many tasks a file can be divided. A Parquet row group is always read whole."""
     file_system, path = _resolve(spark, unquote(uri))
