@@ -17,6 +17,7 @@ from tillcast.model.scoring import Scorer
 from tillcast.model.training import train_pass
 from tillcast.operators.splits import one_pass
 from tillcast.params import Params
+from tillcast.queries.training import next_merchant_from_applications
 from tillcast.sources.tables import EXAMPLE_SHARDS
 
 TWO_ROUNDS = Params(update_rows=8, replicas=2, sync_rows=21)
@@ -44,6 +45,12 @@ def test_training_collects_no_weights(spark, odd_dir, collected, tmp_path):
     assert trained.updates_done > 0 and collected == []
 
 
+def test_a_run_from_log_to_predictions_collects_no_weights(spark, odd_dir, collected, tmp_path):
+    rows = next_merchant_from_applications(spark, odd_dir, str(tmp_path))
+    assert rows.dropna(subset="predicted_merchant_id").count() == rows.count() > 0
+    assert collected == []
+
+
 def test_state_that_only_spark_can_open_is_joined(spark, odd_dir, collected, tmp_path):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.models.link./at", tmp_path.as_uri())
     rows, start = one_pass(EXAMPLE_SHARDS.load(spark, odd_dir)), fresh_checkpoint(spark, NETWORK, 5)
