@@ -20,7 +20,7 @@ from tillcast.columns import CODE_COLUMNS
 from tillcast.functions.draws import bucket_of, uniform_draw
 from tillcast.limits import Limit
 from tillcast.ml import NextMerchantClassifier, NextMerchantModel
-from tillcast.model import training
+from tillcast.model import rounds, training
 from tillcast.model.checkpoint import STATE, fresh_checkpoint
 from tillcast.model.rounds import PassShape, cut_pass
 from tillcast.model.spec import stacked_layers
@@ -283,6 +283,25 @@ def test_epochs_beyond_the_stored_copies_are_trained_too(spark, odd_dir, tmp_pat
     assert folder.checkpoint("last").epochs_done == 2
 
 
+def test_pooling_modes_share_the_rows_stored_by_round(spark, odd_dir, tmp_path, monkeypatch):
+    original, stored = rounds.replace_table, []
+
+    def watched(*arguments):
+        rows = original(*arguments)
+        stored.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(rounds, "replace_table", watched)
+    dataset = Dataset(EXAMPLE_SHARDS.load(spark, odd_dir), N_CLASSES)
+    params = replace(TWO_EPOCHS, sync_rows=10, sync_rounds=2)
+    _, folders = train.compare_pooling(dataset, str(tmp_path), params, ["sum", "max"])
+    assert stored == [dataset.one_pass(epoch=epoch).count() for epoch in range(2)]
+    keys = "epoch", "file_no", "row_no", "idx"
+    expected = dataset.examples.where("split = 'train' AND epoch < 2").select(*keys).collect()
+    for folder in folders.values():
+        assert sorted(run_logs.training_losses(folder).select(*keys).collect()) == sorted(expected)
+
+
 def test_validation_decides_the_best_checkpoint(spark, odd_dir, finished):
     rows = brute_force.in_order(read_rows(EXAMPLE_SHARDS, odd_dir), "validation")
     model = brute_force.Model(finished.checkpoint("last").vectors().toArrow().to_pylist(), 0)

@@ -71,7 +71,8 @@ def _mixture(feature: SetFeature, table: np.ndarray, ids: np.ndarray) -> tuple:
 
 
 def _contenders(feature: SetFeature, table: np.ndarray, ids: np.ndarray) -> tuple:
-    """The entries that compete for a maximum, and which examples have any."""
+    """The entries that compete for a maximum, the padding once, and which examples have any."""
+    ids = ids[:, : feature.kept + 1]
     counted = ids < len(table) - feature.skip_padding
     stand_in = ids.min(axis=1, keepdims=True)
     return np.where(counted, ids, stand_in), counted.any(axis=1, keepdims=True)
@@ -81,7 +82,7 @@ def pool(feature: SetFeature, table: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """One vector per example from its set's rows of ``table``, whose last row is the padding."""
     if feature.pooling == "max":
         ids, has_entries = _contenders(feature, table, ids)
-        return reduce(np.maximum, (table[entry] for entry in ids.T)) * has_entries
+        return reduce(np.maximum, (table.take(entry, axis=0) for entry in ids.T)) * has_entries
     pooled = np.zeros((len(ids), table.shape[1]), table.dtype)
     for entry, shares in set_entries(feature, table, ids):
         pooled += table[entry] * shares
@@ -101,10 +102,10 @@ def _add_set_gradient(
         used, mixture = _mixture(feature, table, ids)
         gradient[used] += mixture.T @ slope
         return
-    top = pool(feature, table, ids)
     ids, has_entries = _contenders(feature, table, ids)
-    winners = reduce(np.maximum, (entry[:, None] * (table[entry] == top) for entry in ids.T))
-    add_to_rows(gradient, winners, slope * has_entries)
+    entries, rows = table.take(ids.T, axis=0), ids.T.astype(np.min_scalar_type(len(table)))
+    winners = (rows[:, :, None] * (entries == entries.max(axis=0))).max(axis=0)
+    add_to_rows(gradient, winners.astype(np.intp), slope * has_entries)
 
 
 def embed(network: Network, weights: Tensors, batch: Batch) -> np.ndarray:
@@ -267,6 +268,28 @@ def adam_update(
     weight -= step
 
 
+def coasting_step(since: np.ndarray, update_no: np.ndarray | int) -> np.ndarray:
+    """The relative size of the step at ``update_no``, ``since`` updates after the last gradient."""
+    return (BETA1 / BETA2**0.5) ** since * (1 - BETA2**update_no) ** 0.5 / (1 - BETA1**update_no)
+
+
+def _coasting_factors(reach: np.ndarray, current_to: np.ndarray, update_no: int) -> np.ndarray:
+    guard, missed = EPSILON * (1 - BETA2 ** (current_to + 1)) ** 0.5, update_no - current_to
+    return np.array([reach, guard, BETA1**missed, BETA2**missed])
+
+
+def coast_by(
+    weight: np.ndarray, moment1: np.ndarray, moment2: np.ndarray, factors: np.ndarray
+) -> None:
+    """Move each row by its momentum and let its moments decay, as its column of factors says."""
+    reach, guard, decay1, decay2 = factors.astype(weight.dtype)[:, :, None]
+    step = np.sqrt(moment2)
+    step += guard
+    weight -= np.divide(reach * moment1, step, out=step)
+    moment1 *= decay1
+    moment2 *= decay2
+
+
 def adam_coast(
     weight: np.ndarray,
     moment1: np.ndarray,
@@ -282,15 +305,31 @@ def adam_coast(
     starts, group = np.unique(current_to, return_inverse=True)
     since = np.arange(1, min(update_no - starts.min(initial=update_no), COASTING_UPDATES) + 1)
     updates = starts[:, None] + since
-    factors = (BETA1 / BETA2**0.5) ** since * (1 - BETA2**updates) ** 0.5 / (1 - BETA1**updates)
-    reach, guard, decay1, decay2 = np.stack(
-        [
-            learning_rate * factors.sum(axis=1, where=updates <= update_no),
-            EPSILON * (1 - BETA2 ** (starts + 1)) ** 0.5,
-            BETA1 ** (update_no - starts),
-            BETA2 ** (update_no - starts),
-        ]
-    ).astype(weight.dtype)[:, group, None]
-    weight -= reach * moment1 / (np.sqrt(moment2) + guard)
-    moment1 *= decay1
-    moment2 *= decay2
+    reach = learning_rate * coasting_step(since, updates).sum(axis=1, where=updates <= update_no)
+    coast_by(weight, moment1, moment2, _coasting_factors(reach, starts, update_no)[:, group])
+
+
+class Coasting:
+    """The factors of :func:`adam_coast` through a run of updates.
+
+    The steps since each earlier update are kept as running sums, so that a row's factors cost the
+    same however long it was idle.
+    """
+
+    def __init__(self, updates_done: int, learning_rate: float) -> None:
+        self._first, self._update_no, self._rate = updates_done, updates_done, learning_rate
+        self._sums = np.zeros(COASTING_UPDATES)
+
+    def advance(self) -> None:
+        """Count one more update."""
+        self._update_no += 1
+        made = self._update_no - self._first
+        if made == len(self._sums):
+            self._sums = np.pad(self._sums, (0, made))
+        since = np.arange(min(made, COASTING_UPDATES), 0, -1)
+        self._sums[made - len(since) : made] += coasting_step(since, self._update_no)
+
+    def factors(self, current_to: np.ndarray) -> np.ndarray:
+        """What :func:`coast_by` needs to bring rows from their ``current_to`` up to date."""
+        reach = self._rate * self._sums[current_to - self._first]
+        return _coasting_factors(reach, current_to, self._update_no)

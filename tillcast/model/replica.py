@@ -11,11 +11,12 @@ import pyarrow as pa
 from tillcast.batches import in_multiples, runs
 from tillcast.model.arithmetic import (
     Batch,
+    Coasting,
     Tensors,
-    adam_coast,
     adam_update,
     backpropagate,
     class_scores,
+    coast_by,
     label_ranks,
     loss_slope,
 )
@@ -61,7 +62,7 @@ class Replica:
         self, network: Network, tensors: dict[str, Tensor], updates_done: int, learning_rate: float
     ) -> None:
         self.network, self.updates_done, self._rate = network, updates_done, learning_rate
-        self._first_update = updates_done + 1
+        self._first_update, self._coasting = updates_done + 1, Coasting(updates_done, learning_rate)
         self._tensors = {name: Tensor(t.row_no, t.values.copy()) for name, t in tensors.items()}
         self._current_to = {
             f.name: np.full(len(tensors[f.name].row_no), updates_done) for f in network.embeddings
@@ -87,6 +88,7 @@ class Replica:
         outcomes = self._add_gradients(weights, batch, row_weights, gradients, rng, rank)
 
         self.updates_done += 1
+        self._coasting.advance()
         for name, state in states.items():
             self._step(state.reshape(len(state), -1), gradients[name].ravel())
         for name, rows in used.items():
@@ -104,7 +106,7 @@ class Replica:
 
     def _caught_up(self, name: str, rows: np.ndarray) -> np.ndarray:
         state = self._tensors[name].values.take(rows, axis=1)
-        adam_coast(*state, self._current_to[name][rows], self.updates_done, self._rate)
+        coast_by(*state, self._coasting.factors(self._current_to[name][rows]))
         return state
 
     def _add_gradients(

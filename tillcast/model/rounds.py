@@ -10,6 +10,7 @@ import math
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.draws import bucket_of, uniform_draw
 from tillcast.functions.integers import whole_div
 from tillcast.model.supply import SLICE
+from tillcast.parallel import most_shuffle_tasks
 from tillcast.params import Params
 from tillcast.sources.storage import replace_table
 
@@ -69,17 +71,39 @@ class ByLots:
     slices: int
 
     def assign(self, rows: DataFrame, scratch_dir: str) -> DataFrame:
-        """With several rounds the rows are stored by round, so that each reads only its own."""
+        """With several rounds the rows are stored by round, so that each reads only its own.
+
+        A round's slices go to different files, which lets several tasks write and read them.
+        """
         lot = bucket_of(uniform_draw("slice", 0, *ROW_ORDER), self.rounds * self.slices)
         rows = rows.withColumns({SLICE: lot % self.slices, "round": whole_div(lot, self.slices)})
         if self.rounds == 1:
             return rows
-        return replace_table(rows.hint("rebalance", "round"), f"{scratch_dir}/rows", "round")
+        n_tasks = min(self.rounds * self.slices, most_shuffle_tasks(rows.sparkSession))
+        drawn = (F.col("round") * self.slices + F.col(SLICE)).cast("int")
+        return replace_table(rows.repartitionById(n_tasks, drawn), f"{scratch_dir}/rows", "round")
 
     def slices_of(self, assigned: DataFrame, round_no: int, is_in_order: bool) -> DataFrame:
         return _arranged(assigned.where(F.col("round") == round_no), self.slices)
 
 
+class RoundStore:
+    """Rows assigned to their rounds once, for all the models that train on the same rows."""
+
+    def __init__(self, scratch_dir: str) -> None:
+        self._scratch_dir, self._lock = scratch_dir, Lock()
+        self._passes: list[tuple[ByFiles | ByLots, DataFrame, DataFrame]] = []
+
+    def assign(self, cut: ByFiles | ByLots, rows: DataFrame) -> DataFrame:
+        with self._lock:
+            for known_cut, known_rows, assigned in self._passes:
+                if known_cut == cut and known_rows.sameSemantics(rows):
+                    return assigned
+            assigned = cut.assign(rows, f"{self._scratch_dir}/pass-{len(self._passes)}")
+            self._passes.append((cut, rows, assigned))
+            return assigned
+
+
 def _arranged(rows: DataFrame, n_slices: int) -> DataFrame:
     return rows.repartitionById(n_slices, SLICE).sortWithinPartitions(SLICE, *ROW_ORDER)
 

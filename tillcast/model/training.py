@@ -33,7 +33,7 @@ from tillcast.model.replica import (
     RESULT_TYPES,
     SliceTask,
 )
-from tillcast.model.rounds import ROW_ORDER, PassShape, cut_pass
+from tillcast.model.rounds import ROW_ORDER, PassShape, RoundStore, cut_pass
 from tillcast.model.supply import WeightSupply, model_inputs
 from tillcast.parallel import cached, core_count, together
 from tillcast.params import Params
@@ -107,12 +107,14 @@ def train_pass(
     epoch: int,
     params: Params,
     folder: str,
+    store: RoundStore | None = None,
 ) -> Checkpoint:
     """Train on each row once, keeping the state and the log in ``folder``.
 
     If ``shape`` names files, ``rows`` must come straight from them. If the rows have a ``weight``,
     it scales their part of the loss. A batch's loss is divided by its known rows either way.
-    Called again with the same folder, the pass continues.
+    Called again with the same folder, the pass continues. Passes over the same rows may share a
+    ``store``, and then divide them into rounds only once.
     """
     spark, progress_path = rows.sparkSession, f"{folder}/progress.json"
     fresh = _Progress(params.to_dict(), checkpoint.updates_done)
@@ -140,7 +142,8 @@ def train_pass(
     with scratch_space(spark, "rounds") as scratch_dir:
         if not progress.rounds_done and not checkpoint.is_saved:
             checkpoint = checkpoint.save(f"{scratch_dir}/start")
-        assigned = cut.assign(encoded, scratch_dir) if progress.rounds_done < cut.rounds else None
+        store = store or RoundStore(scratch_dir)
+        assigned = store.assign(cut, encoded) if progress.rounds_done < cut.rounds else None
         for round_no in range(progress.rounds_done, cut.rounds):
             slices = cut.slices_of(assigned, round_no, is_in_order=not is_weighted)
             done = progress.steps_done, progress.updates_done

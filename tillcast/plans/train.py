@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillcast.columns import TRAIN, VALIDATION
 from tillcast.functions.ids import is_known
 from tillcast.model.checkpoint import Checkpoint, fresh_checkpoint
-from tillcast.model.rounds import PassShape
+from tillcast.model.rounds import PassShape, RoundStore
 from tillcast.model.spec import POOLING_MODES, Network
 from tillcast.model.training import train_pass
 from tillcast.operators.class_weights import attach_weights
@@ -25,7 +25,7 @@ from tillcast.plans.evaluate import HeldOut
 from tillcast.plans.run_logs import log_training, log_validation
 from tillcast.sources.checkpoints import BEST, LAST
 from tillcast.sources.model_folder import ModelFolder, load_checkpoints
-from tillcast.sources.storage import write_json
+from tillcast.sources.storage import scratch_space, write_json
 
 logger = logging.getLogger(__name__)
 
@@ -39,13 +39,18 @@ def training_rows(dataset: Dataset, epoch: int, network: Network, params: Params
 
 
 def train_epoch(
-    dataset: Dataset, epoch: int, start: Checkpoint, params: Params, pass_folder: str
+    dataset: Dataset,
+    epoch: int,
+    start: Checkpoint,
+    params: Params,
+    pass_folder: str,
+    store: RoundStore | None = None,
 ) -> Checkpoint:
     """Make one pass over an epoch's copy of the training split, or finish a stopped one."""
     start.network.require_classes(dataset.n_classes)
     rows = training_rows(dataset, epoch, start.network, params)
     shape = dataset.epoch_shapes.get(dataset.copy_for(epoch), PassShape(0))
-    return train_pass(start, rows, shape, epoch, params, pass_folder)
+    return train_pass(start, rows, shape, epoch, params, pass_folder, store)
 
 
 @dataclass
@@ -110,6 +115,7 @@ def fit(
     network: Network | None = None,
     metrics: Mapping[str, Column] | None = None,
     stop_after: int | None = None,
+    store: RoundStore | None = None,
 ) -> ModelFolder:
     """Train the epochs that ``folder`` has not seen yet, validating, logging and saving each."""
     spark, run = folder.spark, _Run(dataset, folder, params, metrics)
@@ -122,7 +128,7 @@ def fit(
     # An adopted "best" needs an accuracy to defend, and so does a "last" that will stay.
     pending = partial(run.validate_adopted, [BEST] if epochs else [BEST, LAST])
     for epoch, pass_folder in islice(epochs.items(), stop_after):
-        training = partial(train_epoch, dataset, epoch, checkpoint, params, pass_folder)
+        training = partial(train_epoch, dataset, epoch, checkpoint, params, pass_folder, store)
         if params.overlap_validation:
             checkpoint, _ = together(spark, training, pending)
         else:
@@ -185,11 +191,12 @@ def compare_pooling(
         spark, lambda: dataset.size_network(dataset.network), lambda: dataset.epoch_shapes
     )
 
-    def train(mode: str) -> ModelFolder:
+    def train(store: RoundStore, mode: str) -> ModelFolder:
         folder = ModelFolder(spark, f"{output_dir}/{mode}")
-        return fit(dataset, folder, params, network.with_pooling(mode))
+        return fit(dataset, folder, params, network.with_pooling(mode), store=store)
 
-    folders = for_each(spark, modes, train)
+    with scratch_space(spark, "rounds") as scratch_dir:
+        folders = for_each(spark, modes, partial(train, RoundStore(scratch_dir)))
     accuracies = {mode: folders[mode].validation_of(LAST)["row_accuracy"] for mode in modes}
     chosen = max(modes, key=lambda mode: accuracies[mode] or 0.0)
     write_json(spark, f"{output_dir}/choice.json", {"chosen": chosen, "row_accuracy": accuracies})
