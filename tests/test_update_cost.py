@@ -5,8 +5,25 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tillcast.model.arithmetic import Coasting, adam_coast, coast_by
+from tillcast.model.arithmetic import Batch, Coasting, adam_coast, coast_by
+from tillcast.model.replica import Replica
 from tillcast.model.rounds import ByLots
+from tillcast.model.spec import CategoryFeature, Network
+from tillcast.model.supply import Tensor
+
+
+def replica_of(n_categories, n_classes):
+    """A replica with random weights, and the arguments for an update on four examples."""
+    rng, sizes = np.random.default_rng(0), {f"code{n}": 5 + n for n in range(n_categories)}
+    categories = tuple(CategoryFeature(name, 2) for name in sizes)
+    network = Network(categories, sets=()).sized(sizes, n_classes)
+    tensors = {
+        name: Tensor(np.arange(shape[0]), rng.random((3, *shape), np.float32) / 100)
+        for name, shape in network.shapes().items()
+    }
+    ids = {name: np.array([[2], [0], [2], [size - 2]]) for name, size in sizes.items()}
+    batch = Batch(ids, rng.random((4, network.n_numbers)), np.arange(4))
+    return Replica(network, tensors, 0, 0.001), (batch, np.full(4, 0.25, np.float32), rng, False)
 
 
 @pytest.mark.parametrize("first", [0, 50, 20_000])
@@ -26,3 +43,19 @@ def test_a_round_of_a_bare_table_is_stored_in_a_file_per_slice(spark, tmp_path):
     rows = spark.range(600).selectExpr("id % 6 AS file_no", "id div 6 AS row_no")
     assert ByLots(rounds=3, slices=4).assign(rows, str(tmp_path)).count() == 600
     assert [len(list(tmp_path.glob(f"rows/round={n}/part-*"))) for n in range(3)] == [4, 4, 4]
+
+
+@pytest.mark.parametrize("n_categories", [0, 9])
+def test_all_embeddings_share_one_set_of_coasting_factors(n_categories, monkeypatch):
+    replica, arguments = replica_of(n_categories, n_classes=4)
+    original, asked = Coasting.factors, []
+
+    def watched(coasting, current_to):
+        asked.append(len(current_to))
+        return original(coasting, current_to)
+
+    monkeypatch.setattr(Coasting, "factors", watched)
+    replica.update(*arguments)
+    assert asked == [4 * n_categories]
+    for f in replica.network.categories:
+        assert replica.trained()[f.name].row_no.tolist() == [0, 2, f.size - 2, f.size - 1]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -64,9 +65,11 @@ class Replica:
         self.network, self.updates_done, self._rate = network, updates_done, learning_rate
         self._first_update, self._coasting = updates_done + 1, Coasting(updates_done, learning_rate)
         self._tensors = {name: Tensor(t.row_no, t.values.copy()) for name, t in tensors.items()}
-        self._current_to = {
-            f.name: np.full(len(tensors[f.name].row_no), updates_done) for f in network.embeddings
-        }
+        # The rows of all embeddings are numbered through, so that one search serves them all.
+        self._embeddings = [feature.name for feature in network.embeddings]
+        self._starts = np.cumsum([0, *[len(tensors[name].row_no) for name in self._embeddings]])
+        self._current_to = np.full(self._starts[-1], updates_done)
+        self._places = np.zeros(self._starts[-1], np.intp)
         self._layers = {name: self._tensors[name].values for name in network.layer_shapes()}
         self._layer_gradients = {name: np.zeros_like(s[0]) for name, s in self._layers.items()}
         for feature in network.categories:
@@ -77,12 +80,16 @@ class Replica:
         self, batch: Batch, row_weights: np.ndarray, rng: np.random.Generator, rank: bool
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray | int]:
         """Learn from one batch. Returns its rows' loss, prediction and label rank before that."""
-        used, ids, states = {}, {}, dict(self._layers)
-        for name, current_to in self._current_to.items():
-            used[name] = np.union1d(batch.ids[name], len(current_to) - 1)
-            ids[name] = np.searchsorted(used[name], batch.ids[name])
-            states[name] = self._caught_up(name, used[name])
-        gradients = self._layer_gradients | {n: np.zeros_like(states[n][0]) for n in used}
+        numbered = [batch.ids[name] + start for name, start in zip(self._embeddings, self._starts)]
+        asked = np.sort(np.concatenate([*numbered, self._starts[1:] - 1], axis=None))
+        used = asked[np.diff(asked, prepend=-1) > 0]
+        embeddings, ids = self._caught_up(used), {}
+        for (name, (rows, _)), start in zip(embeddings.items(), self._starts):
+            places = self._places[start:]
+            places[rows] = np.arange(len(rows))
+            ids[name] = places.take(batch.ids[name])
+        states = self._layers | {name: state for name, (_, state) in embeddings.items()}
+        gradients = self._layer_gradients | {n: np.zeros_like(states[n][0]) for n in embeddings}
         weights = {name: state[0] for name, state in states.items()}
         batch = batch._replace(ids=ids)
         outcomes = self._add_gradients(weights, batch, row_weights, gradients, rng, rank)
@@ -91,23 +98,28 @@ class Replica:
         self._coasting.advance()
         for name, state in states.items():
             self._step(state.reshape(len(state), -1), gradients[name].ravel())
-        for name, rows in used.items():
-            self._tensors[name].values[:, rows] = states[name]
-            self._current_to[name][rows] = self.updates_done
+        for name, (rows, state) in embeddings.items():
+            self._tensors[name].values[:, rows] = state
+        self._current_to[used] = self.updates_done
         return outcomes
 
     def trained(self) -> dict[str, Tensor]:
         """The linear layers, and the embedding rows that some batch has used."""
-        tensors = dict(self._tensors)
-        for name, current_to in self._current_to.items():
-            rows = np.flatnonzero(current_to >= self._first_update)
-            tensors[name] = Tensor(tensors[name].row_no[rows], self._caught_up(name, rows))
+        tensors, used = dict(self._tensors), np.flatnonzero(self._current_to >= self._first_update)
+        for name, (rows, state) in self._caught_up(used).items():
+            tensors[name] = Tensor(tensors[name].row_no[rows], state)
         return tensors
 
-    def _caught_up(self, name: str, rows: np.ndarray) -> np.ndarray:
-        state = self._tensors[name].values.take(rows, axis=1)
-        coast_by(*state, self._coasting.factors(self._current_to[name][rows]))
-        return state
+    def _caught_up(self, used: np.ndarray) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+        """By embedding: its rows among the ascending numbers ``used``, and their state by now."""
+        factors, found = self._coasting.factors(self._current_to[used]), {}
+        bounds = pairwise(used.searchsorted(self._starts))
+        for name, start, (first, end) in zip(self._embeddings, self._starts, bounds):
+            rows = used[first:end] - start
+            state = self._tensors[name].values.take(rows, axis=1)
+            coast_by(*state, factors[:, first:end])
+            found[name] = rows, state
+        return found
 
     def _add_gradients(
         self,
