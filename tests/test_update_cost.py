@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -59,3 +61,14 @@ def test_all_embeddings_share_one_set_of_coasting_factors(n_categories, monkeypa
     assert asked == [4 * n_categories]
     for f in replica.network.categories:
         assert replica.trained()[f.name].row_no.tolist() == [0, 2, f.size - 2, f.size - 1]
+
+
+def test_an_update_allocates_nothing_as_large_as_a_layer():
+    replica, arguments = replica_of(n_categories=2, n_classes=2000)
+    tracemalloc.start()
+    try:
+        replica.update(*arguments)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < replica.trained()["fc1_weight"].values[0].nbytes / 2

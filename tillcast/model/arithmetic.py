@@ -100,7 +100,7 @@ def _add_set_gradient(
 ) -> None:
     if feature.pooling != "max":
         used, mixture = _mixture(feature, table, ids)
-        gradient[used] += mixture.T @ slope
+        gradient[used if len(used) < len(gradient) else ...] += mixture.T @ slope
         return
     ids, has_entries = _contenders(feature, table, ids)
     entries, rows = table.take(ids.T, axis=0), ids.T.astype(np.min_scalar_type(len(table)))
@@ -147,14 +147,26 @@ def through_layers(
 
 
 def back_through_layers(
-    layers: Sequence[Layer], weights: Tensors, trail: list, slope: np.ndarray, gradients: Tensors
+    layers: Sequence[Layer],
+    weights: Tensors,
+    trail: list,
+    slope: np.ndarray,
+    gradients: Tensors,
+    overwrite: bool = False,
 ) -> np.ndarray:
-    """Add to the layers' ``gradients`` from the slope at their output; return that at the input."""
+    """Add to the layers' ``gradients`` from the slope at their output; return that at the input.
+
+    With ``overwrite`` they are replaced in place, which needs no second matrix of their size.
+    """
     for layer, seen in zip(reversed(layers), reversed(trail)):
         if layer.kind == "linear":
-            gradients[f"{layer.name}_weight"] += slope.T @ seen
+            if overwrite:
+                np.matmul(slope.T, seen, out=gradients[f"{layer.name}_weight"])
+            else:
+                gradients[f"{layer.name}_weight"] += slope.T @ seen
             if layer.bias:
-                gradients[f"{layer.name}_bias"] += slope.sum(axis=0)[:, None]
+                of_bias = gradients[f"{layer.name}_bias"]
+                np.add(0 if overwrite else of_bias, slope.sum(axis=0)[:, None], out=of_bias)
             slope = slope @ weights[f"{layer.name}_weight"]
         else:
             slope *= seen if layer.kind == "dropout" else ACTIVATIONS[layer.kind][1](seen)
@@ -233,9 +245,10 @@ def backpropagate(
     trail: list,
     slope: np.ndarray,
     gradients: Tensors,
+    overwrite_layers: bool = False,
 ) -> None:
     """Add to the ``gradients`` of all tensors from the slope at the class scores."""
-    slope = back_through_layers(network.layers, weights, trail, slope, gradients)
+    slope = back_through_layers(network.layers, weights, trail, slope, gradients, overwrite_layers)
     for feature, part in zip(network.embeddings, split_inputs(network, slope)):
         table, ids = weights[feature.name], batch.ids[feature.name]
         if isinstance(feature, SetFeature):

@@ -138,17 +138,16 @@ class Replica:
         scores, trail = class_scores(self.network, weights, batch._replace(numbers=numbers), rng)
         ranks = label_ranks(scores, batch.labels) if rank else 0
         verdict, slope = loss_slope(scores, batch.labels, row_weights)
-        backpropagate(self.network, weights, batch, trail, slope, sums)
+        backpropagate(self.network, weights, batch, trail, slope, sums, overwrite_layers=True)
         if sums is not gradients:
             for name, total in sums.items():
-                gradients[name] += total.clip(-1, 1)
+                gradients[name][:] = total.clip(-1, 1)
         return 0 - verdict.label_logp, verdict.prediction, ranks
 
     def _step(self, state: np.ndarray, gradient: np.ndarray) -> None:
         for start in range(0, len(gradient), STRETCH):
             stretch, slopes = state[:, start : start + STRETCH], gradient[start : start + STRETCH]
             adam_update(*stretch, slopes, self.updates_done, self._rate)
-            slopes[:] = 0
             if self.updates_done % FLUSH_EVERY == 0:
                 stretch *= np.abs(stretch) >= FLUSH_BELOW
 
