@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
@@ -27,7 +27,7 @@ from tillcast.operators.shuffling import SplitLayout, lay_out
 from tillcast.operators.splits import assign_splits
 from tillcast.operators.step_logs import metric_log
 from tillcast.parallel import core_count, spread
-from tillcast.queries import features, preparation, statistics
+from tillcast.queries import features, preparation, statistics, training
 from tillcast.sources.model_folder import load_checkpoint
 from tillcast.sources.shards import copy_shards, list_shards
 from tillcast.sources.storage import is_read_in_parallel, replace_table
@@ -241,6 +241,19 @@ def test_embeddings_beyond_the_limit_are_joined_to_the_examples(spark, odd_dir,
     assert_same_rows(joined, Scorer(checkpoint).predict(examples, ROW_KEY))
 
 
+def test_tables_with_a_row_per_user_are_never_broadcast(spark, odd_dir, tmp_path, monkeypatch):
+    joins, write = {}, DataFrameWriter.parquet
+
+    def watched(writer, path, **options):
+        if found := re.findall(r"(\w+Join) \[user_id#", plan_of(writer._df)):
+            joins[path.rpartition("/")[2]] = set(found)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    training.next_merchant_from_applications(spark, odd_dir, str(tmp_path))
+    assert joins == dict.fromkeys(["users", "joined_features", "next_merchants"], {"SortMergeJoin"})
+
+
 def test_class_weights_read_only_the_training_sets(spark, small_dir):
     plan = plan_of(statistics.normalized_class_weights(spark, small_dir))
     assert "EqualTo(split,train), EqualTo(epoch,0)" in plan

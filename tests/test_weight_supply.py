@@ -17,6 +17,7 @@ from tillcast.model.scoring import Scorer
 from tillcast.model.training import train_pass
 from tillcast.operators.splits import one_pass
 from tillcast.params import Params
+from tillcast.plans.evaluate import HeldOut
 from tillcast.queries.training import next_merchant_from_applications
 from tillcast.sources.tables import EXAMPLE_SHARDS
 
@@ -68,6 +69,22 @@ def test_state_that_only_spark_can_open_is_joined(spark, odd_dir, collected, tmp
     assert_same_weights(weights_of(broadcast), expected, 0)
 
 
+def test_a_held_out_pass_joins_a_large_model_that_only_spark_can_open(
+    spark, odd_dir, collected, tmp_path
+):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.scored.link./at", tmp_path.as_uri())
+    held_out = HeldOut(one_pass(EXAMPLE_SHARDS.load(spark, odd_dir)), Params())
+    saved = fresh_checkpoint(spark, NETWORK, 5).save("viewfs://scored/at/weights")
+    paths = str(tmp_path / "joined"), str(tmp_path / "broadcast")
+
+    with limited(spark, {limits.PASS_BYTES: 1000}):
+        metrics = held_out.evaluate(saved, paths[0])
+    assert collected == []
+    assert metrics == pytest.approx(held_out.evaluate(saved, paths[1]), rel=1e-12)
+    assert len(collected) == 1
+    assert_same_rows(*map(spark.read.parquet, paths))
+
+
 def test_a_table_changed_since_saving_is_not_read_from_the_files(spark, odd_dir, tmp_path):
     examples = EXAMPLE_SHARDS.load(spark, odd_dir)
     saved = fresh_checkpoint(spark, NETWORK, 5).save(str(tmp_path))

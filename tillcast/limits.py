@@ -21,7 +21,7 @@ LOOKUP_BYTES = Limit("spark.tillcast.lookupBytes", 64 << 20)
 # How much of a model's embeddings a task holds. Those that do not fit are joined to the examples.
 MODEL_BYTES = Limit("spark.tillcast.modelBytes", 256 << 20)
 
-# How much state one training pass may collect in all its rounds, if tasks cannot open its files.
+# How much state a training or held-out pass may collect in all, if tasks cannot open its files.
 PASS_BYTES = Limit("spark.tillcast.passBytes", 32 << 20)
 
 # The largest linear layers that are accepted. Every task multiplies by all of them.

@@ -6,6 +6,7 @@ rows-by-classes matrix exists nowhere.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from typing import Any
@@ -35,13 +36,16 @@ class Scorer:
     """A checkpoint, made available to the executors, for scoring any number of tables.
 
     Every method returns the ``keep`` columns of its input, followed by its own. Rows are scored in
-    the tasks that read them; see ``parallel.spread`` for a table of very few files.
+    the tasks that read them; see ``parallel.spread`` for a table of very few files. A model that
+    would take more than ``driver_bytes`` to broadcast is joined to the rows instead.
     """
 
-    def __init__(self, checkpoint: Checkpoint, with_layers: bool = True) -> None:
+    def __init__(
+        self, checkpoint: Checkpoint, with_layers: bool = True, driver_bytes: float = math.inf
+    ) -> None:
         self.network = checkpoint.network
         self._model_from = partial(fixed_model, self.network)
-        self._supply = WeightSupply(checkpoint, with_layers=with_layers)
+        self._supply = WeightSupply(checkpoint, with_layers=with_layers, driver_bytes=driver_bytes)
 
     def apply(
         self,

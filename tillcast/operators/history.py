@@ -133,9 +133,17 @@ def visits(log: DataFrame) -> DataFrame:
     )
 
 
+def join_by_user(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join two tables with one row per user. Both grow with the log, so neither is broadcast.
+
+    Left to itself, Spark judges a side by its compressed size, and collects millions of users.
+    """
+    return left.join(right.hint("merge"), "user_id", how)
+
+
 def with_user_age(users: DataFrame, applicants: DataFrame) -> DataFrame:
     """Add ``user_age_days`` at the cutoff. Both sides have one row per user, so nothing is hot."""
-    with_birth = users.join(applicants.select("user_id", "birth_date"), "user_id", "left")
+    with_birth = join_by_user(users, applicants.select("user_id", "birth_date"), "left")
     age = F.datediff("cutoff_date", "birth_date")
     return with_birth.withColumn("user_age_days", age).drop("birth_date")
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillcast.model.spec import Network
 from tillcast.operators.assembly import accepted_examples
 from tillcast.operators.dictionary import DICTIONARY_SIZE
+from tillcast.operators.history import join_by_user
 from tillcast.operators.metrics import masked_metrics, outcomes_of_predictions
 from tillcast.parallel import together
 from tillcast.params import Params
@@ -95,7 +96,7 @@ def next_merchant_from_applications(
         "label_logp",
     )
     truth = spark.read.parquet(f"{features}/users").select("user_id", "next_merchant_id")
-    return replace_table(truth.join(per_user, "user_id"), f"{output_dir}/next_merchants")
+    return replace_table(join_by_user(truth, per_user), f"{output_dir}/next_merchants")
 
 
 def backtest(

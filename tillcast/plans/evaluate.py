@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import PASS_KEY, ROW_KEY, TEST
 from tillcast.functions.integers import whole_div
+from tillcast.limits import PASS_BYTES
 from tillcast.model.checkpoint import Checkpoint
 from tillcast.model.scoring import Scorer
 from tillcast.operators.batching import Schedule, within_budget
@@ -18,7 +19,7 @@ from tillcast.params import Params
 from tillcast.plans.dataset import StoredDataset, open_dataset
 from tillcast.sources.checkpoints import BEST
 from tillcast.sources.model_folder import load_checkpoint, load_checkpoints
-from tillcast.sources.storage import replace_table, write_json
+from tillcast.sources.storage import releasing_scratch, replace_table, write_json
 
 
 class HeldOut:
@@ -39,9 +40,12 @@ class HeldOut:
         ``loss``, ``accuracy`` and further ``metrics`` are means over the batches within the step
         budget. ``row_loss`` and ``row_accuracy`` cover every row.
         """
-        scorer, schedule = Scorer(checkpoint), self._schedule
-        predictions = scorer.predict(self._rows, [*ROW_KEY, "idx", "label"], rank=bool(metrics))
-        stored = replace_table(predictions, predictions_path)
+        spark, schedule = self._rows.sparkSession, self._schedule
+        with releasing_scratch(spark):
+            # Every epoch brings a new model, so broadcasting each would add up over a run.
+            scorer = Scorer(checkpoint, driver_bytes=PASS_BYTES.of(spark))
+            predictions = scorer.predict(self._rows, [*ROW_KEY, "idx", "label"], rank=bool(metrics))
+            stored = replace_table(predictions, predictions_path)
         outcomes = outcomes_of_predictions(schedule.assign(stored))
         summary = pass_metrics(outcomes, [], within_budget(), metrics).first()
         return {"n_steps": schedule.n_rows // schedule.batch_size, **summary.asDict()}

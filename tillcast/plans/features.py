@@ -76,7 +76,8 @@ def _encode(
     coded, sets = together(
         users.sparkSession, scale_and_number, lambda: merchant_sets(_visits_of(users), dictionary)
     )
-    with_sets = coded.withColumn("merchant_id", F.col("next_merchant_id")).join(sets, "user_id")
+    with_next = coded.withColumn("merchant_id", F.col("next_merchant_id"))
+    with_sets = history.join_by_user(with_next, sets)
     vectors = dict(zip(VECTOR_COLUMNS, [dense_vector(f"{name}_minmax") for name in NUMBERS]))
     labelled = with_class_numbers(with_sets, dictionary, "label")
     return labelled.withColumns({"idx": F.col("user_id"), **vectors}).select(*JOINED_COLUMNS, *keep)
